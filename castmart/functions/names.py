@@ -7,6 +7,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from castmart.functions.text import is_ascii
+
 # Latin letters whose mark is part of the letter, so that Unicode gives no decomposition for them.
 _STROKED = {"ø": "o", "ł": "l", "đ": "d", "ħ": "h", "ı": "i", "ß": "s"}
 
@@ -20,16 +22,20 @@ def _base_letters() -> dict[str, str]:
 
 _BASE_LETTERS = _base_letters()
 # A nickname in quotes, an apostrophe or a combining accent.
-_DECORATION = r'''"[^"]*"|['’]|\p{InCombiningDiacriticalMarks}'''
+_DECORATION = r""" "[^"]*"|['’]|\p{InCombiningDiacriticalMarks}"""
+_DOUBLED_LETTER = r"([a-z])(?=\1)"
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def name_key(name: Column) -> Column:
     """A form in which the spellings of one name agree; null if the name has no letter or digit.
 
-    It ignores case, accents, Unicode form, spacing, punctuation, quoted nicknames and the order
-    of the words.
+    It ignores case, accents, Unicode form, spacing, punctuation, quoted nicknames, doubled
+    letters and the order of the words.
     """
-    plain = F.translate(F.lower(name), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    bare = F.regexp_replace(plain, _DECORATION, "")
-    words = F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    lower = F.lower(name)
+    unaccented = F.translate(lower, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    plain = F.when(is_ascii(name), lower).otherwise(unaccented)
+    bare = F.regexp_replace(F.regexp_replace(plain, _DECORATION, ""), _DOUBLED_LETTER, "")
+    words = F.regexp_extract_all(bare, F.lit(_WORD), 0)
     return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))

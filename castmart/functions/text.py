@@ -13,9 +13,15 @@ SPACE_SEPARATORS = "".join(
 )
 
 
+def is_ascii(text: Column) -> Column:
+    """Whether every character takes a single byte."""
+    return F.octet_length(text) == F.length(text)
+
+
 def trim_spaces(text: Column) -> Column:
     """Strip outer space separators, including the no-break and ideographic spaces."""
-    return F.btrim(text, F.lit(SPACE_SEPARATORS))
+    # Plain trimming is several times faster, and is all that ASCII text needs.
+    return F.when(is_ascii(text), F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
 
 
 def differs(left: Column, right: Column) -> Column:

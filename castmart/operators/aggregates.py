@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from castmart.functions.numbers import percent, rounded_ratio
-from castmart.operators.distribution import score_stats
+from castmart.operators.distribution import COUNT, score_stats, value_counts
 from castmart.operators.frames import overall
 from castmart.operators.skew import Lookup
 
@@ -17,11 +17,16 @@ from castmart.operators.skew import Lookup
 _UNROUNDED = DecimalType(38, 20)
 
 
+def counted(condition: Column) -> Column:
+    """Aggregate over value counts: the number of counted rows for which ``condition`` is true."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col(COUNT))))
+
+
 def category_counts(
     category: Column, values: Iterable[str], pattern: str = "n_{}"
-) -> list[Column]:
-    """Aggregates: one count per listed value, named by ``pattern``. An absent value counts 0."""
-    return [F.count_if(category == value).alias(pattern.format(value)) for value in values]
+) -> tuple[Column, ...]:
+    """Aggregates over value counts: one count per listed value, named by ``pattern``."""
+    return tuple(counted(category == value).alias(pattern.format(value)) for value in values)
 
 
 def conditional_pct(condition: Column, digits: int = 2) -> Column:
@@ -68,11 +73,9 @@ def compare_to_group(
 
     The figures come from the whole population, not just from the selection.
     """
-    norms = score_stats(population, by, column, "in_group").select(
-        *by, "avg_in_group", "median_in_group"
-    )
+    norms = score_stats(value_counts(population, by, column), by, column, "in_group")
     return (
-        Lookup(norms, by)
+        Lookup(norms.select(*by, "avg_in_group", "median_in_group"), by)
         .attach(selected)
         .withColumn("diff_from_avg", F.col(column) - F.col("avg_in_group"))
     )

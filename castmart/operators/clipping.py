@@ -38,7 +38,7 @@ def sigma_clipped(df: DataFrame, by: Sequence[str], column: str, deviations: int
     marked = ranges.attach(counts).withColumn(_UNITS, F.when(is_kept, F.col(_UNITS)))
     return (
         marked.groupBy(*by, "n_passes")
-        .agg(F.sum(COUNT).alias(COUNT), F.max(_UNITS).alias("top"), *moment_sums(counts, _UNITS))
+        .agg(F.sum(COUNT).alias(COUNT), F.max(_UNITS).alias("top"), *moment_sums(_UNITS, 0))
         .select(
             *by,
             F.col(COUNT).alias("n_values"),
@@ -94,7 +94,7 @@ def _clip_in_jobs(counts: DataFrame, by: Sequence[str], deviations: int) -> Data
     finished = []
     while True:
         summary = counts.groupBy(*by).agg(
-            F.min(_UNITS).alias("low"), F.max(_UNITS).alias("high"), *moment_sums(counts, _UNITS)
+            F.min(_UNITS).alias("low"), F.max(_UNITS).alias("high"), *moment_sums(_UNITS, 0)
         )
         mean = ratio(F.col("unit_sum"), F.col("n_values"))
         reach = F.coalesce(deviations * unit_deviation(), F.lit(0))

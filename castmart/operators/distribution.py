@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +43,9 @@ def value_counts(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     return df.groupBy(*by, column).agg(F.count("*").alias(COUNT))
 
 
-def value_slice(value: Column, scale: int) -> Column:
-    """The number of the run of neighbouring values that ``value`` lies in; nulls come last."""
-    return F.coalesce(F.shiftright(to_units(value, scale), _SLICE_BITS), F.lit(_NULL_SLICE))
+def merge_counts(counts: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """Value counts for fewer keys, from counts that were taken for more."""
+    return counts.groupBy(*by, column).agg(F.sum(COUNT).alias(COUNT))
 
 
 def with_cumulative(
@@ -59,27 +60,29 @@ def with_cumulative(
     total = {
         f"{name}_total": Running(F.sum, weight, Span.GROUP) for name, weight in weights.items()
     }
-    sliced = counts.withColumn(SLICE, value_slice(F.col(column), scale_of(counts, column)))
+    sliced = counts.withColumn(SLICE, _value_slice(column, scale_of(counts, column)))
     return (
         with_running(sliced, by, [column], below | total)
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in below})
+        .withColumns({name: F.zeroifnull(name) for name in below})
         .drop(SLICE)
     )
 
 
-def moment_sums(counts: DataFrame, column: str) -> list[Column]:
+@cache
+def moment_sums(column: str, scale: int) -> tuple[Column, ...]:
     """Aggregates over value counts: ``n_values``, ``unit_sum`` and ``unit_square_sum``.
 
     The sums are whole numbers in units of the column's last digit, so they are exact.
     """
-    units = to_units(F.col(column), scale_of(counts, column)).cast(WIDE_INTEGER)
-    return [
-        F.coalesce(F.sum(_known_count(column)), F.lit(0)).alias("n_values"),
+    units = to_units(F.col(column), scale).cast(WIDE_INTEGER)
+    return (
+        F.zeroifnull(F.sum(_known_count(column))).alias("n_values"),
         F.sum(units * F.col(COUNT)).alias("unit_sum"),
         F.sum(units * units * F.col(COUNT)).alias("unit_square_sum"),
-    ]
+    )
 
 
+@cache
 def unit_deviation() -> Column:
     """The sample standard deviation from :func:`moment_sums`; null for under two values.
 
@@ -98,7 +101,7 @@ def describe(counts: DataFrame, by: Sequence[str], column: str, *extra: Column)
 
     Gives ``n_rows``, ``n_values``, ``total``, ``lowest``, ``highest``, ``median`` (midway
     between the two middle values), ``deviation`` (sample) and any ``extra`` aggregates over the
-    counts. A group without values keeps its row.
+    counts. A group without values keeps its row, and a value may be split over several rows.
     """
     value, scale = F.col(column), scale_of(counts, column)
     known = _known_count(column)
@@ -109,8 +112,8 @@ def describe(counts: DataFrame, by: Sequence[str], column: str, *extra: Column)
         with_cumulative(counts, by, column, {"known": known})
         .groupBy(*by)
         .agg(
-            F.coalesce(F.sum(COUNT), F.lit(0)).alias("n_rows"),
-            *moment_sums(counts, column),
+            F.zeroifnull(F.sum(COUNT)).alias("n_rows"),
+            *moment_sums(column, scale),
             F.min(value).alias("lowest"),
             F.max(value).alias("highest"),
             ((lower_middle + upper_middle) * exact("0.5")).alias("median"),
@@ -127,11 +130,11 @@ def describe(counts: DataFrame, by: Sequence[str], column: str, *extra: Column)
 
 
 def score_stats(
-    df: DataFrame, by: Sequence[str], column: str, suffix: str, digits: int = 3
+    counts: DataFrame, by: Sequence[str], column: str, suffix: str, *extra: Column, digits: int = 3
 ) -> DataFrame:
     """Each group's ``avg``, ``median``, ``max``, ``min``, ``stddev`` and ``sum``, rounded half up.
 
-    The columns are called ``<statistic>_<suffix>``. ``n_rows`` counts rows without a value too.
+    The columns are called ``<statistic>_<suffix>``. For the others see :func:`describe`.
     """
     figures = {
         "avg": rounded_ratio(F.col("total"), F.col("n_values"), digits),
@@ -141,60 +144,53 @@ def score_stats(
         "stddev": F.col("deviation").cast(DecimalType(18, digits)),
         "sum": F.round("total", digits),
     }
-    return describe(value_counts(df, by, column), by, column).select(
-        *by, "n_rows", *(figure.alias(f"{name}_{suffix}") for name, figure in figures.items())
+    return (
+        describe(counts, by, column, *extra)
+        .withColumns({f"{name}_{suffix}": figure for name, figure in figures.items()})
+        .drop("n_values", "total", "lowest", "highest", "median", "deviation")
     )
 
 
-def percentiles(df: DataFrame, column: str, name: str) -> Lookup:
+def percentiles(counts: DataFrame, column: str, name: str) -> Lookup:
     """For each value, the share of the other rows that are strictly lower, at 4 decimals.
 
     Ties share a figure, null counts as the highest value and a lone row gets 0.
     """
-    cumulative = with_cumulative(value_counts(df, [], column), [], column, {"rows": F.col(COUNT)})
+    cumulative = with_cumulative(counts, [], column, {"rows": F.col(COUNT)})
     share = rounded_ratio(F.col("rows_below"), F.col("rows_total") - 1, 4)
-    figure = F.coalesce(share, F.lit(0)).cast(DecimalType(5, 4))
+    figure = F.zeroifnull(share).cast(DecimalType(5, 4))
     return Lookup(cumulative.select(column, figure.alias(name)), [column])
 
 
 def with_percentile(df: DataFrame, column: str, name: str) -> DataFrame:
     """Add each row's exact percentile; see :func:`percentiles`."""
-    return percentiles(df, column, name).attach(df)
+    return percentiles(value_counts(df, [], column), column, name).attach(df)
 
 
 class GroupNorms:
-    """The size, mean and deviation of each group, for setting rows against their group."""
-
-    def __init__(self, df: DataFrame, by: Sequence[str], column: str):
-        counts = value_counts(df, by, column)
-        norms = (
-            counts.groupBy(*by)
-            .agg(F.sum(COUNT).alias("_size"), *moment_sums(counts, column))
-            .select(
-                *by,
-                "_size",
-                ratio(F.col("unit_sum"), F.col("n_values")).alias("_mean"),
-                unit_deviation().alias("_deviation"),
-            )
-        )
-        self._lookup = Lookup(norms, by)
-        self._units = to_units(F.col(column), scale_of(df, column))
+    """The mean and the deviation of each group, from its value counts."""
 
-    def attach(self, rows: DataFrame, zscore: str, size: str | None = None) -> DataFrame:
-        """Add the z-score at 4 decimals and, if ``size`` names a column, the group's size.
+    def __init__(self, counts: DataFrame, by: Sequence[str], column: str):
+        scale = scale_of(counts, column)
+        mean = ratio(F.col("unit_sum"), F.col("n_values")).alias("_mean")
+        sums = counts.groupBy(*by).agg(*moment_sums(column, scale))
+        self._lookup = Lookup(sums.select(*by, mean, unit_deviation().alias("_deviation")), by)
+        deviation = F.col("_deviation")
+        distance = (to_units(F.col(column), scale) - F.col("_mean")) / deviation
+        self._zscore = to_score(F.when(deviation > 0, distance).otherwise(0.0), precision=8)
 
-        The z-score is 0 throughout a group whose deviation is 0 or undefined. In other groups a
-        null value gives null.
+    def with_zscore(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the z-score at 4 decimals.
+
+        It is 0 throughout a group whose deviation is 0 or undefined. In other groups a null
+        value gives null.
         """
-        deviation = F.col("_deviation")
-        distance = F.when(deviation > 0, (self._units - F.col("_mean")) / deviation).otherwise(0.0)
-        added = {zscore: to_score(distance, precision=8)} | ({size: F.col("_size")} if size else {})
-        return self._lookup.attach(rows).withColumns(added).drop("_size", "_mean", "_deviation")
+        return self._lookup.attach(rows).withColumn(name, self._zscore).drop("_mean", "_deviation")
 
 
 def with_zscore(df: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
     """Add each row's distance from its group's mean, in sample standard deviations."""
-    return GroupNorms(df, by, column).attach(df, name)
+    return GroupNorms(value_counts(df, by, column), by, column).with_zscore(df, name)
 
 
 def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
@@ -216,9 +212,9 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
         return ratio(exact(low * bins) + number * exact(high - low), F.lit(bins))
 
     place = whole_quotient((value - exact(low)) * bins, exact(high - low))
-    filled = value_counts(df, [], column).where(value.isNotNull())
     return (
-        filled.select(F.least(place, F.lit(bins - 1)).alias("id"), COUNT)
+        value_counts(df.where(value.isNotNull()), [], column)
+        .select(F.least(place, F.lit(bins - 1)).alias("id"), COUNT)
         .unionByName(spark.range(bins, numPartitions=1).withColumn(COUNT, F.lit(0)))
         .groupBy(F.col("id").cast("int").alias("bin"))
         .agg(F.sum(COUNT).alias(COUNT))
@@ -280,5 +276,13 @@ def distribution_distance(
     )
 
 
+@cache
+def _value_slice(column: str, scale: int) -> Column:
+    """The number of the run of neighbouring values that a value lies in; nulls come last."""
+    units = to_units(F.col(column), scale)
+    return F.coalesce(F.shiftright(units, _SLICE_BITS), F.lit(_NULL_SLICE))
+
+
+@cache
 def _known_count(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), F.col(COUNT)).otherwise(0)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from castmart.operators.frames import overall
 from castmart.operators.skew import Lookup
 from castmart.operators.slices import SLICE, Order, range_slices
 from castmart.runtime.scratch import pin
-from castmart.runtime.threads import for_each
 
 # Up to this many leading rows, each task keeps its own best ones and a full sort is avoided.
 # It is also the largest limit that Spark pushes below a window by default.
@@ -23,43 +23,44 @@ Grouping = Sequence[Column | str]
 _PLACE = "_place"
 
 
-def with_row_numbers(df: DataFrame, order: Order, groupings: Mapping[str, Grouping]) -> DataFrame:
-    """Number the rows from 1 in one order, once for each of several groupings.
+class Numbering(NamedTuple):
+    """A column of row numbers that restarts in each group, and optionally one of group sizes."""
+
+    name: str
+    by: Grouping = ()
+    size: str | None = None
+
+
+def with_row_numbers(df: DataFrame, order: Order, numberings: Sequence[Numbering]) -> DataFrame:
+    """Number the rows from 1 in one order, within each of several groupings.
 
-    ``groupings`` maps each new column to the keys that it restarts on; no keys means all rows.
     The rows are shuffled once, however many groupings there are and however skewed their
-    groups. Each slice numbers its own rows, and the rows of earlier slices are added on.
+    groups. Each slice of the order numbers its own rows, and a small table of counts then adds
+    on the rows of earlier slices.
     """
     sliced = range_slices(df, order).withColumn(_PLACE, F.monotonically_increasing_id())
     keys: dict[str, list[str]] = {}
-    for name, grouping in groupings.items():
-        values = {f"_{name}_key{i}": _column(key) for i, key in enumerate(grouping)}
+    for name, by, _ in numberings:
+        values = {f"_{name}_key{at}": _column(key) for at, key in enumerate(by)}
         keys[name] = list(values)
         if values:
-            sliced = sliced.withColumns(values).sortWithinPartitions(*values, _PLACE)
-        # These ids are consecutive within a task, and a group's rows now lie next to each other.
-        place = F.monotonically_increasing_id() if values else F.col(_PLACE)
-        sliced = sliced.withColumn(name, place)
-    sliced = pin(sliced.drop(_PLACE))
-
-    def shifts_of(name: str) -> Lookup:
-        return Lookup(_shifts(sliced, name, keys[name]), [SLICE, *keys[name]])
-
-    grouped = for_each(df.sparkSession, shifts_of, [name for name in keys if keys[name]])
-    numbered = sliced
-    for name in groupings:
-        if name in grouped:
-            numbered = grouped[name].attach(numbered)
+            # A group's rows now lie next to each other, and a task's ids are consecutive.
+            regrouped = sliced.withColumns(values).sortWithinPartitions(*values, _PLACE)
+            sliced = regrouped.withColumn(name, F.monotonically_increasing_id())
         else:
-            one_per_slice = _shifts(sliced, name, [])
-            numbered = numbered.join(F.broadcast(one_per_slice), SLICE)
-        numbered = numbered.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
-    return numbered.select(*df.columns, *groupings)
+            sliced = sliced.withColumn(name, F.col(_PLACE))
+    return _shift_ids(pin(sliced.drop(_PLACE)), numberings, keys, df.columns)
 
 
 def with_row_number(df: DataFrame, order: Order, name: str, by: Grouping = ()) -> DataFrame:
-    """Number the rows of each group from 1. Tied rows get different numbers."""
-    return with_row_numbers(df, [*by, *order], {name: by})
+    """Number the rows of each group from 1. Tied rows get different numbers.
+
+    With one grouping the keys simply lead the order, which saves regrouping each slice.
+    """
+    keys = {f"_key{at}": _column(key) for at, key in enumerate(by)}
+    ids = {name: F.monotonically_increasing_id()}
+    sliced = pin(range_slices(df, [*by, *order]).withColumns(keys | ids))
+    return _shift_ids(sliced, [Numbering(name)], {name: list(keys)}, df.columns)
 
 
 def with_position(summary: DataFrame, order: Order, name: str = "position") -> DataFrame:
@@ -112,15 +113,29 @@ def page(df: DataFrame, order: Order, offset: int, size: int, name: str = "posit
     return top_k(df, order, offset + size, name).where(F.col(name) > offset)
 
 
-def _shifts(sliced: DataFrame, place: str, keys: Sequence[str]) -> DataFrame:
-    """What turns a task's own ids into row numbers, for each group in each slice."""
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
-    return (
-        sliced.groupBy(SLICE, *keys)
-        .agg(F.count("*").alias("_rows"), F.min(place).alias("_first"))
-        .select(SLICE, *keys, (rows_before + 1 - F.col("_first")).alias("_shift"))
-    )
+def _shift_ids(
+    sliced: DataFrame, numberings: Sequence[Numbering], keys: dict[str, list[str]], keep: list[str]
+) -> DataFrame:
+    """Turn each task's own ids into row numbers, from one summary row per slice and key."""
+    cell = [SLICE, *(key for own in keys.values() for key in own)]
+    first_ids = [F.min(name).alias(f"_{name}_shift") for name in keys]
+    figures, results = {}, []
+    for name, _, size in numberings:
+        shift = f"_{name}_shift"
+        group = Window.partitionBy(*keys[name]).orderBy(SLICE)
+        rows_before = F.sum("_rows").over(group.rangeBetween(Window.unboundedPreceding, -1))
+        first_id = F.min(shift).over(group.rangeBetween(Window.currentRow, Window.currentRow))
+        figures[shift] = F.zeroifnull(rows_before) + 1 - first_id
+        results.append((F.col(name) + F.col(shift)).alias(name))
+        if size:
+            whole = group.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            figures[size] = F.sum("_rows").over(whole)
+            results.append(size)
+    cells = sliced.groupBy(*cell).agg(F.count("*").alias("_rows"), *first_ids).withColumns(figures)
+    if cell == [SLICE]:
+        # Without keys there is exactly one row per slice.
+        return sliced.join(F.broadcast(cells), SLICE).select(*keep, *results)
+    return Lookup(cells, cell).attach(sliced).select(*keep, *results)
 
 
 def _column(key: Column | str) -> Column:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from castmart.runtime.scratch import new_folder, pin
 
+# A lookup table is broadcast if its Parquet files are no larger than this.
 BROADCAST_BYTES = 16 * 2**20
+# A key is hot from about this many rows on, as estimated from this fraction of the rows.
 HOT_KEY_ROWS = 20_000
+PROBE_FRACTION = 0.01
 
 # Only the heaviest keys are singled out. Any other holds under 1/_HOT_KEY_COUNT of the rows.
 _HOT_KEY_COUNT = 2_000
-_PROBE_FRACTION = 0.01
 _SALT = "_salt"
 _IS_HOT = "_is_hot"
 
@@ -27,10 +29,10 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     heaviest = (
         df.select(*keys)
-        .sample(_PROBE_FRACTION, seed=0)
+        .sample(PROBE_FRACTION, seed=0)
         .groupBy(*keys)
         .agg(F.count("*").alias("_probed"))
-        .where(F.col("_probed") >= HOT_KEY_ROWS * _PROBE_FRACTION)
+        .where(F.col("_probed") >= HOT_KEY_ROWS * PROBE_FRACTION)
         .orderBy(F.desc("_probed"))
         .limit(_HOT_KEY_COUNT)
         .select(*keys)

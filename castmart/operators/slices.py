@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from enum import Enum, auto
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -79,17 +80,15 @@ def with_running(
     """
     rows = sliced.withColumns({name: running.value for name, running in columns.items()})
     openings = _slice_openings(rows, by, columns).withColumn(_IS_ROW, F.lit(False))
-    # Group totals are complete in the opening row, so the rows after it must not add to them.
+    # A sliced group's totals are complete in the opening row, so its own rows must not add to them.
+    is_whole = F.col(SLICE).isNull()
     totals = [name for name, running in columns.items() if running.span is Span.GROUP]
-    rows = rows.drop(*totals).withColumn(_IS_ROW, F.lit(True))
-
-    own_slice = Window.partitionBy(*by, SLICE)
-    forward = _preceding(own_slice.orderBy(_IS_ROW, *order))
-    backward = _preceding(own_slice.orderBy(_IS_ROW, *map(F.desc, order)))
-    frames = {Span.BEFORE: forward, Span.AFTER: backward, Span.GROUP: forward}
+    rows = rows.withColumns(
+        {_IS_ROW: F.lit(True), **{name: F.when(is_whole, F.col(name)) for name in totals}}
+    )
     return (
         rows.unionByName(openings, allowMissingColumns=True)
-        .withColumns(_over(columns, frames))
+        .withColumns(_windowed(columns, [*by, SLICE], order, lead=[_IS_ROW]))
         .where(_IS_ROW)
         .drop(_IS_ROW)
     )
@@ -99,26 +98,27 @@ def _slice_openings(
     rows: DataFrame, by: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
     """One row per slice of a group, with the values that it takes over from the other slices."""
-    slices = Window.partitionBy(*by).orderBy(SLICE)
-    frames = {
-        Span.BEFORE: _preceding(slices),
-        Span.AFTER: _preceding(slices.orderBy(F.desc(SLICE))),
-        Span.GROUP: slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
     return (
         rows.where(F.col(SLICE).isNotNull())
         .groupBy(*by, SLICE)
         .agg(*(running.combine(F.col(name)).alias(name) for name, running in columns.items()))
-        .withColumns(_over(columns, frames))
+        .withColumns(_windowed(columns, by, [SLICE]))
     )
 
 
-def _preceding(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _windowed(
+    columns: Mapping[str, Running], by: Sequence[str], order: Sequence[str], lead: Sequence[str] = ()
+) -> dict[str, Column]:
+    """Each aggregate as a window over its own column. ``lead`` sorts first in both directions."""
+    group = Window.partitionBy(*by)
 
+    @cache
+    def frame(span: Span) -> WindowSpec:
+        keys = map(F.desc, order) if span is Span.AFTER else order
+        end = Window.unboundedFollowing if span is Span.GROUP else -1
+        return group.orderBy(*lead, *keys).rowsBetween(Window.unboundedPreceding, end)
 
-def _over(columns: Mapping[str, Running], frames: Mapping[Span, WindowSpec]) -> dict[str, Column]:
     return {
-        name: running.combine(F.col(name)).over(frames[running.span])
+        name: running.combine(F.col(name)).over(frame(running.span))
         for name, running in columns.items()
     }

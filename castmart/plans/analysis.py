@@ -13,10 +13,10 @@ from castmart.operators.breaks import natural_breaks
 from castmart.operators.clipping import sigma_clipped
 from castmart.operators.distribution import (
     COUNT,
-    GroupNorms,
     score_stats,
     top_shares,
     value_counts,
+    with_zscore,
 )
 from castmart.operators.frames import overall, report_frame
 from castmart.operators.ranking import with_row_number, with_top_fraction
@@ -43,10 +43,12 @@ def sector_stats(people: DataFrame, sectors: DataFrame) -> DataFrame:
         .attach(people)
         .withColumn("sector", fill_missing(F.col("sector"), UNMAPPED_SECTOR))
     )
-    members = placed.groupBy("sector").agg(
-        F.count_distinct("department").alias("n_departments"), n_people(), pct_female()
+    members = (
+        value_counts(placed, ["sector", "department"], "gender")
+        .groupBy("sector")
+        .agg(F.count_distinct("department").alias("n_departments"), n_people(), pct_female())
     )
-    scores = score_stats(placed, ["sector"], SCORE, "popularity")
+    scores = score_stats(value_counts(placed, ["sector"], SCORE), ["sector"], SCORE, "popularity")
     return members.join(scores.select("sector", "avg_popularity", "median_popularity"), "sector")
 
 
@@ -56,7 +58,9 @@ def seniority_diversity(people: DataFrame) -> DataFrame:
     part, whole = F.col("n_underrepresented"), F.col("n_people")
     return (
         people.groupBy("department", career_seniority())
-        .agg(n_people(), F.sum(is_underrepresented()).alias("n_underrepresented"))
+        .agg(
+            F.count("*").alias("n_people"), F.sum(is_underrepresented()).alias("n_underrepresented")
+        )
         .withColumns(
             {
                 "pct_underrepresented": percent(part, whole),
@@ -76,7 +80,11 @@ def top_representation(staged: DataFrame, fraction: Number = "0.01") -> DataFram
     cells = (
         with_top_fraction(staged, "person_sk", "is_top", fraction)
         .groupBy("department", "gender")
-        .agg(n_people(), F.count_if("is_top").alias("n_top"), F.min("person_sk").alias("best_rank"))
+        .agg(
+            F.count("*").alias("n_people"),
+            F.count_if("is_top").alias("n_top"),
+            F.min("person_sk").alias("best_rank"),
+        )
     )
     top_rate_overall = overall(cells, ratio(F.sum("n_top"), F.sum("n_people")))
     top_rate = ratio(F.col("n_top"), F.col("n_people"))
@@ -93,8 +101,7 @@ def standouts(people: DataFrame, min_zscore: Number = 3) -> DataFrame:
         raise ValueError("min_zscore must be positive")
     zscore, rank = "popularity_zscore_in_department", "popularity_rank_in_department"
     found = (
-        GroupNorms(people, ["department"], SCORE)
-        .attach(people, zscore)
+        with_zscore(people, ["department"], SCORE, zscore)
         .where(F.col(zscore) >= exact(min_zscore))
         .select("department", "person_name", SCORE, zscore, *rank_keys(people))
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from castmart.operators.aggregates import audit, profile
-from castmart.plans import marts
+from castmart.plans.marts import LISTS, MARTS, SUMMARIES, Census
 from castmart.plans.people import (
     DEFAULT_THRESHOLDS,
     STAGING_COLUMNS,
@@ -32,15 +32,6 @@ REJECTS = "quarantine.rejected_lines"
 # Both views read this table. Without it, every query on them would sort all people again.
 STANDINGS = "internal.people_standings"
 
-MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "fct_people": marts.fact_people,
-    "dim_department_stats": marts.department_stats,
-    "dim_gender_stats": marts.gender_stats,
-    "mart_top_100": marts.top_people,
-    "mart_department_gender_matrix": marts.department_gender_matrix,
-    "mart_global_kpis": marts.global_kpis,
-}
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -106,13 +97,8 @@ def build(
         tier = f"{thresholds.tier_sql()} AS {TIER}"
         warehouse.publish_view(STAGING, STANDINGS, STAGING_COLUMNS)
         warehouse.publish_view(INTERMEDIATE, STANDINGS, [*STAGING_COLUMNS, tier, *STANDING_COLUMNS])
-        enriched = warehouse.table(INTERMEDIATE)
-
-        def store(mart: str) -> None:
-            warehouse.store(qualified(mart), MARTS[mart](enriched), mart_stamp)
-
         stale = [mart for mart in chosen if warehouse.stamp(qualified(mart)) != mart_stamp]
-        for_each(warehouse.spark, store, stale)
+        _store_marts(warehouse, stale, mart_stamp)
     return stale
 
 
@@ -122,3 +108,20 @@ def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     if len({warehouse.stamp(qualified(mart)) for mart in MARTS}) > 1:
         raise MissingTableError(f"The last build of {warehouse.root.path} did not finish")
     return tables
+
+
+def _store_marts(warehouse: Warehouse, marts: list[str], stamp: str) -> None:
+    spark, enriched = warehouse.spark, warehouse.table(INTERMEDIATE)
+
+    def store(mart: str, rows: DataFrame) -> None:
+        warehouse.store(qualified(mart), rows, stamp)
+
+    def store_lists() -> None:
+        for_each(spark, lambda mart: store(mart, LISTS[mart](enriched)), LISTS.keys() & marts)
+
+    def store_summaries() -> None:
+        if summaries := SUMMARIES.keys() & marts:
+            census = Census.of(enriched).tallied()
+            for_each(spark, lambda mart: store(mart, SUMMARIES[mart](census)), summaries)
+
+    concurrently(spark, store_summaries, store_lists)

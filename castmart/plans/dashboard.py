@@ -12,10 +12,10 @@ from castmart.operators.aggregates import compare_to_group
 from castmart.operators.distribution import COUNT, describe, value_counts
 from castmart.operators.filters import facet_filter, range_filter, search
 from castmart.operators.ranking import page, top_k, with_row_number
-from castmart.plans.people import SCORE, TIER, career_seniority, is_underrepresented, rank_order
+from castmart.plans.marts import FACETS
+from castmart.plans.people import SCORE, career_seniority, is_underrepresented, rank_order
 
 CARD = ("person_name", "department", "gender", SCORE)
-FACETS = ("department", "gender", TIER)
 
 _DEPARTMENT_RANK = "popularity_rank_in_department"
 

@@ -22,11 +22,10 @@ def export_marts(
     warehouse: Warehouse, export_dir: str, single_file: bool = False
 ) -> dict[str, int]:
     """Replace the export of each stored mart, and return how many rows each holds."""
-    tables = stored_marts(warehouse)
+    tables, folder = stored_marts(warehouse), Folder(warehouse.spark, export_dir)
 
     def export(mart: str) -> int:
-        write_csv(tables[mart], (Folder(warehouse.spark, export_dir) / mart).path, single_file)
-        return tables[mart].count()
+        return write_csv(tables[mart], (folder / mart).path, single_file)
 
     return for_each(warehouse.spark, export, tables)
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.names import name_key
 from castmart.functions.text import trim_spaces
 from castmart.operators.components import connected_components
+from castmart.operators.ranking import top_k_per_group, with_row_number
 from castmart.operators.skew import Lookup
+from castmart.plans.people import raw_rank_order
 from castmart.runtime.scratch import pin
+from castmart.sources.tables import PERSON_FIELDS
+
+# What two records of one person must not contradict each other in. Null means not known.
+_TRAITS = ("known_gender", "known_department")
 
 
 def alias_groups(raw: DataFrame) -> DataFrame:
@@ -33,3 +39,84 @@ def alias_groups(raw: DataFrame) -> DataFrame:
         F.coalesce("group_name", "node").alias("group_name"),
         F.coalesce("n_names", F.lit(1)).alias("n_names"),
     )
+
+
+def match_people(raw: DataFrame, placeholder_profiles: int = 4) -> DataFrame:
+    """Decide which raw rows are the same person, and rank the people with each counted once.
+
+    Two records are the same person if they share a name, as display or as original name and in
+    any spelling that :func:`name_key` sees through, and agree in gender and department. So a name
+    in another script is tied in through the row that carries both. Scores may differ. A missing
+    gender or department agrees if all bearers of the name that have one have the same.
+
+    A name found with ``placeholder_profiles`` or more combinations of gender and department is a
+    placeholder or a very common name. Sharing it proves nothing.
+
+    The result has one row per distinct record, with its ``n_copies``. ``person_rank`` identifies
+    the person, and ``is_primary`` marks their best-ranked record, which decides that rank.
+    """
+    distinct = raw.groupBy(*PERSON_FIELDS).agg(F.count("*").alias("n_copies"))
+    records = pin(
+        distinct.withColumns({"record": F.monotonically_increasing_id(), **_match_fields()})
+    )
+    components = connected_components(_links(records, placeholder_profiles))
+    matched = Lookup(components.toDF("record", "person"), ["record"])
+    records = records.select("record", "n_copies", *PERSON_FIELDS)
+
+    in_groups = matched.attach(records, "inner")
+    alone = matched.attach(records).where(F.col("person").isNull())
+    best = top_k_per_group(in_groups, ["person"], raw_rank_order(), 1).drop("position")
+    primaries = with_row_number(alone.unionByName(best), raw_rank_order(), "person_rank")
+    ranks = primaries.where(F.col("person").isNotNull()).select(
+        "person", "person_rank", F.col("record").alias("primary")
+    )
+    others = Lookup(ranks, ["person"]).attach(in_groups).where(F.col("record") != F.col("primary"))
+
+    def report(rows: DataFrame, is_primary: bool) -> DataFrame:
+        flag = F.lit(is_primary).alias("is_primary")
+        return rows.select("person_rank", flag, "n_copies", *PERSON_FIELDS)
+
+    return report(primaries, True).unionByName(report(others, False))
+
+
+def distinct_people(raw: DataFrame) -> DataFrame:
+    """The raw table with one row per person, to build marts in which nobody counts twice."""
+    return match_people(raw).where("is_primary").select(*PERSON_FIELDS)
+
+
+def _match_fields() -> dict[str, Column]:
+    name, original, gender = F.col("name"), F.col("original_name"), F.col("gender")
+    other_name = F.when(~original.eqNullSafe(name), original)
+    department = F.lower(trim_spaces(F.col("known_for_department")))
+    return {
+        "name_key": name_key(name),
+        "other_key": name_key(other_name),
+        "known_gender": F.when(gender.isin(1, 2, 3), gender),
+        "known_department": F.when(~department.isin("", "unknown"), department),
+    }
+
+
+def _links(records: DataFrame, placeholder_profiles: int) -> DataFrame:
+    """Link each record to one record of its name and traits, never to all of them."""
+    keys = F.array_distinct(F.array_compact(F.array("name_key", "other_key")))
+    mentions = records.select("record", F.explode(keys).alias("key"), *_TRAITS)
+    # The windows see one row per combination of traits, however many records bear the name.
+    bearers = Window.partitionBy("key")
+    same_person = Window.partitionBy("key", *(f"settled_{trait}" for trait in _TRAITS))
+
+    def settled(trait: str) -> Column:
+        lowest, highest = F.min(trait).over(bearers), F.max(trait).over(bearers)
+        return F.coalesce(trait, F.when(lowest == highest, lowest))
+
+    anchors = (
+        mentions.groupBy("key", *_TRAITS)
+        .agg(F.min("record").alias("first"), F.count("*").alias("n"))
+        .withColumns({f"settled_{trait}": settled(trait) for trait in _TRAITS})
+        .withColumns(
+            {"anchor": F.min("first").over(same_person), "n": F.sum("n").over(same_person)}
+        )
+        .withColumn("n_profiles", F.count_if(F.col("first") == F.col("anchor")).over(bearers))
+        .where((F.col("n") > 1) & (F.col("n_profiles") < placeholder_profiles))
+        .select("key", *_TRAITS, "anchor")
+    )
+    return Lookup(anchors, ["key", *_TRAITS]).attach(mentions, "inner").select("record", "anchor")

@@ -1,33 +1,65 @@
-"""The six marts that reports and dashboards read.
-
-The five summaries take cleaned or enriched people and give the same result for both.
-"""
+"""The six marts that reports and dashboards read."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.categories import TIERS
-from castmart.functions.numbers import percent, rounded_mean, rounded_ratio
-from castmart.operators.aggregates import category_counts, conditional_pct, top_member
-from castmart.operators.distribution import score_stats
+from castmart.functions.numbers import percent, rounded_ratio
+from castmart.operators.aggregates import category_counts, counted, top_member
+from castmart.operators.distribution import COUNT, merge_counts, score_stats
 from castmart.operators.ranking import top_k
 from castmart.plans.people import ENRICHED_COLUMNS, GENDERS, SCORE, TIER, rank_keys, rank_order
+from castmart.runtime.scratch import pin
+
+FACETS = ("department", "gender", TIER)
 
 _SCORE_FIGURES = [f"{name}_popularity" for name in ("avg", "median", "max", "min", "stddev", "sum")]
 _TIER_COUNTS = [f"n_{tier}_tier" for tier in TIERS]
 _TOP_PERSON = ["top_person_name", "top_person_popularity"]
 
 
+@dataclass(frozen=True)
+class Census:
+    """Cleaned or enriched people, and their headcounts by department, gender, tier and score.
+
+    All figures of the summary marts come from the headcounts. The people themselves are only
+    read for names.
+    """
+
+    people: DataFrame
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, people: DataFrame) -> Census:
+        """For one mart: everyone counts as 1, and the mart adds up only what it needs."""
+        return cls(people, people.select(*FACETS, SCORE, F.lit(1).alias(COUNT)))
+
+    def tallied(self) -> Census:
+        """For several marts: add the headcounts up once, so that they share one scan."""
+        return replace(self, counts=pin(merge_counts(self.counts, FACETS, SCORE)))
+
+
 def fact_people(enriched: DataFrame) -> DataFrame:
     """One row per person, with everything that enrichment found."""
     return enriched.select(*ENRICHED_COLUMNS)
 
 
-def department_stats(people: DataFrame) -> DataFrame:
+def top_people(people: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most popular people."""
+    return top_k(people, rank_order(people), k, "rank").select(
+        "rank", "person_name", "department", SCORE, "gender"
+    )
+
+
+def department_stats(census: Census) -> DataFrame:
     """Each department's size, gender mix, score statistics, tier counts and leading person."""
-    return _profile_by(people, "department", *gender_counts(), pct_female()).select(
+    return _profile_by(census, "department", *gender_counts(), pct_female()).select(
         "department",
         "n_people",
         *(f"n_{gender}" for gender in GENDERS),
@@ -38,10 +70,10 @@ def department_stats(people: DataFrame) -> DataFrame:
     )
 
 
-def gender_stats(people: DataFrame) -> DataFrame:
+def gender_stats(census: Census) -> DataFrame:
     """Each gender's size, share of everyone, score statistics, tier counts and leading person."""
     over_four_genders = F.sum("n_people").over(Window.partitionBy())
-    return _profile_by(people, "gender").select(
+    return _profile_by(census, "gender").select(
         "gender",
         "n_people",
         percent(F.col("n_people"), over_four_genders).alias("pct_of_total"),
@@ -51,71 +83,92 @@ def gender_stats(people: DataFrame) -> DataFrame:
     )
 
 
-def top_people(people: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most popular people."""
-    return top_k(people, rank_order(people), k, "rank").select(
-        "rank", "person_name", "department", SCORE, "gender"
-    )
-
-
-def department_gender_matrix(people: DataFrame) -> DataFrame:
+def department_gender_matrix(census: Census) -> DataFrame:
     """Headcount, mean score and share of the department, for each pair that has anyone."""
     over_four_genders = F.sum("n_people").over(Window.partitionBy("department"))
     return (
-        people.groupBy("department", "gender")
-        .agg(n_people(), rounded_mean(F.col(SCORE), 3).alias("avg_popularity"))
+        census.counts.groupBy("department", "gender")
+        .agg(n_people(), mean_score(3).alias("avg_popularity"))
         .withColumn("pct_of_department", percent(F.col("n_people"), over_four_genders))
     )
 
 
-def global_kpis(people: DataFrame) -> DataFrame:
+def global_kpis(census: Census) -> DataFrame:
     """One row of headline figures. Without people the counts are 0 and the rest is null."""
-    departments = people.groupBy("department").agg(
-        n_people(),
-        F.count(SCORE).alias("n_scores"),
-        F.sum(SCORE).alias("total"),
-        F.max(SCORE).alias("highest"),
-        F.count_if(F.col("gender") == "female").alias("n_female"),
-        F.count_if(F.col(TIER) == "high").alias("n_high_tier"),
-    )
-    leader = people.orderBy(*rank_order(people)).limit(1).select("person_name")
-    return departments.agg(
-        F.coalesce(F.sum("n_people"), F.lit(0)).alias("total_people"),
-        F.count("*").alias("n_departments"),
-        rounded_ratio(F.sum("total"), F.sum("n_scores"), 3).alias("avg_popularity_score"),
-        F.round(F.max("highest"), 3).alias("max_popularity_score"),
-        percent(F.sum("n_female"), F.sum("n_people")).alias("pct_female"),
-        F.coalesce(F.sum("n_high_tier"), F.lit(0)).alias("n_high_tier"),
+    contenders = _contenders(census.people, "person_sk")
+    leader = contenders.orderBy(*rank_order(contenders)[:2]).limit(1).select("person_name")
+    return census.counts.agg(
+        F.zeroifnull(F.sum(COUNT)).alias("total_people"),
+        F.count_distinct("department").alias("n_departments"),
+        mean_score(3).alias("avg_popularity_score"),
+        F.round(F.max(SCORE), 3).alias("max_popularity_score"),
+        pct_female(),
+        counted(F.col(TIER) == "high").alias("n_high_tier"),
     ).withColumn("top_person_name", leader.scalar())
 
 
+# The marts by name: those with a row per person, and those that summarise a census.
+LISTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "fct_people": fact_people,
+    "mart_top_100": top_people,
+}
+SUMMARIES: dict[str, Callable[[Census], DataFrame]] = {
+    "dim_department_stats": department_stats,
+    "dim_gender_stats": gender_stats,
+    "mart_department_gender_matrix": department_gender_matrix,
+    "mart_global_kpis": global_kpis,
+}
+MARTS = (*LISTS, *SUMMARIES)
+
+
+@cache
 def n_people() -> Column:
-    """Aggregate: the headcount."""
-    return F.count("*").alias("n_people")
+    """Aggregate over headcounts: their sum."""
+    return F.sum(COUNT).alias("n_people")
 
 
-def gender_counts() -> list[Column]:
-    """Aggregates: the headcount of each gender."""
+@cache
+def gender_counts() -> tuple[Column, ...]:
+    """Aggregates over headcounts: the people of each gender."""
     return category_counts(F.col("gender"), GENDERS)
 
 
-def tier_counts() -> list[Column]:
-    """Aggregates: the headcount of each tier."""
+@cache
+def tier_counts() -> tuple[Column, ...]:
+    """Aggregates over headcounts: the people in each tier."""
     return category_counts(F.col(TIER), TIERS, "n_{}_tier")
 
 
+@cache
 def pct_female() -> Column:
-    """Aggregate: women as a percentage of everyone, including those of unspecified gender."""
-    return conditional_pct(F.col("gender") == "female").alias("pct_female")
+    """Aggregate over headcounts: women as a percentage of everyone, unspecified included."""
+    return percent(counted(F.col("gender") == "female"), F.sum(COUNT)).alias("pct_female")
+
+
+@cache
+def mean_score(digits: int) -> Column:
+    """Aggregate over headcounts: the exact mean of the scores, rounded half up."""
+    score = F.col(SCORE)
+    return rounded_ratio(F.sum(score * F.col(COUNT)), counted(score.isNotNull()), digits)
 
 
-def top_person_name(people: DataFrame) -> Column:
-    """Aggregate: the name of the best-ranked person."""
+def leaders(people: DataFrame, key: str) -> DataFrame:
+    """The ``top_person_name`` of each department or of each gender."""
     # The keys after popularity and name only tell namesakes apart, so they need not be read.
-    return top_member(F.col("person_name"), rank_keys(people)[:2]).alias("top_person_name")
+    name = top_member(F.col("person_name"), rank_keys(people)[:2]).alias("top_person_name")
+    return _contenders(people, f"popularity_rank_in_{key}").groupBy(key).agg(name)
 
 
-def _profile_by(people: DataFrame, key: str, *extra: Column) -> DataFrame:
-    members = people.groupBy(key).agg(n_people(), *tier_counts(), top_person_name(people), *extra)
-    scores = score_stats(people, [key], SCORE, "popularity")
-    return members.join(scores, key).withColumn("top_person_popularity", F.col("max_popularity"))
+def _contenders(people: DataFrame, rank: str) -> DataFrame:
+    """Those who may be first. Among ranked people, the scan can skip all the others."""
+    return people.where(F.col(rank) == 1) if rank in people.columns else people
+
+
+def _profile_by(census: Census, key: str, *extra: Column) -> DataFrame:
+    members = census.counts.groupBy(key).agg(n_people(), *tier_counts(), *extra)
+    scores = score_stats(merge_counts(census.counts, [key], SCORE), [key], SCORE, "popularity")
+    return (
+        scores.join(members, key)
+        .join(leaders(census.people, key), key)
+        .withColumn("top_person_popularity", F.col("max_popularity"))
+    )

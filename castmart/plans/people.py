@@ -1,12 +1,14 @@
 """The person-level models: cleaned, staged and enriched people.
 
-Every raw row is a person, repeats included, and no step here drops one.
+Every raw row is a person, repeats included, and no step here drops one. The column rules are
+cached, because building an expression costs a call to the JVM for each of its parts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +16,14 @@ from pyspark.sql import functions as F
 from castmart.functions.categories import band, categorize_score, decode, fill_missing, member_flag
 from castmart.functions.numbers import Number, to_score
 from castmart.functions.text import differs, trim_spaces
-from castmart.operators.aggregates import group_sizes
-from castmart.operators.distribution import GroupNorms, percentiles
-from castmart.operators.frames import overall
-from castmart.operators.ranking import with_row_number, with_row_numbers, with_top_fraction
+from castmart.operators.distribution import GroupNorms, merge_counts, percentiles, value_counts
+from castmart.operators.ranking import (
+    Numbering,
+    with_row_number,
+    with_row_numbers,
+    with_top_fraction,
+)
+from castmart.runtime.scratch import pin
 from castmart.runtime.threads import concurrently
 
 SCORE = "popularity_score"
@@ -85,36 +91,43 @@ class Thresholds:
 DEFAULT_THRESHOLDS = Thresholds()
 
 
+@cache
 def person_name() -> Column:
     """From a raw row: the display name without padding."""
     return trim_spaces(F.col("name")).alias("person_name")
 
 
+@cache
 def gender_label() -> Column:
     """From a raw row: the gender as a word. Null and unknown codes are not specified."""
     return decode(F.col("gender"), GENDER_LABELS, GENDER_LABELS[0]).alias("gender")
 
 
+@cache
 def department() -> Column:
     """From a raw row: the department as written, or ``Unknown`` for null."""
     return fill_missing(F.col("known_for_department"), UNKNOWN_DEPARTMENT).alias("department")
 
 
+@cache
 def score() -> Column:
     """From a raw row: the popularity as ``decimal(10,4)``."""
     return to_score(F.col("popularity")).alias(SCORE)
 
 
+@cache
 def has_translated_name() -> Column:
     """From a raw row: whether the two names differ as delivered, padding included."""
     return differs(F.col("name"), F.col("original_name")).alias("has_translated_name")
 
 
+@cache
 def career_seniority() -> Column:
     """From a cleaned row: the career level that the score stands for."""
     return band(F.col(SCORE), SENIORITY_FLOORS, "Rising").alias("career_seniority")
 
 
+@cache
 def is_underrepresented() -> Column:
     """From a cleaned row: 1 for women and non-binary people, else 0."""
     return member_flag(F.col("gender"), UNDERREPRESENTED).alias("is_underrepresented")
@@ -145,10 +158,7 @@ def clean(raw: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFr
     In place of a rank they carry the keys that decide it. That is enough for aggregates and top
     lists, which then need not pay for sorting everyone.
     """
-    keys = [-F.col("popularity"), *map(F.col, _TIE_BREAKS)]
-    return raw.select(
-        *_cleaned_fields(), *(key.alias(name) for key, name in zip(keys, _RANK_KEYS))
-    ).withColumn(TIER, thresholds.tier(F.col(SCORE)))
+    return with_tier(raw.select(*_cleaned_fields(), *_rank_key_fields()), thresholds)
 
 
 def stage(raw: DataFrame) -> DataFrame:
@@ -161,28 +171,31 @@ def standings(raw: DataFrame) -> DataFrame:
     """Staged people with their ranks, percentile, z-score, top flag and group sizes.
 
     This is the costly part of enrichment, and none of it depends on the tier thresholds. The
-    people are shuffled once. The other figures come from aggregates, computed alongside.
+    people are shuffled once. The other figures come from one count of scores, made alongside.
     """
-    cleaned = raw.select(department(), gender_label(), score())
-    rankings = {
-        "person_sk": [],
-        "popularity_rank_in_department": [department()],
-        "popularity_rank_in_gender": [gender_label()],
-    }
-    ranked, by_score, by_department, by_gender = concurrently(
-        raw.sparkSession,
-        lambda: with_row_numbers(raw, raw_rank_order(), rankings),
-        lambda: percentiles(cleaned, SCORE, "popularity_percentile"),
-        lambda: GroupNorms(cleaned, ["department"], SCORE),
-        lambda: group_sizes(cleaned, ["gender"], "gender_size"),
+    spark = raw.sparkSession
+    numberings = [
+        Numbering("person_sk", size="n_people"),
+        Numbering("popularity_rank_in_department", [department()], "department_size"),
+        Numbering("popularity_rank_in_gender", [gender_label()], "gender_size"),
+    ]
+
+    def score_figures() -> list:
+        counts = pin(value_counts(raw.select(department(), score()), ["department"], SCORE))
+        return concurrently(
+            spark,
+            lambda: percentiles(merge_counts(counts, [], SCORE), SCORE, "popularity_percentile"),
+            lambda: GroupNorms(counts, ["department"], SCORE),
+        )
+
+    ranked, (by_score, by_department) = concurrently(
+        spark, lambda: with_row_numbers(raw, raw_rank_order(), numberings), score_figures
     )
     # Rounding keeps the order of the scores, so the key is also the overall rank.
     overall_rank = F.col("person_sk").alias("popularity_rank_overall")
-    people = ranked.select(*rankings, overall_rank, *_cleaned_fields())
-    people = by_gender.attach(by_score.attach(people))
-    people = by_department.attach(people, "popularity_zscore_in_department", "department_size")
-    n_people = overall(by_gender.table, F.sum("gender_size"))
-    people = with_top_fraction(people, "person_sk", "is_top_1_pct", size=n_people)
+    people = ranked.select(*ranked.columns[len(raw.columns) :], overall_rank, *_cleaned_fields())
+    people = by_department.with_zscore(by_score.attach(people), "popularity_zscore_in_department")
+    people = with_top_fraction(people, "person_sk", "is_top_1_pct", size=F.col("n_people"))
     return people.select(*STAGING_COLUMNS, *STANDING_COLUMNS)
 
 
@@ -196,8 +209,9 @@ def enrich(raw: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataF
     return with_tier(standings(raw), thresholds).select(*ENRICHED_COLUMNS)
 
 
-def _cleaned_fields() -> list[Column]:
-    return [
+@cache
+def _cleaned_fields() -> tuple[Column, ...]:
+    return (
         person_name(),
         trim_spaces(F.col("original_name")).alias("original_name"),
         gender_label(),
@@ -205,4 +219,10 @@ def _cleaned_fields() -> list[Column]:
         department(),
         score(),
         has_translated_name(),
-    ]
+    )
+
+
+@cache
+def _rank_key_fields() -> tuple[Column, ...]:
+    keys = (-F.col("popularity"), *map(F.col, _TIE_BREAKS))
+    return tuple(key.alias(name) for key, name in zip(keys, _RANK_KEYS))

@@ -6,14 +6,12 @@ import logging
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-
 from castmart.plans.build import LoadReport, build, load, qualified, stored_marts
 from castmart.plans.charts import chart_series
 from castmart.plans.exports import export_marts
 from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds
 from castmart.quality.people import standard_suite
-from castmart.quality.suite import Check, failed_checks, run_checks
+from castmart.quality.suite import Check, Outcome, QualityReport, run_checks
 from castmart.runtime.folders import Folder
 from castmart.runtime.scratch import scratch_scope
 from castmart.runtime.threads import concurrently
@@ -33,16 +31,16 @@ class RefreshResult:
 
     loaded: LoadReport | None = None
     built: list[str] = field(default_factory=list)
-    failed_checks: list[str] = field(default_factory=list)
+    failed_checks: list[Outcome] = field(default_factory=list)
     exported_rows: dict[str, int] = field(default_factory=dict)
 
 
 def check_warehouse(
     warehouse: Warehouse, extra_checks: Iterable[Check] = (), only: str | None = None
-) -> DataFrame:
+) -> QualityReport:
     """Report the standard checks and the caller's own, for all tables or ``only`` one."""
     suite = [*standard_suite(), *extra_checks]
-    return run_checks(lambda model: warehouse.table(qualified(model)), suite, only)
+    return run_checks(warehouse.spark, lambda name: warehouse.table(qualified(name)), suite, only)
 
 
 def refresh(
@@ -72,9 +70,9 @@ def refresh(
     if "build" in stages:
         result.built = build(warehouse, thresholds)
     if "check" in stages:
-        result.failed_checks = failed_checks(check_warehouse(warehouse, extra_checks))
+        result.failed_checks = check_warehouse(warehouse, extra_checks).failed
     if result.failed_checks:
-        log.warning("Refresh stopped by failed checks: %s", "; ".join(result.failed_checks))
+        log.warning("Stopped by failed checks: %s", "; ".join(map(str, result.failed_checks)))
         return result
 
     def export() -> None:

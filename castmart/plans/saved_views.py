@@ -10,7 +10,8 @@ from castmart.functions.numbers import ratio
 from castmart.operators.distribution import COUNT, value_counts
 from castmart.operators.ranking import with_row_number
 from castmart.operators.skew import Lookup
-from castmart.plans.dashboard import CARD, FACETS
+from castmart.plans.dashboard import CARD
+from castmart.plans.marts import FACETS
 from castmart.plans.people import GENDERS, SCORE, TIER, rank_keys, rank_order
 
 _TEXT_COLUMNS = ("person_name", "department", "gender")

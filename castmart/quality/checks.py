@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +16,10 @@ from castmart.functions.dates import moment
 
 def not_null(df: DataFrame, *columns: str) -> DataFrame:
     """Each row once per listed column that is null in it, named in ``column_name``."""
-    missing = F.array(*(F.when(F.col(name).isNull(), name) for name in columns))
-    any_missing = F.lit(False)
-    for name in columns:
-        any_missing |= F.col(name).isNull()
-    return df.where(any_missing).select(
-        F.explode(F.array_compact(missing)).alias("column_name"), "*"
-    )
+    is_null = {name: F.col(name).isNull() for name in columns}
+    missing = F.array_compact(F.array(*(F.when(is_null[name], name) for name in columns)))
+    incomplete = df.where(reduce(or_, is_null.values()))
+    return incomplete.select(F.explode(missing).alias("column_name"), "*")
 
 
 def unique(df: DataFrame, column: str) -> DataFrame:
@@ -33,6 +32,20 @@ def unique(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def integers_repeat(df: DataFrame, column: str) -> bool:
+    """Whether any value of an integer column occurs twice.
+
+    Runs of 64 neighbouring values are folded into one bit mask before the shuffle. For a dense
+    key, such as a row number, that is far cheaper than finding the repeats with :func:`unique`.
+    """
+    key = F.col(column).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+    runs = df.groupBy(F.shiftright(key, 6)).agg(
+        (F.count(key) > F.bit_count(F.bit_or(bit))).alias("has_repeats")
+    )
+    return not runs.where("has_repeats").isEmpty()
+
+
 def unlisted_value(column: str, allowed: Collection[object]) -> Column:
     """The column's value as text if it is outside the list, else null."""
     return F.when(~F.col(column).isin(list(allowed)), F.col(column).cast("string"))

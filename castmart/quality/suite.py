@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from castmart.operators.frames import stack
+from castmart.operators.frames import report_frame
 from castmart.quality import checks
+from castmart.runtime.threads import concurrently, for_each
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,12 @@ class Check:
 
     @classmethod
     def unique(cls, table: str, column: str) -> Check:
-        return cls(table, "unique", column, lambda df: checks.unique(df, column))
+        def repeats(df: DataFrame) -> DataFrame:
+            is_integer = isinstance(df.schema[column].dataType, IntegralType)
+            is_clean = is_integer and not checks.integers_repeat(df, column)
+            return checks.unique(df.where(F.lit(False)) if is_clean else df, column)
+
+        return cls(table, "unique", column, repeats)
 
     @classmethod
     def accepted_values(cls, table: str, column: str, allowed: Collection[object]) -> Check:
@@ -71,47 +80,73 @@ class Check:
         )
 
 
-def run_checks(
-    read_table: Callable[[str], DataFrame], suite: Iterable[Check], only: str | None = None
-) -> DataFrame:
-    """One row per check, with ``n_failures`` and a ``status``. A failure stops no other check.
+class Outcome(NamedTuple):
+    """How many violations one check found."""
 
-    ``only`` restricts the run to the checks of one table.
-    """
-    chosen = [check for check in suite if only in (None, check.table)]
-    if not chosen:
-        raise ValueError(f"There are no checks for {only or 'any table'}")
-    parts = []
-    for table in dict.fromkeys(check.table for check in chosen):
-        df = read_table(table)
-        own = [check for check in chosen if check.table == table]
-        if tallied := [(check, check.tally) for check in own if check.tally is not None]:
-            parts.append(_report(df, tallied))
-        parts += [
-            _report(check.violations(df), [(check, F.count("*"))])
-            for check in own
-            if check.tally is None
-        ]
-    status = F.when(F.col("n_failures") == 0, "pass").otherwise("fail")
-    return stack(parts).withColumn("status", status)
-
-
-def failed_checks(report: DataFrame) -> list[str]:
-    """Describe the failed checks of a report. An empty list means that all passed."""
-    return sorted(
-        f"{row.check_name} on {row.table_name}.{row.column_name}: {row.n_failures} failing"
-        for row in report.where(F.col("status") == "fail").collect()
-    )
+    table: str
+    check: str
+    column: str
+    n_failures: int
+
+    @property
+    def status(self) -> str:
+        return "fail" if self.n_failures else "pass"
 
+    def __str__(self) -> str:
+        return f"{self.check} on {self.table}.{self.column}: {self.n_failures} failing"
 
-def _report(df: DataFrame, tallies: Sequence[tuple[Check, Column]]) -> DataFrame:
-    lines = [
-        F.struct(
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_name"),
-            tally.alias("n_failures"),
+
+@dataclass(frozen=True)
+class QualityReport:
+    """The outcome of every check of a run."""
+
+    outcomes: Sequence[Outcome]
+
+    @property
+    def failed(self) -> list[Outcome]:
+        """The failed checks. An empty list means that all passed."""
+        return [outcome for outcome in self.outcomes if outcome.n_failures]
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return report_frame(
+            spark,
+            [(*outcome, outcome.status) for outcome in self.outcomes],
+            "table_name string, check_name string, column_name string, n_failures bigint, "
+            "status string",
         )
-        for check, tally in tallies
+
+
+def run_checks(
+    spark: SparkSession,
+    read_table: Callable[[str], DataFrame],
+    suite: Iterable[Check],
+    only: str | None = None,
+) -> QualityReport:
+    """Run all checks side by side, or ``only`` those of one table. A failure stops no other."""
+    by_table: dict[str, list[Check]] = {}
+    for check in suite:
+        if only in (None, check.table):
+            by_table.setdefault(check.table, []).append(check)
+    if not by_table:
+        raise ValueError(f"There are no checks for {only or 'any table'}")
+    found = for_each(spark, lambda name: _check_table(read_table(name), by_table[name]), by_table)
+    return QualityReport([outcome for outcomes in found.values() for outcome in outcomes])
+
+
+def _check_table(df: DataFrame, own: Sequence[Check]) -> list[Outcome]:
+    tallied = [check for check in own if check.tally is not None]
+    separate = [check for check in own if check.tally is None]
+
+    def shared_scan() -> Sequence[int]:
+        return df.agg(*(check.tally for check in tallied)).first() if tallied else ()
+
+    def count_violations(check: Check) -> int:
+        return check.violations(df).count()
+
+    tallies, *counts = concurrently(
+        df.sparkSession, shared_scan, *(partial(count_violations, check) for check in separate)
+    )
+    return [
+        Outcome(check.table, check.name, check.column, n_failures)
+        for check, n_failures in zip([*tallied, *separate], [*tallies, *counts])
     ]
-    return df.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

@@ -55,3 +55,8 @@ def clipped_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of display and original names that rows link to each other."""
     return identity.alias_groups(RAW_PEOPLE.read(spark, data_dir))
+
+
+def same_person_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw record with the rank of its person, when everyone counts once."""
+    return identity.match_people(RAW_PEOPLE.read(spark, data_dir))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from castmart.plans.people import clean, stage
+from castmart.operators.distribution import score_stats, value_counts
+from castmart.plans.marts import Census
+from castmart.plans.people import SCORE, clean, stage
 from castmart.sources.tables import RAW_PEOPLE
 
 
@@ -14,3 +16,16 @@ def cleaned_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(RAW_PEOPLE.read(spark, data_dir))
+
+
+def census(spark: SparkSession, data_dir: str) -> Census:
+    return Census.of(cleaned_people(spark, data_dir))
+
+
+def per_department(spark: SparkSession, data_dir: str, *figures: Column) -> DataFrame:
+    return census(spark, data_dir).counts.groupBy("department").agg(*figures)
+
+
+def department_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = value_counts(cleaned_people(spark, data_dir), ["department"], SCORE)
+    return score_stats(counts, ["department"], SCORE, "popularity")

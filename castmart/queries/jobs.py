@@ -32,7 +32,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every standard check on a freshly built warehouse."""
-    return check_warehouse(_built_warehouse(spark, data_dir))
+    return check_warehouse(_built_warehouse(spark, data_dir)).to_frame(spark)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from castmart.operators.frames import decimals_as_doubles
-from castmart.plans.build import MARTS, qualified
+from castmart.plans import marts
+from castmart.plans.build import qualified
 from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds, enrich
-from castmart.queries.inputs import cleaned_people, staged_people
+from castmart.queries.inputs import census, cleaned_people, staged_people
 from castmart.sources.tables import RAW_PEOPLE
 from castmart.sources.warehouse import Warehouse, publish_temp_view
 
@@ -28,34 +29,34 @@ def int_people_enriched(
 
 def fct_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table, with one row per person."""
-    return _stored("fct_people", enrich(RAW_PEOPLE.read(spark, data_dir)))
+    return _stored("fct_people", marts.fact_people(enrich(RAW_PEOPLE.read(spark, data_dir))))
 
 
 def dim_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large, popular and gender-balanced each department is, and who leads it."""
-    return _stored("dim_department_stats", cleaned_people(spark, data_dir))
+    return _stored("dim_department_stats", marts.department_stats(census(spark, data_dir)))
 
 
 def dim_gender_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large and popular each gender is, and who leads it."""
-    return _stored("dim_gender_stats", cleaned_people(spark, data_dir))
+    return _stored("dim_gender_stats", marts.gender_stats(census(spark, data_dir)))
 
 
 def mart_top_100(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most popular people."""
-    return _stored("mart_top_100", cleaned_people(spark, data_dir))
+    return _stored("mart_top_100", marts.top_people(cleaned_people(spark, data_dir)))
 
 
 def mart_department_gender_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department by gender, in long form for heat maps."""
-    return _stored("mart_department_gender_matrix", cleaned_people(spark, data_dir))
+    matrix = marts.department_gender_matrix(census(spark, data_dir))
+    return _stored("mart_department_gender_matrix", matrix)
 
 
 def mart_global_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for the dashboard's scorecards."""
-    return _stored("mart_global_kpis", cleaned_people(spark, data_dir))
+    return _stored("mart_global_kpis", marts.global_kpis(census(spark, data_dir)))
 
 
-def _stored(mart: str, people: DataFrame) -> DataFrame:
-    warehouse = Warehouse.in_scratch(people.sparkSession)
-    return decimals_as_doubles(warehouse.store(qualified(mart), MARTS[mart](people)))
+def _stored(mart: str, rows: DataFrame) -> DataFrame:
+    return decimals_as_doubles(Warehouse.in_scratch(rows.sparkSession).store(qualified(mart), rows))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmart.operators.distribution import histogram, score_stats
+from castmart.operators.distribution import histogram
 from castmart.operators.frames import decimals_as_doubles
 from castmart.operators.reshape import to_long
 from castmart.plans import marts, reports
 from castmart.plans.people import SCORE
-from castmart.queries.inputs import cleaned_people
+from castmart.queries.inputs import census, cleaned_people, department_scores, per_department
 
 
 def leaderboard(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
@@ -20,21 +20,19 @@ def leaderboard(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
 
 def departments_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments by headcount, with the largest marked."""
-    sizes = cleaned_people(spark, data_dir).groupBy("department").agg(marts.n_people())
+    sizes = per_department(spark, data_dir, marts.n_people())
     return decimals_as_doubles(reports.departments_by_size(sizes))
 
 
 def departments_by_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments from the lowest to the highest mean score."""
-    stats = score_stats(cleaned_people(spark, data_dir), ["department"], SCORE, "popularity")
-    departments = stats.withColumnRenamed("n_rows", "n_people")
+    departments = department_scores(spark, data_dir).withColumnRenamed("n_rows", "n_people")
     return decimals_as_doubles(reports.departments_by_avg(departments))
 
 
 def diversity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments by their share of women, with a traffic light and the gap to parity."""
-    people = cleaned_people(spark, data_dir)
-    departments = people.groupBy("department").agg(marts.n_people(), marts.pct_female())
+    departments = per_department(spark, data_dir, marts.n_people(), marts.pct_female())
     return decimals_as_doubles(reports.diversity_ranking(departments))
 
 
@@ -60,13 +58,13 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_gender_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcounts per department, with one column per gender."""
-    matrix = marts.department_gender_matrix(cleaned_people(spark, data_dir))
+    matrix = marts.department_gender_matrix(census(spark, data_dir))
     return reports.department_gender_pivot(matrix)
 
 
 def kpi_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures as one row of text per metric."""
-    return to_long(marts.global_kpis(cleaned_people(spark, data_dir)))
+    return to_long(marts.global_kpis(census(spark, data_dir)))
 
 
 def translated_name_share(spark: SparkSession, data_dir: str) -> DataFrame:

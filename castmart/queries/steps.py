@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.operators import aggregates
-from castmart.operators.distribution import score_stats, with_percentile, with_zscore
+from castmart.operators.distribution import with_percentile, with_zscore
 from castmart.operators.filters import min_size
 from castmart.operators.frames import decimals_as_doubles
 from castmart.operators.ranking import with_row_number, with_top_fraction
@@ -14,7 +14,7 @@ from castmart.plans import marts, people, reports
 from castmart.plans.build import RAW, REJECTS, load
 from castmart.plans.dashboard import CARD
 from castmart.plans.people import SCORE, TIER
-from castmart.queries.inputs import cleaned_people
+from castmart.queries.inputs import census, cleaned_people, department_scores, per_department
 from castmart.sources.deliveries import Delivery
 from castmart.sources.tables import CSV_LINES, RAW_PEOPLE
 from castmart.sources.warehouse import Warehouse, publish_temp_view
@@ -56,13 +56,13 @@ def trim_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which label each gender code in the data gets, and how many people that affects."""
-    return cleaned_people(spark, data_dir).groupBy("gender_code", "gender").agg(marts.n_people())
+    return _headcounts(cleaned_people(spark, data_dir), "gender_code", "gender")
 
 
 def fill_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which department each raw value becomes, and how many people that affects."""
     raw = RAW_PEOPLE.read(spark, data_dir)
-    return raw.groupBy("known_for_department", people.department()).agg(marts.n_people())
+    return _headcounts(raw, "known_for_department", people.department())
 
 
 def cast_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,59 +99,58 @@ def display_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parity_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic light and the gap to parity of every department, however small."""
-    shares = _per_department(spark, data_dir, marts.pct_female())
+    shares = per_department(spark, data_dir, marts.pct_female())
     return decimals_as_doubles(reports.with_parity(shares))
 
 
 def min_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departments with at least five people."""
-    return min_size(_per_department(spark, data_dir, marts.n_people()), "n_people", 5)
+    return min_size(per_department(spark, data_dir, marts.n_people()), "n_people", 5)
 
 
 def department_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's headcount, in total and by gender."""
-    return _per_department(spark, data_dir, marts.n_people(), *marts.gender_counts())
+    return per_department(spark, data_dir, marts.n_people(), *marts.gender_counts())
 
 
 def department_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's mean, highest, lowest, deviation and sum of scores."""
-    stats = score_stats(cleaned_people(spark, data_dir), ["department"], SCORE, "popularity")
+    stats = department_scores(spark, data_dir)
     return decimals_as_doubles(stats.drop("n_rows", "median_popularity"))
 
 
 def department_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's exact median score."""
-    stats = score_stats(cleaned_people(spark, data_dir), ["department"], SCORE, "popularity")
+    stats = department_scores(spark, data_dir)
     return decimals_as_doubles(stats.select("department", "median_popularity"))
 
 
 def department_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's headcount by tier."""
-    return _per_department(spark, data_dir, *marts.tier_counts())
+    return per_department(spark, data_dir, *marts.tier_counts())
 
 
 def department_pct_female(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's share of women."""
-    return decimals_as_doubles(_per_department(spark, data_dir, marts.pct_female()))
+    return decimals_as_doubles(per_department(spark, data_dir, marts.pct_female()))
 
 
 def department_top_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's leading person and their score."""
-    everyone = cleaned_people(spark, data_dir)
     top_score = F.round(F.max(SCORE), 3).alias("top_person_popularity")
-    leaders = everyone.groupBy("department").agg(marts.top_person_name(everyone), top_score)
-    return decimals_as_doubles(leaders)
+    names = marts.leaders(cleaned_people(spark, data_dir), "department")
+    return decimals_as_doubles(names.join(per_department(spark, data_dir, top_score), "department"))
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gender's headcount and share of everyone."""
-    sizes = cleaned_people(spark, data_dir).groupBy("gender").agg(marts.n_people())
+    sizes = _headcounts(cleaned_people(spark, data_dir), "gender")
     return decimals_as_doubles(aggregates.with_share_of_total(sizes, "n_people", "pct_of_total"))
 
 
 def share_within_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gender's headcount and share within each department."""
-    matrix = marts.department_gender_matrix(cleaned_people(spark, data_dir))
+    matrix = marts.department_gender_matrix(census(spark, data_dir))
     return decimals_as_doubles(matrix.drop("avg_popularity"))
 
 
@@ -206,8 +205,8 @@ def _per_person(everyone: DataFrame, *columns: Column | str) -> DataFrame:
     return decimals_as_doubles(everyone.select("person_name", *columns))
 
 
-def _per_department(spark: SparkSession, data_dir: str, *figures: Column) -> DataFrame:
-    return cleaned_people(spark, data_dir).groupBy("department").agg(*figures)
+def _headcounts(everyone: DataFrame, *by: Column | str) -> DataFrame:
+    return everyone.groupBy(*by).agg(F.count("*").alias("n_people"))
 
 
 def _ranked(spark: SparkSession, data_dir: str, name: str, *by: Column) -> DataFrame:

@@ -10,6 +10,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression takes longer than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates several hundred classes, and Spark keeps only 100 by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from castmart.runtime.folders import Folder
@@ -29,13 +30,16 @@ def read_csv(
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the export at ``path``: a folder with one file per task, or one file on request.
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+    """Replace the export at ``path`` and return the number of rows written.
 
-    Text is written unchanged. Null is an empty field and empty text is ``""``.
+    It is a folder with one file per task, or with one file on request. Text is written
+    unchanged. Null is an empty field and empty text is ``""``.
     """
-    rows = df.coalesce(1) if single_file else df
+    written = Observation()
+    rows = (df.coalesce(1) if single_file else df).observe(written, F.count("*").alias("rows"))
     rows.write.options(**_DIALECT, **_VERBATIM).csv(path, mode="overwrite")
+    return written.get["rows"]
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -3,22 +3,58 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from decimal import Decimal
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from castmart.operators import skew
+from castmart.queries.statements import with_named_parts
 from castmart.sources import tables
 
 INPUT_TABLES = [value for value in vars(tables).values() if isinstance(value, tables.InputTable)]
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the routes of large ones: many slices, hot keys and no broadcast."""
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, False)
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(skew, "BROADCAST_BYTES", 0)
+            patch.setattr(skew, "HOT_KEY_ROWS", 50)
+            patch.setattr(skew, "PROBE_FRACTION", 0.5)
+            yield
+    finally:
+        spark.conf.unset(coalescing)
+
+
+def half_up(value: Fraction | Decimal | float, digits: int) -> Decimal:
+    """Round as the library should. A float counts as its shortest decimal form."""
+    if isinstance(value, Fraction):
+        value = Decimal(value.numerator) / value.denominator
+    return Decimal(str(value)).quantize(Decimal(1).scaleb(-digits), ROUND_HALF_UP)
+
+
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def files_under(path: Path | str) -> dict[Path, bytes]:
+    """The content of every file below a folder, to tell whether anything was touched."""
+    return {file: file.read_bytes() for file in Path(path).rglob("*") if file.is_file()}
+
+
 def write_rows(path: Path, schema: str, rows: Iterable[Sequence]) -> None:
     """Write rows as one Parquet file."""
     fields = StructType.fromDDL(schema)
@@ -38,10 +74,15 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of DuckDB SQL that may select from the library's named statements."""
+    return _tuples(run_sql(with_named_parts(sql), data_dir))
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the same columns, types and rows as the statement's result."""
     actual, expected = df.toArrow(), run_sql(sql, data_dir)
-    assert _types(actual) == _types(expected)
+    assert _types(actual) == _types(expected), f"{actual.schema}\n!=\n{expected.schema}"
     assert_same_rows(_tuples(actual), _tuples(expected.select(actual.column_names)))
 
 
