@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.operators.skew import Lookup
@@ -16,33 +16,72 @@ TASK_LINKS = 200_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give each linked ``node`` a ``component``: one node that stands for all it is joined to.
+    """For each ``node``, the smallest node of its ``component`` and that component's ``size``.
 
-    ``links`` has two columns of one type; direction, repeats and nulls don't matter. Nodes
-    without a link to another node get no row.
+    ``links`` has two columns of one type. Direction and repeats don't matter, and a node that
+    is linked only to null or to itself is a component of one.
+
+    Most nodes of a real graph have at most one neighbour. They simply follow that neighbour, so
+    the search for components only runs on the junctions, which have several.
+    """
+    links = links.toDF("a", "b")
+    nodes = pin(_anchored_nodes(links))
+    junctions = Lookup(nodes.where("node = anchor").select("anchor"), ["anchor"])
+    core = links.where("a != b")
+    for end in ("a", "b"):
+        core = junctions.attach(core.withColumn("anchor", F.col(end)), "inner").drop("anchor")
+
+    found = junctions.table.join(_roots(core).toDF("anchor", "root"), "anchor", "left")
+    roots = Lookup(found.withColumn("root", F.coalesce("root", "anchor")), ["anchor"])
+    members = roots.attach(nodes, "inner").groupBy("root")
+    totals = Lookup(members.agg(F.min("node").alias("least"), F.count("*").alias("n")), ["root"])
+    # A node that reaches no junction is alone or one of a pair.
+    return totals.attach(roots.attach(nodes)).select(
+        "node",
+        F.coalesce("least", F.least("node", "anchor")).alias("component"),
+        F.coalesce("n", 1 + F.col("anchor").isNotNull().cast("long")).alias("size"),
+    )
+
+
+def _anchored_nodes(links: DataFrame) -> DataFrame:
+    """Each node with its ``anchor``: itself for a junction, else its one neighbour, if any."""
+    both_ways = F.expr(
+        """if(a != b,
+              array(struct(a AS node, b AS other), struct(b AS node, a AS other)),
+              array(struct(coalesce(a, b) AS node, NULL AS other)))"""
+    )
+    first, last = F.min("other"), F.max("other")
+    return (
+        links.select(F.inline(both_ways))
+        .where(F.col("node").isNotNull())
+        .groupBy("node")
+        .agg(F.when(first != last, F.col("node")).otherwise(first).alias("anchor"))
+    )
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """Pairs of a linked node and one node that stands for its whole component.
 
     In each step every node merges into whichever of itself and its neighbours has the lowest
     hash. That shrinks any graph by a constant factor on average, so the number of steps grows
     with the logarithm of its size, not with the length of its chains. This is randomised
     contraction (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     merges: list[Lookup] = []
-    while True:
+    links = pin(_distinct_links(links))
+    while links.count() > TASK_LINKS:
         merges.append(Lookup(_choose_targets(links, seed=len(merges)), ["node"]))
-        links = pin(_contract(links, merges[-1]))
-        if links.count() <= TASK_LINKS:
-            break
+        links = pin(_distinct_links(_contract(links, merges[-1])))
 
-    components = _join_up(links)
+    roots = _join_up(links)
     for merge in reversed(merges):
-        later = Lookup(components.toDF("target", "final"), ["target"])
-        components = later.attach(merge.table).select("node", F.coalesce("final", "target"))
-    return components.toDF("node", "component")
+        later = Lookup(roots.toDF("target", "root"), ["target"])
+        roots = later.attach(merge.table).select("node", F.coalesce("root", "target"))
+    return roots
 
 
 def _choose_targets(links: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str):
+    def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("target"))
 
     ends = links.select(
@@ -55,11 +94,11 @@ def _contract(links: DataFrame, merge: Lookup) -> DataFrame:
     for end in ("a", "b"):
         moved = merge.attach(links.withColumnRenamed(end, "node"))
         links = moved.drop("node").withColumnRenamed("target", end)
-    return (
-        links.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    return links
+
+
+def _distinct_links(links: DataFrame) -> DataFrame:
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _join_up(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -26,15 +26,24 @@ from castmart.functions.numbers import (
     whole_quotient,
 )
 from castmart.operators.frames import empty_frame, scale_of
-from castmart.operators.skew import Lookup
+from castmart.operators.skew import Lookup, join_on
 from castmart.operators.slices import SLICE, Running, Span, with_running
 
 COUNT = "n"
 
-# A slice spans 2**16 possible values, so a decimal(10,4) column has at most about 300,000 slices.
-_SLICE_BITS = 16
+# A slice spans 2**12 possible values, so a decimal(10,4) column has under five million slices.
+_SLICE_BITS = 12
 _NULL_SLICE = 2**62
 
+# The subtotals of a slice, and how they combine into the totals of its group.
+_GROUP_TOTALS = {
+    "n_rows": F.sum,
+    "n_values": F.sum,
+    "unit_sum": F.sum,
+    "unit_square_sum": F.sum,
+    "lowest": F.min,
+    "highest": F.max,
+}
 _HISTOGRAM_SCHEMA = "bin int, bin_lo double, bin_hi double, n bigint, mean_score double"
 
 
@@ -96,29 +105,34 @@ def unit_deviation() -> Column:
     return F.sqrt(ratio(around_centre.cast("double") - ratio(rest * rest, n), n - 1))
 
 
-def describe(counts: DataFrame, by: Sequence[str], column: str, *extra: Column) -> DataFrame:
+def describe(counts: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Unrounded statistics of each group's non-null values, from its value counts.
 
     Gives ``n_rows``, ``n_values``, ``total``, ``lowest``, ``highest``, ``median`` (midway
-    between the two middle values), ``deviation`` (sample) and any ``extra`` aggregates over the
-    counts. A group without values keeps its row, and a value may be split over several rows.
+    between the two middle values) and ``deviation`` (sample). A group without values keeps its
+    row, and a value's count may be split over several rows.
+
+    Subtotals per slice of neighbouring values give all but the median. They also show in which
+    one or two slices it lies, so only those are sorted.
     """
-    value, scale = F.col(column), scale_of(counts, column)
-    known = _known_count(column)
-    below, size = F.col("known_below"), F.col("known_total")
-    lower_middle = F.min(F.when(2 * (below + known) >= size, value))
-    upper_middle = F.max(F.when(2 * below <= size, value))
+    scale = scale_of(counts, column)
+    sliced = counts.select(*by, column, COUNT, _value_slice(column, scale).alias(SLICE))
+    slices = sliced.groupBy(*by, SLICE).agg(
+        F.sum(COUNT).alias("n_rows"),
+        *moment_sums(column, scale),
+        F.min(column).alias("lowest"),
+        F.max(column).alias("highest"),
+    )
+    middle = _middle_slices(slices, by)
+    up_to_here = F.sum(COUNT).over(Window.partitionBy(*by).orderBy(column))
+    reached = F.min("n_before").over(Window.partitionBy(*by)) + up_to_here
+    lower_middle = F.min(F.when(F.expr("2 * reached >= n_values"), F.col(column)))
+    upper_middle = F.min(F.when(F.expr("2 * reached > n_values"), F.col(column)))
     return (
-        with_cumulative(counts, by, column, {"known": known})
-        .groupBy(*by)
-        .agg(
-            F.zeroifnull(F.sum(COUNT)).alias("n_rows"),
-            *moment_sums(column, scale),
-            F.min(value).alias("lowest"),
-            F.max(value).alias("highest"),
-            ((lower_middle + upper_middle) * exact("0.5")).alias("median"),
-            *extra,
-        )
+        merge_counts(join_on(sliced, middle, [*by, SLICE], "inner"), middle.columns, column)
+        .withColumn("reached", reached)
+        .groupBy(*by, *_GROUP_TOTALS)
+        .agg(((lower_middle + upper_middle) * exact("0.5")).alias("median"))
         .withColumns(
             {
                 "total": from_units(F.col("unit_sum"), scale),
@@ -130,7 +144,7 @@ def describe(counts: DataFrame, by: Sequence[str], column: str, *extra: Column)
 
 
 def score_stats(
-    counts: DataFrame, by: Sequence[str], column: str, suffix: str, *extra: Column, digits: int = 3
+    counts: DataFrame, by: Sequence[str], column: str, suffix: str, digits: int = 3
 ) -> DataFrame:
     """Each group's ``avg``, ``median``, ``max``, ``min``, ``stddev`` and ``sum``, rounded half up.
 
@@ -145,7 +159,7 @@ def score_stats(
         "sum": F.round("total", digits),
     }
     return (
-        describe(counts, by, column, *extra)
+        describe(counts, by, column)
         .withColumns({f"{name}_{suffix}": figure for name, figure in figures.items()})
         .drop("n_values", "total", "lowest", "highest", "median", "deviation")
     )
@@ -276,6 +290,24 @@ def distribution_distance(
     )
 
 
+def _middle_slices(slices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The slices that hold a group's middle values, with its totals and the count ``n_before``."""
+    group = Window.partitionBy(*by).orderBy(SLICE)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reached = F.sum("n_values").over(group)
+    return (
+        slices.select(
+            *by,
+            SLICE,
+            (reached - F.col("n_values")).alias("n_before"),
+            reached.alias("reached"),
+            *(combine(name).over(whole).alias(name) for name, combine in _GROUP_TOTALS.items()),
+        )
+        .where("n_values BETWEEN 2 * n_before AND 2 * reached")
+        .drop("reached")
+    )
+
+
 @cache
 def _value_slice(column: str, scale: int) -> Column:
     """The number of the run of neighbouring values that a value lies in; nulls come last."""

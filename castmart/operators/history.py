@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castmart.operators.frames import stack
 from castmart.operators.slices import Running, Span, split_hot_groups, with_running
 
 
@@ -31,7 +32,11 @@ def versions(
     """
     # An entity that is removed, or not yet observed, has no state.
     state = F.when(~F.col(removed), F.struct(*attributes)).alias("state")
-    sliced = split_hot_groups(observations.select(key, time, state), [key], [time])
+    parts = split_hot_groups(observations.select(key, time, state), [key], [time])
+    return stack(_periods(part, key, time) for part in parts)
+
+
+def _periods(sliced: DataFrame, key: str, time: str) -> DataFrame:
     previous = {"previous": Running(F.max, F.struct(time, "state"))}
     changes = (
         with_running(sliced, [key], [time], previous)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from castmart.functions.numbers import Number, exact, head_count
 from castmart.operators.frames import overall
 from castmart.operators.skew import Lookup
-from castmart.operators.slices import SLICE, Order, range_slices
+from castmart.operators.slices import SLICE, Order, range_slices, slices_for
 from castmart.runtime.scratch import pin
 
 # Up to this many leading rows, each task keeps its own best ones and a full sort is avoided.
@@ -36,9 +36,12 @@ def with_row_numbers(df: DataFrame, order: Order, numberings: Sequence[Numbering
 
     The rows are shuffled once, however many groupings there are and however skewed their
     groups. Each slice of the order numbers its own rows, and a small table of counts then adds
-    on the rows of earlier slices.
+    on the rows of earlier slices. ``df`` is read more than once, so pin it if it is costly.
     """
-    sliced = range_slices(df, order).withColumn(_PLACE, F.monotonically_increasing_id())
+    n_slices = slices_for(df)
+    if n_slices == 1:
+        return _number_in_windows(df, order, numberings)
+    sliced = range_slices(df, order, n_slices).withColumn(_PLACE, F.monotonically_increasing_id())
     keys: dict[str, list[str]] = {}
     for name, by, _ in numberings:
         values = {f"_{name}_key{at}": _column(key) for at, key in enumerate(by)}
@@ -57,9 +60,12 @@ def with_row_number(df: DataFrame, order: Order, name: str, by: Grouping = ()) -
 
     With one grouping the keys simply lead the order, which saves regrouping each slice.
     """
+    n_slices = slices_for(df)
+    if n_slices == 1:
+        return _number_in_windows(df, order, [Numbering(name, by)])
     keys = {f"_key{at}": _column(key) for at, key in enumerate(by)}
     ids = {name: F.monotonically_increasing_id()}
-    sliced = pin(range_slices(df, [*by, *order]).withColumns(keys | ids))
+    sliced = pin(range_slices(df, [*by, *order], n_slices).withColumns(keys | ids))
     return _shift_ids(sliced, [Numbering(name)], {name: list(keys)}, df.columns)
 
 
@@ -113,6 +119,17 @@ def page(df: DataFrame, order: Order, offset: int, size: int, name: str = "posit
     return top_k(df, order, offset + size, name).where(F.col(name) > offset)
 
 
+def _number_in_windows(df: DataFrame, order: Order, numberings: Sequence[Numbering]) -> DataFrame:
+    """The same numbers for a table that has been counted and fits into one slice."""
+    placed, columns = with_position(df, order, _PLACE), []
+    for name, by, size in numberings:
+        group = Window.partitionBy(*by)
+        columns.append(F.row_number().over(group.orderBy(_PLACE)).cast("long").alias(name))
+        if size:
+            columns.append(F.count("*").over(group).alias(size))
+    return placed.select(*df.columns, *columns)
+
+
 def _shift_ids(
     sliced: DataFrame, numberings: Sequence[Numbering], keys: dict[str, list[str]], keep: list[str]
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +12,9 @@ from castmart.runtime.scratch import new_folder, pin
 
 # A lookup table is broadcast if its Parquet files are no larger than this.
 BROADCAST_BYTES = 16 * 2**20
-# A key is hot from about this many rows on, as estimated from this fraction of the rows.
+# No key with fewer rows is worth splitting.
 HOT_KEY_ROWS = 20_000
+# The sizes of the keys are estimated from this fraction of the rows.
 PROBE_FRACTION = 0.01
 
 # Only the heaviest keys are singled out. Any other holds under 1/_HOT_KEY_COUNT of the rows.
@@ -21,8 +23,15 @@ _SALT = "_salt"
 _IS_HOT = "_is_hot"
 
 
+def shuffle_width(df: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    settings = df.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, ready to broadcast; None if there are none.
+    """The keys with more than one task's share of the rows, ready to broadcast; None if none has.
 
     Their sizes are estimated from a probe. The answer only steers how work is spread: every
     row is processed whether or not its key is listed.
@@ -30,17 +39,19 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     heaviest = (
         df.select(*keys)
         .sample(PROBE_FRACTION, seed=0)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_probed"))
-        .where(F.col("_probed") >= HOT_KEY_ROWS * PROBE_FRACTION)
-        .orderBy(F.desc("_probed"))
-        .limit(_HOT_KEY_COUNT)
-        .select(*keys)
+        .groupingSets([list(keys), []], *keys)
+        .agg(F.grouping_id().alias("_is_total"), F.count("*").alias("_probed"))
+        .orderBy(F.desc("_is_total"), F.desc("_probed"))
+        .limit(1 + _HOT_KEY_COUNT)
+        .toArrow()
     )
-    found = heaviest.toArrow()
-    if not found.num_rows:
+    if not heaviest.num_rows:
+        return None
+    fair_share = heaviest["_probed"][0].as_py() / shuffle_width(df)
+    hot = heaviest[1:].filter(pc.field("_probed") > max(fair_share, HOT_KEY_ROWS * PROBE_FRACTION))
+    if not hot.num_rows:
         return None
-    return F.broadcast(df.sparkSession.createDataFrame(found, heaviest.schema))
+    return F.broadcast(df.sparkSession.createDataFrame(hot.select(keys), df.select(*keys).schema))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -51,7 +62,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 
 class Lookup:
-    """A table with one row per key, to be attached to many rows.
+    """A table with one or a few rows per key, to be attached to many rows.
 
     It is computed once and measured. A small one is broadcast. A large one is joined by
     shuffle, and the rows of hot keys are then spread over many tasks.
@@ -73,8 +84,7 @@ class Lookup:
         return self._attach_salted(rows, hot.withColumn(_IS_HOT, F.lit(True)), how)
 
     def _attach_salted(self, rows: DataFrame, hot: DataFrame, how: str) -> DataFrame:
-        n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = F.when(F.col(_IS_HOT), n_salts).otherwise(1)
+        spread = F.when(F.col(_IS_HOT), shuffle_width(rows)).otherwise(1)
         # The input partition splits even identical rows, and a retried task gets the same one.
         salted = join_on(rows, hot, self.keys, "left").withColumn(
             _SALT, F.pmod(F.spark_partition_id(), spread)

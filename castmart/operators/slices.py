@@ -9,15 +9,18 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from enum import Enum, auto
 from functools import cache
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from castmart.operators.skew import hot_keys, join_on
+from castmart.operators.skew import hot_keys, join_on, shuffle_width
 from castmart.runtime.scratch import pin
 
 SLICE = "_slice"
+# Slices are not made smaller than the first of these sizes, nor larger than the second.
+MIN_SLICE_ROWS, MAX_SLICE_ROWS = 10_000, 20_000_000
 
 Order = Sequence[Column | str]
 
@@ -44,30 +47,42 @@ class Running(NamedTuple):
     span: Span = Span.BEFORE
 
 
-def range_slices(df: DataFrame, order: Order) -> DataFrame:
-    """Sort ``df`` into slices of about equal size and add their number as ``SLICE``.
+def slices_for(df: DataFrame) -> int:
+    """How many slices to cut ``df`` into: one per shuffle task, unless its size calls for others."""
+    n_rows = df.count()
+    at_most = min(shuffle_width(df), ceil(n_rows / MIN_SLICE_ROWS))
+    return max(at_most, ceil(n_rows / MAX_SLICE_ROWS), 1)
+
+
+def range_slices(df: DataFrame, order: Order, n_slices: int) -> DataFrame:
+    """Sort ``df`` into slices with about equally many rows, and add their number as ``SLICE``.
 
     Rows that tie are split by the partition they came from, so even a mass of identical rows
-    is spread out. Spark draws new slice bounds whenever it plans the sort: pin the result before
-    reading it twice.
+    is spread out. Such rows compress to almost nothing, which is why the number of slices is
+    fixed: adaptive execution would merge them again by their size in bytes.
+
+    Spark draws new bounds whenever it plans the sort, so pin the result before reading it twice.
     """
     return (
         df.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(*order, _ORIGIN)
+        .repartitionByRange(n_slices, *order, _ORIGIN)
         .drop(_ORIGIN)
         .sortWithinPartitions(*order)
         .withColumn(SLICE, F.spark_partition_id())
     )
 
 
-def split_hot_groups(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add ``SLICE`` to the rows of hot groups. It is null in groups that fit into a task."""
+def split_hot_groups(df: DataFrame, by: Sequence[str], order: Order) -> list[DataFrame]:
+    """The groups that fit into a task, with a null ``SLICE``, and then any hot ones in slices.
+
+    The parts are kept apart because for the first, :func:`with_running` is a plain window.
+    """
     whole = F.lit(None).cast("int")
     hot = hot_keys(df, by)
     if hot is None:
-        return df.withColumn(SLICE, whole)
-    sliced = pin(range_slices(join_on(df, hot, by, "left_semi"), [*by, *order]))
-    return join_on(df, hot, by, "left_anti").withColumn(SLICE, whole).unionByName(sliced)
+        return [df.withColumn(SLICE, whole)]
+    sliced = range_slices(join_on(df, hot, by, "left_semi"), [*by, *order], shuffle_width(df))
+    return [join_on(df, hot, by, "left_anti").withColumn(SLICE, whole), pin(sliced)]
 
 
 def with_running(

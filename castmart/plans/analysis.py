@@ -32,6 +32,7 @@ from castmart.plans.people import (
     rank_keys,
     rank_order,
 )
+from castmart.runtime.scratch import pin
 
 UNMAPPED_SECTOR = "unmapped"
 
@@ -100,7 +101,7 @@ def standouts(people: DataFrame, min_zscore: Number = 3) -> DataFrame:
     if float(min_zscore) <= 0:
         raise ValueError("min_zscore must be positive")
     zscore, rank = "popularity_zscore_in_department", "popularity_rank_in_department"
-    found = (
+    found = pin(
         with_zscore(people, ["department"], SCORE, zscore)
         .where(F.col(zscore) >= exact(min_zscore))
         .select("department", "person_name", SCORE, zscore, *rank_keys(people))

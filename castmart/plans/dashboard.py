@@ -88,15 +88,9 @@ def filter_totals(people: DataFrame) -> DataFrame:
 
     People are counted per score first, so the eight subtotals multiply counts, not people.
     """
-    subsets = [
-        [facet for bit, facet in enumerate(FACETS) if chosen >> bit & 1]
-        for chosen in range(2 ** len(FACETS))
-    ]
-    counts = (
-        value_counts(people, FACETS, SCORE)
-        .groupingSets([[*subset, SCORE] for subset in subsets], *FACETS, SCORE)
-        .agg(F.sum(COUNT).alias(COUNT))
-    )
+    counts = value_counts(people, FACETS, SCORE)
+    for facet in FACETS:
+        counts = counts.withColumn(facet, F.explode(F.array(facet, F.lit(None))))
     return describe(counts, FACETS, SCORE).select(
         *FACETS,
         F.col("n_rows").alias("n_people"),

@@ -28,17 +28,7 @@ def alias_groups(raw: DataFrame) -> DataFrame:
         return F.nullif(trim_spaces(F.col(column)), F.lit("")).alias(column)
 
     pairs = raw.select(tidy("name"), tidy("original_name"))
-    linked = pin(connected_components(pairs))
-    groups = linked.groupBy("component").agg(
-        F.min("node").alias("group_name"), F.count("*").alias("n_names")
-    )
-    grouped = Lookup(groups, ["component"]).attach(linked)
-    names = pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).dropna().distinct()
-    return names.join(grouped, "node", "left").select(
-        F.col("node").alias("alias_name"),
-        F.coalesce("group_name", "node").alias("group_name"),
-        F.coalesce("n_names", F.lit(1)).alias("n_names"),
-    )
+    return connected_components(pairs).toDF("alias_name", "group_name", "n_names")
 
 
 def match_people(raw: DataFrame, placeholder_profiles: int = 4) -> DataFrame:
@@ -59,11 +49,11 @@ def match_people(raw: DataFrame, placeholder_profiles: int = 4) -> DataFrame:
     records = pin(
         distinct.withColumns({"record": F.monotonically_increasing_id(), **_match_fields()})
     )
-    components = connected_components(_links(records, placeholder_profiles))
-    matched = Lookup(components.toDF("record", "person"), ["record"])
+    components = connected_components(pin(_links(records, placeholder_profiles)))
+    matched = Lookup(components.drop("size").toDF("record", "person"), ["record"])
     records = records.select("record", "n_copies", *PERSON_FIELDS)
 
-    in_groups = matched.attach(records, "inner")
+    in_groups = pin(matched.attach(records, "inner"))
     alone = matched.attach(records).where(F.col("person").isNull())
     best = top_k_per_group(in_groups, ["person"], raw_rank_order(), 1).drop("position")
     primaries = with_row_number(alone.unionByName(best), raw_rank_order(), "person_rank")

@@ -66,12 +66,12 @@ class PeopleHistory:
         """Rework each person's history from their earliest reading in the batch onwards."""
         if self.versions.includes(batch_id):
             return
-        arrived = self.readings.write(batch_id, readings(batch))
+        arrived = self.readings.write(batch_id, _corrected(readings(batch).drop("loaded_at")))
         with scratch_scope():
             if self.versions.batch_ids():
                 history = self._repaired(self.versions.read(), arrived)
             else:
-                history = self._versions_of(arrived)
+                history = _versions_of(arrived)
             self.versions.write(batch_id, history)
 
     def read(self) -> DataFrame:
@@ -95,21 +95,26 @@ class PeopleHistory:
         oldest = repair.table.agg(F.min("since")).scalar()
         recent = self.readings.read().where(F.col("observed_at") >= oldest)
         replayed = repair.attach(recent, "inner").where(F.col("observed_at") >= since).drop("since")
-        n_closed = marked.where(end < since).groupBy("person_id").agg(F.count("*").alias("n_closed"))
+        rows = _corrected(replayed.unionByName(carried_over, allowMissingColumns=True))
+        closed = marked.where(end < since).groupBy("person_id").agg(F.count("*").alias("n_closed"))
         reworked, numbering = concurrently(
             history.sparkSession,
-            lambda: self._versions_of(replayed.unionByName(carried_over, allowMissingColumns=True)),
-            lambda: Lookup(n_closed, ["person_id"]),
+            lambda: _versions_of(pin(rows)),
+            lambda: Lookup(closed, ["person_id"]),
         )
         renumbered = numbering.attach(reworked).withColumn(
             "version_no", F.col("version_no") + F.zeroifnull("n_closed")
         )
         return untouched.unionByName(renumbered.drop("n_closed"))
 
-    @staticmethod
-    def _versions_of(rows: DataFrame) -> DataFrame:
-        corrected = pin(last_per_group(rows, ["person_id", "observed_at"], ["reading_id"]))
-        return versions(corrected, "person_id", "observed_at", "is_removed", PERSON_FIELDS)
+
+def _corrected(rows: DataFrame) -> DataFrame:
+    """Of a person's readings for one moment, only the last correction counts."""
+    return last_per_group(rows, ["person_id", "observed_at"], ["reading_id"])
+
+
+def _versions_of(corrected: DataFrame) -> DataFrame:
+    return versions(corrected, "person_id", "observed_at", "is_removed", PERSON_FIELDS)
 
 
 class DepartmentTotals:

@@ -165,8 +165,9 @@ def _contenders(people: DataFrame, rank: str) -> DataFrame:
 
 
 def _profile_by(census: Census, key: str, *extra: Column) -> DataFrame:
-    members = census.counts.groupBy(key).agg(n_people(), *tier_counts(), *extra)
-    scores = score_stats(merge_counts(census.counts, [key], SCORE), [key], SCORE, "popularity")
+    counts = merge_counts(census.counts, sorted({key, "gender", TIER}), SCORE)
+    members = counts.groupBy(key).agg(n_people(), *tier_counts(), *extra)
+    scores = score_stats(counts, [key], SCORE, "popularity")
     return (
         scores.join(members, key)
         .join(leaders(census.people, key), key)

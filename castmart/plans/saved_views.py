@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from castmart.functions.categories import TIERS, first_match
+from castmart.functions.categories import TIERS, decode
 from castmart.functions.numbers import ratio
 from castmart.operators.distribution import COUNT, value_counts
 from castmart.operators.ranking import with_row_number
@@ -13,28 +13,20 @@ from castmart.operators.skew import Lookup
 from castmart.plans.dashboard import CARD
 from castmart.plans.marts import FACETS
 from castmart.plans.people import GENDERS, SCORE, TIER, rank_keys, rank_order
+from castmart.runtime.scratch import pin
 
 _TEXT_COLUMNS = ("person_name", "department", "gender")
-_SECTION = ("section_up", "section_down", "section_score")
+_SECTION = ("sort_by", "section_text", "section_score")
 
 
 def view_scorecards(people: DataFrame, views: DataFrame) -> DataFrame:
-    """The headline figures of each view. A view that nobody matches has zeros and nulls.
-
-    Views without search text can't tell people of one department, gender and score apart, so
-    they are matched against counts. Only the others are matched against names.
-    """
-    counts = value_counts(people, FACETS, SCORE).withColumn("person_name", F.lit(None))
-    singles = people.select(*FACETS, SCORE, F.lit(1).alias(COUNT), "person_name")
-    candidates = counts.withColumn("is_searched", F.lit(False)).unionByName(
-        singles.withColumn("is_searched", F.lit(True))
-    )
-    matched = _matches(candidates, _criteria(views, "is_searched"))
+    """The headline figures of each view. A view that nobody matches has zeros and nulls."""
 
     def count_of(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(COUNT)))
 
     score = F.col(SCORE)
+    matched = _counted_matches(people, _settled(views), F.col("text").isNotNull())
     scorecards = matched.groupBy("view_id").agg(
         F.sum(COUNT).alias("n_people"),
         F.count_distinct("department").alias("n_departments"),
@@ -54,100 +46,118 @@ def open_pages(people: DataFrame, views: DataFrame, page_size: int = 25) -> Data
     counted per section of the view's order, like the letter tabs of an address book. That tells
     exactly which sections the page touches, and only those are sorted.
     """
-    matched = _matches(people, _criteria(views)).withColumns(_sections())
-    on_page = Lookup(_sections_on_page(matched, page_size), ["view_id", *_SECTION])
-    candidates = on_page.attach(matched, "inner").select(
-        "view_id", "sort_by", "sort_desc", "page_no", "n_skipped", *CARD, *rank_keys(people)
-    )
-    order = [*_view_order(), *rank_order(people)]
     last = F.col("page_no") * page_size
+    settled = _settled(views).withColumns({"first": last - page_size + 1, "last": last})
+    needs_names = F.col("text").isNotNull() | (F.col("sort_by") == "person_name")
+    touched = _sections_on_page(_counted_matches(people, settled, needs_names))
+    on_page = Lookup(touched.join(settled, ["view_id", "sort_by"]), _SECTION)
+
+    any_order = F.explode(F.lit([*_TEXT_COLUMNS, SCORE]))
+    filed = _searchable(people).withColumn("sort_by", any_order).withColumns(_sections())
+    candidates = on_page.attach(filed, "inner").where(_fits_facets() & _fits_rest())
+    page = ("view_id", "sort_by", "sort_desc", "first", "last", "n_skipped")
+    candidates = pin(candidates.select(*page, *CARD, *rank_keys(people)))
+
+    by_score = F.when(F.col("sort_by") == SCORE, F.col(SCORE))
+    order = [*_view_order(_sort_text(F.col("person_name")), by_score), *rank_order(people)]
     return (
         with_row_number(candidates, order, "position", by=["view_id"])
         .withColumn("position", F.col("position") + F.col("n_skipped"))
-        .where(F.col("position").between(last - page_size + 1, last))
+        .where("position BETWEEN first AND last")
         .select("view_id", "position", *CARD)
     )
 
 
-def _criteria(views: DataFrame, *more_keys: str) -> Lookup:
-    """Each view with its defaults filled in, once per gender and tier that it allows."""
-    text = F.lower(F.nullif("name_text", F.lit("")))
+def _settled(views: DataFrame) -> DataFrame:
+    """The views with their defaults filled in."""
     sort_by = F.col("sort_by")
-    settled = views.select(
+    return views.select(
         "view_id",
         "departments",
         "genders",
         "tiers",
         "score_range.*",
-        text.alias("text"),
-        text.isNotNull().alias("is_searched"),
+        F.lower(F.nullif("name_text", F.lit(""))).alias("text"),
         F.when(sort_by.isin(*_TEXT_COLUMNS), sort_by).otherwise(SCORE).alias("sort_by"),
         F.coalesce("sort_desc", F.lit(True)).alias("sort_desc"),
-        F.greatest(F.col("page_no"), F.lit(1)).cast("long").alias("page_no"),
+        F.greatest("page_no", F.lit(1)).cast("long").alias("page_no"),
     )
-    cells = (
+
+
+def _counted_matches(people: DataFrame, settled: DataFrame, needs_names: Column) -> DataFrame:
+    """The matches of each view, as rows that stand for ``COUNT`` people each.
+
+    A view that doesn't need names can't tell people of one department, gender and score apart,
+    so it is matched against their headcount. People only meet the views that allow their gender
+    and tier, which makes this an equi-join.
+    """
+    counts = value_counts(people, FACETS, SCORE).withColumn("by_name", F.lit(False))
+    singles = people.select(*FACETS, SCORE, F.lit(1).alias(COUNT), "person_name")
+    rows = counts.unionByName(singles.withColumn("by_name", F.lit(True)), allowMissingColumns=True)
+    criteria = (
         settled.withColumn("gender", F.explode(F.lit(list(GENDERS))))
-        .withColumn(TIER, F.explode(F.lit(list(TIERS))))
-        .where(_allows("genders", "gender") & _allows("tiers", TIER))
-        .drop("genders", "tiers")
+        .withColumns({TIER: F.explode(F.lit(list(TIERS))), "by_name": needs_names})
+        .where(_fits_facets())
+    )
+    offered = Lookup(criteria, ["gender", TIER, "by_name"]).attach(_searchable(rows), "inner")
+    return offered.where(_fits_rest())
+
+
+def _searchable(people: DataFrame) -> DataFrame:
+    return people.withColumns(
+        {"lower_name": F.lower("person_name"), "slider": F.col(SCORE).cast("double")}
     )
-    return Lookup(cells, ["gender", TIER, *more_keys])
 
 
 def _allows(choices: str, value: str) -> Column:
-    nothing_chosen = F.coalesce(F.array_size(choices), F.lit(0)) == 0
-    return nothing_chosen | F.array_contains(choices, F.col(value))
+    return (F.zeroifnull(F.array_size(choices)) == 0) | F.array_contains(choices, F.col(value))
 
 
-def _matches(people: DataFrame, criteria: Lookup) -> DataFrame:
-    prepared = people.withColumns(
-        {"lower_name": F.lower("person_name"), "slider_score": F.col(SCORE).cast("double")}
-    )
-    score, low, high, text = map(F.col, ("slider_score", "min_score", "max_score", "text"))
-    return criteria.attach(prepared, "inner").where(
-        (low.isNull() | (score >= low))
-        & (high.isNull() | (score <= high))
-        & _allows("departments", "department")
-        & (text.isNull() | F.col("lower_name").contains(text))
+def _fits_facets() -> Column:
+    return _allows("genders", "gender") & _allows("tiers", TIER)
+
+
+def _fits_rest() -> Column:
+    return _allows("departments", "department") & F.expr(
+        """(min_score IS NULL OR slider >= min_score)
+        AND (max_score IS NULL OR slider <= max_score)
+        AND (text IS NULL OR contains(lower_name, text))"""
     )
 
 
 def _sort_text(name: Column) -> Column:
     values = {"person_name": name, "department": F.col("department"), "gender": F.col("gender")}
-    return first_match((F.col("sort_by") == column, value) for column, value in values.items())
+    return decode(F.col("sort_by"), values)
+
 
+def _sections() -> dict[str, Column]:
+    """A coarse form of the sort key: names by their two first letters, scores by tenths."""
+    return {
+        "section_text": _sort_text(F.left("person_name", F.lit(2))),
+        "section_score": F.when(F.col("sort_by") != "person_name", F.floor(F.col("slider") * 10)),
+    }
 
-def _view_order() -> list[Column]:
-    """One order that serves all views: the keys that a view doesn't sort by are null in it."""
+
+def _view_order(text: Column, score: Column) -> list[Column]:
+    """One order that serves all views. Within equal texts scores fall, as they do in rank order."""
     down = F.col("sort_desc")
-    text = _sort_text(F.col("person_name"))
-    score = F.when(F.col("sort_by") == SCORE, F.when(down, -F.col(SCORE)).otherwise(F.col(SCORE)))
+    scores_rise = (F.col("sort_by") == SCORE) & ~down
     return [
         F.when(~down, text).asc_nulls_last(),
         F.when(down, text).desc_nulls_last(),
-        score.asc_nulls_last(),
+        F.when(scores_rise, score).otherwise(-score).asc_nulls_last(),
     ]
 
 
-def _sections() -> dict[str, Column]:
-    """A coarse form of the view's order: names by two initials, scores by tenths."""
-    down, sort_by = F.col("sort_desc"), F.col("sort_by")
-    text = _sort_text(F.left("person_name", F.lit(2)))
-    tenth = F.floor(F.col("slider_score") * 10)
-    # Within a department or a gender people are in rank order, so their scores fall.
-    score = first_match([(sort_by == "person_name", None), ((sort_by == SCORE) & ~down, tenth)], -tenth)
-    return dict(zip(_SECTION, (F.when(~down, text), F.when(down, text), score)))
-
-
-def _sections_on_page(matched: DataFrame, page_size: int) -> DataFrame:
-    up, down, score = _SECTION
+def _sections_on_page(matched: DataFrame) -> DataFrame:
+    """The sections that each view's page touches, and how many matches come before them all."""
     view = Window.partitionBy("view_id")
-    in_order = view.orderBy(F.asc_nulls_last(up), F.desc_nulls_last(down), F.asc_nulls_last(score))
-    last = F.col("page_no") * page_size
+    in_order = view.orderBy(*_view_order(F.col("section_text"), F.col("section_score")))
     return (
-        matched.groupBy("view_id", "page_no", *_SECTION)
-        .agg(F.count("*").alias(COUNT))
-        .withColumn("n_before", F.sum(COUNT).over(in_order) - F.col(COUNT))
-        .where((F.col("n_before") < last) & (F.col("n_before") + F.col(COUNT) > last - page_size))
+        matched.withColumns(_sections())
+        .groupBy("view_id", "sort_desc", "first", "last", *_SECTION)
+        .agg(F.sum(COUNT).alias("size"))
+        .withColumn("n_before", F.sum("size").over(in_order) - F.col("size"))
+        .where("n_before < last AND n_before + size >= first")
         .select("view_id", *_SECTION, F.min("n_before").over(view).alias("n_skipped"))
     )

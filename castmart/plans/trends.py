@@ -16,6 +16,7 @@ from castmart.operators.ranking import with_row_number
 from castmart.operators.sketches import rolling_distinct
 from castmart.plans.feed import READING_ORDER, last_readings, present, readings, scored_readings
 from castmart.plans.people import DEFAULT_THRESHOLDS, SCORE, Thresholds, department, score
+from castmart.runtime.scratch import pin
 
 _WEEK_DAYS = 7
 
@@ -35,7 +36,7 @@ def rank_movers(feed: DataFrame, old: datetime, new: datetime) -> DataFrame:
     offered = candidates.withColumn("list", F.explode(F.array_compact(lists)))
     listed = present(last_per_group(offered, ["person_id", "list"], READING_ORDER))
     ranked = with_row_number(
-        listed.select("list", "person_id", score()),
+        pin(listed.select("list", "person_id", score())),
         [F.desc_nulls_last(SCORE), "person_id"],
         "rank",
         by=["list"],

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castmart.operators.frames import stack
 from castmart.operators.history import last_per_group
 from castmart.operators.slices import Running, split_hot_groups, with_running
 from castmart.plans.feed import scored_readings
@@ -57,8 +58,10 @@ class TierChanges(StreamJob):
     def _changes(self, rows: DataFrame) -> DataFrame:
         order = ["is_new", *_ARRIVAL]
         this = F.struct(*_PRECEDENCE, SCORE)
-        sliced = split_hot_groups(rows, ["person_id"], order)
-        compared = with_running(sliced, ["person_id"], order, {"previous": Running(F.max, this)})
+        compared = stack(
+            with_running(part, ["person_id"], order, {"previous": Running(F.max, this)})
+            for part in split_hot_groups(rows, ["person_id"], order)
+        )
         tiers = {
             "from_tier": self.thresholds.tier(F.col("previous")[SCORE]),
             "to_tier": self.thresholds.tier(F.col(SCORE)),

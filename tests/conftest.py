@@ -60,8 +60,8 @@ def frame(spark):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    with large_data_paths(spark):
+def as_if_large():
+    with large_data_paths():
         yield
 
 

@@ -13,11 +13,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from castmart.operators import skew
+from castmart.operators import skew, slices
 from castmart.queries.statements import with_named_parts
 from castmart.sources import tables
 
@@ -25,18 +25,14 @@ INPUT_TABLES = [value for value in vars(tables).values() if isinstance(value, ta
 
 
 @contextmanager
-def large_data_paths(spark: SparkSession) -> Iterator[None]:
+def large_data_paths() -> Iterator[None]:
     """Make small inputs take the routes of large ones: many slices, hot keys and no broadcast."""
-    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(coalescing, False)
-    try:
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(skew, "BROADCAST_BYTES", 0)
-            patch.setattr(skew, "HOT_KEY_ROWS", 50)
-            patch.setattr(skew, "PROBE_FRACTION", 0.5)
-            yield
-    finally:
-        spark.conf.unset(coalescing)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(slices, "MIN_SLICE_ROWS", 1)
+        patch.setattr(skew, "BROADCAST_BYTES", 0)
+        patch.setattr(skew, "HOT_KEY_ROWS", 50)
+        patch.setattr(skew, "PROBE_FRACTION", 0.5)
+        yield
 
 
 def half_up(value: Fraction | Decimal | float, digits: int) -> Decimal:

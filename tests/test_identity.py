@@ -1,7 +1,6 @@
 """Linked names and matched people. All names here are made up."""
 
 import random
-from collections import defaultdict
 from itertools import pairwise
 
 import pytest
@@ -24,28 +23,24 @@ def groups_by_hand(pairs):
     return {frozenset(group) for group in group_of.values()}
 
 
-def partition(labelled):
-    groups = defaultdict(set)
-    for member, label in labelled:
-        groups[label].add(member)
-    return {frozenset(group) for group in groups.values()}
+def labelled(groups):
+    return [(member, min(group), len(group)) for group in groups for member in group]
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(frame, monkeypatch, as_if_large):
     monkeypatch.setattr(components, "TASK_LINKS", 150)
     chain = random.Random(0).sample(range(1, 1_000), 999)
     links = [*pairwise(chain), *((5_000, leaf) for leaf in range(5_001, 5_500))]
-    links += [(7_000, 7_001), (7_001, 7_000), (8_000, 8_001)]
-    found = components.connected_components(frame("a long, b long", [*links, (9, 9), (9, None)]))
-    assert partition(found.collect()) == groups_by_hand(links)
+    links += [(7_000, 7_001), (7_001, 7_000), (8_000, 8_000), (9_000, None), (None, None)]
+    found = components.connected_components(frame("a long, b long", links))
+    assert_same_rows(found, labelled(groups_by_hand(links)))
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_alias_groups(request, spark, data):
     data_dir = request.getfixturevalue(data)
     groups = groups_by_hand(sql_rows("SELECT person_name, original_name FROM people", data_dir))
-    expected = [(name, min(group), len(group)) for group in groups for name in group]
-    assert_same_rows(analysis.name_alias_groups(spark, data_dir), expected)
+    assert_same_rows(analysis.name_alias_groups(spark, data_dir), labelled(groups))
 
 
 # The records of each person, best first, and the people in order of popularity.

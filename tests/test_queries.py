@@ -33,7 +33,7 @@ def comparisons(request, spark):
     data_dir = request.getfixturevalue(request.param)
     selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     queries = [case["query"] for case in selected if case.get("comparisons") == request.param]
-    routes = large_data_paths(spark) if request.param == "awkward_dir" else nullcontext()
+    routes = large_data_paths() if request.param == "awkward_dir" else nullcontext()
     with routes, ThreadPoolExecutor(5) as pool:
         yield {query: pool.submit(compare, spark, query, data_dir) for query in queries}
         pool.shutdown(cancel_futures=True)

@@ -64,9 +64,9 @@ def test_numbers_do_not_depend_on_the_input_layout(frame, rows, order, partition
     assert_same_rows(found, [(*row, number) for row, number in zip(ordered, numbers)])
 
 
-def test_identical_rows_are_spread_over_all_slices(spark, as_if_large):
+def test_identical_rows_are_spread_over_all_slices(spark):
     copies = spark.range(64_000, numPartitions=64).select(F.lit("same").alias("text"))
-    sizes = range_slices(copies, ["text"]).groupBy(SLICE).count().collect()
+    sizes = range_slices(copies, ["text"], 8).groupBy(SLICE).count().collect()
     assert sum(size for _, size in sizes) == 64_000
     assert max(size for _, size in sizes) < 64_000 / 5
 

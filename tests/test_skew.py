@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from castmart.operators.frames import stack
 from castmart.operators.skew import Lookup, hot_keys
 from castmart.operators.slices import SLICE, Running, Span, split_hot_groups, with_running
 from tests.support import assert_same_rows, physical_plan
@@ -12,7 +13,8 @@ from tests.support import assert_same_rows, physical_plan
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(0)
-    keys = ["hot"] * 20 + [None] * 10 + [f"cold {number}" for number in range(60)]
+    # Two keys hold more than an eighth of the rows, which is one task's share.
+    keys = ["hot"] * 40 + [None] * 25 + [f"cold {number}" for number in range(60)]
     return [(chance.choice(keys), time, chance.choice([None, *range(50)])) for time in range(900)]
 
 
@@ -43,7 +45,7 @@ def test_a_large_lookup_is_salted_and_loses_no_row(frame, events, rows, how, as_
 
 def test_running_aggregates_over_slices_equal_plain_windows(events, as_if_large):
     amount = F.col("amount")
-    sliced = split_hot_groups(events, ["key"], ["time"])
+    whole, sliced = split_hot_groups(events, ["key"], ["time"])
     assert sliced.where("key = 'hot'").select(SLICE).distinct().count() > 3
     columns = {
         "before": Running(F.sum, amount),
@@ -57,5 +59,5 @@ def test_running_aggregates_over_slices_equal_plain_windows(events, as_if_large)
         F.min(amount).over(own.rowsBetween(1, Window.unboundedFollowing)),
         F.sum(amount).over(Window.partitionBy("key")),
     )
-    found = with_running(sliced, ["key"], ["time"], columns)
+    found = stack(with_running(part, ["key"], ["time"], columns) for part in (whole, sliced))
     assert_same_rows(found.select(*events.columns, *columns), expected)
