@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmart.plans.build import LAYERS
+from castmart.plans.build import LAYERS, report_load
 from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds
 from castmart.plans.refresh import STAGES, check_warehouse, refresh
 from castmart.quality.suite import Check
@@ -47,19 +47,21 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse, stages = _warehouse(spark, args), args.stage or STAGES
     result = refresh(
-        _warehouse(spark, args),
+        warehouse,
         _delivery(spark, args),
         args.exports,
         Thresholds(args.high, args.medium),
-        args.stage or STAGES,
+        stages,
         _extra_checks(args),
         args.single_file,
     )
-    if result.loaded:
-        _show(result.loaded.profile(), args)
-        _show(result.loaded.gender_audit().orderBy("gender"), args)
-        print(f"Rejected lines: {result.loaded.rejects.count()}")
+    if "load" in stages:
+        loaded = report_load(warehouse)
+        _show(loaded.profile, args)
+        _show(loaded.gender_audit.orderBy("gender"), args)
+        print(f"Rejected lines: {loaded.rejects.count()}")
     for mart in result.built:
         print(f"Built {mart}")
     for outcome in result.failed_checks:

@@ -34,7 +34,8 @@ def forecast_popularity(feed: DataFrame, as_of: date) -> DataFrame:
     outlooks = _outlooks(scored_readings(feed).where(F.col("popularity") > 0), as_of)
     last, staleness = F.col("last"), F.log(F.col("days_since"))
     gaps = [F.col(level) - last for level in _HALF_LIVES]
-    features = [*gaps, *(gap / F.sqrt("n_days") for gap in gaps), last / F.sqrt("n_days"), staleness]
+    # The terms over the number of days let the model trust a short record less than a long one.
+    features = [*gaps, *(term / F.sqrt("n_days") for term in (*gaps, last)), staleness]
     change = F.col("coming_mean") - last
     return _learn(outlooks, features, change, "gaussian", default=0.0).select(
         "person_id",
@@ -121,8 +122,8 @@ def _learn(
     """
     inputs = {f"feature_{at}": feature for at, feature in enumerate(features)}
     rows = outlooks.withColumns(inputs)
-    today = rows.where(F.col("weeks_back") == 0)
-    lessons = rows.where(F.col("weeks_back") > 0).withColumn("label", outcome).dropna(subset="label")
+    today = rows.where("weeks_back = 0")
+    lessons = rows.where("weeks_back > 0").withColumn("label", outcome).dropna(subset="label")
     n_lessons, lowest, highest, mean = lessons.agg(
         F.count("*"), F.min("label"), F.max("label"), F.avg("label")
     ).first()
@@ -131,4 +132,6 @@ def _learn(
     # The penalty weighs about as much as a fraction of one row. It keeps the fit well defined.
     regression = GeneralizedLinearRegression(family=family, regParam=0.1 / n_lessons, tol=1e-3)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    return Pipeline(stages=[assembler, regression]).fit(lessons).transform(today)
+    predicted = Pipeline(stages=[assembler, regression]).fit(lessons).transform(today)
+    # The last digits depend on the order in which rows were summed, so they are dropped.
+    return predicted.withColumn("prediction", F.round("prediction", 6))

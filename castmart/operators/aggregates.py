@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from castmart.functions.numbers import percent, rounded_ratio
 from castmart.operators.distribution import COUNT, score_stats, value_counts
-from castmart.operators.frames import overall
 from castmart.operators.skew import Lookup
 
 # Keeps every digit of a double from 0.001 up, and leaves 18 digits for the whole part of a sum.
@@ -43,9 +42,12 @@ def top_member(member: Column, ascending_keys: Sequence[Column]) -> Column:
     return F.min_by(member, F.struct(*nulls_last))
 
 
-def with_share_of_total(counts: DataFrame, count: str, name: str, digits: int = 2) -> DataFrame:
-    """Add each row's ``count`` as a percentage of the sum over all rows."""
-    return counts.withColumn(name, percent(F.col(count), overall(counts, F.sum(count)), digits))
+def share(count: str, within: Sequence[str] = (), digits: int = 2) -> Column:
+    """A row's ``count`` as a percentage of all rows, or of those ``within`` its group.
+
+    This is a window, so it is for tables that have been aggregated to one row per category.
+    """
+    return percent(F.col(count), F.sum(count).over(Window.partitionBy(*within)), digits)
 
 
 def group_sizes(df: DataFrame, by: Sequence[str], name: str) -> Lookup:

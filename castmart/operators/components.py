@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     junctions = Lookup(nodes.where("node = anchor").select("anchor"), ["anchor"])
     core = links.where("a != b")
     for end in ("a", "b"):
-        core = junctions.attach(core.withColumn("anchor", F.col(end)), "inner").drop("anchor")
+        core = junctions.matching(core.withColumn("anchor", F.col(end))).drop("anchor")
 
     found = junctions.table.join(_roots(core).toDF("anchor", "root"), "anchor", "left")
     roots = Lookup(found.withColumn("root", F.coalesce("root", "anchor")), ["anchor"])

@@ -282,10 +282,11 @@ def distribution_distance(
         return ratio(F.col(f"{sample}_below") + F.col(sample), F.col(f"{sample}_total"))
 
     gap = F.abs(share_up_to_here(first) - share_up_to_here(second))
+    sizes = [F.sum(sample).alias(sample) for sample in (first, second)]
     return (
         with_cumulative(counts, by, column, {first: F.col(first), second: F.col(second)})
         .groupBy(*by)
-        .agg(F.sum(first).alias(first), F.sum(second).alias(second), F.max(gap).alias("ks_distance"))
+        .agg(*sizes, F.max(gap).alias("ks_distance"))
         .where((F.col(first) > 0) & (F.col(second) > 0))
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from castmart.operators.frames import stack
 from castmart.operators.slices import Running, Span, split_hot_groups, with_running
+from castmart.runtime.scratch import pin
 
 
 def last_per_group(df: DataFrame, by: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -32,17 +33,23 @@ def versions(
     """
     # An entity that is removed, or not yet observed, has no state.
     state = F.when(~F.col(removed), F.struct(*attributes)).alias("state")
-    parts = split_hot_groups(observations.select(key, time, state), [key], [time])
-    return stack(_periods(part, key, time) for part in parts)
+    ordinary, *hot = split_hot_groups(observations.select(key, time, state), [key], [time])
+    # Sliced rows are read twice in the next step, so their changes are found only once.
+    changes = [_changes(ordinary, key, time), *(pin(_changes(part, key, time)) for part in hot)]
+    return stack(_periods(part, key, time) for part in changes)
 
 
-def _periods(sliced: DataFrame, key: str, time: str) -> DataFrame:
-    previous = {"previous": Running(F.max, F.struct(time, "state"))}
-    changes = (
-        with_running(sliced, [key], [time], previous)
+def _changes(sliced: DataFrame, key: str, time: str) -> DataFrame:
+    """The observations whose state is not that of the one before."""
+    return (
+        with_running(sliced, [key], [time], {"previous": Running(F.max, F.struct(time, "state"))})
         .where(~F.col("state").eqNullSafe(F.col("previous.state")))
         .drop("previous")
     )
+
+
+def _periods(changes: DataFrame, key: str, time: str) -> DataFrame:
+    """Each change to a state, numbered and closed by the next change of any kind."""
     opens = F.col("state").isNotNull()
     neighbours = {
         "n_earlier": Running(F.sum, opens.cast("long")),

@@ -83,6 +83,10 @@ class Lookup:
             return join_on(rows, self.table, self.keys, how)
         return self._attach_salted(rows, hot.withColumn(_IS_HOT, F.lit(True)), how)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table."""
+        return self.attach(rows, "left_semi")
+
     def _attach_salted(self, rows: DataFrame, hot: DataFrame, how: str) -> DataFrame:
         spread = F.when(F.col(_IS_HOT), shuffle_width(rows)).otherwise(1)
         # The input partition splits even identical rows, and a retried task gets the same one.

@@ -48,7 +48,7 @@ class Running(NamedTuple):
 
 
 def slices_for(df: DataFrame) -> int:
-    """How many slices to cut ``df`` into: one per shuffle task, unless its size calls for others."""
+    """How many slices to cut ``df`` into: one per shuffle task, within the two size limits."""
     n_rows = df.count()
     at_most = min(shuffle_width(df), ceil(n_rows / MIN_SLICE_ROWS))
     return max(at_most, ceil(n_rows / MAX_SLICE_ROWS), 1)
@@ -81,7 +81,8 @@ def split_hot_groups(df: DataFrame, by: Sequence[str], order: Order) -> list[Dat
     hot = hot_keys(df, by)
     if hot is None:
         return [df.withColumn(SLICE, whole)]
-    sliced = range_slices(join_on(df, hot, by, "left_semi"), [*by, *order], shuffle_width(df))
+    heavy = join_on(df, hot, by, "left_semi")
+    sliced = range_slices(heavy, [*by, *order], slices_for(heavy))
     return [join_on(df, hot, by, "left_anti").withColumn(SLICE, whole), pin(sliced)]
 
 
@@ -122,7 +123,10 @@ def _slice_openings(
 
 
 def _windowed(
-    columns: Mapping[str, Running], by: Sequence[str], order: Sequence[str], lead: Sequence[str] = ()
+    columns: Mapping[str, Running],
+    by: Sequence[str],
+    order: Sequence[str],
+    lead: Sequence[str] = (),
 ) -> dict[str, Column]:
     """Each aggregate as a window over its own column. ``lead`` sorts first in both directions."""
     group = Window.partitionBy(*by)

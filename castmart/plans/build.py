@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -28,25 +28,20 @@ LAYERS = ("raw", "main_staging", "main_intermediate", "main_marts")
 RAW = "raw.popular_people"
 STAGING = "main_staging.stg_popular_people"
 INTERMEDIATE = "main_intermediate.int_people_enriched"
-REJECTS = "quarantine.rejected_lines"
+REJECTS = "audit.rejected_lines"
+LOAD_PROFILE = "audit.load_profile"
+GENDER_AUDIT = "audit.gender_audit"
 # Both views read this table. Without it, every query on them would sort all people again.
 STANDINGS = "internal.people_standings"
 
 
-@dataclass(frozen=True)
-class LoadReport:
-    """What a load stored. The summaries are only computed when they are asked for."""
+class LoadReport(NamedTuple):
+    """The raw table's columns and row count, its audit by gender code, and the rejected lines."""
 
-    raw: DataFrame
+    profile: DataFrame
+    gender_audit: DataFrame
     rejects: DataFrame
 
-    def profile(self) -> DataFrame:
-        """The raw table's columns, types and row count."""
-        return profile(self.raw)
-
-    def gender_audit(self) -> DataFrame:
-        return gender_audit(self.raw)
-
 
 def qualified(model: str) -> str:
     """The ``layer.name`` of a published model."""
@@ -63,14 +58,25 @@ def gender_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-def load(warehouse: Warehouse, delivery: Delivery) -> LoadReport:
-    """Replace the raw table with a delivery's records, and the rejects table with the rest."""
-    raw, rejects = concurrently(
+def load(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Replace the raw table with a delivery's records and return it. The rejects are kept too."""
+    raw, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.store(RAW, delivery.records),
         lambda: warehouse.store(REJECTS, delivery.rejects),
     )
-    return LoadReport(raw, rejects)
+    return raw
+
+
+def report_load(warehouse: Warehouse) -> LoadReport:
+    """Sum up the last load, and store that report next to its rejects."""
+    raw = warehouse.table(RAW)
+    summaries = concurrently(
+        warehouse.spark,
+        lambda: warehouse.store(LOAD_PROFILE, profile(raw)),
+        lambda: warehouse.store(GENDER_AUDIT, gender_audit(raw)),
+    )
+    return LoadReport(*summaries, warehouse.table(REJECTS))
 
 
 def build(

@@ -21,7 +21,7 @@ _TRAITS = ("known_gender", "known_department")
 def alias_groups(raw: DataFrame) -> DataFrame:
     """Every display or original name, with the group that a chain of rows links it to.
 
-    A group goes by its smallest name. The groups are for review: namesakes share one too.
+    A group goes by its smallest name. It is a lead, not a person: namesakes share a group too.
     """
 
     def tidy(column: str) -> Column:

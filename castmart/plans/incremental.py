@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castmart.operators.frames import overall
 from castmart.operators.history import last_per_group, versions
 from castmart.operators.skew import Lookup
 from castmart.plans.feed import READING_ORDER, has_keys, last_readings, present, readings
@@ -19,8 +20,10 @@ from castmart.runtime.scratch import pin, scratch_scope
 from castmart.runtime.threads import concurrently
 from castmart.sources.batches import AppendTable, SnapshotTable
 from castmart.sources.tables import PEOPLE_FEED, PERSON_FIELDS, PERSON_SCHEMA
+from castmart.sources.upserts import KeyedTable, LatestTable
 
 _READING_KEYS = "person_id bigint, reading_id bigint, observed_at timestamp_ntz, is_removed boolean"
+_PERSON = ["person_id"]
 
 
 class CurrentPeople:
@@ -30,22 +33,21 @@ class CurrentPeople:
     """
 
     def __init__(self, folder: Folder):
-        self.states = SnapshotTable(folder / "states", f"{_READING_KEYS}, {PERSON_SCHEMA}")
+        self.states = _state_table(folder, PERSON_SCHEMA)
         self.set_aside = AppendTable(folder / "set_aside", PEOPLE_FEED.schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Insert, update and remove people. Rows without a person or a time are set aside."""
-        stored = self.states.read(before=batch_id)
-        both = stored.unionByName(readings(batch).select(*stored.columns))
+        latest = last_readings(readings(batch), "is_removed", *PERSON_FIELDS)
         concurrently(
             batch.sparkSession,
-            lambda: self.states.write(batch_id, last_per_group(both, ["person_id"], READING_ORDER)),
+            lambda: self.states.write(batch_id, latest),
             lambda: self.set_aside.write(batch_id, batch.where(~has_keys())),
         )
 
-    def read(self) -> DataFrame:
-        """One row per person who is on the list."""
-        return present(self.states.read()).drop("is_removed")
+    def read(self, only: Lookup | None = None) -> DataFrame:
+        """One row per person who is on the list, of everyone or of ``only`` some ids."""
+        return present(self.states.read(only=only)).drop("is_removed")
 
 
 class PeopleHistory:
@@ -56,10 +58,11 @@ class PeopleHistory:
 
     def __init__(self, folder: Folder):
         self.readings = AppendTable(folder / "readings", f"{_READING_KEYS}, {PERSON_SCHEMA}")
-        self.versions = SnapshotTable(
+        self.versions = KeyedTable(
             folder / "versions",
             "person_id bigint, version_no bigint, valid_from timestamp_ntz, "
             f"valid_to timestamp_ntz, {PERSON_SCHEMA}",
+            ["person_id", "version_no"],
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -68,11 +71,10 @@ class PeopleHistory:
             return
         arrived = self.readings.write(batch_id, _corrected(readings(batch).drop("loaded_at")))
         with scratch_scope():
-            if self.versions.batch_ids():
-                history = self._repaired(self.versions.read(), arrived)
+            if self.versions.is_first(batch_id):
+                self.versions.write(batch_id, _versions_of(arrived))
             else:
-                history = _versions_of(arrived)
-            self.versions.write(batch_id, history)
+                self._repair(arrived, batch_id)
 
     def read(self) -> DataFrame:
         """All versions. One is current if nothing has closed it."""
@@ -81,40 +83,31 @@ class PeopleHistory:
             "person_id", "version_no", "valid_from", "valid_to", is_current, *PERSON_FIELDS
         )
 
-    def _repaired(self, history: DataFrame, arrived: DataFrame) -> DataFrame:
-        earliest = arrived.groupBy("person_id").agg(F.min("observed_at").alias("since"))
-        repair = Lookup(earliest, ["person_id"])
+    def _repair(self, arrived: DataFrame, batch_id: int) -> None:
+        repair = Lookup(arrived.groupBy(_PERSON).agg(F.min("observed_at").alias("since")), _PERSON)
         since, start, end = F.col("since"), F.col("valid_from"), F.col("valid_to")
-        marked = repair.attach(history)
-        untouched = marked.where(since.isNull() | (end < since)).drop("since")
+        stored = pin(repair.attach(self.versions.read(only=repair)))
+        closed = stored.where(end < since).groupBy(_PERSON).agg(F.count("*").alias("n_closed"))
+        reopened = stored.where(end.isNull() | (end >= since))
 
         # The version that was open at that time stands in for all the readings before it.
-        carried_over = marked.where((start < since) & (end.isNull() | (end >= since))).select(
-            "person_id", start.alias("observed_at"), F.lit(False).alias("is_removed"), *PERSON_FIELDS
+        carried_over = reopened.where(start < since).select(
+            "person_id",
+            start.alias("observed_at"),
+            F.lit(False).alias("is_removed"),
+            *PERSON_FIELDS,
         )
-        oldest = repair.table.agg(F.min("since")).scalar()
-        recent = self.readings.read().where(F.col("observed_at") >= oldest)
-        replayed = repair.attach(recent, "inner").where(F.col("observed_at") >= since).drop("since")
+        observed = F.col("observed_at")
+        recent = self.readings.read().where(observed >= overall(repair.table, F.min(since)))
+        replayed = repair.attach(recent, "inner").where(observed >= since).drop("since")
         rows = _corrected(replayed.unionByName(carried_over, allowMissingColumns=True))
-        closed = marked.where(end < since).groupBy("person_id").agg(F.count("*").alias("n_closed"))
         reworked, numbering = concurrently(
-            history.sparkSession,
-            lambda: _versions_of(pin(rows)),
-            lambda: Lookup(closed, ["person_id"]),
+            arrived.sparkSession, lambda: _versions_of(pin(rows)), lambda: Lookup(closed, _PERSON)
         )
         renumbered = numbering.attach(reworked).withColumn(
             "version_no", F.col("version_no") + F.zeroifnull("n_closed")
         )
-        return untouched.unionByName(renumbered.drop("n_closed"))
-
-
-def _corrected(rows: DataFrame) -> DataFrame:
-    """Of a person's readings for one moment, only the last correction counts."""
-    return last_per_group(rows, ["person_id", "observed_at"], ["reading_id"])
-
-
-def _versions_of(corrected: DataFrame) -> DataFrame:
-    return versions(corrected, "person_id", "observed_at", "is_removed", PERSON_FIELDS)
+        self.versions.write(batch_id, renumbered, deleted=reopened)
 
 
 class DepartmentTotals:
@@ -126,7 +119,7 @@ class DepartmentTotals:
 
     def __init__(self, folder: Folder):
         placement = f"department string, gender string, {SCORE} decimal(10,4)"
-        self.states = SnapshotTable(folder / "states", f"{_READING_KEYS}, {placement}")
+        self.states = _state_table(folder, placement)
         self.counts = SnapshotTable(folder / "counts", f"{placement}, n bigint")
         self.totals = AppendTable(
             folder / "totals",
@@ -136,14 +129,12 @@ class DepartmentTotals:
 
     def apply(self, load: DataFrame, load_no: int) -> None:
         """Update the totals with one load. Readings that are not new change nothing."""
-        stored = self.states.read(before=load_no)
+        latest = last_readings(readings(load), "is_removed", department(), gender_label(), score())
         with scratch_scope():
-            changes = pin(self._changes(stored, load))
-            unchanged = stored.join(changes, "person_id", "left_anti")
-            states = unchanged.unionByName(changes.select("person_id", "new.*"))
+            changes = pin(_state_changes(self.states, latest, load_no))
             concurrently(
                 load.sparkSession,
-                lambda: self.states.write(load_no, states),
+                lambda: self.states.write(load_no, changes.select("person_id", "new.*")),
                 lambda: self._update_totals(changes, load_no),
             )
 
@@ -151,20 +142,10 @@ class DepartmentTotals:
         """The totals after each load so far."""
         return self.totals.read()
 
-    @staticmethod
-    def _changes(stored: DataFrame, load: DataFrame) -> DataFrame:
-        """The ``old`` and the ``new`` state of everyone for whom the load has a later reading."""
-        state = F.struct(*READING_ORDER, "is_removed", "department", "gender", SCORE)
-        latest = last_readings(readings(load), "is_removed", department(), gender_label(), score())
-        return (
-            latest.select("person_id", state.alias("new"))
-            .join(stored.select("person_id", state.alias("old")), "person_id", "left")
-            .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        )
-
     def _update_totals(self, changes: DataFrame, load_no: int) -> None:
         n, value = F.col("n"), F.col(SCORE)
-        leaves, joins = F.col("old").withField("n", F.lit(-1)), F.col("new").withField("n", F.lit(1))
+        leaves = F.col("old").withField("n", F.lit(-1))
+        joins = F.col("new").withField("n", F.lit(1))
         before = self.counts.read(before=load_no)
         moves = present(changes.select(F.inline(F.array(leaves, joins)))).select(*before.columns)
         after = before.unionByName(moves).groupBy("department", "gender", SCORE)
@@ -178,3 +159,35 @@ class DepartmentTotals:
             F.max(value).alias("max_score"),
         )
         self.totals.write(load_no, totals)
+
+
+def _state_table(folder: Folder, fields: str) -> LatestTable:
+    return LatestTable(folder / "states", f"{_READING_KEYS}, {fields}", _PERSON, READING_ORDER)
+
+
+def _state_changes(states: LatestTable, latest: DataFrame, batch_id: int) -> DataFrame:
+    """The ``old`` and the ``new`` state of everyone whose ``latest`` reading is news.
+
+    Only the stored states of the batch's people are fetched, so the rest is never shuffled.
+    """
+    fields = [name for name in latest.columns if name not in (*_PERSON, *READING_ORDER)]
+    state = F.struct(*READING_ORDER, *fields)
+    if states.is_first(batch_id):
+        stored = states.read(before=batch_id)
+    else:
+        touched = Lookup(latest, _PERSON)
+        latest, stored = touched.table, states.read(before=batch_id, only=touched)
+    return (
+        latest.select("person_id", state.alias("new"))
+        .join(stored.select("person_id", state.alias("old")), "person_id", "left")
+        .where("old IS NULL OR new > old")
+    )
+
+
+def _corrected(rows: DataFrame) -> DataFrame:
+    """Of a person's readings for one moment, only the last correction counts."""
+    return last_per_group(rows, ["person_id", "observed_at"], ["reading_id"])
+
+
+def _versions_of(corrected: DataFrame) -> DataFrame:
+    return versions(corrected, "person_id", "observed_at", "is_removed", PERSON_FIELDS)

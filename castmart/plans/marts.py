@@ -6,12 +6,12 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.functions.categories import TIERS
 from castmart.functions.numbers import percent, rounded_ratio
-from castmart.operators.aggregates import category_counts, counted, top_member
+from castmart.operators.aggregates import category_counts, counted, share, top_member
 from castmart.operators.distribution import COUNT, merge_counts, score_stats
 from castmart.operators.ranking import top_k
 from castmart.plans.people import ENRICHED_COLUMNS, GENDERS, SCORE, TIER, rank_keys, rank_order
@@ -72,11 +72,10 @@ def department_stats(census: Census) -> DataFrame:
 
 def gender_stats(census: Census) -> DataFrame:
     """Each gender's size, share of everyone, score statistics, tier counts and leading person."""
-    over_four_genders = F.sum("n_people").over(Window.partitionBy())
     return _profile_by(census, "gender").select(
         "gender",
         "n_people",
-        percent(F.col("n_people"), over_four_genders).alias("pct_of_total"),
+        share("n_people").alias("pct_of_total"),
         *_SCORE_FIGURES,
         *_TIER_COUNTS,
         *_TOP_PERSON,
@@ -85,11 +84,10 @@ def gender_stats(census: Census) -> DataFrame:
 
 def department_gender_matrix(census: Census) -> DataFrame:
     """Headcount, mean score and share of the department, for each pair that has anyone."""
-    over_four_genders = F.sum("n_people").over(Window.partitionBy("department"))
     return (
         census.counts.groupBy("department", "gender")
         .agg(n_people(), mean_score(3).alias("avg_popularity"))
-        .withColumn("pct_of_department", percent(F.col("n_people"), over_four_genders))
+        .withColumn("pct_of_department", share("n_people", within=["department"]))
     )
 
 

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 
-from castmart.plans.build import LoadReport, build, load, qualified, stored_marts
+from castmart.plans.build import build, load, qualified, stored_marts
 from castmart.plans.charts import chart_series
 from castmart.plans.exports import export_marts
 from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds
@@ -29,7 +29,6 @@ log = logging.getLogger(__name__)
 class RefreshResult:
     """What a refresh did. A field stays empty if its stage did not run."""
 
-    loaded: LoadReport | None = None
     built: list[str] = field(default_factory=list)
     failed_checks: list[Outcome] = field(default_factory=list)
     exported_rows: dict[str, int] = field(default_factory=dict)
@@ -66,7 +65,7 @@ def refresh(
 
     result = RefreshResult()
     if "load" in stages:
-        result.loaded = load(warehouse, delivery)
+        load(warehouse, delivery)
     if "build" in stages:
         result.built = build(warehouse, thresholds)
     if "check" in stages:

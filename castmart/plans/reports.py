@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.functions.categories import TIERS, band
-from castmart.functions.numbers import percent, rounded_mean
+from castmart.functions.numbers import rounded_mean
 from castmart.functions.text import label
-from castmart.operators.aggregates import conditional_pct
+from castmart.operators.aggregates import conditional_pct, share
 from castmart.operators.filters import min_size
 from castmart.operators.ranking import top_k_per_group, with_position
 from castmart.operators.reshape import crosstab
@@ -42,7 +42,7 @@ def departments_by_size(departments: DataFrame) -> DataFrame:
         "position",
         "department",
         "n_people",
-        _pct_of_report("n_people", 2),
+        share("n_people").alias("pct_of_total"),
         (F.col("position") == 1).alias("is_leader"),
     )
 
@@ -64,7 +64,8 @@ def with_parity(groups: DataFrame) -> DataFrame:
 
 def diversity_ranking(departments: DataFrame, at_least: int = 5) -> DataFrame:
     """Departments of ``at_least`` people, from the lowest to the highest share of women."""
-    ranked = with_position(min_size(departments, "n_people", at_least), ["pct_female", "department"])
+    large_enough = min_size(departments, "n_people", at_least)
+    ranked = with_position(large_enough, ["pct_female", "department"])
     return with_parity(ranked.select("position", "department", "n_people", "pct_female"))
 
 
@@ -95,7 +96,7 @@ def tier_summary(people: DataFrame) -> DataFrame:
     )
     high_to_low = F.array_position(F.lit(list(TIERS)), F.col(TIER))
     return with_position(tiers, [high_to_low]).select(
-        "position", *tiers.columns, _pct_of_report("n", 1)
+        "position", *tiers.columns, share("n", digits=1).alias("pct_of_total")
     )
 
 
@@ -114,9 +115,3 @@ def translated_name_share(people: DataFrame) -> DataFrame:
         F.count_if(translated.isNull()).alias("n_unknown"),
         conditional_pct(translated).alias("pct_translated"),
     )
-
-
-def _pct_of_report(count: str, digits: int) -> Column:
-    """A line's share of all lines, which numbering has already brought together."""
-    whole = F.sum(count).over(Window.partitionBy())
-    return percent(F.col(count), whole, digits).alias("pct_of_total")

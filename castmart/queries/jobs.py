@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.categories import TIERS, decode
 from castmart.operators.frames import decimals_as_doubles, report_frame
-from castmart.plans.build import LAYERS, build, load, qualified, stored_marts
+from castmart.plans.build import LAYERS, build, load, qualified, report_load, stored_marts
 from castmart.plans.charts import chart_series
 from castmart.plans.exports import control_totals, export_marts, exported_marts
 from castmart.plans.people import Thresholds
@@ -21,8 +21,11 @@ _LOWER_THRESHOLDS = Thresholds(high=8, medium=2)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after loading the delivered CSV lines."""
-    return load(Warehouse.in_scratch(spark), _csv_delivery(spark, data_dir)).raw
+    """The raw table after the delivered CSV lines have been loaded and audited."""
+    warehouse = Warehouse.in_scratch(spark)
+    raw = load(warehouse, _csv_delivery(spark, data_dir))
+    report_load(warehouse)
+    return raw
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:

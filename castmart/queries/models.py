@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from castmart.operators.frames import decimals_as_doubles
 from castmart.plans import marts
@@ -34,7 +35,8 @@ def fct_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large, popular and gender-balanced each department is, and who leads it."""
-    return _stored("dim_department_stats", marts.department_stats(census(spark, data_dir)))
+    stored = _stored("dim_department_stats", marts.department_stats(census(spark, data_dir)))
+    return stored.orderBy(F.desc("n_people"), "department")
 
 
 def dim_gender_stats(spark: SparkSession, data_dir: str) -> DataFrame:

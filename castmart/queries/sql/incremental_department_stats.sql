@@ -1,8 +1,8 @@
 WITH states AS (
     SELECT *
     FROM readings
-    JOIN (VALUES (1, TIMESTAMP '2024-01-22'), (2, TIMESTAMP '2024-02-12'), (3, TIMESTAMP 'infinity'))
-        AS loads (load_no, ends_at) ON loaded_at < ends_at
+    JOIN (VALUES (1, TIMESTAMP '2024-01-22'), (2, TIMESTAMP '2024-02-12'),
+                 (3, TIMESTAMP 'infinity')) AS loads (load_no, ends_at) ON loaded_at < ends_at
     QUALIFY row_number() OVER (
         PARTITION BY load_no, person_id ORDER BY observed_at DESC, reading_id DESC
     ) = 1

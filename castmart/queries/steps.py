@@ -24,7 +24,7 @@ def raw_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after one pull has replaced another: only the later one is left."""
     warehouse = Warehouse.in_scratch(spark)
     load(warehouse, Delivery.from_lines(CSV_LINES.read(spark, data_dir)))
-    return load(warehouse, Delivery.from_records(RAW_PEOPLE.read(spark, data_dir))).raw
+    return load(warehouse, Delivery.from_records(RAW_PEOPLE.read(spark, data_dir)))
 
 
 def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def department_top_person(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gender's headcount and share of everyone."""
     sizes = _headcounts(cleaned_people(spark, data_dir), "gender")
-    return decimals_as_doubles(aggregates.with_share_of_total(sizes, "n_people", "pct_of_total"))
+    return decimals_as_doubles(sizes.withColumn("pct_of_total", aggregates.share("n_people")))
 
 
 def share_within_department(spark: SparkSession, data_dir: str) -> DataFrame:

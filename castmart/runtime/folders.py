@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -18,26 +19,26 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._handles
         return system.exists(path)
 
     def uri(self) -> str:
         """The absolute path with its scheme, as the catalog records it."""
-        system, path = self._resolve()
+        system, path = self._handles
         return system.makeQualified(path).toString()
 
     def size_in_bytes(self) -> int:
-        system, path = self._resolve()
+        system, path = self._handles
         return system.getContentSummary(path).getLength()
 
     def children_holding(self, file_name: str) -> list[str]:
         """Names of the direct subfolders that contain a file called ``file_name``."""
-        system, pattern = (self / "*" / file_name)._resolve()
+        system, pattern = (self / "*" / file_name)._handles
         return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
 
     def read_note(self, file_name: str) -> str | None:
         """The text of a small file in this folder, or None if it is absent or empty."""
-        system, path = (self / file_name)._resolve()
+        system, path = (self / file_name)._handles
         if not system.exists(path):
             return None
         stream = system.open(path)
@@ -47,15 +48,16 @@ class Folder:
             stream.close()
 
     def write_note(self, file_name: str, text: str) -> None:
-        system, path = (self / file_name)._resolve()
+        system, path = (self / file_name)._handles
         stream = system.create(path, True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @cached_property
+    def _handles(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -70,5 +72,5 @@ class OwnFolder(Folder):
         return cls(folder.spark, folder.path)
 
     def remove(self) -> None:
-        system, path = self._resolve()
+        system, path = self._handles
         system.delete(path, True)

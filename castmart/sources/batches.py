@@ -7,6 +7,8 @@ succeeded is not written twice. One writer at a time is assumed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -34,29 +36,36 @@ class _BatchTable:
         target = self._subfolder(batch_id)
         if not (target / _SUCCESS).exists():
             df.to(self.schema).write.options(**_MARK_SUCCESS).parquet(target.path, "overwrite")
-        return self._read([batch_id])
-
-    def _subfolder(self, batch_id: int) -> Folder:
-        return self.folder / f"{_SUBFOLDER}{batch_id:08d}"
+        return self.read_batches([batch_id])
 
-    def _read(self, batch_ids: list[int]) -> DataFrame:
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         spark = self.folder.spark
         if not batch_ids:
             return empty_frame(spark, self.schema)
         paths = [self._subfolder(batch_id).path for batch_id in batch_ids]
         return spark.read.schema(self.schema).parquet(*paths)
 
+    def size_in_bytes(self, batch_ids: Sequence[int]) -> int:
+        return sum(self._subfolder(batch_id).size_in_bytes() for batch_id in batch_ids)
+
+    def includes(self, batch_id: int) -> bool:
+        """Whether this batch or a later one has been stored."""
+        return any(stored >= batch_id for stored in self.batch_ids())
+
+    def _subfolder(self, batch_id: int) -> Folder:
+        return self.folder / f"{_SUBFOLDER}{batch_id:08d}"
+
 
 class AppendTable(_BatchTable):
     """A table to which each batch adds rows."""
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those below ``before``."""
-        return self._read(self.batch_ids(before))
+        return self.read_batches(self.batch_ids(before))
 
 
 class SnapshotTable(_BatchTable):
-    """A table that each batch replaces, while readers of the last version go on undisturbed.
+    """A table that each batch replaces whole, while readers of the last version carry on.
 
     Of the versions that this object wrote it keeps the newest two. It leaves all others alone.
     """
@@ -67,11 +76,7 @@ class SnapshotTable(_BatchTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest below ``before``; empty if there is none."""
-        return self._read(self.batch_ids(before)[-1:])
-
-    def includes(self, batch_id: int) -> bool:
-        """Whether this batch or a later one has been stored."""
-        return any(stored >= batch_id for stored in self.batch_ids())
+        return self.read_batches(self.batch_ids(before)[-1:])
 
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Store the next version and return the newest. A replayed batch changes nothing."""

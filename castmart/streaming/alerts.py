@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from castmart.operators.frames import stack
 from castmart.operators.history import last_per_group
+from castmart.operators.skew import Lookup
 from castmart.operators.slices import Running, split_hot_groups, with_running
 from castmart.plans.feed import scored_readings
 from castmart.plans.people import DEFAULT_THRESHOLDS, SCORE, Thresholds, score
 from castmart.runtime.folders import Folder
 from castmart.runtime.threads import concurrently
-from castmart.sources.batches import AppendTable, SnapshotTable
+from castmart.sources.batches import AppendTable
+from castmart.sources.upserts import LatestTable
 from castmart.streaming.job import StreamJob
 
 _ARRIVAL = ("loaded_at", "reading_id")
@@ -31,8 +33,11 @@ class TierChanges(StreamJob):
         super().__init__(folder)
         self.thresholds = thresholds
         reading = "reading_id bigint, person_id bigint, observed_at timestamp_ntz"
-        self.in_force = SnapshotTable(
-            folder / "in_force", f"{reading}, loaded_at timestamp_ntz, {SCORE} decimal(10,4)"
+        self.in_force = LatestTable(
+            folder / "in_force",
+            f"{reading}, loaded_at timestamp_ntz, {SCORE} decimal(10,4)",
+            ["person_id"],
+            _PRECEDENCE,
         )
         self.alerts = AppendTable(
             folder / "alerts", f"{reading}, from_tier string, to_tier string, {SCORE} decimal(10,4)"
@@ -42,7 +47,7 @@ class TierChanges(StreamJob):
         return scored_readings(source).select("person_id", *_PRECEDENCE, "popularity")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        remembered = self.in_force.read(before=batch_id).withColumn("is_new", F.lit(False))
+        remembered = self._remembered(batch, batch_id).withColumn("is_new", F.lit(False))
         rows = remembered.unionByName(
             batch.select("person_id", *_PRECEDENCE, score(), F.lit(True).alias("is_new"))
         )
@@ -55,6 +60,13 @@ class TierChanges(StreamJob):
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    def _remembered(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The readings that were in force for the batch's people."""
+        if self.in_force.is_first(batch_id):
+            return self.in_force.read(before=batch_id)
+        people = Lookup(batch.select("person_id").distinct(), ["person_id"])
+        return self.in_force.read(before=batch_id, only=people)
+
     def _changes(self, rows: DataFrame) -> DataFrame:
         order = ["is_new", *_ARRIVAL]
         this = F.struct(*_PRECEDENCE, SCORE)

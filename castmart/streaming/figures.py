@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from castmart.functions.dates import day_of
 from castmart.functions.numbers import ratio
+from castmart.operators.frames import overall
 from castmart.operators.ranking import top_k
+from castmart.operators.skew import Lookup
 from castmart.plans.feed import has_keys, present, scored_readings
 from castmart.plans.incremental import CurrentPeople
 from castmart.plans.people import (
@@ -93,12 +95,14 @@ class DailyDepartmentStats(StreamJob):
 class LiveTopList(StreamJob):
     """The ``k`` most popular people, published after each batch.
 
-    Everyone's state is kept, because anyone may move up when a leader drops or leaves.
+    Everyone's state is kept, because anyone may move up when a leader drops or leaves. The list
+    is stored with a ``reserve`` of runners-up, so that a batch is usually settled between them
+    and its own people. Everyone is ranked again only when the reserve has run out.
     """
 
-    def __init__(self, folder: Folder, k: int = 100):
+    def __init__(self, folder: Folder, k: int = 100, reserve: int = 900):
         super().__init__(folder)
-        self.k = k
+        self.k, self.reserve = k, reserve
         self.people = CurrentPeople(folder / "people")
         self.published = SnapshotTable(
             folder / "published",
@@ -108,12 +112,33 @@ class LiveTopList(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.people.apply(batch, batch_id)
-        listed = self.people.read().select("person_id", person_name(), department(), score())
-        order = [F.desc_nulls_last(SCORE), "person_id"]
-        self.published.write(batch_id, top_k(listed, order, self.k, "rank"))
+        leaders = self._updated(batch, batch_id)
+        if leaders is None:
+            leaders = self._ranked(self._listed())
+        self.published.write(batch_id, leaders)
 
     def read(self) -> DataFrame:
-        return self.published.read()
+        return self.published.read().where(F.col("rank") <= self.k)
+
+    def _updated(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """The last list brought up to date, or None if fewer than ``k`` places are certain."""
+        if not self.published.batch_ids(before=batch_id):
+            return None
+        previous = self.published.read(before=batch_id).drop("rank")
+        touched = Lookup(batch.select("person_id").distinct(), ["person_id"])
+        others = previous.join(touched.table, "person_id", "left_anti")
+        # Nobody outside the list and the batch can be ahead of the list's last entry.
+        place = F.struct(F.col(SCORE).isNull(), -F.col(SCORE), "person_id")
+        is_certain = place <= overall(previous, F.max(place))
+        leaders = pin(self._ranked(others.unionByName(self._listed(touched)).where(is_certain)))
+        return leaders if leaders.count() >= self.k else None
+
+    def _listed(self, only: Lookup | None = None) -> DataFrame:
+        return self.people.read(only).select("person_id", person_name(), department(), score())
+
+    def _ranked(self, listed: DataFrame) -> DataFrame:
+        order = [F.desc_nulls_last(SCORE), "person_id"]
+        return top_k(listed, order, self.k + self.reserve, "rank")
 
 
 class QualityMonitor(StreamJob):

@@ -26,7 +26,7 @@ BAD_LINES = {
     "bad_quoting": ['"Ada,1,Acting,Ada,1', 'A"da,1,Acting,Ada,1', '"A"da,1,Acting,Ada,1', '"'],
     "field_count": [" ", "Ada,1,Acting,Ada", "Ada,1,Acting,Ada,1,", "Ada;1;Acting;Ada;1"],
     "bad_gender": [HEADER, "Ada, 1,Acting,Ada,1", "A,1.0,B,C,x", "A,1234567890,B,C,1", "A,١,B,C,1"],
-    "bad_popularity": ["A,1,B,C,high", "A,1,B,C,1e3", "A,1,B,C,.5", "A,1,B,C,1234567", "A,1,B,C,1 "],
+    "bad_popularity": [f"A,1,B,C,{score}" for score in ("high", "1e3", ".5", "1234567", "1 ")],
 }
 GOOD_LINES = {
     "Ada,1,Acting,Ada,20.0": ("Ada", 1, "Acting", "Ada", 20.0),
@@ -80,7 +80,8 @@ def people_feed() -> list[tuple]:
     days = [day for day in range(-3, 60) if not 14 <= day < 23]
     rows = []
     for reading_id in chance.sample(range(100_000), 1_500):
-        observed = datetime(2024, 1, 1) + timedelta(chance.choice(days), hours=chance.choice([0, 18]))
+        day, hour = chance.choice(days), chance.choice([0, 18])
+        observed = datetime(2024, 1, 1, hour) + timedelta(days=day)
         loaded = observed + timedelta(hours=chance.choice([-6, 0, 0, 0, 6, 48, 49, 200, 900]))
         person = 7 if chance.random() < 0.35 else chance.randrange(130)
         fields = _person(chance) if chance.random() < 0.5 else ("Same", 1, None, None, 0.6)

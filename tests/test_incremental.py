@@ -12,6 +12,7 @@ from castmart.queries import history
 from castmart.queries.statements import statement_of
 from castmart.sources.batches import AppendTable, SnapshotTable
 from castmart.sources.tables import PEOPLE_FEED
+from castmart.sources.upserts import KeyedTable
 from tests import awkward
 from tests.support import assert_matches_sql, assert_same_rows, files_under, sql_rows
 
@@ -73,7 +74,8 @@ def test_a_department_that_becomes_empty_is_dropped(frame, folder):
     totals = DepartmentTotals(folder)
     totals.apply(frame(PEOPLE_FEED.schema, [reading(1, 1, 12.0)]), 1)
     totals.apply(frame(PEOPLE_FEED.schema, [reading(2, 2, 4.0, "Crew")]), 2)
-    assert_same_rows(totals.read(), [(1, "Art", 1, 1, 1, 12.0, 12.0), (2, "Crew", 1, 1, 0, 4.0, 4.0)])
+    expected = [(1, "Art", 1, 1, 1, 12.0, 12.0), (2, "Crew", 1, 1, 0, 4.0, 4.0)]
+    assert_same_rows(totals.read(), expected)
 
 
 def test_rerunning_a_week_replaces_only_that_week(frame, folder):
@@ -108,3 +110,23 @@ def test_a_snapshot_table_expires_only_versions_that_it_wrote(spark, folder):
         table.write(batch_id, spark.range(batch_id))
     assert table.batch_ids() == [0, 2, 3]
     assert (table.read().count(), table.read(before=3).count()) == (3, 2)
+
+
+def test_a_keyed_table_is_only_rewritten_once_its_changes_have_piled_up(spark, folder):
+    def rows(start, end, label):
+        return spark.range(start, end, numPartitions=1).selectExpr("id", f"'{label}' AS label")
+
+    def labels(before):
+        return dict(table.read(before).groupBy("label").count().collect())
+
+    table = KeyedTable(folder, "id bigint, label string", ["id"])
+    table.write(0, rows(0, 50_000, "a"))
+    table.write(1, rows(0, 10, "b"), deleted=rows(5, 20, "gone"))
+    table.write(2, rows(15, 30_000, "c"))
+    assert table.snapshots.batch_ids() == [0]
+    table.write(3, rows(0, 1, "d"), deleted=rows(40_000, 50_000, "gone"))
+    assert table.snapshots.batch_ids() == [0, 3]
+
+    assert labels(before=2) == {"a": 49_980, "b": 10}
+    assert labels(before=3) == {"a": 20_000, "b": 10, "c": 29_985}
+    assert labels(before=None) == {"a": 10_000, "b": 9, "c": 29_985, "d": 1}

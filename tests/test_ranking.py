@@ -18,7 +18,7 @@ def rows():
     """Skewed teams, null keys and scores, and one row that makes up a third of the table."""
     chance = random.Random(0)
     teams, scores = ["big"] * 8 + ["small", None], [None, *range(40)]
-    mixed = [(chance.choice(teams), chance.choice([1, 2]), chance.choice(scores)) for _ in range(800)]
+    mixed = [tuple(map(chance.choice, (teams, [1, 2], scores))) for _ in range(800)]
     everything = mixed + [("big", 1, 20)] * 400
     chance.shuffle(everything)
     return everything
@@ -58,7 +58,8 @@ def test_several_numberings_equal_counting_by_hand(frame, rows, order, as_if_lar
 
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_numbers_do_not_depend_on_the_input_layout(frame, rows, order, partitions, as_if_large):
-    found = ranking.with_row_number(frame(SCHEMA, rows).repartition(partitions), order, "n", ["team"])
+    table = frame(SCHEMA, rows).repartition(partitions)
+    found = ranking.with_row_number(table, order, "n", ["team"])
     ordered = in_order(rows)
     numbers = numbers_within(ordered, lambda row: row[0])
     assert_same_rows(found, [(*row, number) for row, number in zip(ordered, numbers)])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from castmart import cli
 from castmart.plans import marts
-from castmart.plans.build import INTERMEDIATE, RAW, REJECTS, build, load, stored_marts
+from castmart.plans.build import INTERMEDIATE, RAW, build, load, report_load, stored_marts
 from castmart.plans.exports import export_marts, exported_marts
 from castmart.plans.people import Thresholds
 from castmart.plans.refresh import refresh
@@ -30,12 +30,13 @@ def good(frame):
 def test_loading_twice_leaves_one_copy(spark, warehouse, awkward_dir):
     delivery = Delivery.from_lines(CSV_LINES.read(spark, awkward_dir))
     load(warehouse, delivery)
-    report = load(warehouse, delivery)
+    load(warehouse, delivery)
+    report = report_load(warehouse)
     assert_same_rows(spark.sql(f"SELECT * FROM {warehouse.prefix}{RAW}"), delivery.records)
-    assert_same_rows(warehouse.table(REJECTS), delivery.rejects)
+    assert_same_rows(report.rejects, delivery.rejects)
     n_records = delivery.records.count()
-    assert ("gender", "int", n_records) in report.profile().collect()
-    assert sum(row.n_rows for row in report.gender_audit().collect()) == n_records
+    assert ("gender", "int", n_records) in report.profile.collect()
+    assert sum(row.n_rows for row in report.gender_audit.collect()) == n_records
 
 
 def test_stages_fail_clearly_without_their_input(warehouse, tmp_path):
@@ -113,7 +114,7 @@ def test_the_command_line_carries_on_from_the_folder_alone(spark, tmp_path, caps
 
     source, exports = tmp_path / "people.csv", tmp_path / "exports"
     source.write_text(f"{awkward.HEADER}\nAda,1,Acting,Ada,9.0\nBo,2,,Bo,2.5\nnot a record\n")
-    code, output = run("refresh", "--csv", source, "--stage", "load", "--stage", "build", "--high", 8)
+    code, output = run("refresh", "--csv", source, "--stage=load", "--stage=build", "--high=8")
     assert code == cli.SUCCESS and "Rejected lines: 1" in output
 
     code, output = run("sql", f"SELECT min(popularity_tier) FROM {{prefix}}{INTERMEDIATE}")

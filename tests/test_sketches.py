@@ -28,7 +28,8 @@ def test_quantiles_lie_within_a_thousandth_of_their_position(spark, data_dir):
     for department, pct, n, estimate in found:
         own, target, slack = scores[department], n * pct / 100, n / 1000 + 1
         assert n == len(own) and estimate in own
-        assert bisect_left(own, estimate) + 1 - slack <= target <= bisect_right(own, estimate) + slack
+        first, last = bisect_left(own, estimate) + 1, bisect_right(own, estimate)
+        assert first - slack <= target <= last + slack
 
 
 def test_distinct_names_are_within_five_percent(spark, data_dir):

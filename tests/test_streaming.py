@@ -1,6 +1,8 @@
 """The streams, fed in several deliveries with stops and a crash in between."""
 
+import random
 from collections import Counter
+from datetime import datetime
 from operator import itemgetter
 
 import pytest
@@ -52,7 +54,7 @@ def crash_when_writing(patch, table_name):
         patch.setattr(table_type, "write", write)
 
 
-@pytest.mark.parametrize("job, table, query, fragile", JOBS, ids=[case[0].__name__ for case in JOBS])
+@pytest.mark.parametrize("job, table, query, fragile", JOBS, ids=[job[0].__name__ for job in JOBS])
 def test_stops_and_crashes_change_nothing(
     spark, folder, tmp_path, awkward_dir, monkeypatch, job, table, query, fragile
 ):
@@ -76,3 +78,22 @@ def test_late_readings_are_set_aside(spark, folder, awkward_dir):
     late = DailyDepartmentStats(folder).late.read().select("reading_id").distinct()
     sql = "SELECT reading_id FROM scored_readings WHERE loaded_at - observed_at > INTERVAL 48 HOURS"
     assert_same_rows(late, sql_rows(sql, awkward_dir))
+
+
+def test_the_top_list_is_right_after_every_batch_while_its_reserve_runs_out(frame, folder):
+    job, scores, chance = LiveTopList(folder, k=3, reserve=2), {}, random.Random(0)
+
+    def leaders():
+        return sorted(scores, key=lambda person: (-scores[person], person))[:3]
+
+    changes = {person: float(chance.randrange(1, 6)) for person in range(20)}
+    for batch_id in range(5):
+        time = datetime(2024, 1, 1 + batch_id)
+        rows = [
+            (100 * batch_id + person, person, time, time, score is None, "a", 1, "Art", "a", score)
+            for person, score in changes.items()
+        ]
+        job.apply(frame(PEOPLE_FEED.schema, rows), batch_id)
+        scores = {person: score for person, score in (scores | changes).items() if score}
+        assert_same_rows(job.read().select("rank", "person_id"), enumerate(leaders(), start=1))
+        changes = {leaders()[0]: chance.choice([None, 0.5])}
