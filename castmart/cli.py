@@ -5,13 +5,17 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmart.plans.build import LAYERS, report_load
+from castmart.plans.build import LAYERS, build, report_load
+from castmart.plans.incremental import CurrentPeople, DepartmentTotals, PeopleHistory
+from castmart.plans.marts import MARTS
 from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds
 from castmart.plans.refresh import STAGES, check_warehouse, refresh
 from castmart.quality.suite import Check
+from castmart.queries.listing import all_queries
 from castmart.runtime.folders import Folder
 from castmart.runtime.scratch import scratch_scope
 from castmart.runtime.session import get_session
@@ -20,6 +24,7 @@ from castmart.sources.tables import CSV_LINES, PEOPLE_FEED
 from castmart.sources.warehouse import MissingTableError, Warehouse
 from castmart.streaming.alerts import TierChanges
 from castmart.streaming.figures import DailyDepartmentStats, LiveTopList, QualityMonitor
+from castmart.streaming.job import TableFollower
 from castmart.streaming.loading import CsvIngest, ReadingStage
 
 SUCCESS, CHECKS_FAILED, UNUSABLE_INPUT = 0, 1, 2
@@ -31,6 +36,9 @@ _STREAMS = {
     "top-list": (LiveTopList, PEOPLE_FEED),
     "tier-changes": (TierChanges, PEOPLE_FEED),
     "quality-monitor": (QualityMonitor, PEOPLE_FEED),
+    "current-people": (partial(TableFollower, table=CurrentPeople), PEOPLE_FEED),
+    "history": (partial(TableFollower, table=PeopleHistory), PEOPLE_FEED),
+    "department-totals": (partial(TableFollower, table=DepartmentTotals), PEOPLE_FEED),
 }
 
 
@@ -71,6 +79,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     return CHECKS_FAILED if result.failed_checks else SUCCESS
 
 
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
+    thresholds = Thresholds(args.high, args.medium)
+    for mart in build(_warehouse(spark, args), thresholds, args.mart or MARTS, force=True):
+        print(f"Built {mart}")
+    return SUCCESS
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     report = check_warehouse(_warehouse(spark, args), _extra_checks(args), args.table)
     _show(report.to_frame(spark), args)
@@ -88,9 +103,20 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> int:
+    result = all_queries()[args.name](spark, args.data)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        _show(result, args)
+    return SUCCESS
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     job_type, table = _STREAMS[args.job]
-    job, source = job_type(Folder(spark, args.folder)), table.read_stream(spark, args.data)
+    job = job_type(Folder(spark, args.folder))
+    limits = {"maxFilesPerTrigger": args.max_files} if args.max_files else {}
+    source = table.read_stream(spark, args.data, **limits)
     if args.every:
         job.start(source, processingTime=args.every).awaitTermination()
     else:
@@ -127,15 +153,20 @@ def _parser() -> argparse.ArgumentParser:
     checked = argparse.ArgumentParser(add_help=False, parents=[located])
     checked.add_argument("--expect-rows", type=int, help="also check the number of people")
 
+    tiered = argparse.ArgumentParser(add_help=False)
+    for tier in ("high", "medium"):
+        default = getattr(DEFAULT_THRESHOLDS, tier)
+        tiered.add_argument(f"--{tier}", type=float, default=default, help="its lowest score")
+
     parser = argparse.ArgumentParser(prog="castmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(run, parent: argparse.ArgumentParser, summary: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), parents=[parent], help=summary)
+    def command(run, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__.lstrip("_"), parents=parents, help=summary)
         added.set_defaults(run=run)
         return added
 
-    refreshing = command(_refresh, checked, "load, build, check, export and derive chart data")
+    refreshing = command(_refresh, "load, build, check, export and chart", checked, tiered)
     source = refreshing.add_mutually_exclusive_group()
     source.add_argument("--csv", help="a CSV file, or a folder of them")
     source.add_argument("--lines", help="a data folder with the table of delivered lines")
@@ -143,17 +174,24 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--multi-line", action="store_true", help="fields hold line breaks")
     refreshing.add_argument("--exports", help="the folder for the CSV exports")
     refreshing.add_argument("--single-file", action="store_true", help="one file per export")
-    refreshing.add_argument("--high", type=float, default=DEFAULT_THRESHOLDS.high)
-    refreshing.add_argument("--medium", type=float, default=DEFAULT_THRESHOLDS.medium)
     refreshing.add_argument("--stage", action="append", choices=STAGES, help="run only these")
 
-    command(_check, checked, "run the data checks").add_argument("--table", help="only this one")
-    command(_inventory, located, "list the tables and views")
-    command(_sql, located, "query the warehouse").add_argument("statement")
+    rebuilding = command(_rebuild, "build again, even what is up to date", located, tiered)
+    rebuilding.add_argument("--mart", action="append", choices=MARTS, help="only these")
+
+    command(_check, "run the data checks", checked).add_argument("--table", help="only this one")
+    command(_inventory, "list the tables and views", located)
+    command(_sql, "query the warehouse", located).add_argument("statement")
+
+    querying = command(_query, "run a ready-made query", printing)
+    querying.add_argument("name", choices=all_queries(), metavar="name")
+    querying.add_argument("--data", required=True, help="the folder of input tables")
+    querying.add_argument("--out", help="write the result to this new Parquet folder")
 
-    streaming = command(_stream, printing, "process what has arrived since the last run")
+    streaming = command(_stream, "process what has arrived since the last run", printing)
     streaming.add_argument("job", choices=_STREAMS)
     streaming.add_argument("--data", required=True, help="the folder of input tables")
     streaming.add_argument("--folder", required=True, help="for the job's tables and checkpoint")
+    streaming.add_argument("--max-files", type=int, help="at most this many files per batch")
     streaming.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     return parser

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DecimalType, IntegralType, StructType
+from pyspark.sql.types import DecimalType, DoubleType, IntegralType, StructField, StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -38,8 +38,12 @@ def overall(df: DataFrame, aggregate: Column) -> Column:
 
 def decimals_as_doubles(df: DataFrame) -> DataFrame:
     """Present exact figures as doubles, once all rounding is done."""
-    decimals = [field.name for field in df.schema if isinstance(field.dataType, DecimalType)]
-    return df.withColumns({name: F.col(name).cast("double") for name in decimals})
+
+    def presented(field: StructField) -> StructField:
+        is_decimal = isinstance(field.dataType, DecimalType)
+        return StructField(field.name, DoubleType()) if is_decimal else field
+
+    return df.to(StructType([presented(field) for field in df.schema]))
 
 
 def scale_of(df: DataFrame, column: str) -> int:

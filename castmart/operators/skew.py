@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.runtime.scratch import new_folder, pin
@@ -30,6 +31,21 @@ def shuffle_width(df: DataFrame) -> int:
     return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
+def row_origin(df: DataFrame) -> Column:
+    """A number that tells identical rows apart by where they come from.
+
+    It is the input partition and, for rows read straight from Parquet, their run of 1,024 in the
+    file. Unlike a random number it is the same when a task is retried, so it is safe to shuffle by.
+    """
+    partition = F.spark_partition_id().cast("long")
+    try:
+        place_in_file = df.metadataColumn("_metadata")["row_index"]
+        df.select(place_in_file)
+    except AnalysisException:
+        return partition
+    return F.shiftleft(partition, 32) + F.shiftright(place_in_file, 10)
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more than one task's share of the rows, ready to broadcast; None if none has.
 
@@ -89,10 +105,8 @@ class Lookup:
 
     def _attach_salted(self, rows: DataFrame, hot: DataFrame, how: str) -> DataFrame:
         spread = F.when(F.col(_IS_HOT), shuffle_width(rows)).otherwise(1)
-        # The input partition splits even identical rows, and a retried task gets the same one.
-        salted = join_on(rows, hot, self.keys, "left").withColumn(
-            _SALT, F.pmod(F.spark_partition_id(), spread)
-        )
+        marked = join_on(rows.withColumn(_SALT, F.hash(row_origin(rows))), hot, self.keys, "left")
+        salted = marked.withColumn(_SALT, F.pmod(_SALT, spread))
         copies = join_on(self.table, hot, self.keys, "left").withColumn(
             _SALT, F.explode(F.sequence(F.lit(0), spread - 1))
         )

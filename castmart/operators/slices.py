@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from castmart.operators.skew import hot_keys, join_on, shuffle_width
+from castmart.operators.skew import hot_keys, join_on, row_origin, shuffle_width
 from castmart.runtime.scratch import pin
 
 SLICE = "_slice"
@@ -57,14 +57,14 @@ def slices_for(df: DataFrame) -> int:
 def range_slices(df: DataFrame, order: Order, n_slices: int) -> DataFrame:
     """Sort ``df`` into slices with about equally many rows, and add their number as ``SLICE``.
 
-    Rows that tie are split by the partition they came from, so even a mass of identical rows
-    is spread out. Such rows compress to almost nothing, which is why the number of slices is
-    fixed: adaptive execution would merge them again by their size in bytes.
+    Rows that tie are split by where they came from, so even a mass of identical rows is spread
+    out. Such rows compress to almost nothing, which is why the number of slices is fixed:
+    adaptive execution would merge them again by their size in bytes.
 
     Spark draws new bounds whenever it plans the sort, so pin the result before reading it twice.
     """
     return (
-        df.withColumn(_ORIGIN, F.spark_partition_id())
+        df.withColumn(_ORIGIN, row_origin(df))
         .repartitionByRange(n_slices, *order, _ORIGIN)
         .drop(_ORIGIN)
         .sortWithinPartitions(*order)

@@ -83,12 +83,14 @@ def build(
     warehouse: Warehouse,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     only: Iterable[str] = MARTS,
+    force: bool = False,
 ) -> list[str]:
     """Bring the views and the marts up to date with the raw table; return the marts it wrote.
 
     A table is stamped with the load and the thresholds that it was built from, and is kept if
     both still hold. So a build that stopped part-way resumes where it was, and new thresholds
-    rebuild the intermediate view and the marts without ranking anyone again.
+    rebuild the intermediate view and the marts without ranking anyone again. ``force``
+    rebuilds regardless, as is needed after a change to the models' code.
     """
     chosen = list(only)
     if unknown := set(chosen) - set(MARTS):
@@ -97,13 +99,16 @@ def build(
     load_stamp = warehouse.stamp(RAW)
     mart_stamp = f"{load_stamp} high={thresholds.high:f} medium={thresholds.medium:f}"
 
+    def is_stale(table: str, stamp: str) -> bool:
+        return force or warehouse.stamp(table) != stamp
+
     with scratch_scope():
-        if warehouse.stamp(STANDINGS) != load_stamp:
+        if is_stale(STANDINGS, load_stamp):
             warehouse.store(STANDINGS, standings(raw), load_stamp)
         tier = f"{thresholds.tier_sql()} AS {TIER}"
         warehouse.publish_view(STAGING, STANDINGS, STAGING_COLUMNS)
         warehouse.publish_view(INTERMEDIATE, STANDINGS, [*STAGING_COLUMNS, tier, *STANDING_COLUMNS])
-        stale = [mart for mart in chosen if warehouse.stamp(qualified(mart)) != mart_stamp]
+        stale = [mart for mart in chosen if is_stale(qualified(mart), mart_stamp)]
         _store_marts(warehouse, stale, mart_stamp)
     return stale
 

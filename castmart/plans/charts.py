@@ -12,6 +12,7 @@ from castmart.operators.frames import stack
 from castmart.operators.ranking import with_position
 from castmart.plans import reports
 from castmart.plans.people import GENDERS, SCORE, TIER
+from castmart.runtime.threads import for_each
 
 
 def chart_series(marts: Mapping[str, DataFrame]) -> DataFrame:
@@ -19,33 +20,31 @@ def chart_series(marts: Mapping[str, DataFrame]) -> DataFrame:
 
     Only the marts are read, so the charts always agree with the exports.
     """
-    people, departments = marts["fct_people"], marts["dim_department_stats"]
-    series = [
-        (_leaders(marts["mart_top_100"]), "label", SCORE),
-        (reports.departments_by_size(departments), "department", "n_people"),
-        (with_position(marts["dim_gender_stats"], ["gender"]), "gender", "n_people"),
-        (reports.departments_by_avg(departments), "department", "avg_popularity"),
-        (reports.diversity_ranking(departments), "department", "pct_female"),
-        (histogram(people, SCORE).withColumn("position", F.col("bin") + 1), "bin", "n"),
-        (_heat_map(marts["mart_department_gender_matrix"]), "cell", "n"),
-        (reports.tier_summary(people), TIER, "n"),
-        (_women_then_men(people), "label", SCORE),
-    ]
-    return stack(
-        rows.select(
-            F.lit(number).alias("chart"),
-            F.col("position").cast("long"),
-            F.col(label).cast("string").alias("label"),
-            F.col(value).cast("double").alias("value"),
+
+    def series(number: int) -> DataFrame:
+        mart, report, label, value = _CHARTS[number]
+        return report(marts[mart]).selectExpr(
+            f"{number} AS chart",
+            "bigint(position) AS position",
+            f"string({label}) AS label",
+            f"double({value}) AS value",
         )
-        for number, (rows, label, value) in enumerate(series, start=1)
-    )
+
+    return stack(for_each(marts["fct_people"].sparkSession, series, _CHARTS).values())
 
 
 def _leaders(top_people: DataFrame) -> DataFrame:
     return reports.leaderboard(top_people).withColumnRenamed("rank", "position")
 
 
+def _by_label(genders: DataFrame) -> DataFrame:
+    return with_position(genders, ["gender"])
+
+
+def _score_bins(people: DataFrame) -> DataFrame:
+    return histogram(people, SCORE).withColumn("position", F.col("bin") + 1)
+
+
 def _heat_map(matrix: DataFrame) -> DataFrame:
     cells = reports.department_gender_pivot(matrix).select(
         "position", "department", F.posexplode(F.array(*GENDERS)).alias("across", "n")
@@ -60,3 +59,17 @@ def _heat_map(matrix: DataFrame) -> DataFrame:
 
 def _women_then_men(people: DataFrame) -> DataFrame:
     return with_position(reports.top_by_gender(people), ["gender", "position"])
+
+
+# For each chart: its mart, the report on that mart, and the report's label and value columns.
+_CHARTS = {
+    1: ("mart_top_100", _leaders, "label", SCORE),
+    2: ("dim_department_stats", reports.departments_by_size, "department", "n_people"),
+    3: ("dim_gender_stats", _by_label, "gender", "n_people"),
+    4: ("dim_department_stats", reports.departments_by_avg, "department", "avg_popularity"),
+    5: ("dim_department_stats", reports.diversity_ranking, "department", "pct_female"),
+    6: ("fct_people", _score_bins, "bin", "n"),
+    7: ("mart_department_gender_matrix", _heat_map, "cell", "n"),
+    8: ("fct_people", reports.tier_summary, TIER, "n"),
+    9: ("fct_people", _women_then_men, "label", SCORE),
+}

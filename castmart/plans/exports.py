@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from castmart.operators.frames import stack
 from castmart.plans.build import stored_marts
@@ -46,16 +45,16 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     The totals of a stored mart and of its export agree if nothing was lost on the way.
     """
 
-    def first_present(df: DataFrame, candidates: tuple[str, ...]) -> Column:
-        return next((F.col(name) for name in candidates if name in df.columns), F.lit(None))
+    def first_present(df: DataFrame, candidates: tuple[str, ...]) -> str:
+        return next((name for name in candidates if name in df.columns), "NULL")
 
     return stack(
-        df.agg(
-            F.lit(mart).alias("table_name"),
-            F.count("*").alias("n_rows"),
-            F.lit(len(df.columns)).alias("n_columns"),
-            F.sum(first_present(df, _SCORE_COLUMNS)).cast("double").alias("score_total"),
-            F.zeroifnull(F.sum(F.length(first_present(df, _NAME_COLUMNS)))).alias("name_chars"),
+        df.selectExpr(
+            f"'{mart}' AS table_name",
+            "count(*) AS n_rows",
+            f"{len(df.columns)} AS n_columns",
+            f"double(sum({first_present(df, _SCORE_COLUMNS)})) AS score_total",
+            f"zeroifnull(sum(length({first_present(df, _NAME_COLUMNS)}))) AS name_chars",
         )
         for mart, df in tables.items()
     )

@@ -7,6 +7,8 @@ and a new object on the same folder carries on from what is stored.
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ _READING_KEYS = "person_id bigint, reading_id bigint, observed_at timestamp_ntz,
 _PERSON = ["person_id"]
 
 
+class IncrementalTable(Protocol):
+    """What the tables of this module have in common."""
+
+    def __init__(self, folder: Folder): ...
+
+    def apply(self, batch: DataFrame, batch_id: int, /) -> None: ...
+
+    def read(self) -> DataFrame: ...
+
+
 class CurrentPeople:
     """Everyone's last reading.
 
@@ -129,6 +141,8 @@ class DepartmentTotals:
 
     def apply(self, load: DataFrame, load_no: int) -> None:
         """Update the totals with one load. Readings that are not new change nothing."""
+        if self.states.includes(load_no) and self.totals.includes(load_no):
+            return
         latest = last_readings(readings(load), "is_removed", department(), gender_label(), score())
         with scratch_scope():
             changes = pin(_state_changes(self.states, latest, load_no))

@@ -193,7 +193,8 @@ def standings(raw: DataFrame) -> DataFrame:
     )
     # Rounding keeps the order of the scores, so the key is also the overall rank.
     overall_rank = F.col("person_sk").alias("popularity_rank_overall")
-    people = ranked.select(*ranked.columns[len(raw.columns) :], overall_rank, *_cleaned_fields())
+    numbers = [name for numbering in numberings for name in (numbering.name, numbering.size)]
+    people = ranked.select(*numbers, overall_rank, *_cleaned_fields())
     people = by_department.with_zscore(by_score.attach(people), "popularity_zscore_in_department")
     people = with_top_fraction(people, "person_sk", "is_top_1_pct", size=F.col("n_people"))
     return people.select(*STAGING_COLUMNS, *STANDING_COLUMNS)

@@ -10,7 +10,12 @@ from castmart.operators.frames import decimals_as_doubles
 from castmart.plans import trends
 from castmart.plans.backfill import WeeklyMart
 from castmart.plans.feed import split_by_arrival
-from castmart.plans.incremental import CurrentPeople, DepartmentTotals, PeopleHistory
+from castmart.plans.incremental import (
+    CurrentPeople,
+    DepartmentTotals,
+    IncrementalTable,
+    PeopleHistory,
+)
 from castmart.runtime.scratch import new_folder
 from castmart.sources.tables import PEOPLE_FEED
 
@@ -20,20 +25,20 @@ _SECOND_LOAD, _THIRD_LOAD = datetime(2024, 1, 22), datetime(2024, 2, 12)
 
 def people_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current people after merging in the feed in three loads."""
-    table = CurrentPeople(new_folder(spark, "current"))
-    return _after_loads(table, PEOPLE_FEED.read(spark, data_dir), _SECOND_LOAD, _THIRD_LOAD)
+    feed = PEOPLE_FEED.read(spark, data_dir)
+    return _after_loads(CurrentPeople, feed, _SECOND_LOAD, _THIRD_LOAD)
 
 
 def people_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's versions and their periods, after an initial load and an incremental one."""
-    table = PeopleHistory(new_folder(spark, "history"))
-    return _after_loads(table, PEOPLE_FEED.read(spark, data_dir), _THIRD_LOAD)
+    feed = PEOPLE_FEED.read(spark, data_dir)
+    return _after_loads(PeopleHistory, feed, _THIRD_LOAD)
 
 
 def incremental_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department totals after each of three loads."""
-    table = DepartmentTotals(new_folder(spark, "totals"))
-    return _after_loads(table, PEOPLE_FEED.read(spark, data_dir), _SECOND_LOAD, _THIRD_LOAD)
+    feed = PEOPLE_FEED.read(spark, data_dir)
+    return _after_loads(DepartmentTotals, feed, _SECOND_LOAD, _THIRD_LOAD)
 
 
 def weekly_mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +78,9 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.score_drift(PEOPLE_FEED.read(spark, data_dir))
 
 
-def _after_loads(
-    table: CurrentPeople | PeopleHistory | DepartmentTotals, feed: DataFrame, *starts: datetime
-) -> DataFrame:
+def _after_loads(table: type[IncrementalTable], feed: DataFrame, *starts: datetime) -> DataFrame:
+    """Apply each load as a job of its own, which knows of the earlier ones only what is stored."""
+    folder = new_folder(feed.sparkSession, "loads")
     for load_no, load in enumerate(split_by_arrival(feed, starts), start=1):
-        table.apply(load, load_no)
-    return decimals_as_doubles(table.read())
+        table(folder).apply(load, load_no)
+    return decimals_as_doubles(table(folder).read())

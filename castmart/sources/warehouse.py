@@ -37,6 +37,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, Folder(spark, path).uri())
         self.prefix = prefix
+        self._registered: set[str] = set()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -50,7 +51,10 @@ class Warehouse:
         one is complete.
         """
         folder = self._folder(name)
-        df.write.saveAsTable(self._declare(name), "parquet", "overwrite", path=folder.path)
+        if not self._is_registered(name):
+            self._create_namespace(name)
+        df.write.saveAsTable(self.prefix + name, "parquet", "overwrite", path=folder.path)
+        self._registered.add(name)
         folder.write_note(_STAMP, stamp or uuid.uuid4().hex)
         return self.spark.table(self.prefix + name)
 
@@ -65,20 +69,26 @@ class Warehouse:
         """
         query = f"SELECT {', '.join(columns)} FROM {_PREFIX}{source}"
         if self._folder(name).read_note(_VIEW) != query:
-            self._register_view(name, query)
+            self.table(source)
+            self._register_view(name, query, "CREATE OR REPLACE VIEW")
             self._folder(name).write_note(_VIEW, query)
 
     def table(self, name: str) -> DataFrame:
         """Read a table or a view by name."""
         folder = self._folder(name)
-        is_known = self.spark.catalog.tableExists(self._declare(name))
-        if query := folder.read_note(_VIEW):
-            if not is_known:
-                self._register_view(name, query)
-        elif not (folder / _STAMP).exists():
+        if (folder / _STAMP).exists():
+            if not self._is_registered(name):
+                self._create_namespace(name)
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {self.prefix}{name} USING parquet "
+                    f"LOCATION {_quoted(folder.path)}"
+                )
+        elif query := folder.read_note(_VIEW):
+            self.table(_source_of(query))
+            if not self.spark.catalog.tableExists(self.prefix + name):
+                self._register_view(name, query, "CREATE VIEW IF NOT EXISTS")
+        else:
             raise MissingTableError(f"{name} has not been built in {self.root.path}")
-        elif not is_known:
-            self.spark.catalog.createTable(self.prefix + name, folder.path, "parquet")
         return self.spark.table(self.prefix + name)
 
     def register(self, layers: Iterable[str]) -> None:
@@ -115,22 +125,29 @@ class Warehouse:
                     entries[name] = kind
         return entries
 
-    def _register_view(self, name: str, query: str) -> None:
-        selection, _, source = query.rpartition(_PREFIX)
-        self.table(source)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._declare(name)} AS {selection}{self.prefix}{source}"
-        )
-
-    def _declare(self, name: str) -> str:
-        """Create the object's namespace if it is absent, and return its name in the catalog."""
+    def _is_registered(self, name: str) -> bool:
+        """Whether the catalog knows a table. Fails if the name belongs to someone else's."""
+        if name not in self._registered:
+            if not self.spark.catalog.tableExists(self.prefix + name):
+                return False
+            details = self.spark.sql(f"DESCRIBE EXTENDED {self.prefix}{name}").collect()
+            location = next((row[1] for row in reversed(details) if row[0] == "Location"), "")
+            if location != self._folder(name).path:
+                raise ValueError(
+                    f"{self.prefix}{name} already names a table outside {self.root.path}; "
+                    "give this warehouse another prefix"
+                )
+            self._registered.add(name)
+        return True
+
+    def _register_view(self, name: str, query: str, command: str) -> None:
+        self._create_namespace(name)
+        self.spark.sql(f"{command} {self.prefix}{name} AS {query.replace(_PREFIX, self.prefix)}")
+
+    def _create_namespace(self, name: str) -> None:
         layer = name.partition(".")[0]
-        if not self.spark.catalog.databaseExists(self.prefix + layer):
-            location = (self.root / layer).path.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION '{location}'"
-            )
-        return self.prefix + name
+        location = _quoted((self.root / layer).path)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
 
     def _folder(self, name: str) -> Folder:
         if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
@@ -142,3 +159,12 @@ def publish_temp_view(df: DataFrame, name: str) -> DataFrame:
     """Name a DataFrame for this session's SQL, without storing it, and return the view."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def _source_of(view_query: str) -> str:
+    return view_query.rpartition(_PREFIX)[2]
+
+
+def _quoted(text: str) -> str:
+    """Text as a SQL string literal."""
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"

@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from castmart.plans.incremental import IncrementalTable
 from castmart.runtime.folders import Folder
 from castmart.runtime.scratch import scratch_scope
 
@@ -55,3 +56,17 @@ class StreamJob(ABC):
     def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.apply(batch, batch_id)
+
+
+class TableFollower(StreamJob):
+    """Keeps one of the incremental tables current from a stream, in place of scheduled loads."""
+
+    def __init__(self, folder: Folder, table: type[IncrementalTable]):
+        super().__init__(folder)
+        self.table = table(folder)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.apply(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

@@ -2,21 +2,14 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
-from importlib import import_module
-from inspect import getmembers, isfunction
 
 import pytest
 
+from castmart.queries.listing import all_queries
 from castmart.queries.statements import has_statement, statement_of
 from tests.support import assert_matches_sql, large_data_paths, physical_plan
 
-AREAS = "jobs models audits reports dashboard analysis history streams steps".split()
-QUERIES = [
-    function
-    for module in (import_module(f"castmart.queries.{area}") for area in AREAS)
-    for _, function in getmembers(module, isfunction)
-    if function.__module__ == module.__name__ and has_statement(function)
-]
+QUERIES = [query for query in all_queries().values() if has_statement(query)]
 
 
 def compare(spark, query, data_dir):

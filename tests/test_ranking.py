@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from castmart.operators import ranking
 from castmart.operators.ranking import Numbering
 from castmart.operators.slices import SLICE, range_slices
+from castmart.runtime.scratch import pin
 from tests.support import assert_same_rows, physical_plan
 
 SCHEMA = "team string, side int, score int"
@@ -65,8 +66,10 @@ def test_numbers_do_not_depend_on_the_input_layout(frame, rows, order, partition
     assert_same_rows(found, [(*row, number) for row, number in zip(ordered, numbers)])
 
 
-def test_identical_rows_are_spread_over_all_slices(spark):
+@pytest.mark.parametrize("in_one_file", [False, True])
+def test_identical_rows_are_spread_over_all_slices(spark, in_one_file):
     copies = spark.range(64_000, numPartitions=64).select(F.lit("same").alias("text"))
+    copies = pin(copies.coalesce(1)) if in_one_file else copies
     sizes = range_slices(copies, ["text"], 8).groupBy(SLICE).count().collect()
     assert sum(size for _, size in sizes) == 64_000
     assert max(size for _, size in sizes) < 64_000 / 5

@@ -15,7 +15,7 @@ from castmart.queries import models
 from castmart.queries.statements import statement_of
 from castmart.sources.deliveries import Delivery
 from castmart.sources.tables import CSV_LINES, PERSON_SCHEMA, RAW_PEOPLE
-from castmart.sources.warehouse import MissingTableError
+from castmart.sources.warehouse import MissingTableError, Warehouse
 from tests import awkward
 from tests.support import assert_same_rows, files_under, run_sql
 
@@ -39,6 +39,13 @@ def test_loading_twice_leaves_one_copy(spark, warehouse, awkward_dir):
     assert sum(row.n_rows for row in report.gender_audit.collect()) == n_records
 
 
+def test_two_warehouses_cannot_share_their_names(spark, warehouse, tmp_path):
+    Warehouse(spark, str(tmp_path / "a b%20c"), warehouse.prefix).store(RAW, spark.range(3))
+    assert Warehouse(spark, str(tmp_path / "a b%20c"), warehouse.prefix).table(RAW).count() == 3
+    with pytest.raises(ValueError, match="another prefix"):
+        warehouse.store(RAW, spark.range(1))
+
+
 def test_stages_fail_clearly_without_their_input(warehouse, tmp_path):
     with pytest.raises(MissingTableError, match=RAW):
         build(warehouse)
@@ -108,7 +115,7 @@ def test_the_command_line_carries_on_from_the_folder_alone(spark, tmp_path, caps
     def run(command, *options):
         # A new prefix finds nothing in the catalog, like a new application without a metastore.
         prefix = f"t{uuid.uuid4().hex[:8]}_"
-        place = ["--warehouse", str(tmp_path / "ware house"), "--prefix", prefix]
+        place = ["--warehouse", str(tmp_path / "o'ware house"), "--prefix", prefix]
         given = [str(option).format(prefix=prefix) for option in options]
         return cli.main([command, *place, *given]), capsys.readouterr().out
 
@@ -125,3 +132,9 @@ def test_the_command_line_carries_on_from_the_folder_alone(spark, tmp_path, caps
 
     code, output = run("refresh", "--stage", "export", "--exports", exports, "--single-file")
     assert code == cli.SUCCESS and "Exported fct_people: 2 rows" in output
+    assert run("rebuild", "--mart", "mart_top_100") == (cli.SUCCESS, "Built mart_top_100\n")
+
+
+def test_the_command_line_stores_the_result_of_a_query(spark, awkward_dir, tmp_path):
+    cli.main(["query", "tier_summary", "--data", awkward_dir, "--out", str(tmp_path / "tiers")])
+    assert spark.read.parquet(str(tmp_path / "tiers")).count() == 3

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from castmart import cli
 from castmart.operators.frames import decimals_as_doubles
-from castmart.queries import streams
+from castmart.plans.incremental import PeopleHistory
+from castmart.queries import history, streams
 from castmart.queries.statements import statement_of
 from castmart.sources.batches import AppendTable, SnapshotTable
 from castmart.sources.tables import CSV_LINES, PEOPLE_FEED
@@ -80,6 +81,15 @@ def test_late_readings_are_set_aside(spark, folder, awkward_dir):
     assert_same_rows(late, sql_rows(sql, awkward_dir))
 
 
+def test_an_incremental_table_can_follow_a_stream_file_by_file(folder, tmp_path, awkward_dir):
+    for number, rows in enumerate(deliveries(PEOPLE_FEED)):
+        write_rows(tmp_path / "people_feed.parquet" / f"{number}.parquet", PEOPLE_FEED.schema, rows)
+    cli.main(["stream", "history", f"--data={tmp_path}", "--folder", folder.path, "--max-files=2"])
+    table = PeopleHistory(folder)
+    assert table.readings.batch_ids() == [0, 1]
+    assert_matches_sql(table.read(), statement_of(history.people_history_scd2), awkward_dir)
+
+
 def test_the_top_list_is_right_after_every_batch_while_its_reserve_runs_out(frame, folder):
     job, scores, chance = LiveTopList(folder, k=3, reserve=2), {}, random.Random(0)
 
