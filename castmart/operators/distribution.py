@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from castmart.functions.numbers import (
     WIDE_INTEGER,
+    Number,
     exact,
     from_units,
     head_count,
@@ -242,6 +243,16 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     )
 
 
+def leading_values(df: DataFrame, column: str, fraction: Number) -> DataFrame:
+    """The distinct values of the highest ``fraction`` of the rows, with null as the lowest."""
+    negated = value_counts(df, [], column).withColumn(column, -F.col(column))
+    return (
+        with_cumulative(negated, [], column, {"rows": F.col(COUNT)})
+        .where(F.col("rows_below") < head_count(F.col("rows_total"), exact(fraction)))
+        .select((-F.col(column)).alias(column))
+    )
+
+
 def top_shares(
     df: DataFrame, by: Sequence[str], column: str, percents: Sequence[int]
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.numbers import Number, exact, head_count
+from castmart.operators.distribution import with_cumulative
 from castmart.operators.frames import overall
 from castmart.operators.skew import Lookup
 from castmart.operators.slices import SLICE, Order, range_slices, slices_for
@@ -17,6 +18,8 @@ from castmart.runtime.scratch import pin
 # Up to this many leading rows, each task keeps its own best ones and a full sort is avoided.
 # It is also the largest limit that Spark pushes below a window by default.
 SHORT_LIST = 1_000
+# Up to this many rows, sorting all is quicker than first finding out which of them matter.
+FULL_SORT_ROWS = 4_000_000
 
 Grouping = Sequence[Column | str]
 
@@ -62,13 +65,38 @@ def with_row_number(df: DataFrame, order: Order, name: str, by: Grouping = ()) -
     """
     n_slices = slices_for(df)
     if n_slices == 1:
-        return _number_in_windows(df, order, [Numbering(name, by)])
+        group = Window.partitionBy(*by).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(group).cast("long"))
     keys = {f"_key{at}": _column(key) for at, key in enumerate(by)}
     ids = {name: F.monotonically_increasing_id()}
     sliced = pin(range_slices(df, [*by, *order], n_slices).withColumns(keys | ids))
     return _shift_ids(sliced, [Numbering(name)], {name: list(keys)}, df.columns)
 
 
+def with_row_number_at(
+    df: DataFrame, order: Order, name: str, lead: Column, values: DataFrame
+) -> DataFrame:
+    """Some of the rows, with the numbers that they have among all rows.
+
+    ``lead`` is a fixed-point value that never falls along ``order``, nulls last. The result has
+    at least the rows whose ``lead`` is in the one-column frame ``values``. Rows with any other
+    value can't come between two rows that share one, so they are only counted, not sorted.
+    """
+    if df.count() <= FULL_SORT_ROWS:
+        return with_row_number(df, order, name)
+    rows = df.withColumn("_lead", lead)
+    steps = (
+        rows.select("_lead", F.lit(False).alias("is_wanted"))
+        .union(values.select("*", F.lit(True)))
+        .groupBy("_lead")
+        .agg(F.when(~F.bool_or("is_wanted"), F.count("*")).alias("n_skipped"))
+    )
+    wanted = with_cumulative(steps, [], "_lead", {"_skipped": F.col("n_skipped")})
+    offsets = Lookup(wanted.where("n_skipped IS NULL").select("_lead", "_skipped_below"), ["_lead"])
+    numbered = with_row_number(pin(offsets.attach(rows, "inner").drop("_lead")), order, name)
+    return numbered.withColumn(name, F.col(name) + F.col("_skipped_below")).drop("_skipped_below")
+
+
 def with_position(summary: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number the lines of a report from 1.
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.categories import TIERS, categorize_score, fill_missing
-from castmart.functions.numbers import Number, exact, percent, ratio
+from castmart.functions.numbers import Number, exact, head_count, percent, ratio
 from castmart.operators.breaks import natural_breaks
 from castmart.operators.clipping import sigma_clipped
 from castmart.operators.distribution import (
     COUNT,
+    leading_values,
     score_stats,
     top_shares,
     value_counts,
@@ -28,9 +29,11 @@ from castmart.plans.people import (
     TIER,
     Thresholds,
     career_seniority,
+    clean,
     is_underrepresented,
     rank_keys,
     rank_order,
+    stage_around,
 )
 from castmart.runtime.scratch import pin
 
@@ -73,23 +76,25 @@ def seniority_diversity(people: DataFrame) -> DataFrame:
     )
 
 
-def top_representation(staged: DataFrame, fraction: Number = "0.01") -> DataFrame:
+def top_representation(raw: DataFrame, fraction: Number = "0.01") -> DataFrame:
     """Each department and gender's share of the top group over its share of everyone.
 
-    A ratio of 1 means that it is as common at the top as overall.
+    A ratio of 1 means that it is as common at the top as overall. Only the top group and each
+    pair's best people need a rank.
     """
-    cells = (
-        with_top_fraction(staged, "person_sk", "is_top", fraction)
-        .groupBy("department", "gender")
-        .agg(
-            F.count("*").alias("n_people"),
-            F.count_if("is_top").alias("n_top"),
-            F.min("person_sk").alias("best_rank"),
-        )
+    pair, people = ["department", "gender"], clean(raw)
+    cells = pin(people.groupBy(pair).agg(F.count("*").alias("n_people"), F.max(SCORE).alias(SCORE)))
+    everyone = overall(cells, F.sum("n_people"))
+    staged = stage_around(raw, cells.select(SCORE).union(leading_values(people, SCORE, fraction)))
+    tops = (
+        with_top_fraction(staged, "person_sk", "is_top", fraction, everyone)
+        .groupBy(pair)
+        .agg(F.count_if("is_top").alias("n_top"), F.min("person_sk").alias("best_rank"))
     )
-    top_rate_overall = overall(cells, ratio(F.sum("n_top"), F.sum("n_people")))
-    top_rate = ratio(F.col("n_top"), F.col("n_people"))
-    return cells.withColumn("representation_ratio", ratio(top_rate, top_rate_overall))
+    share_of_top = ratio(F.col("n_top"), head_count(everyone, exact(fraction)))
+    share_of_all = ratio(F.col("n_people"), everyone)
+    joined = cells.drop(SCORE).join(tops, pair)
+    return joined.withColumn("representation_ratio", share_of_top / share_of_all)
 
 
 def standouts(people: DataFrame, min_zscore: Number = 3) -> DataFrame:

@@ -11,14 +11,12 @@ from castmart.functions.numbers import Number, ratio
 from castmart.operators.aggregates import compare_to_group
 from castmart.operators.distribution import describe, value_counts
 from castmart.operators.filters import facet_filter, range_filter, search
-from castmart.operators.ranking import page, top_k, with_row_number
+from castmart.operators.ranking import page, top_k
 from castmart.plans.marts import FACETS
 from castmart.plans.people import SCORE, career_seniority, is_underrepresented, rank_order
 
 CARD = ("person_name", "department", "gender", SCORE)
 
-_DEPARTMENT_RANK = "popularity_rank_in_department"
-
 
 def calculated_fields(people: DataFrame) -> DataFrame:
     """Everyone with their career level and the diversity flag."""
@@ -38,37 +36,29 @@ def filter_people(
     return range_filter(chosen, SCORE, min_score, max_score)
 
 
-def search_people(staged: DataFrame, text: str) -> DataFrame:
+def search_people(people: DataFrame, text: str) -> DataFrame:
     """The people whose display name holds ``text``."""
-    return search(staged, "person_name", text).select("person_sk", *CARD)
+    return search(people, "person_name", text)
 
 
 def browse(
-    staged: DataFrame,
+    people: DataFrame,
     sort_by: str = SCORE,
     descending: bool = True,
     offset: int = 0,
     size: int = 100,
 ) -> DataFrame:
-    """One page of people sorted by any column, nulls last.
+    """One page of people sorted by any column, nulls last, each with their ``position``.
 
     Ties are in rank order, so successive pages neither overlap nor skip anyone.
     """
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    return page(staged, [direction(sort_by), "person_sk"], offset, size).select(
-        "position", "person_sk", *CARD
-    )
+    return page(people, [direction(sort_by), *rank_order(people)], offset, size)
 
 
-def top_in_department(people: DataFrame, department: str, gender: str, k: int = 10) -> DataFrame:
-    """A department's ``k`` leading people of one gender, with their rank among all its people."""
-    order = rank_order(people)
-    members = filter_people(people, departments=[department])
-    if _DEPARTMENT_RANK not in people.columns:
-        members = with_row_number(members, order, _DEPARTMENT_RANK)
-    return top_k(filter_people(members, genders=[gender]), [_DEPARTMENT_RANK], k).select(
-        "position", "person_name", SCORE, _DEPARTMENT_RANK
-    )
+def top_of_gender(people: DataFrame, gender: str, k: int = 10) -> DataFrame:
+    """The ``k`` leading people of one gender. Any ranks that they have stay as they are."""
+    return top_k(filter_people(people, genders=[gender]), rank_order(people), k)
 
 
 def against_department(selected: DataFrame, everyone: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from castmart.operators.distribution import GroupNorms, merge_counts, percentile
 from castmart.operators.ranking import (
     Numbering,
     with_row_number,
+    with_row_number_at,
     with_row_numbers,
     with_top_fraction,
 )
@@ -167,6 +168,16 @@ def stage(raw: DataFrame) -> DataFrame:
     return keyed.select("person_sk", *_cleaned_fields())
 
 
+def stage_around(raw: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A part of the staging model that has everyone with one of the scores in ``wanted``.
+
+    It answers a one-off question about a few people's keys without sorting all the others.
+    """
+    scores = wanted.select(-F.col(SCORE))
+    keyed = with_row_number_at(raw, raw_rank_order(), "person_sk", -score(), scores)
+    return keyed.select("person_sk", *_cleaned_fields())
+
+
 def standings(raw: DataFrame) -> DataFrame:
     """Staged people with their ranks, percentile, z-score, top flag and group sizes.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castmart.operators.frames import decimals_as_doubles
 from castmart.plans import analysis, identity
-from castmart.queries.inputs import cleaned_people, staged_people
+from castmart.queries.inputs import cleaned_people
 from castmart.sources.tables import DEPARTMENT_SECTORS, RAW_PEOPLE
 
 
@@ -23,7 +23,7 @@ def seniority_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_percent_representation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department and gender's presence in the top 1%, against its presence overall."""
-    return analysis.top_representation(staged_people(spark, data_dir))
+    return analysis.top_representation(RAW_PEOPLE.read(spark, data_dir))
 
 
 def department_standouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from castmart.operators.frames import decimals_as_doubles
 from castmart.plans import dashboard
-from castmart.plans.people import TIER, with_tier
+from castmart.plans.people import SCORE, TIER, clean, stage, stage_around, with_tier
 from castmart.plans.saved_views import open_pages, view_scorecards
-from castmart.queries.inputs import cleaned_people, staged_people
-from castmart.sources.tables import SAVED_VIEWS
+from castmart.queries.inputs import cleaned_people
+from castmart.sources.tables import RAW_PEOPLE, SAVED_VIEWS
 
 
 def dashboard_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,26 +21,33 @@ def dashboard_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facet_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who pass a setting of all four filters, with the keys they have among everyone."""
-    chosen = dashboard.filter_people(
-        with_tier(staged_people(spark, data_dir)),
+    choose = partial(
+        dashboard.filter_people,
         departments=["Acting", "Directing", "Writing"],
         genders=["female", "non_binary"],
         tiers=["high", "low"],
         min_score=2,
         max_score=20,
     )
+    raw = RAW_PEOPLE.read(spark, data_dir)
+    chosen = choose(with_tier(stage_around(raw, choose(clean(raw)))))
     return decimals_as_doubles(chosen.select("person_sk", *dashboard.CARD, TIER))
 
 
 def name_search(spark: SparkSession, data_dir: str, text: str = "VEL") -> DataFrame:
     """The people whose name holds the search text, in any case."""
-    return decimals_as_doubles(dashboard.search_people(staged_people(spark, data_dir), text))
+    raw, choose = RAW_PEOPLE.read(spark, data_dir), partial(dashboard.search_people, text=text)
+    found = choose(stage_around(raw, choose(clean(raw))))
+    return decimals_as_doubles(found.select("person_sk", *dashboard.CARD))
 
 
 def filtered_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular women in Directing, with their rank in the whole department."""
-    people = cleaned_people(spark, data_dir)
-    return decimals_as_doubles(dashboard.top_in_department(people, "Directing", "female"))
+    members = RAW_PEOPLE.read(spark, data_dir).where("known_for_department = 'Directing'")
+    choose = partial(dashboard.top_of_gender, gender="female")
+    women = choose(stage_around(members, choose(clean(members))))
+    rank = "person_sk AS popularity_rank_in_department"
+    return decimals_as_doubles(women.selectExpr("position", "person_name", SCORE, rank))
 
 
 def browse_sorted(
@@ -50,8 +59,14 @@ def browse_sorted(
     size: int = 100,
 ) -> DataFrame:
     """One page of all people; by default the third hundred in order of name."""
-    people = staged_people(spark, data_dir)
-    return decimals_as_doubles(dashboard.browse(people, sort_by, descending, offset, size))
+    raw = RAW_PEOPLE.read(spark, data_dir)
+    if sort_by == "person_sk":
+        staged = stage(raw)
+    else:
+        up_to_page = dashboard.browse(clean(raw), sort_by, descending, 0, offset + size)
+        staged = stage_around(raw, up_to_page)
+    page = dashboard.browse(with_tier(staged), sort_by, descending, offset, size)
+    return decimals_as_doubles(page.select("position", "person_sk", *dashboard.CARD))
 
 
 def person_vs_department(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,26 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from castmart.operators.distribution import score_stats, value_counts
 from castmart.plans.marts import Census
-from castmart.plans.people import SCORE, clean, stage
+from castmart.plans.people import SCORE, clean
 from castmart.sources.tables import RAW_PEOPLE
 
 
 def cleaned_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed and tiered people, without ranks."""
     return clean(RAW_PEOPLE.read(spark, data_dir))
 
 
-def staged_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(RAW_PEOPLE.read(spark, data_dir))
-
-
 def census(spark: SparkSession, data_dir: str) -> Census:
+    """What a single summary mart is made from."""
     return Census.of(cleaned_people(spark, data_dir))
 
 
 def per_department(spark: SparkSession, data_dir: str, *figures: Column) -> DataFrame:
+    """Some of the department mart's aggregates over headcounts."""
     return census(spark, data_dir).counts.groupBy("department").agg(*figures)
 
 
 def department_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The department mart's score statistics."""
     counts = value_counts(cleaned_people(spark, data_dir), ["department"], SCORE)
     return score_stats(counts, ["department"], SCORE, "popularity")

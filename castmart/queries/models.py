@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from castmart.operators.frames import decimals_as_doubles
 from castmart.plans import marts
 from castmart.plans.build import qualified
-from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds, enrich
-from castmart.queries.inputs import census, cleaned_people, staged_people
+from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds, enrich, stage
+from castmart.queries.inputs import census, cleaned_people
 from castmart.sources.tables import RAW_PEOPLE
 from castmart.sources.warehouse import Warehouse, publish_temp_view
 
 
 def stg_popular_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned and typed people with a surrogate key, published as a view of this name."""
-    staged = staged_people(spark, data_dir)
+    staged = stage(RAW_PEOPLE.read(spark, data_dir))
     return decimals_as_doubles(publish_temp_view(staged, "stg_popular_people"))
 
 

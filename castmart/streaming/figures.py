@@ -148,6 +148,7 @@ class QualityMonitor(StreamJob):
     """
 
     output_mode = "update"
+    state_partitions = 8
     _FAULTS = ("n_null_keys", "n_null_names", "n_null_scores", "n_bad_genders")
 
     def __init__(self, folder: Folder, length: str = "24 hours", slide: str = "6 hours"):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from castmart.plans.incremental import IncrementalTable
@@ -22,6 +24,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Set this if Spark's own state for the job is tiny: it keeps one store per partition.
+    state_partitions: int | None = None
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -46,7 +50,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self._apply_and_tidy)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _shuffle_partitions(source.sparkSession, self.state_partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, source: DataFrame) -> Self:
         """Process everything that has arrived since the last run, then stop."""
@@ -70,3 +75,18 @@ class TableFollower(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the setting just while a stream starts and takes its own copy of it."""
+    if count is None:
+        yield
+        return
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from castmart.operators import skew, slices
+from castmart.operators import ranking, skew, slices
 from castmart.queries.statements import with_named_parts
 from castmart.sources import tables
 
@@ -28,6 +28,7 @@ INPUT_TABLES = [value for value in vars(tables).values() if isinstance(value, ta
 def large_data_paths() -> Iterator[None]:
     """Make small inputs take the routes of large ones: many slices, hot keys and no broadcast."""
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ranking, "FULL_SORT_ROWS", 0)
         patch.setattr(slices, "MIN_SLICE_ROWS", 1)
         patch.setattr(skew, "BROADCAST_BYTES", 0)
         patch.setattr(skew, "HOT_KEY_ROWS", 50)

@@ -66,6 +66,13 @@ def test_numbers_do_not_depend_on_the_input_layout(frame, rows, order, partition
     assert_same_rows(found, [(*row, number) for row, number in zip(ordered, numbers)])
 
 
+def test_chosen_rows_get_the_numbers_they_have_among_all(frame, rows, order, as_if_large):
+    wanted = frame("lead int", [(-39,), (-20,), (-20,), (-3,), (None,), (-1_000,)])
+    found = ranking.with_row_number_at(frame(SCHEMA, rows), order, "n", -F.col("score"), wanted)
+    numbered = [(*row, number) for number, row in enumerate(in_order(rows), start=1)]
+    assert_same_rows(found, [row for row in numbered if row[2] in (39, 20, 3, None)])
+
+
 @pytest.mark.parametrize("in_one_file", [False, True])
 def test_identical_rows_are_spread_over_all_slices(spark, in_one_file):
     copies = spark.range(64_000, numPartitions=64).select(F.lit("same").alias("text"))
