@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             return args.run(spark, args)
-    except (FileNotFoundError, MissingTableError, ValueError) as problem:
+    except (FileNotFoundError, FileExistsError, MissingTableError, ValueError) as problem:
         print(f"castmart: {problem}", file=sys.stderr)
         return UNUSABLE_INPUT
 

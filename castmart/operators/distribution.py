@@ -36,15 +36,6 @@ COUNT = "n"
 _SLICE_BITS = 12
 _NULL_SLICE = 2**62
 
-# The subtotals of a slice, and how they combine into the totals of its group.
-_GROUP_TOTALS = {
-    "n_rows": F.sum,
-    "n_values": F.sum,
-    "unit_sum": F.sum,
-    "unit_square_sum": F.sum,
-    "lowest": F.min,
-    "highest": F.max,
-}
 _HISTOGRAM_SCHEMA = "bin int, bin_lo double, bin_hi double, n bigint, mean_score double"
 
 
@@ -106,33 +97,35 @@ def unit_deviation() -> Column:
     return F.sqrt(ratio(around_centre.cast("double") - ratio(rest * rest, n), n - 1))
 
 
-def describe(counts: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+def describe(counts: DataFrame, by: Sequence[str], column: str, *tallies: Column) -> DataFrame:
     """Unrounded statistics of each group's non-null values, from its value counts.
 
     Gives ``n_rows``, ``n_values``, ``total``, ``lowest``, ``highest``, ``median`` (midway
     between the two middle values) and ``deviation`` (sample). A group without values keeps its
-    row, and a value's count may be split over several rows.
+    row, and a value's count may be split over several rows. ``tallies`` are further named sums.
 
     Subtotals per slice of neighbouring values give all but the median. They also show in which
     one or two slices it lies, so only those are sorted.
     """
     scale = scale_of(counts, column)
-    sliced = counts.select(*by, column, COUNT, _value_slice(column, scale).alias(SLICE))
+    sliced = counts.withColumn(SLICE, _value_slice(column, scale))
     slices = sliced.groupBy(*by, SLICE).agg(
         F.sum(COUNT).alias("n_rows"),
+        *tallies,
         *moment_sums(column, scale),
         F.min(column).alias("lowest"),
         F.max(column).alias("highest"),
     )
-    middle = _middle_slices(slices, by)
-    up_to_here = F.sum(COUNT).over(Window.partitionBy(*by).orderBy(column))
-    reached = F.min("n_before").over(Window.partitionBy(*by)) + up_to_here
+    subtotals = slices.columns[len(by) + 1 :]
+    middle = _middle_slices(slices, by, subtotals)
+    up_to_here = Window.partitionBy(*by).orderBy(column)
+    reached = F.min("n_before").over(up_to_here) + F.sum(COUNT).over(up_to_here)
     lower_middle = F.min(F.when(F.expr("2 * reached >= n_values"), F.col(column)))
     upper_middle = F.min(F.when(F.expr("2 * reached > n_values"), F.col(column)))
     return (
         merge_counts(join_on(sliced, middle, [*by, SLICE], "inner"), middle.columns, column)
         .withColumn("reached", reached)
-        .groupBy(*by, *_GROUP_TOTALS)
+        .groupBy(*by, *subtotals)
         .agg(((lower_middle + upper_middle) * exact("0.5")).alias("median"))
         .withColumns(
             {
@@ -145,7 +138,12 @@ def describe(counts: DataFrame, by: Sequence[str], column: str) -> DataFrame:
 
 
 def score_stats(
-    counts: DataFrame, by: Sequence[str], column: str, suffix: str, digits: int = 3
+    counts: DataFrame,
+    by: Sequence[str],
+    column: str,
+    suffix: str,
+    *tallies: Column,
+    digits: int = 3,
 ) -> DataFrame:
     """Each group's ``avg``, ``median``, ``max``, ``min``, ``stddev`` and ``sum``, rounded half up.
 
@@ -160,7 +158,7 @@ def score_stats(
         "sum": F.round("total", digits),
     }
     return (
-        describe(counts, by, column)
+        describe(counts, by, column, *tallies)
         .withColumns({f"{name}_{suffix}": figure for name, figure in figures.items()})
         .drop("n_values", "total", "lowest", "highest", "median", "deviation")
     )
@@ -302,18 +300,19 @@ def distribution_distance(
     )
 
 
-def _middle_slices(slices: DataFrame, by: Sequence[str]) -> DataFrame:
+def _middle_slices(slices: DataFrame, by: Sequence[str], subtotals: Sequence[str]) -> DataFrame:
     """The slices that hold a group's middle values, with its totals and the count ``n_before``."""
     group = Window.partitionBy(*by).orderBy(SLICE)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reached = F.sum("n_values").over(group)
+    combine = dict.fromkeys(subtotals, F.sum) | {"lowest": F.min, "highest": F.max}
     return (
         slices.select(
             *by,
             SLICE,
             (reached - F.col("n_values")).alias("n_before"),
             reached.alias("reached"),
-            *(combine(name).over(whole).alias(name) for name, combine in _GROUP_TOTALS.items()),
+            *(combine[name](name).over(whole).alias(name) for name in subtotals),
         )
         .where("n_values BETWEEN 2 * n_before AND 2 * reached")
         .drop("reached")

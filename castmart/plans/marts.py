@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,7 @@ class Census:
 
     people: DataFrame
     counts: DataFrame
+    is_tallied: bool = False
 
     @classmethod
     def of(cls, people: DataFrame) -> Census:
@@ -42,7 +43,7 @@ class Census:
 
     def tallied(self) -> Census:
         """For several marts: add the headcounts up once, so that they share one scan."""
-        return replace(self, counts=pin(merge_counts(self.counts, FACETS, SCORE)))
+        return Census(self.people, pin(merge_counts(self.counts, FACETS, SCORE)), is_tallied=True)
 
 
 def fact_people(enriched: DataFrame) -> DataFrame:
@@ -59,13 +60,13 @@ def top_people(people: DataFrame, k: int = 100) -> DataFrame:
 
 def department_stats(census: Census) -> DataFrame:
     """Each department's size, gender mix, score statistics, tier counts and leading person."""
-    return _profile_by(census, "department", *gender_counts(), pct_female()).select(
+    return _profile_by(census, "department", *gender_counts()).select(
         "department",
         "n_people",
         *(f"n_{gender}" for gender in GENDERS),
         *_SCORE_FIGURES,
         *_TIER_COUNTS,
-        "pct_female",
+        percent(F.col("n_female"), F.col("n_people")).alias("pct_female"),
         *_TOP_PERSON,
     )
 
@@ -163,11 +164,11 @@ def _contenders(people: DataFrame, rank: str) -> DataFrame:
 
 
 def _profile_by(census: Census, key: str, *extra: Column) -> DataFrame:
-    counts = merge_counts(census.counts, sorted({key, "gender", TIER}), SCORE)
-    members = counts.groupBy(key).agg(n_people(), *tier_counts(), *extra)
-    scores = score_stats(counts, [key], SCORE, "popularity")
+    counts = census.counts
+    if not census.is_tallied:
+        counts = merge_counts(counts, sorted({key, "gender", TIER}), SCORE)
     return (
-        scores.join(members, key)
+        score_stats(counts, [key], SCORE, "popularity", *tier_counts(), *extra)
         .join(leaders(census.people, key), key)
-        .withColumn("top_person_popularity", F.col("max_popularity"))
+        .selectExpr("*", "n_rows AS n_people", "max_popularity AS top_person_popularity")
     )

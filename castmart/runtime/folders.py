@@ -36,6 +36,15 @@ class Folder:
         system, pattern = (self / "*" / file_name)._handles
         return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
 
+    def ensure_replaceable(self) -> None:
+        """Fail unless this is absent or holds only Spark's output. Overwriting deletes it all."""
+        if not self.exists():
+            return
+        system, path = self._handles
+        _, written_by_spark = (self / "{part-*,_*,.*.crc}")._handles
+        if len(system.listStatus(path)) > len(system.globStatus(written_by_spark) or []):
+            raise FileExistsError(f"{self.path} holds other files, so it will not be replaced")
+
     def read_note(self, file_name: str) -> str | None:
         """The text of a small file in this folder, or None if it is absent or empty."""
         system, path = (self / file_name)._handles

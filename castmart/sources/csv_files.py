@@ -36,6 +36,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     It is a folder with one file per task, or with one file on request. Text is written
     unchanged. Null is an empty field and empty text is ``""``.
     """
+    Folder(df.sparkSession, path).ensure_replaceable()
     written = Observation()
     rows = (df.coalesce(1) if single_file else df).observe(written, F.count("*").alias("rows"))
     rows.write.options(**_DIALECT, **_VERBATIM).csv(path, mode="overwrite")

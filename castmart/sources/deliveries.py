@@ -39,9 +39,12 @@ class Delivery:
 
     @classmethod
     def from_files(cls, spark: SparkSession, path: str, **options: object) -> Delivery:
-        """From CSV files with a header and the five columns; see :func:`read_csv` for options."""
-        schema = f"{PERSON_SCHEMA}, line_text string"
-        rows = read_csv(spark, path, schema, columnNameOfCorruptRecord="line_text", **options)
+        """From CSV files whose header names the five columns in order. Any other header fails.
+
+        See :func:`read_csv` for the options.
+        """
+        strict = {"enforceSchema": False, "columnNameOfCorruptRecord": "line_text"}
+        rows = read_csv(spark, path, f"{PERSON_SCHEMA}, line_text string", **strict, **options)
         # Spark only notices bad values in the columns that a query reads, so parse them all once.
         rows = pin(rows.withColumn("file_name", F.col("_metadata.file_path")))
         unreadable = F.col("line_text").isNotNull()

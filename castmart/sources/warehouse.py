@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +48,16 @@ class Warehouse:
     def store(self, name: str, df: DataFrame, stamp: str | None = None) -> DataFrame:
         """Replace a table and return it as stored.
 
-        The stamp says what the table was built from. It is written last, so a table that has
-        one is complete.
+        The stamp says what the table was built from. It is blanked first and written last, so a
+        table that has one is complete.
         """
         folder = self._folder(name)
         if not self._is_registered(name):
             self._create_namespace(name)
+        if folder.exists():
+            folder.ensure_replaceable()
+            folder.write_note(_STAMP, "")
+        self._registered.discard(name)
         df.write.saveAsTable(self.prefix + name, "parquet", "overwrite", path=folder.path)
         self._registered.add(name)
         folder.write_note(_STAMP, stamp or uuid.uuid4().hex)
@@ -76,7 +81,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """Read a table or a view by name."""
         folder = self._folder(name)
-        if (folder / _STAMP).exists():
+        if folder.read_note(_STAMP):
             if not self._is_registered(name):
                 self._create_namespace(name)
                 self.spark.sql(
@@ -92,11 +97,12 @@ class Warehouse:
         return self.spark.table(self.prefix + name)
 
     def register(self, layers: Iterable[str]) -> None:
-        """Make everything that is stored in the layers known to this session's SQL."""
+        """Make the layers' complete tables and their views known to this session's SQL."""
         for layer in layers:
             folder = self.root / layer
             for name in folder.children_holding(_STAMP) + folder.children_holding(_VIEW):
-                self.table(f"{layer}.{name}")
+                with suppress(MissingTableError):
+                    self.table(f"{layer}.{name}")
 
     def inventory(self, layers: Iterable[str]) -> DataFrame:
         """List the layers' tables and views from the catalog, each with its row count."""

@@ -53,6 +53,25 @@ def test_files_are_split_into_records_and_rejects(spark, tmp_path):
     assert sorted(row.line_text.strip() for row in delivery.rejects.collect()) == lines[2:]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_the_header_may_have_a_byte_order_mark_but_no_other_order(spark, tmp_path, multi_line):
+    def records(header):
+        (tmp_path / "in.csv").write_text(f"{header}\nAda,1,Art,Adah,2\n", encoding="utf-8")
+        return Delivery.from_files(spark, str(tmp_path), multiLine=multi_line).records
+
+    assert records("\N{BYTE ORDER MARK}" + awkward.HEADER).count() == 1
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        records("original_name,gender,known_for_department,name,popularity")
+
+
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_an_export_never_replaces_other_files(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="holds other files"):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_missing_sources_fail_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="CSV source is missing"):
         read_csv(spark, str(tmp_path / "absent.csv"))

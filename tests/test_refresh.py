@@ -59,7 +59,7 @@ def test_a_build_that_crashed_resumes_and_ends_complete(
     spark, warehouse, awkward_dir, tmp_path, monkeypatch
 ):
     def crashing(census):
-        return census.counts.select(F.raise_error("a crash made up for the test").cast("int"))
+        return census.counts.withColumn("n", F.raise_error("made up for the test").cast("int"))
 
     load(warehouse, Delivery.from_records(RAW_PEOPLE.read(spark, awkward_dir)))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made up for the test"):
