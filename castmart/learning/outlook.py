@@ -12,11 +12,12 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.dates import day_of
 from castmart.functions.numbers import Number, exact, to_score
+from castmart.operators.skew import Lookup
 from castmart.plans.feed import READING_ORDER, scored_readings
 from castmart.plans.people import DEFAULT_THRESHOLDS
 from castmart.runtime.scratch import pin
@@ -62,21 +63,55 @@ def promotion_chances(
     )
 
 
-def _outlooks(rows: DataFrame, as_of: date) -> DataFrame:
-    """One row per person and boundary, ``weeks_back`` from ``as_of``: their past and next week."""
-    popularity = F.col("popularity")
-    log_popularity = F.coalesce(F.log(popularity), F.log(F.lit(_TINY_SCORE)))
+def _log_popularity() -> Column:
+    return F.coalesce(F.log("popularity"), F.log(F.lit(_TINY_SCORE)))
+
+
+def _weekly_tides(dated: DataFrame) -> Lookup:
+    """By how much everyone's log popularity was raised in each past week, against a usual week."""
+    weeks = (
+        dated.where("week < 0")
+        .groupBy("week", "person_id")
+        .agg(F.avg(_log_popularity()).alias("level"))
+        .groupBy("week")
+        .agg(F.avg("level").alias("level"))
+    )
+    tide = F.col("level") - F.median("level").over(Window.partitionBy())
+    return Lookup(weeks.select("week", F.round(tide, 3).alias("tide")), ["week"])
+
+
+def _person_days(rows: DataFrame, as_of: date) -> DataFrame:
+    """One row per person and ``day``, counted from ``as_of``.
+
+    A week in which all scores were inflated says nothing about any one person, so its tide is
+    taken out of everything but the ``popularity`` that was last observed.
+    """
+    day = F.datediff(day_of(F.col("observed_at")), F.lit(as_of))
+    dated = rows.select(
+        "person_id", *READING_ORDER, "popularity", day.alias("day"), F.floor(day / 7).alias("week")
+    )
     days = (
-        rows.select("person_id", *READING_ORDER, "popularity")
-        .distinct()
-        .groupBy("person_id", F.datediff(day_of(F.col("observed_at")), F.lit(as_of)).alias("day"))
+        dated.distinct()
+        .groupBy("person_id", "week", "day")
         .agg(
             F.count("*").alias("n"),
-            F.avg(log_popularity).alias("level"),
-            F.max(popularity).alias("peak"),
+            F.avg(_log_popularity()).alias("level"),
+            F.max("popularity").alias("peak"),
             F.max(F.struct(*READING_ORDER, "popularity"))["popularity"].alias("popularity"),
         )
     )
+    tide = F.zeroifnull("tide")
+    without_tide = {
+        "level": F.col("level") - tide,
+        "peak": F.col("peak") / F.exp(tide),
+        "closing_level": _log_popularity() - tide,
+    }
+    return _weekly_tides(dated).attach(days).withColumns(without_tide)
+
+
+def _outlooks(rows: DataFrame, as_of: date) -> DataFrame:
+    """One row per person and boundary, ``weeks_back`` from ``as_of``: their past and next week."""
+    days = _person_days(rows, as_of)
     age = -F.col("day") - F.col("weeks_back") * HORIZON_DAYS
     level, n = F.col("level"), F.col("n")
 
@@ -99,8 +134,8 @@ def _outlooks(rows: DataFrame, as_of: date) -> DataFrame:
         .groupBy("person_id", "weeks_back")
         .agg(
             *smoothed,
-            F.min_by(popularity, past(age)).alias("last_popularity"),
-            F.min_by(log_popularity, past(age)).alias("last"),
+            F.min_by("popularity", past(age)).alias("last_popularity"),
+            F.min_by("closing_level", past(age)).alias("last"),
             F.min(past(age)).alias("days_since"),
             F.count(past(n)).alias("n_days"),
             F.stddev_pop(past(level)).alias("spread"),

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from castmart.functions.numbers import (
     to_units,
     whole_quotient,
 )
+from castmart.functions.reuse import built_once
 from castmart.operators.frames import empty_frame, scale_of
 from castmart.operators.skew import Lookup, join_on
 from castmart.operators.slices import SLICE, Running, Span, with_running
@@ -69,7 +69,7 @@ def with_cumulative(
     )
 
 
-@cache
+@built_once
 def moment_sums(column: str, scale: int) -> tuple[Column, ...]:
     """Aggregates over value counts: ``n_values``, ``unit_sum`` and ``unit_square_sum``.
 
@@ -83,7 +83,7 @@ def moment_sums(column: str, scale: int) -> tuple[Column, ...]:
     )
 
 
-@cache
+@built_once
 def unit_deviation() -> Column:
     """The sample standard deviation from :func:`moment_sums`; null for under two values.
 
@@ -319,13 +319,13 @@ def _middle_slices(slices: DataFrame, by: Sequence[str], subtotals: Sequence[str
     )
 
 
-@cache
+@built_once
 def _value_slice(column: str, scale: int) -> Column:
     """The number of the run of neighbouring values that a value lies in; nulls come last."""
     units = to_units(F.col(column), scale)
     return F.coalesce(F.shiftright(units, _SLICE_BITS), F.lit(_NULL_SLICE))
 
 
-@cache
+@built_once
 def _known_count(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), F.col(COUNT)).otherwise(0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from castmart.operators.frames import stack
 from castmart.plans.build import stored_marts
@@ -13,6 +14,14 @@ from castmart.runtime.threads import for_each
 from castmart.sources.csv_files import read_export, write_csv
 from castmart.sources.warehouse import Warehouse
 
+# How people who open an export expect to find its rows.
+_READING_ORDER = {
+    "fct_people": ["person_sk"],
+    "mart_top_100": ["rank"],
+    "dim_department_stats": ["-n_people", "department"],
+    "dim_gender_stats": ["-n_people", "gender"],
+    "mart_department_gender_matrix": ["department", "gender"],
+}
 _SCORE_COLUMNS = ("popularity_score", "avg_popularity", "avg_popularity_score")
 _NAME_COLUMNS = ("person_name", "top_person_name")
 
@@ -24,7 +33,8 @@ def export_marts(
     tables, folder = stored_marts(warehouse), Folder(warehouse.spark, export_dir)
 
     def export(mart: str) -> int:
-        return write_csv(tables[mart], (folder / mart).path, single_file)
+        order = [F.expr(key) for key in _READING_ORDER.get(mart, [])]
+        return write_csv(tables[mart], (folder / mart).path, single_file, order)
 
     return for_each(warehouse.spark, export, tables)
 

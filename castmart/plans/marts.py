@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.functions.categories import TIERS
 from castmart.functions.numbers import percent, rounded_ratio
+from castmart.functions.reuse import built_once
 from castmart.operators.aggregates import category_counts, counted, share, top_member
 from castmart.operators.distribution import COUNT, merge_counts, score_stats
 from castmart.operators.ranking import top_k
@@ -53,7 +53,7 @@ def fact_people(enriched: DataFrame) -> DataFrame:
 
 def top_people(people: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most popular people."""
-    return top_k(people, rank_order(people), k, "rank").select(
+    return top_k(_contenders(people, "person_sk", k), rank_order(people), k, "rank").select(
         "rank", "person_name", "department", SCORE, "gender"
     )
 
@@ -120,31 +120,31 @@ SUMMARIES: dict[str, Callable[[Census], DataFrame]] = {
 MARTS = (*LISTS, *SUMMARIES)
 
 
-@cache
+@built_once
 def n_people() -> Column:
     """Aggregate over headcounts: their sum."""
     return F.sum(COUNT).alias("n_people")
 
 
-@cache
+@built_once
 def gender_counts() -> tuple[Column, ...]:
     """Aggregates over headcounts: the people of each gender."""
     return category_counts(F.col("gender"), GENDERS)
 
 
-@cache
+@built_once
 def tier_counts() -> tuple[Column, ...]:
     """Aggregates over headcounts: the people in each tier."""
     return category_counts(F.col(TIER), TIERS, "n_{}_tier")
 
 
-@cache
+@built_once
 def pct_female() -> Column:
     """Aggregate over headcounts: women as a percentage of everyone, unspecified included."""
     return percent(counted(F.col("gender") == "female"), F.sum(COUNT)).alias("pct_female")
 
 
-@cache
+@built_once
 def mean_score(digits: int) -> Column:
     """Aggregate over headcounts: the exact mean of the scores, rounded half up."""
     score = F.col(SCORE)
@@ -158,9 +158,9 @@ def leaders(people: DataFrame, key: str) -> DataFrame:
     return _contenders(people, f"popularity_rank_in_{key}").groupBy(key).agg(name)
 
 
-def _contenders(people: DataFrame, rank: str) -> DataFrame:
-    """Those who may be first. Among ranked people, the scan can skip all the others."""
-    return people.where(F.col(rank) == 1) if rank in people.columns else people
+def _contenders(people: DataFrame, rank: str, k: int = 1) -> DataFrame:
+    """Those who may be among the first ``k``. Of ranked people, the scan skips all the others."""
+    return people.where(F.col(rank) <= k) if rank in people.columns else people
 
 
 def _profile_by(census: Census, key: str, *extra: Column) -> DataFrame:

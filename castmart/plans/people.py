@@ -1,20 +1,19 @@
 """The person-level models: cleaned, staged and enriched people.
 
-Every raw row is a person, repeats included, and no step here drops one. The column rules are
-cached, because building an expression costs a call to the JVM for each of its parts.
+Every raw row is a person, repeats included, and no step here drops one.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.functions.categories import band, categorize_score, decode, fill_missing, member_flag
 from castmart.functions.numbers import Number, to_score
+from castmart.functions.reuse import built_once
 from castmart.functions.text import differs, trim_spaces
 from castmart.operators.distribution import GroupNorms, merge_counts, percentiles, value_counts
 from castmart.operators.ranking import (
@@ -92,43 +91,43 @@ class Thresholds:
 DEFAULT_THRESHOLDS = Thresholds()
 
 
-@cache
+@built_once
 def person_name() -> Column:
     """From a raw row: the display name without padding."""
     return trim_spaces(F.col("name")).alias("person_name")
 
 
-@cache
+@built_once
 def gender_label() -> Column:
     """From a raw row: the gender as a word. Null and unknown codes are not specified."""
     return decode(F.col("gender"), GENDER_LABELS, GENDER_LABELS[0]).alias("gender")
 
 
-@cache
+@built_once
 def department() -> Column:
     """From a raw row: the department as written, or ``Unknown`` for null."""
     return fill_missing(F.col("known_for_department"), UNKNOWN_DEPARTMENT).alias("department")
 
 
-@cache
+@built_once
 def score() -> Column:
     """From a raw row: the popularity as ``decimal(10,4)``."""
     return to_score(F.col("popularity")).alias(SCORE)
 
 
-@cache
+@built_once
 def has_translated_name() -> Column:
     """From a raw row: whether the two names differ as delivered, padding included."""
     return differs(F.col("name"), F.col("original_name")).alias("has_translated_name")
 
 
-@cache
+@built_once
 def career_seniority() -> Column:
     """From a cleaned row: the career level that the score stands for."""
     return band(F.col(SCORE), SENIORITY_FLOORS, "Rising").alias("career_seniority")
 
 
-@cache
+@built_once
 def is_underrepresented() -> Column:
     """From a cleaned row: 1 for women and non-binary people, else 0."""
     return member_flag(F.col("gender"), UNDERREPRESENTED).alias("is_underrepresented")
@@ -221,7 +220,7 @@ def enrich(raw: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataF
     return with_tier(standings(raw), thresholds).select(*ENRICHED_COLUMNS)
 
 
-@cache
+@built_once
 def _cleaned_fields() -> tuple[Column, ...]:
     return (
         person_name(),
@@ -234,7 +233,7 @@ def _cleaned_fields() -> tuple[Column, ...]:
     )
 
 
-@cache
+@built_once
 def _rank_key_fields() -> tuple[Column, ...]:
     keys = (-F.col("popularity"), *map(F.col, _TIE_BREAKS))
     return tuple(key.alias(name) for key, name in zip(keys, _RANK_KEYS))

@@ -13,7 +13,6 @@ from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds
 from castmart.quality.people import standard_suite
 from castmart.quality.suite import Check, Outcome, QualityReport, run_checks
 from castmart.runtime.folders import Folder
-from castmart.runtime.scratch import scratch_scope
 from castmart.runtime.threads import concurrently
 from castmart.sources.csv_files import write_csv
 from castmart.sources.deliveries import Delivery
@@ -79,8 +78,8 @@ def refresh(
 
     def charts() -> None:
         target = Folder(warehouse.spark, export_dir) / CHARTS_EXPORT
-        with scratch_scope():
-            write_csv(chart_series(stored_marts(warehouse)), target.path, single_file=True)
+        series = chart_series(stored_marts(warehouse))
+        write_csv(series, target.path, single_file=True, order=["chart", "position"])
 
     outputs = {"export": export, "charts": charts}
     concurrently(warehouse.spark, *(job for stage, job in outputs.items() if stage in stages))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castmart.functions.categories import TIERS, fill_missing, first_match
+from castmart.functions.reuse import built_once
 from castmart.plans.people import GENDER_LABELS, GENDERS, SCORE, TIER
 from castmart.quality.checks import freshness
 from castmart.quality.suite import Check
@@ -49,10 +50,11 @@ _KEYS = {
 }
 
 
-def standard_suite() -> list[Check]:
+@built_once
+def standard_suite() -> tuple[Check, ...]:
     """The checks that a warehouse must pass before its marts are exported."""
     enriched = "int_people_enriched"
-    return [
+    return (
         *(Check.not_null(table, name) for table, names in _NEVER_NULL.items() for name in names),
         *(Check.unique(table, key) for table, key in _KEYS.items()),
         Check.accepted_values("popular_people", "gender", GENDER_LABELS.keys()),
@@ -60,7 +62,7 @@ def standard_suite() -> list[Check]:
         Check.accepted_values(enriched, TIER, TIERS),
         Check.rank_within_size(enriched, "popularity_rank_in_department", "department_size"),
         Check.ranks_contiguous(enriched, "popularity_rank_overall"),
-    ]
+    )
 
 
 def source_freshness(source_files: DataFrame, feed: DataFrame, as_of: datetime) -> DataFrame:

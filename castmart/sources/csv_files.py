@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,15 +32,19 @@ def read_csv(
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+def write_csv(
+    df: DataFrame, path: str, single_file: bool = False, order: Sequence[Column | str] = ()
+) -> int:
     """Replace the export at ``path`` and return the number of rows written.
 
-    It is a folder with one file per task, or with one file on request. Text is written
-    unchanged. Null is an empty field and empty text is ``""``.
+    It is a folder with one file per task, or on request with one file, which is then in
+    ``order``. Text is written unchanged. Null is an empty field and empty text is ``""``.
     """
     Folder(df.sparkSession, path).ensure_replaceable()
+    if single_file:
+        df = df.repartition(1).sortWithinPartitions(*order) if order else df.repartition(1)
     written = Observation()
-    rows = (df.coalesce(1) if single_file else df).observe(written, F.count("*").alias("rows"))
+    rows = df.observe(written, F.count("*").alias("rows"))
     rows.write.options(**_DIALECT, **_VERBATIM).csv(path, mode="overwrite")
     return written.get["rows"]
 

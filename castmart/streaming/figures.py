@@ -73,7 +73,7 @@ class DailyDepartmentStats(StreamJob):
     def _count(self, on_time: DataFrame, batch_id: int) -> None:
         day = day_of(F.col("observed_at")).alias("score_date")
         offered = on_time.select("reading_id", day, department(), score())
-        new = first_arrivals(offered, self.counted.read(before=batch_id))
+        new = first_arrivals(offered, self.counted, batch_id)
         additions = with_tier(self.counted.write(batch_id, new)).select(
             "score_date",
             "department",

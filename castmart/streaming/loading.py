@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castmart.operators.frames import overall
+from castmart.operators.skew import Lookup
 from castmart.plans import people
 from castmart.plans.feed import has_keys, readings
 from castmart.runtime.folders import Folder
@@ -16,16 +17,20 @@ from castmart.sources.tables import CSV_LINES, PEOPLE_FEED, PERSON_SCHEMA
 from castmart.streaming.job import StreamJob
 
 
-def first_arrivals(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """One copy of each reading that isn't stored yet, however long ago it may have come.
+def first_arrivals(batch: DataFrame, stored: AppendTable, batch_id: int) -> DataFrame:
+    """One copy of each reading that no earlier batch stored, however long ago that was.
 
     The stored table is the memory, so there is no state to outgrow the executors and no
     watermark that a copy could slip past. Only its ids in the batch's range are read. Copies
     within the batch are merged before the shuffle.
     """
+    if not stored.batch_ids(before=batch_id):
+        return batch.distinct()
     reading = F.col("reading_id")
-    in_range = reading.between(overall(batch, F.min(reading)), overall(batch, F.max(reading)))
-    return batch.distinct().join(stored.where(in_range), "reading_id", "left_anti")
+    ids = Lookup(batch.select(reading).distinct(), ["reading_id"])
+    lowest, highest = (overall(ids.table, end(reading)) for end in (F.min, F.max))
+    seen = ids.matching(stored.read(before=batch_id).where(reading.between(lowest, highest)))
+    return batch.distinct().join(seen, "reading_id", "left_anti")
 
 
 class CsvIngest(StreamJob):
@@ -75,7 +80,7 @@ class ReadingStage(StreamJob):
         self.set_aside = AppendTable(folder / "set_aside", PEOPLE_FEED.schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        cleaned = first_arrivals(readings(batch), self.staged.read(before=batch_id)).select(
+        cleaned = first_arrivals(readings(batch), self.staged, batch_id).select(
             "reading_id",
             "person_id",
             "observed_at",

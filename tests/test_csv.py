@@ -2,6 +2,7 @@ import csv
 
 import pytest
 
+from castmart.runtime.scratch import pin
 from castmart.sources.csv_files import read_csv, read_export, write_csv
 from castmart.sources.deliveries import Delivery
 from castmart.sources.tables import CSV_LINES
@@ -27,14 +28,16 @@ def test_exports_lose_nothing(spark, frame, tmp_path):
     assert_same_rows(read_export(spark, str(tmp_path / "out"), table.schema), rows)
 
 
-def test_a_single_file_export_suits_any_csv_reader(frame, tmp_path):
-    rows = [(text, 1) for text in awkward.NAMES]
-    write_csv(frame("name string, n int", rows), str(tmp_path / "out"), single_file=True)
+@pytest.mark.parametrize("size", [0, len(awkward.NAMES)])
+def test_a_single_file_export_is_in_order_and_suits_any_csv_reader(frame, tmp_path, size):
+    rows = [(text, number) for number, text in enumerate(awkward.NAMES[:size])]
+    table = pin(frame("name string, n int", reversed(rows)))
+    assert write_csv(table, str(tmp_path / "out"), single_file=True, order=["n"]) == len(rows)
     (file,) = (tmp_path / "out").glob("*.csv")
     with file.open(newline="", encoding="utf-8") as text:
         header, *records = csv.reader(text, strict=True)
     assert header == ["name", "n"]
-    assert_same_rows(records, [(text or "", "1") for text, _ in rows])
+    assert records == [[text or "", str(number)] for text, number in rows]
 
 
 def test_types_are_inferred_when_no_schema_is_given(spark, tmp_path):
