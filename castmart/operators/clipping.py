@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 from math import isqrt
 
 import numpy as np
@@ -52,26 +53,51 @@ def sigma_clipped(df: DataFrame, by: Sequence[str], column: str, deviations: int
 
 
 def _kept_ranges(counts: DataFrame, by: Sequence[str], deviations: int) -> DataFrame:
-    """Per group: the ``low`` and ``high`` end of the values that are kept, and ``n_passes``."""
-    wide = counts.groupBy(*by).count().where(F.col("count") > TASK_VALUES)
-    if wide.isEmpty():
-        return _clip_in_tasks(counts, by, deviations)
-    marked = Lookup(wide, by).attach(counts)
-    fits = F.col("count").isNull()
-    return _clip_in_tasks(marked.where(fits).drop("count"), by, deviations).unionByName(
-        _clip_in_jobs(marked.where(~fits).drop("count"), by, deviations)
+    """Per group: the ``low`` and ``high`` end of the values that are kept, and ``n_passes``.
+
+    While a group has too many distinct values for a task, each of its passes is a Spark job.
+    """
+    ranges = []
+    for n_passes in count():
+        wide = _wide_groups(counts, by, deviations)
+        if wide.isEmpty():
+            return stack([*ranges, _clip_in_tasks(counts, by, deviations, n_passes)])
+        limits = Lookup(wide, by)
+        marked = limits.attach(counts)
+        settled = limits.table.where("is_settled").select(*by, "low", "high")
+        ranges.append(settled.withColumn("n_passes", F.lit(n_passes)))
+        narrow = marked.where("is_settled IS NULL").select(*counts.columns)
+        ranges.append(_clip_in_tasks(narrow, by, deviations, n_passes))
+        remaining = marked.where(f"NOT is_settled AND {_UNITS} BETWEEN floor AND ceiling")
+        counts = pin(remaining.select(*counts.columns))
+
+
+def _wide_groups(counts: DataFrame, by: Sequence[str], deviations: int) -> DataFrame:
+    """The groups that outgrow a task, with the ``floor`` and ``ceiling`` of their next pass."""
+    mean, reach = ratio(F.col("unit_sum"), F.col("n_values")), deviations * unit_deviation()
+    return (
+        counts.groupBy(*by)
+        .agg(
+            F.count("*").alias("n_distinct"),
+            F.min(_UNITS).alias("low"),
+            F.max(_UNITS).alias("high"),
+            *moment_sums(_UNITS, 0),
+        )
+        .where(F.col("n_distinct") > TASK_VALUES)
+        .select(*by, "low", "high", (mean - reach).alias("floor"), (mean + reach).alias("ceiling"))
+        .withColumn("is_settled", F.expr("low >= floor AND high <= ceiling"))
     )
 
 
-def _clip_in_tasks(counts: DataFrame, by: Sequence[str], deviations: int) -> DataFrame:
-    """All passes of a group in one task, on running sums and in exact integers."""
+def _clip_in_tasks(counts: DataFrame, by: Sequence[str], deviations: int, done: int) -> DataFrame:
+    """A group's passes after the first ``done``, in one task and on exact running sums."""
 
     def clip(group: pa.Table) -> pa.Table:
         group = group.sort_by(_UNITS)
         units = group[_UNITS].to_numpy()
         weights, values = group[COUNT].to_numpy().astype(object), units.astype(object)
         running = [np.concatenate([[0], np.cumsum(weights * values**power)]) for power in range(3)]
-        start, end, n_passes = 0, len(units), 0
+        start, end, n_passes = 0, len(units), done
         while end - start > 1:
             n, total, squares = (int(sums[end] - sums[start]) for sums in running)
             # A value x stays if n * x is within this distance of the total.
@@ -87,26 +113,3 @@ def _clip_in_tasks(counts: DataFrame, by: Sequence[str], deviations: int) -> Dat
 
     schema = counts.select(*by).schema.add("low", "long").add("high", "long")
     return counts.groupBy(*by).applyInArrow(clip, schema.add("n_passes", "integer"))
-
-
-def _clip_in_jobs(counts: DataFrame, by: Sequence[str], deviations: int) -> DataFrame:
-    """One Spark aggregation per pass, for groups whose distinct values outgrow a task."""
-    finished = []
-    while True:
-        summary = counts.groupBy(*by).agg(
-            F.min(_UNITS).alias("low"), F.max(_UNITS).alias("high"), *moment_sums(_UNITS, 0)
-        )
-        mean = ratio(F.col("unit_sum"), F.col("n_values"))
-        reach = F.coalesce(deviations * unit_deviation(), F.lit(0))
-        summary = pin(summary.withColumns({"floor": mean - reach, "ceiling": mean + reach}))
-        low, high = F.col("low"), F.col("high")
-        is_settled = (low == high) | ((low >= F.col("floor")) & (high <= F.col("ceiling")))
-        n_passes = F.lit(len(finished)).alias("n_passes")
-        finished.append(summary.where(is_settled).select(*by, "low", "high", n_passes))
-        unsettled = summary.where(~is_settled).select(*by, "floor", "ceiling")
-        if unsettled.isEmpty():
-            return stack(finished)
-        within = F.col(_UNITS).between(F.col("floor"), F.col("ceiling"))
-        counts = pin(
-            Lookup(unsettled, by).attach(counts, "inner").where(within).drop("floor", "ceiling")
-        )

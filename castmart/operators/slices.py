@@ -72,16 +72,21 @@ def range_slices(df: DataFrame, order: Order, n_slices: int) -> DataFrame:
     )
 
 
-def split_hot_groups(df: DataFrame, by: Sequence[str], order: Order) -> list[DataFrame]:
+def split_hot_groups(
+    df: DataFrame, by: Sequence[str], order: Order, copies_matter: bool = True
+) -> list[DataFrame]:
     """The groups that fit into a task, with a null ``SLICE``, and then any hot ones in slices.
 
     The parts are kept apart because for the first, :func:`with_running` is a plain window.
+    If copies of a row don't matter, those in hot groups are merged before they are shuffled.
     """
     whole = F.lit(None).cast("int")
     hot = hot_keys(df, by)
     if hot is None:
         return [df.withColumn(SLICE, whole)]
     heavy = join_on(df, hot, by, "left_semi")
+    if not copies_matter:
+        heavy = pin(heavy.distinct())
     sliced = range_slices(heavy, [*by, *order], slices_for(heavy))
     return [join_on(df, hot, by, "left_anti").withColumn(SLICE, whole), pin(sliced)]
 

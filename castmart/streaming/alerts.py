@@ -72,7 +72,7 @@ class TierChanges(StreamJob):
         this = F.struct(*_PRECEDENCE, SCORE)
         compared = stack(
             with_running(part, ["person_id"], order, {"previous": Running(F.max, this)})
-            for part in split_hot_groups(rows, ["person_id"], order)
+            for part in split_hot_groups(rows, ["person_id"], order, copies_matter=False)
         )
         tiers = {
             "from_tier": self.thresholds.tier(F.col("previous")[SCORE]),

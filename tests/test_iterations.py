@@ -80,7 +80,7 @@ def test_clipped_departments(request, spark, data):
     assert_same_rows(analysis.clipped_department_stats(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("task_values", [clipping.TASK_VALUES, 2])
+@pytest.mark.parametrize("task_values", [clipping.TASK_VALUES, 31, 2])
 def test_clipping_is_the_same_in_one_task_and_in_many(frame, monkeypatch, task_values):
     monkeypatch.setattr(clipping, "TASK_VALUES", task_values)
     groups = {
