@@ -132,7 +132,7 @@ def _store_marts(warehouse: Warehouse, marts: list[str], stamp: str) -> None:
 
     def store_summaries() -> None:
         if summaries := SUMMARIES.keys() & marts:
-            census = Census.of(enriched).tallied()
+            census = Census.of_everyone(enriched)
             for_each(spark, lambda mart: store(mart, SUMMARIES[mart](census)), summaries)
 
     concurrently(spark, store_summaries, store_lists)

@@ -58,7 +58,8 @@ def _heat_map(matrix: DataFrame) -> DataFrame:
 
 
 def _women_then_men(people: DataFrame) -> DataFrame:
-    return with_position(reports.top_by_gender(people), ["gender", "position"])
+    top_ten = reports.top_by_gender(people.where("popularity_rank_in_gender <= 10"))
+    return with_position(top_ten, ["gender", "position"])
 
 
 # For each chart: its mart, the report on that mart, and the report's label and value columns.

@@ -12,7 +12,7 @@ from castmart.functions.categories import TIERS
 from castmart.functions.numbers import percent, rounded_ratio
 from castmart.functions.reuse import built_once
 from castmart.operators.aggregates import category_counts, counted, share, top_member
-from castmart.operators.distribution import COUNT, merge_counts, score_stats
+from castmart.operators.distribution import COUNT, merge_counts, score_stats, value_counts
 from castmart.operators.ranking import top_k
 from castmart.plans.people import ENRICHED_COLUMNS, GENDERS, SCORE, TIER, rank_keys, rank_order
 from castmart.runtime.scratch import pin
@@ -26,24 +26,30 @@ _TOP_PERSON = ["top_person_name", "top_person_popularity"]
 
 @dataclass(frozen=True)
 class Census:
-    """Cleaned or enriched people, and their headcounts by department, gender, tier and score.
+    """What the summary marts are made from.
 
-    All figures of the summary marts come from the headcounts. The people themselves are only
-    read for names.
+    All their figures come from ``counts``, the headcounts by department, gender, tier and score.
+    Only names come from ``contenders``, who include whoever leads a department or a gender.
     """
 
-    people: DataFrame
     counts: DataFrame
+    contenders: DataFrame
     is_tallied: bool = False
 
     @classmethod
     def of(cls, people: DataFrame) -> Census:
-        """For one mart: everyone counts as 1, and the mart adds up only what it needs."""
-        return cls(people, people.select(*FACETS, SCORE, F.lit(1).alias(COUNT)))
+        """For one mart on any cleaned or enriched people. It adds up only what it needs."""
+        return cls(people.select(*FACETS, SCORE, F.lit(1).alias(COUNT)), people)
 
-    def tallied(self) -> Census:
-        """For several marts: add the headcounts up once, so that they share one scan."""
-        return Census(self.people, pin(merge_counts(self.counts, FACETS, SCORE)), is_tallied=True)
+    @classmethod
+    def of_everyone(cls, enriched: DataFrame) -> Census:
+        """For several marts on the whole enriched model.
+
+        The headcounts are added up once for all of them, and the ranks pick out the leaders.
+        """
+        counts = pin(value_counts(enriched, FACETS, SCORE))
+        is_leader = "popularity_rank_in_department = 1 OR popularity_rank_in_gender = 1"
+        return cls(counts, enriched.where(is_leader), is_tallied=True)
 
 
 def fact_people(enriched: DataFrame) -> DataFrame:
@@ -53,7 +59,7 @@ def fact_people(enriched: DataFrame) -> DataFrame:
 
 def top_people(people: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most popular people."""
-    return top_k(_contenders(people, "person_sk", k), rank_order(people), k, "rank").select(
+    return top_k(people, rank_order(people), k, "rank").select(
         "rank", "person_name", "department", SCORE, "gender"
     )
 
@@ -94,7 +100,7 @@ def department_gender_matrix(census: Census) -> DataFrame:
 
 def global_kpis(census: Census) -> DataFrame:
     """One row of headline figures. Without people the counts are 0 and the rest is null."""
-    contenders = _contenders(census.people, "person_sk")
+    contenders = census.contenders
     leader = contenders.orderBy(*rank_order(contenders)[:2]).limit(1).select("person_name")
     return census.counts.agg(
         F.zeroifnull(F.sum(COUNT)).alias("total_people"),
@@ -106,10 +112,10 @@ def global_kpis(census: Census) -> DataFrame:
     ).withColumn("top_person_name", leader.scalar())
 
 
-# The marts by name: those with a row per person, and those that summarise a census.
+# The marts by name: those that list people of the enriched model, and those that sum up a census.
 LISTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "fct_people": fact_people,
-    "mart_top_100": top_people,
+    "mart_top_100": lambda enriched: top_people(enriched.where("person_sk <= 100")),
 }
 SUMMARIES: dict[str, Callable[[Census], DataFrame]] = {
     "dim_department_stats": department_stats,
@@ -155,12 +161,7 @@ def leaders(people: DataFrame, key: str) -> DataFrame:
     """The ``top_person_name`` of each department or of each gender."""
     # The keys after popularity and name only tell namesakes apart, so they need not be read.
     name = top_member(F.col("person_name"), rank_keys(people)[:2]).alias("top_person_name")
-    return _contenders(people, f"popularity_rank_in_{key}").groupBy(key).agg(name)
-
-
-def _contenders(people: DataFrame, rank: str, k: int = 1) -> DataFrame:
-    """Those who may be among the first ``k``. Of ranked people, the scan skips all the others."""
-    return people.where(F.col(rank) <= k) if rank in people.columns else people
+    return people.groupBy(key).agg(name)
 
 
 def _profile_by(census: Census, key: str, *extra: Column) -> DataFrame:
@@ -169,6 +170,6 @@ def _profile_by(census: Census, key: str, *extra: Column) -> DataFrame:
         counts = merge_counts(counts, sorted({key, "gender", TIER}), SCORE)
     return (
         score_stats(counts, [key], SCORE, "popularity", *tier_counts(), *extra)
-        .join(leaders(census.people, key), key)
+        .join(leaders(census.contenders, key), key)
         .selectExpr("*", "n_rows AS n_people", "max_popularity AS top_person_popularity")
     )

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from castmart.plans import dashboard, marts
+from castmart.plans import analysis, dashboard, marts, reports
 from castmart.plans.marts import Census
 from castmart.plans.people import STAGING_COLUMNS, clean, enrich, stage
 from castmart.runtime.scratch import pin
@@ -80,7 +80,25 @@ def test_department_stats(enriched):
 
 @pytest.mark.parametrize("mart", marts.SUMMARIES.values())
 def test_summaries_are_the_same_with_and_without_ranks(raw, enriched, mart):
-    assert_same_rows(mart(Census.of(clean(raw))), mart(Census.of(enriched).tallied()))
+    assert_same_rows(mart(Census.of(clean(raw))), mart(Census.of_everyone(enriched)))
+
+
+REPORTS = {
+    "top list": marts.top_people,
+    "gender stats": lambda people: marts.gender_stats(Census.of(people)),
+    "top by department": reports.top_by_department,
+    "standouts": lambda people: analysis.standouts(people, min_zscore=0.5),
+    "page": lambda people: dashboard.browse(people, "gender").select("position", *dashboard.CARD),
+}
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_reports_on_a_part_of_the_fact_table_rank_within_that_part(raw, enriched, report):
+    from_raw, from_facts = (
+        REPORTS[report](people.where("popularity_score < 10")) for people in (clean(raw), enriched)
+    )
+    assert not from_raw.isEmpty()
+    assert_same_rows(from_facts, from_raw)
 
 
 def test_omitted_filters_let_everyone_through(enriched):
