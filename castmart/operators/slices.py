@@ -75,38 +75,35 @@ def range_slices(df: DataFrame, order: Order, n_slices: int) -> DataFrame:
 def split_hot_groups(
     df: DataFrame, by: Sequence[str], order: Order, copies_matter: bool = True
 ) -> list[DataFrame]:
-    """The groups that fit into a task, with a null ``SLICE``, and then any hot ones in slices.
+    """The groups that fit into a task as they are, and then any hot ones in slices.
 
-    The parts are kept apart because for the first, :func:`with_running` is a plain window.
     If copies of a row don't matter, those in hot groups are merged before they are shuffled.
     """
-    whole = F.lit(None).cast("int")
     hot = hot_keys(df, by)
     if hot is None:
-        return [df.withColumn(SLICE, whole)]
+        return [df]
     heavy = join_on(df, hot, by, "left_semi")
     if not copies_matter:
         heavy = pin(heavy.distinct())
     sliced = range_slices(heavy, [*by, *order], slices_for(heavy))
-    return [join_on(df, hot, by, "left_anti").withColumn(SLICE, whole), pin(sliced)]
+    return [join_on(df, hot, by, "left_anti"), pin(sliced)]
 
 
 def with_running(
-    sliced: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+    df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    """Add running aggregates to rows whose ``SLICE`` never falls as the ``order`` columns rise.
+    """Add running aggregates along the rising ``order`` columns; null where a span has no row.
 
-    A value is null where its span holds no row. No task sees more of a group than one slice, or
-    one summary row per slice.
+    If the rows have a ``SLICE``, which must never fall along that order, no task sees more of a
+    group than one slice, or one summary row per slice. Without it this is a plain window.
     """
-    rows = sliced.withColumns({name: running.value for name, running in columns.items()})
+    rows = df.withColumns({name: running.value for name, running in columns.items()})
+    if SLICE not in df.columns:
+        return rows.withColumns(_windowed(columns, by, order))
     openings = _slice_openings(rows, by, columns).withColumn(_IS_ROW, F.lit(False))
-    # A sliced group's totals are complete in the opening row, so its own rows must not add to them.
-    is_whole = F.col(SLICE).isNull()
+    # A group's totals are complete in the opening row, so its own rows must not add to them.
     totals = [name for name, running in columns.items() if running.span is Span.GROUP]
-    rows = rows.withColumns(
-        {_IS_ROW: F.lit(True), **{name: F.when(is_whole, F.col(name)) for name in totals}}
-    )
+    rows = rows.drop(*totals).withColumn(_IS_ROW, F.lit(True))
     return (
         rows.unionByName(openings, allowMissingColumns=True)
         .withColumns(_windowed(columns, [*by, SLICE], order, lead=[_IS_ROW]))
@@ -120,8 +117,7 @@ def _slice_openings(
 ) -> DataFrame:
     """One row per slice of a group, with the values that it takes over from the other slices."""
     return (
-        rows.where(F.col(SLICE).isNotNull())
-        .groupBy(*by, SLICE)
+        rows.groupBy(*by, SLICE)
         .agg(*(running.combine(F.col(name)).alias(name) for name, running in columns.items()))
         .withColumns(_windowed(columns, by, [SLICE]))
     )

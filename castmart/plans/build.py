@@ -105,9 +105,7 @@ def build(
     with scratch_scope():
         if is_stale(STANDINGS, load_stamp):
             warehouse.store(STANDINGS, standings(raw), load_stamp)
-        tier = f"{thresholds.tier_sql()} AS {TIER}"
-        warehouse.publish_view(STAGING, STANDINGS, STAGING_COLUMNS)
-        warehouse.publish_view(INTERMEDIATE, STANDINGS, [*STAGING_COLUMNS, tier, *STANDING_COLUMNS])
+        _publish_views(warehouse, thresholds)
         stale = [mart for mart in chosen if is_stale(qualified(mart), mart_stamp)]
         _store_marts(warehouse, stale, mart_stamp)
     return stale
@@ -121,6 +119,16 @@ def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     return tables
 
 
+def _publish_views(warehouse: Warehouse, thresholds: Thresholds) -> None:
+    tier = f"{thresholds.tier_sql()} AS {TIER}"
+    enriched_columns = [*STAGING_COLUMNS, tier, *STANDING_COLUMNS]
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.publish_view(STAGING, STANDINGS, STAGING_COLUMNS),
+        lambda: warehouse.publish_view(INTERMEDIATE, STANDINGS, enriched_columns),
+    )
+
+
 def _store_marts(warehouse: Warehouse, marts: list[str], stamp: str) -> None:
     spark, enriched = warehouse.spark, warehouse.table(INTERMEDIATE)
 

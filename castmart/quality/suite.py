@@ -20,8 +20,9 @@ from castmart.runtime.threads import concurrently, for_each
 class Check:
     """A rule for one table. ``violations`` returns the rows that break it.
 
-    ``tally`` is optional: an aggregate that gives the number of those rows. Checks that have one
-    share a single scan of their table.
+    Two optional shortcuts give the number of those rows more cheaply. ``tally`` is an aggregate,
+    and checks that have one share a single scan of their table. ``surely_passes`` is a quick
+    test that is true only if there are none.
     """
 
     table: str
@@ -29,6 +30,7 @@ class Check:
     column: str
     violations: Callable[[DataFrame], DataFrame]
     tally: Column | None = None
+    surely_passes: Callable[[DataFrame], bool] | None = None
 
     @classmethod
     def not_null(cls, table: str, column: str) -> Check:
@@ -37,12 +39,12 @@ class Check:
 
     @classmethod
     def unique(cls, table: str, column: str) -> Check:
-        def repeats(df: DataFrame) -> DataFrame:
+        def has_distinct_integers(df: DataFrame) -> bool:
             is_integer = isinstance(df.schema[column].dataType, IntegralType)
-            is_clean = is_integer and not checks.integers_repeat(df, column)
-            return checks.unique(df.where(F.lit(False)) if is_clean else df, column)
+            return is_integer and not checks.integers_repeat(df, column)
 
-        return cls(table, "unique", column, repeats)
+        repeats = partial(checks.unique, column=column)
+        return cls(table, "unique", column, repeats, surely_passes=has_distinct_integers)
 
     @classmethod
     def accepted_values(cls, table: str, column: str, allowed: Collection[object]) -> Check:
@@ -141,6 +143,8 @@ def _check_table(df: DataFrame, own: Sequence[Check]) -> list[Outcome]:
         return df.agg(*(check.tally for check in tallied)).first() if tallied else ()
 
     def count_violations(check: Check) -> int:
+        if check.surely_passes and check.surely_passes(df):
+            return 0
         return check.violations(df).count()
 
     tallies, *counts = concurrently(

@@ -10,6 +10,7 @@ from castmart.plans import marts
 from castmart.plans.build import qualified
 from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds, enrich, stage
 from castmart.queries.inputs import census, cleaned_people
+from castmart.runtime.scratch import scratch_scope
 from castmart.sources.tables import RAW_PEOPLE
 from castmart.sources.warehouse import Warehouse, publish_temp_view
 
@@ -30,7 +31,10 @@ def int_people_enriched(
 
 def fct_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table, with one row per person."""
-    return _stored("fct_people", marts.fact_people(enrich(RAW_PEOPLE.read(spark, data_dir))))
+    warehouse = Warehouse.in_scratch(spark)
+    with scratch_scope():
+        facts = marts.fact_people(enrich(RAW_PEOPLE.read(spark, data_dir)))
+        return decimals_as_doubles(warehouse.store(qualified("fct_people"), facts))
 
 
 def dim_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.categories import first_match
 from castmart.functions.csv import fully_matches, has_fields, is_well_quoted, split_fields, unquote
+from castmart.functions.reuse import built_once
 from castmart.operators.frames import empty_frame
 from castmart.runtime.scratch import pin
 from castmart.sources.csv_files import read_csv
@@ -74,18 +75,8 @@ def accepted_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) ->
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a header nor readable, each with the first reason that applies."""
-    text = F.col("line_text")
-    reason = first_match(
-        [
-            (text.isNull() | (text == ""), "blank"),
-            (~is_well_quoted(text), "bad_quoting"),
-            (~_has_five_fields(), "field_count"),
-            (~_has_five_fields("gender"), "bad_gender"),
-        ],
-        "bad_popularity",
-    )
     return lines.where(~is_header() & ~_is_readable()).select(
-        "line_id", "file_id", "line_no", reason.alias("reason"), "line_text"
+        "line_id", "file_id", "line_no", _reason().alias("reason"), "line_text"
     )
 
 
@@ -122,11 +113,31 @@ def _has_five_fields(*numeric: str) -> Column:
     return has_fields(F.col("line_text"), patterns)
 
 
+@built_once
 def _is_readable() -> Column:
     return F.coalesce(_has_five_fields(*_NUMBER_PATTERNS), F.lit(False))
 
 
+@built_once
+def _reason() -> Column:
+    """Why a line that is not readable can't be read."""
+    text = F.col("line_text")
+    return first_match(
+        [
+            (text.isNull() | (text == ""), "blank"),
+            (~is_well_quoted(text), "bad_quoting"),
+            (~_has_five_fields(), "field_count"),
+            (~_has_five_fields("gender"), "bad_gender"),
+        ],
+        "bad_popularity",
+    )
+
+
+@built_once
+def _unquoted_fields() -> tuple[Column, ...]:
+    return tuple(unquote(F.get("fields", at)).alias(name) for at, name in enumerate(PERSON_FIELDS))
+
+
 def _field_texts(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     split = lines.select(*keep, split_fields(F.col("line_text")).alias("fields"))
-    texts = [unquote(F.get("fields", at)).alias(name) for at, name in enumerate(PERSON_FIELDS)]
-    return split.select(*keep, *texts)
+    return split.select(*keep, *_unquoted_fields())

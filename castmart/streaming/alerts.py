@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from castmart.operators.frames import stack
 from castmart.operators.history import last_per_group
 from castmart.operators.skew import Lookup
-from castmart.operators.slices import Running, split_hot_groups, with_running
+from castmart.operators.slices import SLICE, Running, split_hot_groups, with_running
 from castmart.plans.feed import scored_readings
 from castmart.plans.people import DEFAULT_THRESHOLDS, SCORE, Thresholds, score
 from castmart.runtime.folders import Folder
@@ -71,7 +71,7 @@ class TierChanges(StreamJob):
         order = ["is_new", *_ARRIVAL]
         this = F.struct(*_PRECEDENCE, SCORE)
         compared = stack(
-            with_running(part, ["person_id"], order, {"previous": Running(F.max, this)})
+            with_running(part, ["person_id"], order, {"previous": Running(F.max, this)}).drop(SLICE)
             for part in split_hot_groups(rows, ["person_id"], order, copies_matter=False)
         )
         tiers = {

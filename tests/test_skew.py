@@ -59,5 +59,6 @@ def test_running_aggregates_over_slices_equal_plain_windows(events, as_if_large)
         F.min(amount).over(own.rowsBetween(1, Window.unboundedFollowing)),
         F.sum(amount).over(Window.partitionBy("key")),
     )
-    found = stack(with_running(part, ["key"], ["time"], columns) for part in (whole, sliced))
+    parts = (with_running(part, ["key"], ["time"], columns) for part in (whole, sliced))
+    found = stack(part.drop(SLICE) for part in parts)
     assert_same_rows(found.select(*events.columns, *columns), expected)
