@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from copy import copy
 
 import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
@@ -103,6 +104,17 @@ class Lookup:
         """The rows whose key is in the table."""
         return self.attach(rows, "left_semi")
 
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the table."""
+        return self.attach(rows, "left_anti")
+
+    def view(self, names: Mapping[str, str]) -> Lookup:
+        """The same stored table with only some columns, under new names. It needs all the keys."""
+        view = copy(self)
+        view.table = self.table.select(*(F.col(old).alias(new) for old, new in names.items()))
+        view.keys = [names[key] for key in self.keys]
+        return view
+
     def _attach_salted(self, rows: DataFrame, hot: DataFrame, how: str) -> DataFrame:
         spread = F.when(F.col(_IS_HOT), shuffle_width(rows)).otherwise(1)
         marked = join_on(rows.withColumn(_SALT, F.hash(row_origin(rows))), hot, self.keys, "left")

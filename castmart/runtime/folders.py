@@ -45,6 +45,14 @@ class Folder:
         if len(system.listStatus(path)) > len(system.globStatus(written_by_spark) or []):
             raise FileExistsError(f"{self.path} holds other files, so it will not be replaced")
 
+    def rename_to(self, target: Folder) -> None:
+        """Give this folder or file a name that is still free."""
+        system, path = self._handles
+        if target.exists():
+            raise FileExistsError(f"{target.path} already exists")
+        if not system.rename(path, target._handles[1]):
+            raise OSError(f"{self.path} could not be renamed to {target.path}")
+
     def read_note(self, file_name: str) -> str | None:
         """The text of a small file in this folder, or None if it is absent or empty."""
         system, path = (self / file_name)._handles
