@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from castmart.runtime.scratch import new_folder, pin
 
-# A lookup table is broadcast if its Parquet files are no larger than this.
-BROADCAST_BYTES = 16 * 2**20
+# A table is broadcast if it is no larger than this as Parquet files, and than that once decoded.
+BROADCAST_BYTES, BROADCAST_DECODED_BYTES = 16 * 2**20, 48 * 2**20
 # No key with fewer rows is worth splitting.
 HOT_KEY_ROWS = 20_000
 # The sizes of the keys are estimated from this fraction of the rows.
@@ -21,6 +21,8 @@ PROBE_FRACTION = 0.01
 
 # Only the heaviest keys are singled out. Any other holds under 1/_HOT_KEY_COUNT of the rows.
 _HOT_KEY_COUNT = 2_000
+# Files this small are not worth a job that measures their rows.
+_TRIVIAL_BYTES = 64 * 2**10
 _SALT = "_salt"
 _IS_HOT = "_is_hot"
 
@@ -78,6 +80,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def fits_broadcast(table: DataFrame, stored_bytes: int) -> bool:
+    """Whether a stored table is small. Repetitive rows compress well, so files alone don't tell."""
+    if stored_bytes > BROADCAST_BYTES:
+        return False
+    if stored_bytes <= _TRIVIAL_BYTES:
+        return True
+    lengths = (F.zeroifnull(F.octet_length(table[name].cast("string"))) for name in table.columns)
+    decoded = table.agg(F.sum(sum(8 + length for length in lengths))).first()[0]
+    return (decoded or 0) <= BROADCAST_DECODED_BYTES
+
+
 class Lookup:
     """A table with one or a few rows per key, to be attached to many rows.
 
@@ -89,7 +102,7 @@ class Lookup:
         folder = new_folder(table.sparkSession, "lookup")
         self.table = pin(table, folder)
         self.keys = list(keys)
-        self.is_small = folder.size_in_bytes() <= BROADCAST_BYTES
+        self.is_small = fits_broadcast(self.table, folder.size_in_bytes())
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's other columns to ``rows``, by a ``left`` or an ``inner`` join."""

@@ -36,6 +36,11 @@ class Folder:
         system, pattern = (self / "*" / file_name)._handles
         return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
 
+    def children(self, pattern: str) -> list[str]:
+        """The sorted names of the files and folders in this one that match a glob pattern."""
+        system, path = (self / pattern)._handles
+        return sorted(found.getPath().getName() for found in system.globStatus(path) or [])
+
     def ensure_replaceable(self) -> None:
         """Fail unless this is absent or holds only Spark's output. Overwriting deletes it all."""
         if not self.exists():
@@ -53,6 +58,21 @@ class Folder:
         if not system.rename(path, target._handles[1]):
             raise OSError(f"{self.path} could not be renamed to {target.path}")
 
+    def replace(self, target: Folder) -> None:
+        """Put this file in the place of another, which need not exist."""
+        (system, path), place, jvm = self._handles, target._handles[1], self.spark._jvm
+        if system.isDirectory(place):
+            raise FileExistsError(f"{target.path} is a folder, so it will not be replaced")
+        system.mkdirs(place.getParent())
+        # Only the local file system's plain rename overwrites.
+        if system.getScheme() == "file" and system.rename(path, place):
+            return
+        hadoop = jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(path, place, options)
+
     def read_note(self, file_name: str) -> str | None:
         """The text of a small file in this folder, or None if it is absent or empty."""
         system, path = (self / file_name)._handles

@@ -10,11 +10,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from castmart.runtime.folders import Folder, OwnFolder
 
+_local_root_lock = Lock()
 _SETTING = "spark.checkpoint.dir"
 _open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -57,10 +60,15 @@ def scratch_scope() -> Iterator[None]:
 
 def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
-    root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="castmart-"))
-        root = context.getCheckpointDir()
-    return Folder(spark, root)
+    if root := spark.conf.get(_SETTING, None) or context.getCheckpointDir():
+        return Folder(spark, root)
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
+    with _local_root_lock:
+        return Folder(spark, f"file://{_local_root().name}")
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Scratch space for a single-machine session that names none. It ends with the process."""
+    return tempfile.TemporaryDirectory(prefix="castmart-")

@@ -34,6 +34,11 @@ def test_a_small_lookup_is_broadcast(frame, events):
     assert "BroadcastHashJoin" in physical_plan(lookup.attach(events))
 
 
+def test_a_lookup_that_is_only_small_when_compressed_is_not_broadcast(spark):
+    table = spark.range(30_000).withColumn("name", F.lit("long " * 400))
+    assert not Lookup(table, ["id"]).is_small
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_large_lookup_is_salted_and_loses_no_row(frame, events, rows, how, as_if_large):
     extras = {"hot": 1, None: 2, "cold 3": 3, "unused": 4}
