@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 from math import isqrt
 
@@ -72,9 +72,29 @@ def _kept_ranges(counts: DataFrame, by: Sequence[str], deviations: int) -> DataF
         counts = pin(remaining.select(*counts.columns))
 
 
+def _limit_rule(deviations: int) -> Callable[[int, int, int], tuple[int, int]]:
+    """The lowest and highest value that a pass keeps, from a count, a sum and a sum of squares.
+
+    It works on whole numbers, so a value at exactly the limit stays on either route.
+    """
+
+    def limits(n: int, total: int, squares: int) -> tuple[int, int]:
+        # A value x stays if n * x is within this distance of the total.
+        reach = isqrt(deviations**2 * n * (n * squares - total**2) // max(n - 1, 1))
+        return -((reach - total) // n), (total + reach) // n
+
+    return limits
+
+
 def _wide_groups(counts: DataFrame, by: Sequence[str], deviations: int) -> DataFrame:
     """The groups that outgrow a task, with the ``floor`` and ``ceiling`` of their next pass."""
-    mean, reach = ratio(F.col("unit_sum"), F.col("n_values")), deviations * unit_deviation()
+    rule = _limit_rule(deviations)
+
+    @F.arrow_udf("array<long>")
+    def limits(n: pa.Array, total: pa.Array, squares: pa.Array) -> pa.Array:
+        groups = zip(n.to_pylist(), total.to_pylist(), squares.to_pylist())
+        return pa.array([rule(*map(int, sums)) for sums in groups], pa.list_(pa.int64()))
+
     return (
         counts.groupBy(*by)
         .agg(
@@ -84,13 +104,15 @@ def _wide_groups(counts: DataFrame, by: Sequence[str], deviations: int) -> DataF
             *moment_sums(_UNITS, 0),
         )
         .where(F.col("n_distinct") > TASK_VALUES)
-        .select(*by, "low", "high", (mean - reach).alias("floor"), (mean + reach).alias("ceiling"))
+        .withColumn("limits", limits("n_values", "unit_sum", "unit_square_sum"))
+        .select(*by, "low", "high", F.expr("limits[0] AS floor"), F.expr("limits[1] AS ceiling"))
         .withColumn("is_settled", F.expr("low >= floor AND high <= ceiling"))
     )
 
 
 def _clip_in_tasks(counts: DataFrame, by: Sequence[str], deviations: int, done: int) -> DataFrame:
     """A group's passes after the first ``done``, in one task and on exact running sums."""
+    rule = _limit_rule(deviations)
 
     def clip(group: pa.Table) -> pa.Table:
         group = group.sort_by(_UNITS)
@@ -99,11 +121,9 @@ def _clip_in_tasks(counts: DataFrame, by: Sequence[str], deviations: int, done:
         running = [np.concatenate([[0], np.cumsum(weights * values**power)]) for power in range(3)]
         start, end, n_passes = 0, len(units), done
         while end - start > 1:
-            n, total, squares = (int(sums[end] - sums[start]) for sums in running)
-            # A value x stays if n * x is within this distance of the total.
-            reach = isqrt(deviations**2 * n * (n * squares - total**2) // (n - 1))
-            first = max(start, np.searchsorted(units, -((reach - total) // n), "left"))
-            last = min(end, np.searchsorted(units, (total + reach) // n, "right"))
+            floor, ceiling = rule(*(int(sums[end] - sums[start]) for sums in running))
+            first = max(start, np.searchsorted(units, floor, "left"))
+            last = min(end, np.searchsorted(units, ceiling, "right"))
             if (first, last) == (start, end):
                 break
             start, end, n_passes = first, last, n_passes + 1

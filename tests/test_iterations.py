@@ -86,6 +86,7 @@ def test_clipping_is_the_same_in_one_task_and_in_many(frame, monkeypatch, task_v
     groups = {
         "both tails": [-5_000, *range(-15, 15), 200],
         "exactly three deviations": [-3, *[0] * 17, 3],
+        "a tie that doubles miss": [0] * 16 + [97] * 26 + [485] * 4,
         "flat after one pass": [*[7] * 30, 8],
         None: [1],
     }
