@@ -1,6 +1,6 @@
 """Next week's popularity and promotions, learned from the feed's past.
 
-Both models learn by standing at earlier week boundaries: what was known about a person then,
+Both models learn by standing at every earlier week boundary: what was known about a person then,
 and what happened in the week after? Readings from ``as_of`` on only fill the columns that
 report what really happened, and never reach a model.
 """
@@ -24,7 +24,6 @@ from castmart.runtime.scratch import pin
 
 HORIZON_DAYS = 7
 
-_TRAINING_WEEKS = 3
 _HALF_LIVES = {"fast": 2, "medium": 7, "slow": 28}
 # Keeps the logarithm finite for scores of 0 or less, and weights positive for very old readings.
 _TINY_SCORE, _TINY_WEIGHT = 1e-4, 1e-30
@@ -128,9 +127,10 @@ def _outlooks(rows: DataFrame, as_of: date) -> DataFrame:
         (F.sum(weight(half_life) * level) / F.sum(weight(half_life))).alias(name)
         for name, half_life in _HALF_LIVES.items()
     ]
+    # A day counts at the boundary that opens its week, and at every later one.
     return pin(
-        days.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_WEEKS))))
-        .where(age > -HORIZON_DAYS)
+        days.where("week <= 0")
+        .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), -F.col("week"))))
         .groupBy("person_id", "weeks_back")
         .agg(
             *smoothed,
@@ -152,8 +152,7 @@ def _learn(
 ) -> DataFrame:
     """Fit ``outcome`` at the earlier boundaries, and add its ``prediction`` at the last one.
 
-    Where the past holds nothing to tell people apart by, everyone gets its mean outcome, or
-    ``default`` if it is empty.
+    Where the past holds only one outcome, everyone gets that, or ``default`` if it is empty.
     """
     inputs = {f"feature_{at}": feature for at, feature in enumerate(features)}
     rows = outlooks.withColumns(inputs)
@@ -162,7 +161,7 @@ def _learn(
     n_lessons, lowest, highest, mean = lessons.agg(
         F.count("*"), F.min("label"), F.max("label"), F.avg("label")
     ).first()
-    if n_lessons <= len(features) or lowest == highest:
+    if lowest == highest:
         return today.withColumn("prediction", F.lit(default if mean is None else mean))
     # The penalty weighs about as much as a fraction of one row. It keeps the fit well defined.
     regression = GeneralizedLinearRegression(family=family, regParam=0.1 / n_lessons, tol=1e-3)

@@ -111,3 +111,17 @@ def test_models_cope_with_a_single_reading(frame):
     assert_same_rows(outlook.forecast_popularity(feed, AS_OF), [(5, 2.0, None, 2.0)])
     assert_same_rows(outlook.promotion_chances(feed, AS_OF), [(5, 2.0, False, 0.5)])
     assert_same_rows(segments.trajectory_segments(feed), [(5, 1, 0)])
+
+
+def test_a_few_lessons_from_long_ago_are_learned(frame):
+    def reading(person, week, popularity):
+        time = datetime(2023, 11, 6 + 7 * week)
+        return 10 * person + week, person, time, time, False, "a", 1, "Art", "a", popularity
+
+    # Fourteen weeks back, the low scores rose and the high ones fell.
+    pairs = [(1.0, 2.0), (1.1, 2.1), (8.0, 4.0), (9.0, 4.7)]
+    rows = [reading(n, week, pair[week]) for n, pair in enumerate(pairs) for week in (0, 1)]
+    feed = frame(PEOPLE_FEED.schema, [*rows, reading(8, 0, 1.0), reading(9, 0, 8.0)])
+    found = outlook.forecast_popularity(feed, AS_OF)
+    predicted = dict(found.select("person_id", "predicted_popularity").collect())
+    assert predicted[8] > 1.3 and predicted[9] < 6
