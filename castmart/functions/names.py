@@ -1,4 +1,4 @@
-"""A spelling-proof key for personal names."""
+"""Comparing personal names despite their spelling."""
 
 from __future__ import annotations
 
@@ -27,15 +27,41 @@ _DOUBLED_LETTER = r"([a-z])(?=\1)"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def name_key(name: Column) -> Column:
-    """A form in which the spellings of one name agree; null if the name has no letter or digit.
+def plain_name(name: Column) -> Column:
+    """A name's words in alphabetical order; null if it has no letter or digit.
 
-    It ignores case, accents, Unicode form, spacing, punctuation, quoted nicknames, doubled
-    letters and the order of the words.
+    Case, accents, Unicode form, spacing, punctuation and quoted nicknames are dropped.
     """
     lower = F.lower(name)
     unaccented = F.translate(lower, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    plain = F.when(is_ascii(name), lower).otherwise(unaccented)
-    bare = F.regexp_replace(F.regexp_replace(plain, _DECORATION, ""), _DOUBLED_LETTER, "")
-    words = F.regexp_extract_all(bare, F.lit(_WORD), 0)
-    return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))
+    bare = F.regexp_replace(F.when(is_ascii(name), lower).otherwise(unaccented), _DECORATION, "")
+    return F.nullif(_in_order(F.regexp_extract_all(bare, F.lit(_WORD), 0)), F.lit(""))
+
+
+def without_doubled_letters(plain: Column) -> Column:
+    """A key that brings together plain names which may differ only in doubled letters."""
+    return _in_order(F.split(F.regexp_replace(plain, _DOUBLED_LETTER, ""), " "))
+
+
+def typo_keys(plain: Column) -> Column:
+    """Hashes of a plain name with each letter left out in turn, and with none.
+
+    Two names that are one typo apart share at least one of them.
+    """
+
+    def key(place: Column) -> Column:
+        return F.xxhash64(_in_order(F.split(F.overlay(plain, F.lit(""), place, 1), " ")))
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(plain) + 1), key))
+
+
+def is_one_typo_apart(one: Column, other: Column) -> Column:
+    """Whether two plain names differ in at most one letter, or by a swap of two."""
+    words = F.split(one, " "), F.split(other, " ")
+    ours, theirs = (F.array_join(F.array_except(*pair), " ") for pair in (words, words[::-1]))
+    is_anagram = F.sort_array(F.split(ours, "")) == F.sort_array(F.split(theirs, ""))
+    return F.levenshtein(ours, theirs) <= 1 + is_anagram.cast("int")
+
+
+def _in_order(words: Column) -> Column:
+    return F.array_join(F.sort_array(words), " ")

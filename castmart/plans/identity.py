@@ -2,20 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmart.functions.names import name_key
-from castmart.functions.text import trim_spaces
+from castmart.functions.names import (
+    is_one_typo_apart,
+    plain_name,
+    typo_keys,
+    without_doubled_letters,
+)
+from castmart.functions.text import is_ascii, trim_spaces
 from castmart.operators.components import connected_components
 from castmart.operators.ranking import top_k_per_group, with_row_number
 from castmart.operators.skew import Lookup
 from castmart.plans.people import raw_rank_order
 from castmart.runtime.scratch import pin
+from castmart.runtime.threads import concurrently
 from castmart.sources.tables import PERSON_FIELDS
 
+# A name made only of these words stands for someone whose name is not known.
+PLACEHOLDER_WORDS = (
+    *("actor", "actress", "anonymous", "extra", "none", "null", "performer", "person", "tba"),
+    *("tbd", "uncredited", "unknown", "unnamed", "various"),
+)
+# The score that the source gives to people about whom it knows nothing.
+DEFAULT_SCORE = 0.6
+
 # What two records of one person must not contradict each other in. Null means not known.
-_TRAITS = ("known_gender", "known_department")
+_TRAITS = ("known_department", "known_gender", "known_original")
+# By what factor the scores may differ if the names differ in a doubled letter, or by a typo.
+_DOUBLING_SCORE_FACTOR, _TYPO_SCORE_FACTOR = 3.0, 1.1
+# In a shorter name, another letter makes another name. A longer text is no name.
+_TYPO_LENGTHS = (8, 100)
 
 
 def alias_groups(raw: DataFrame) -> DataFrame:
@@ -31,27 +51,33 @@ def alias_groups(raw: DataFrame) -> DataFrame:
     return connected_components(pairs).toDF("alias_name", "group_name", "n_names")
 
 
-def match_people(raw: DataFrame, placeholder_profiles: int = 4) -> DataFrame:
+def match_people(
+    raw: DataFrame, placeholder_words: Collection[str] = PLACEHOLDER_WORDS
+) -> DataFrame:
     """Decide which raw rows are the same person, and rank the people with each counted once.
 
-    Two records are the same person if they share a name, as display or as original name and in
-    any spelling that :func:`name_key` sees through, and agree in gender and department. So a name
-    in another script is tied in through the row that carries both. Scores may differ. A missing
-    gender or department agrees if all bearers of the name that have one have the same.
-
-    A name found with ``placeholder_profiles`` or more combinations of gender and department is a
-    placeholder or a very common name. Sharing it proves nothing.
+    Two records are the same person if they share a :func:`plain_name`, as display or as original
+    name, and agree in department, gender and original name. So a name in another script is tied
+    in through the row that carries both. Scores may then differ. A missing value agrees if all
+    who could be meant have the same one. Names that are a doubled letter or a typo apart need
+    similar scores as well. No rule depends on how often a name occurs.
 
     The result has one row per distinct record, with its ``n_copies``. ``person_rank`` identifies
     the person, and ``is_primary`` marks their best-ranked record, which decides that rank.
+    ``is_placeholder`` marks a display name such as "Uncredited". Sharing it proves nothing, so
+    those records are matched by their original names.
     """
     distinct = raw.groupBy(*PERSON_FIELDS).agg(F.count("*").alias("n_copies"))
-    records = pin(
-        distinct.withColumns({"record": F.monotonically_increasing_id(), **_match_fields()})
+    records = pin(_with_match_fields(distinct, placeholder_words))
+    mentions = _mentions(records)
+    same_name, mistyped = concurrently(
+        raw.sparkSession,
+        lambda: pin(_name_links(_respelled(mentions))),
+        lambda: pin(_typo_links(mentions)),
     )
-    components = connected_components(pin(_links(records, placeholder_profiles)))
+    components = connected_components(same_name.union(mistyped))
     matched = Lookup(components.drop("size").toDF("record", "person"), ["record"])
-    records = records.select("record", "n_copies", *PERSON_FIELDS)
+    records = records.select("record", "n_copies", *PERSON_FIELDS, "is_placeholder")
 
     in_groups = pin(matched.attach(records, "inner"))
     alone = matched.attach(records).where(F.col("person").isNull())
@@ -64,7 +90,7 @@ def match_people(raw: DataFrame, placeholder_profiles: int = 4) -> DataFrame:
 
     def report(rows: DataFrame, is_primary: bool) -> DataFrame:
         flag = F.lit(is_primary).alias("is_primary")
-        return rows.select("person_rank", flag, "n_copies", *PERSON_FIELDS)
+        return rows.select("person_rank", flag, "n_copies", *PERSON_FIELDS, "is_placeholder")
 
     return report(primaries, True).unionByName(report(others, False))
 
@@ -74,39 +100,99 @@ def distinct_people(raw: DataFrame) -> DataFrame:
     return match_people(raw).where("is_primary").select(*PERSON_FIELDS)
 
 
-def _match_fields() -> dict[str, Column]:
+def _with_match_fields(records: DataFrame, placeholder_words: Collection[str]) -> DataFrame:
+    def is_placeholder(plain: Column) -> Column:
+        return F.forall(F.split(plain, " "), lambda word: word.isin(*placeholder_words))
+
     name, original, gender = F.col("name"), F.col("original_name"), F.col("gender")
-    other_name = F.when(~original.eqNullSafe(name), original)
+    plain = F.array(plain_name(name), plain_name(F.when(~original.eqNullSafe(name), original)))
     department = F.lower(trim_spaces(F.col("known_for_department")))
-    return {
-        "name_key": name_key(name),
-        "other_key": name_key(other_name),
+    fields = {
+        "record": F.monotonically_increasing_id(),
+        "names": F.array_distinct(F.filter("names", lambda name: ~is_placeholder(name))),
+        "is_placeholder": is_placeholder(F.col("names")[0]).eqNullSafe(True),
         "known_gender": F.when(gender.isin(1, 2, 3), gender),
         "known_department": F.when(~department.isin("", "unknown"), department),
     }
+    return records.withColumn("names", plain).withColumns(fields)
 
 
-def _links(records: DataFrame, placeholder_profiles: int) -> DataFrame:
-    """Link each record to one record of its name and traits, never to all of them."""
-    keys = F.array_distinct(F.array_compact(F.array("name_key", "other_key")))
-    mentions = records.select("record", F.explode(keys).alias("key"), *_TRAITS)
-    # The windows see one row per combination of traits, however many records bear the name.
-    bearers = Window.partitionBy("key")
-    same_person = Window.partitionBy("key", *(f"settled_{trait}" for trait in _TRAITS))
-
-    def settled(trait: str) -> Column:
-        lowest, highest = F.min(trait).over(bearers), F.max(trait).over(bearers)
-        return F.coalesce(trait, F.when(lowest == highest, lowest))
-
-    anchors = (
-        mentions.groupBy("key", *_TRAITS)
-        .agg(F.min("record").alias("first"), F.count("*").alias("n"))
-        .withColumns({f"settled_{trait}": settled(trait) for trait in _TRAITS})
-        .withColumns(
-            {"anchor": F.min("first").over(same_person), "n": F.sum("n").over(same_person)}
-        )
-        .withColumn("n_profiles", F.count_if(F.col("first") == F.col("anchor")).over(bearers))
-        .where((F.col("n") > 1) & (F.col("n_profiles") < placeholder_profiles))
-        .select("key", *_TRAITS, "anchor")
+def _mentions(records: DataFrame) -> DataFrame:
+    """One row per record and ``spelling``.
+
+    Of two names, the original is the one in another script, or else the second. It may have several
+    display names, but a display name has only one original.
+    """
+    first, second = F.get("names", 0), F.get("names", 1)
+    original = F.when(is_ascii(second) & ~is_ascii(first), first).otherwise(second)
+    return (
+        records.withColumn("spelling", F.explode("names"))
+        .withColumn("known_original", F.nullif(original, F.col("spelling")))
+        .select("record", "spelling", "popularity", *_TRAITS)
     )
-    return Lookup(anchors, ["key", *_TRAITS]).attach(mentions, "inner").select("record", "anchor")
+
+
+def _respelled(mentions: DataFrame) -> DataFrame:
+    """Write a name that has one doubled letter too many as its shorter form."""
+    spelling, block = F.col("spelling"), without_doubled_letters(F.col("spelling")).alias("block")
+    best = F.max("popularity").alias("popularity")
+    spellings = pin(mentions.groupBy("spelling").agg(best, block))
+    shortest = F.min(F.struct(F.length(spelling), spelling, "popularity")).alias("anchor")
+    blocks = spellings.groupBy("block").agg(shortest, F.count("*").alias("n")).where("n > 1")
+    compared = Lookup(blocks, ["block"]).attach(spellings, "inner")
+    shorter = compared.where(_is_like_anchor(_DOUBLING_SCORE_FACTOR))
+    forms = Lookup(shorter.selectExpr("spelling", "anchor.spelling AS shorter"), ["spelling"])
+    return forms.attach(mentions).withColumn("spelling", F.coalesce("shorter", spelling))
+
+
+def _name_links(mentions: DataFrame) -> DataFrame:
+    """Link each record to one record of its name and traits, never to all of them.
+
+    Each missing trait is settled among those who agree in the earlier ones, so namesakes in other
+    departments have no say in it.
+    """
+    scope = ["spelling"]
+    shared = mentions.groupBy(scope).count().where("count > 1").drop("count")
+    mentions = pin(Lookup(shared, scope).matching(mentions))
+    for trait in _TRAITS:
+        only = F.when(F.min(trait) == F.max(trait), F.min(trait)).alias("only")
+        is_open = F.bool_or(F.col(trait).isNull()).alias("is_open")
+        values = mentions.groupBy(scope).agg(only, is_open)
+        settled = Lookup(values.where("is_open AND only IS NOT NULL").drop("is_open"), scope)
+        filled = settled.attach(mentions).withColumn(trait, F.coalesce(trait, "only"))
+        mentions, scope = filled.drop("only"), [*scope, trait]
+    groups = mentions.groupBy(scope).agg(F.min("record").alias("anchor"), F.count("*").alias("n"))
+    return Lookup(groups.where("n > 1"), scope).attach(mentions, "inner").select("record", "anchor")
+
+
+def _typo_links(mentions: DataFrame) -> DataFrame:
+    """Link records whose names are a typo apart, and whose traits and scores bear that out.
+
+    Blocks are narrowed by all that evidence, so each record is compared with just one per block.
+    """
+    score = F.col("popularity")
+    is_telling = (score > 0) & (score != DEFAULT_SCORE)
+    mentions = mentions.where(is_telling & F.length("spelling").between(*_TYPO_LENGTHS))
+    keyed = mentions.select("spelling").distinct().withColumn("key", typo_keys(F.col("spelling")))
+    keyed = pin(keyed).withColumn("key", F.explode("key"))
+    shared = Lookup(keyed.groupBy("key").count().where("count > 1").drop("count"), ["key"])
+    # Bands overlap, so that two scores within the factor always share one.
+    band = F.floor(F.log(_TYPO_SCORE_FACTOR, score))
+    members = Lookup(shared.matching(keyed), ["spelling"]).attach(mentions, "inner")
+    members = members.withColumn("band", F.explode(F.array(band, band + 1)))
+
+    block = ["key", "band", "known_department", "known_gender"]
+    first = F.min(F.struct("spelling", "popularity", "known_original", "record")).alias("anchor")
+    blocks = members.groupBy(block).agg(first, F.max("spelling").alias("last"))
+    compared = Lookup(blocks.where("anchor.spelling < last"), block).attach(members, "inner")
+    agrees = F.coalesce(F.col("known_original") == F.col("anchor.known_original"), F.lit(True))
+    confirmed = compared.where(_is_like_anchor(_TYPO_SCORE_FACTOR) & agrees)
+    return confirmed.selectExpr("record", "anchor.record AS anchor")
+
+
+def _is_like_anchor(score_factor: float) -> Column:
+    """Whether a row's spelling is a typo away from its block's ``anchor``, at a similar score."""
+    ours, theirs = F.col("spelling"), F.col("anchor.spelling")
+    scores = F.col("popularity"), F.col("anchor.popularity")
+    is_close = F.greatest(*scores) <= score_factor * F.least(*scores)
+    return (ours != theirs) & is_close & is_one_typo_apart(ours, theirs)

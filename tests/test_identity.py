@@ -1,7 +1,8 @@
 """Linked names and matched people. All names here are made up."""
 
 import random
-from itertools import pairwise
+from collections import defaultdict
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -70,9 +71,9 @@ def test_matching_joins_variants_and_keeps_namesakes_and_placeholders_apart(fram
     records = [record for person in PEOPLE for record in person]
     raw = frame(PERSON_SCHEMA, records + [records[0]] * 99)
     expected = [
-        (rank, record is person[0], 100 if record is records[0] else 1, *record)
+        (rank, row is person[0], 100 if row is records[0] else 1, *row, row[0] == "Extra")
         for rank, person in enumerate(PEOPLE, start=1)
-        for record in person
+        for row in person
     ]
     assert_same_rows(match_people(raw), expected)
 
@@ -99,11 +100,69 @@ def test_planted_variants_of_sample_people_add_nobody(frame, sample_dir):
     assert_same_rows(distinct_people(frame(PERSON_SCHEMA, originals + variants)), originals)
 
 
+def people_found(frame, records):
+    groups = defaultdict(set)
+    for row in match_people(frame(PERSON_SCHEMA, records)).collect():
+        groups[row.person_rank].add(tuple(row[3:-1]))
+    return {frozenset(group) for group in groups.values()}
+
+
+def test_evidence_decides_and_not_the_key_or_the_number_of_namesakes(frame):
+    people = [
+        [("Jonathan Smith", 2, "Acting", None, 4.0), ("Jonathon Smith", 2, "Acting", None, 4.0)],
+        [("Jonathan Smyth", 2, "Acting", None, 1.0)],
+        [("Anna Lee", 1, "Acting", "Anna Lee", 30.0)],
+        [("Le Ana", 1, "Acting", "Le Ana", 0.6)],
+        [("Li Wei", 2, "Acting", "李伟", 2.0), ("李伟", 0, "Acting", "Wei Li", 2.1)],
+        [("Li Wei", 2, "Acting", "黎威", 2.0)],
+        [("Li Wei", 2, "Acting", "Li Wei", 2.0)],
+        [("Maria Costa", gender, "Acting", None, 5 + n / 10) for n, gender in enumerate([1, 1, 0])],
+        *([("Maria Costa", 2, f"Trade {n}", None, 5.0)] for n in range(60)),
+    ]
+    records = [record for person in people for record in person]
+    assert people_found(frame, records) == set(map(frozenset, people))
+
+
+@pytest.mark.parametrize("size", [500, 20_000])
+def test_precision_and_recall_on_planted_typos_and_namesakes(frame, size):
+    chance, people = random.Random(size), []
+
+    def word():
+        return "".join(chance.choice("bdklmnrst") + chance.choice("aeiou") for _ in range(3))
+
+    def mistyped(name):
+        at = chance.choice([*range(5), *range(7, 12)])
+        one, two = name[at : at + 2]
+        slip = chance.choice([two, f"x{two}", f"{one}x{two}", two + one])
+        return name[:at] + slip + name[at + 2 :]
+
+    given_names = [word() for _ in range(20)]
+    for _ in range(size):
+        name, score = f"{chance.choice(given_names)} {word()}", chance.lognormvariate(0.5, 1)
+        gender, original = chance.choice([1, 2]), chance.choice([None, f"江{len(people)}"])
+        people.append([(name, gender, "Acting", original, score)])
+        if chance.random() < 0.3:
+            people[-1].append((mistyped(name), gender, "Acting", None, score * 1.05))
+        if chance.random() < 0.3:
+            people.append([(name, 3 - gender, "Acting", None, score)])
+            people += [[(name, gender, trade, None, score)] for trade in ("Art", "Crew", "Sound")]
+        if original and chance.random() < 0.3:
+            people.append([(name, gender, "Acting", f"李{len(people)}", score * 2)])
+
+    def pairs(groups):
+        return {frozenset(pair) for group in groups for pair in combinations(group, 2)}
+
+    records = [record for person in people for record in person]
+    true, found = pairs(people), pairs(people_found(frame, records))
+    assert len(true & found) >= 0.98 * len(true)
+    assert len(true & found) >= 0.9 * len(found)
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 def test_matching_accounts_for_every_row(request, spark, data):
     data_dir = request.getfixturevalue(data)
     found = analysis.same_person_matching(spark, data_dir).collect()
-    restored = [row[3:] for row in found for _ in range(row.n_copies)]
+    restored = [row[3:-1] for row in found for _ in range(row.n_copies)]
     assert_same_rows(restored, sql_rows("SELECT * FROM raw_people", data_dir))
     ranks = sorted(row.person_rank for row in found if row.is_primary)
     assert ranks == sorted({row.person_rank for row in found}) == list(range(1, len(ranks) + 1))
