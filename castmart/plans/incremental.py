@@ -69,7 +69,9 @@ class PeopleHistory:
     """
 
     def __init__(self, folder: Folder):
-        self.readings = AppendTable(folder / "readings", f"{_READING_KEYS}, {PERSON_SCHEMA}")
+        self.readings = AppendTable(
+            folder / "readings", f"{_READING_KEYS}, {PERSON_SCHEMA}", sorted_by="observed_at"
+        )
         self.versions = KeyedTable(
             folder / "versions",
             "person_id bigint, version_no bigint, valid_from timestamp_ntz, "
@@ -98,11 +100,10 @@ class PeopleHistory:
     def _repair(self, arrived: DataFrame, batch_id: int) -> None:
         repair = Lookup(arrived.groupBy(_PERSON).agg(F.min("observed_at").alias("since")), _PERSON)
         since, start, end = F.col("since"), F.col("valid_from"), F.col("valid_to")
-        # Nothing before this moment can change, so the scans can skip most of both tables.
-        oldest = overall(repair.table, F.min(since))
-        history = self.versions.read()
-        unsettled = repair.attach(history.where(end.isNull() | (end >= oldest)), "inner")
-        reopened = pin(unsettled.where(end.isNull() | (end >= since)))
+        # Other people's versions are dropped at the scan, so only these are ever shuffled.
+        history = repair.attach(self.versions.read(only=repair), "inner")
+        reopened = pin(history.where(end.isNull() | (end >= since)))
+        closed = history.where(end < since).groupBy(_PERSON)
 
         # The version that was open at that time stands in for all the readings before it.
         carried_over = reopened.where(start < since).select(
@@ -112,13 +113,14 @@ class PeopleHistory:
             *PERSON_FIELDS,
         )
         observed = F.col("observed_at")
-        recent = self.readings.read().where(observed >= oldest)
+        # Nothing before the oldest repair can change, so the scan can skip most readings.
+        recent = self.readings.read().where(observed >= overall(repair.table, F.min(since)))
         replayed = repair.attach(recent, "inner").where(observed >= since).drop("since")
         rows = _corrected(replayed.unionByName(carried_over, allowMissingColumns=True))
         reworked, numbering = concurrently(
             arrived.sparkSession,
             lambda: _versions_of(pin(rows)),
-            lambda: Lookup(_closed_counts(history, reopened, repair.table), _PERSON),
+            lambda: Lookup(closed.agg(F.max("version_no").alias("n_closed")), _PERSON),
         )
         renumbered = numbering.attach(reworked).withColumn(
             "version_no", F.col("version_no") + F.zeroifnull("n_closed")
@@ -202,20 +204,6 @@ def _state_changes(states: LatestTable, latest: DataFrame, batch_id: int) -> Dat
     )
 
 
-def _closed_counts(history: DataFrame, reopened: DataFrame, people: DataFrame) -> DataFrame:
-    """For each of the people, how many of their versions stay as they are."""
-
-    def per_person(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(_PERSON).agg(F.count("*").alias(name))
-
-    return (
-        per_person(history, "n_stored")
-        .join(people, _PERSON, "left_semi")
-        .join(per_person(reopened, "n_reopened"), _PERSON, "left")
-        .selectExpr("person_id", "n_stored - zeroifnull(n_reopened) AS n_closed")
-    )
-
-
 def _corrected(rows: DataFrame) -> DataFrame:
     """Of a person's readings for one moment, only the last correction counts."""
     return last_per_group(rows, ["person_id", "observed_at"], ["reading_id"])

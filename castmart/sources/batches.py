@@ -3,11 +3,15 @@
 Each batch has its own subfolder, which counts only when Spark has marked its write as a
 success. So a batch that failed half-way is invisible and can be written again, and a batch that
 succeeded is not written twice. One writer at a time is assumed.
+
+A table removes only subfolders that the same object wrote. Those of earlier runs are no longer
+read once they are superseded, and are left to whoever looks after retention.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -15,77 +19,151 @@ from pyspark.sql.types import StructType
 from castmart.operators.frames import empty_frame
 from castmart.runtime.folders import Folder, OwnFolder
 
+# An append table merges this many parts of one size into one.
+MERGED_PARTS = 16
+
 _SUCCESS = "_SUCCESS"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_SUBFOLDER = "batch-"
 
 
-class _BatchTable:
+class _Part(NamedTuple):
+    """A subfolder with the batches from ``first`` to ``last``, merged ``level`` times."""
+
+    first: int
+    last: int
+    level: int = 0
+
+    @classmethod
+    def named(cls, name: str) -> _Part:
+        first, *rest = map(int, name.split("-")[1:])
+        return cls(first, *rest or [first])
+
+    @property
+    def name(self) -> str:
+        merged = f"-{self.last:08d}-{self.level}" if self.level else ""
+        return f"batch-{self.first:08d}{merged}"
+
+
+class BatchTable:
+    """Batches that can be read one by one."""
+
     def __init__(self, folder: Folder, schema: str):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
+        self._written: dict[_Part, OwnFolder] = {}
 
     def batch_ids(self, before: int | None = None) -> list[int]:
-        """The finished batches in order, optionally only those below ``before``."""
-        names = self.folder.children_holding(_SUCCESS)
-        found = sorted(int(name.removeprefix(_SUBFOLDER)) for name in names)
-        return [batch_id for batch_id in found if before is None or batch_id < before]
+        """The finished batches in order, optionally only those below ``before``.
+
+        Batches that have been merged go by the last of their ids.
+        """
+        return [part.last for part in self._parts(before)]
 
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Store a batch unless it is already finished, and return it as stored."""
-        target = self._subfolder(batch_id)
-        if not (target / _SUCCESS).exists():
-            df.to(self.schema).write.options(**_MARK_SUCCESS).parquet(target.path, "overwrite")
+        self._store(_Part(batch_id, batch_id), df)
         return self.read_batches([batch_id])
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        spark = self.folder.spark
-        if not batch_ids:
-            return empty_frame(spark, self.schema)
-        paths = [self._subfolder(batch_id).path for batch_id in batch_ids]
-        return spark.read.schema(self.schema).parquet(*paths)
+        return self._read([_Part(batch_id, batch_id) for batch_id in batch_ids])
 
     def size_in_bytes(self, batch_ids: Sequence[int]) -> int:
-        return sum(self._subfolder(batch_id).size_in_bytes() for batch_id in batch_ids)
+        return sum((self.folder / _Part(n, n).name).size_in_bytes() for n in batch_ids)
 
     def includes(self, batch_id: int) -> bool:
         """Whether this batch or a later one has been stored."""
         return any(stored >= batch_id for stored in self.batch_ids())
 
-    def _subfolder(self, batch_id: int) -> Folder:
-        return self.folder / f"{_SUBFOLDER}{batch_id:08d}"
+    def is_first(self, batch_id: int) -> bool:
+        """Whether nothing was stored before this batch."""
+        return not self._parts(before=batch_id)
+
+    def expire(self, before: int) -> None:
+        """Remove the batches below an id, as far as this object wrote them."""
+        self._remove([part for part in self._written if part.last < before])
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The finished parts that no other covers, in order."""
+        finished = map(_Part.named, self.folder.children_holding(_SUCCESS))
+        parts: list[_Part] = []
+        for part in sorted(finished, key=lambda part: (part.first, -part.last)):
+            is_covered = parts and part.first <= parts[-1].last
+            if not is_covered and (before is None or part.last < before):
+                parts.append(part)
+        return parts
+
+    def _store(self, part: _Part, df: DataFrame) -> None:
+        target = self.folder / part.name
+        if not target.exists():
+            self._written[part] = OwnFolder.claim(target)
+        if not (target / _SUCCESS).exists():
+            df.to(self.schema).write.options(**_MARK_SUCCESS).parquet(target.path, "overwrite")
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        spark = self.folder.spark
+        if not parts:
+            return empty_frame(spark, self.schema)
+        paths = [(self.folder / part.name).path for part in parts]
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def _remove(self, parts: Iterable[_Part]) -> None:
+        for part in parts:
+            self._written.pop(part).remove()
 
 
-class AppendTable(_BatchTable):
-    """A table to which each batch adds rows."""
+class AppendTable(BatchTable):
+    """A table to which each batch adds rows.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those below ``before``."""
-        return self.read_batches(self.batch_ids(before))
+    Earlier batches are merged in tiers, so the number of parts to read, and of times that a row
+    is rewritten, grows only with the logarithm of the number of batches. Merged parts are sorted
+    by the column ``sorted_by``, which lets a filter on it skip most of their files.
+    """
 
+    def __init__(self, folder: Folder, schema: str, sorted_by: str | None = None):
+        super().__init__(folder, schema)
+        self.sorted_by = sorted_by
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those ``before`` the newest or the next one."""
+        return self._read(self._parts(before))
 
-class SnapshotTable(_BatchTable):
+    def write(self, batch_id: int, df: DataFrame) -> DataFrame:
+        """Store a batch unless it is already finished, and return its rows that are not merged."""
+        parts = self._parts()
+        if any(part.level and batch_id <= part.last for part in parts):
+            return self._read([])
+        # What the previous batch merged goes only now, so that its readers could finish.
+        self._remove({part for part in self._written if part.last < batch_id} - set(parts))
+        self._merge([part for part in parts if part.last < batch_id])
+        return super().write(batch_id, df)
+
+    def superseded(self) -> list[str]:
+        """The paths of subfolders that have been merged, and that nothing reads any more."""
+        unread = set(self.folder.children_holding(_SUCCESS)) - {part.name for part in self._parts()}
+        return [(self.folder / name).path for name in sorted(unread)]
+
+    def _merge(self, parts: list[_Part]) -> None:
+        while len(parts) >= MERGED_PARTS and parts[-MERGED_PARTS].level == parts[-1].level:
+            tier = parts[-MERGED_PARTS:]
+            merged, rows = _Part(tier[0].first, tier[-1].last, tier[0].level + 1), self._read(tier)
+            self._store(merged, rows.sort(self.sorted_by) if self.sorted_by else rows)
+            parts[-MERGED_PARTS:] = [merged]
+
+
+class SnapshotTable(BatchTable):
     """A table that each batch replaces whole, while readers of the last version carry on.
 
     Of the versions that this object wrote it keeps the newest two. It leaves all others alone.
     """
 
-    def __init__(self, folder: Folder, schema: str):
-        super().__init__(folder, schema)
-        self._written: list[OwnFolder] = []
-
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest below ``before``; empty if there is none."""
-        return self.read_batches(self.batch_ids(before)[-1:])
+        return self._read(self._parts(before)[-1:])
 
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Store the next version and return the newest. A replayed batch changes nothing."""
         if self.includes(batch_id):
             return self.read()
-        target = self._subfolder(batch_id)
-        if not target.exists():
-            self._written.append(OwnFolder.claim(target))
         stored = super().write(batch_id, df)
-        while len(self._written) > 2:
-            self._written.pop(0).remove()
+        self._remove(sorted(self._written)[:-2])
         return stored

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from castmart.operators.history import last_per_group
 from castmart.operators.skew import Lookup
 from castmart.runtime.folders import Folder
-from castmart.sources.batches import AppendTable, SnapshotTable
+from castmart.sources.batches import BatchTable, SnapshotTable
 
 _MAX_CHANGED_SHARE = 0.25
 _MAX_CHANGED_BATCHES = 100
@@ -25,7 +25,7 @@ class _UpsertTable(ABC):
     def __init__(self, folder: Folder, schema: str, change_schema: str, key: Sequence[str]):
         self.key = list(key)
         self.snapshots = SnapshotTable(folder / "snapshots", schema)
-        self.changes = AppendTable(folder / "changes", change_schema)
+        self.changes = BatchTable(folder / "changes", change_schema)
 
     def includes(self, batch_id: int) -> bool:
         """Whether this batch or a later one has been stored."""
@@ -33,7 +33,7 @@ class _UpsertTable(ABC):
 
     def is_first(self, batch_id: int) -> bool:
         """Whether nothing was stored before this batch."""
-        return not self.snapshots.batch_ids(before=batch_id)
+        return self.snapshots.is_first(batch_id)
 
     def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
         """The table now, or as it was before a batch, and all of it or ``only`` some keys."""
@@ -62,6 +62,7 @@ class _UpsertTable(ABC):
             changes = self.changes.read_batches(change_ids).unionByName(new.to(self.changes.schema))
             snapshot = self.snapshots.read_batches(snapshot_ids)
             self.snapshots.write(batch_id, self._overlaid(snapshot, changes))
+            self.changes.expire(before=snapshot_ids[0])
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches of changes since."""

@@ -12,10 +12,12 @@ from castmart.operators.slices import SLICE, Running, split_hot_groups, with_run
 from castmart.plans.feed import scored_readings
 from castmart.plans.people import DEFAULT_THRESHOLDS, SCORE, Thresholds, score
 from castmart.runtime.folders import Folder
+from castmart.runtime.scratch import pin
 from castmart.runtime.threads import concurrently
 from castmart.sources.batches import AppendTable
 from castmart.sources.upserts import LatestTable
 from castmart.streaming.job import StreamJob
+from castmart.streaming.loading import first_arrivals
 
 _ARRIVAL = ("loaded_at", "reading_id")
 # Of the readings that have arrived, the one that is highest in this order sets the tier.
@@ -25,6 +27,9 @@ _PRECEDENCE = ("observed_at", *_ARRIVAL)
 class TierChanges(StreamJob):
     """Appends one alert per change of tier. The source must deliver rows in arrival order.
 
+    Alerts are never withdrawn, so a batch fails if it holds a new reading that should have come
+    before the one in force. Copies of earlier readings may come at any time.
+
     Between batches it remembers one reading per person. Within a batch the readings of a
     much-polled person are spread over many tasks, which a function per key could not do.
     """
@@ -42,6 +47,7 @@ class TierChanges(StreamJob):
         self.alerts = AppendTable(
             folder / "alerts", f"{reading}, from_tier string, to_tier string, {SCORE} decimal(10,4)"
         )
+        self.seen = AppendTable(folder / "seen", "reading_id bigint", sorted_by="reading_id")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return scored_readings(source).select("person_id", *_PRECEDENCE, "popularity")
@@ -53,6 +59,7 @@ class TierChanges(StreamJob):
         )
         concurrently(
             batch.sparkSession,
+            lambda: self.seen.write(batch_id, batch),
             lambda: self.alerts.write(batch_id, self._changes(rows)),
             lambda: self.in_force.write(batch_id, last_per_group(rows, ["person_id"], _PRECEDENCE)),
         )
@@ -65,7 +72,16 @@ class TierChanges(StreamJob):
         if self.in_force.is_first(batch_id):
             return self.in_force.read(before=batch_id)
         people = Lookup(batch.select("person_id").distinct(), ["person_id"])
-        return self.in_force.read(before=batch_id, only=people)
+        remembered = pin(self.in_force.read(before=batch_id, only=people))
+        self._check_order(batch, remembered, batch_id)
+        return remembered
+
+    def _check_order(self, batch: DataFrame, remembered: DataFrame, batch_id: int) -> None:
+        arrival = F.struct(*_ARRIVAL)
+        reached = Lookup(remembered.select("person_id", arrival.alias("reached")), ["person_id"])
+        overtaken = reached.attach(batch, "inner").where(arrival < F.col("reached"))
+        if stray := first_arrivals(overtaken.select("reading_id"), self.seen, batch_id).first():
+            raise ValueError(f"Reading {stray.reading_id} was delivered out of arrival order")
 
     def _changes(self, rows: DataFrame) -> DataFrame:
         order = ["is_new", *_ARRIVAL]

@@ -44,7 +44,9 @@ class DailyDepartmentStats(StreamJob):
         self.max_delay = max_delay
         day = "score_date date, department string"
         self.counted = AppendTable(
-            folder / "counted", f"reading_id bigint, {day}, {SCORE} decimal(10,4)"
+            folder / "counted",
+            f"reading_id bigint, {day}, {SCORE} decimal(10,4)",
+            sorted_by="reading_id",
         )
         self.late = AppendTable(folder / "late", PEOPLE_FEED.schema)
         self.days = SnapshotTable(
@@ -122,7 +124,7 @@ class LiveTopList(StreamJob):
 
     def _updated(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         """The last list brought up to date, or None if fewer than ``k`` places are certain."""
-        if not self.published.batch_ids(before=batch_id):
+        if self.published.is_first(batch_id):
             return None
         previous = self.published.read(before=batch_id).drop("rank")
         touched = Lookup(batch.select("person_id").distinct(), ["person_id"])

@@ -24,7 +24,7 @@ def first_arrivals(batch: DataFrame, stored: AppendTable, batch_id: int) -> Data
     watermark that a copy could slip past. Only its ids in the batch's range are read. Copies
     within the batch are merged before the shuffle.
     """
-    if not stored.batch_ids(before=batch_id):
+    if stored.is_first(batch_id):
         return batch.distinct()
     reading = F.col("reading_id")
     ids = Lookup(batch.select(reading).distinct(), ["reading_id"])
@@ -76,6 +76,7 @@ class ReadingStage(StreamJob):
             "reading_id bigint, person_id bigint, observed_at timestamp_ntz, is_removed boolean, "
             "person_name string, gender string, department string, "
             "popularity_score decimal(10,4), popularity_tier string, has_translated_name boolean",
+            sorted_by="reading_id",
         )
         self.set_aside = AppendTable(folder / "set_aside", PEOPLE_FEED.schema)
 

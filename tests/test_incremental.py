@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from castmart.plans.backfill import WeeklyMart
 from castmart.plans.incremental import CurrentPeople, DepartmentTotals, PeopleHistory
 from castmart.queries import history
 from castmart.queries.statements import statement_of
+from castmart.sources import batches, upserts
 from castmart.sources.batches import AppendTable, SnapshotTable
 from castmart.sources.tables import PEOPLE_FEED
 from castmart.sources.upserts import KeyedTable
@@ -103,6 +105,35 @@ def test_a_half_written_batch_is_invisible_and_is_written_again(spark, folder, t
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
 
 
+@pytest.mark.parametrize("restart_every", [100, 4])
+def test_many_batches_are_read_from_few_parts(spark, folder, tmp_path, monkeypatch, restart_every):
+    monkeypatch.setattr(batches, "MERGED_PARTS", 3)
+    for batch_id in range(29):
+        if batch_id % restart_every == 0:
+            table = AppendTable(folder, "id bigint", sorted_by="id")
+        for replayed in (batch_id, batch_id, batch_id // 2):
+            table.write(replayed, spark.range(replayed, replayed + 1, numPartitions=1))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 7
+    assert_same_rows(table.read(), spark.range(29))
+    assert_same_rows(table.read(before=28), spark.range(28))
+    assert len(list((tmp_path / "job").iterdir())) == 3 + len(table.superseded())
+    assert bool(table.superseded()) == (restart_every < 29)
+
+
+def test_a_history_batch_fetches_only_its_own_people(frame, folder, monkeypatch):
+    def counting(snapshot, changes):
+        fetched.update(row.person_id for row in snapshot.select("person_id").collect())
+        return KeyedTable._overlaid(table.versions, snapshot, changes)
+
+    table, fetched = PeopleHistory(folder), set()
+    monkeypatch.setattr(upserts, "_MAX_CHANGED_SHARE", 100)
+    monkeypatch.setattr(table.versions, "_overlaid", counting)
+    loads = awkward.people_feed(), [reading(200_001, 5, 1.0)], [reading(200_002, 6, 2.0)]
+    for batch_id, rows in enumerate(loads):
+        table.apply(frame(PEOPLE_FEED.schema, rows), batch_id)
+    assert fetched == {1}
+
+
 def test_a_snapshot_table_expires_only_versions_that_it_wrote(spark, folder):
     SnapshotTable(folder, "id bigint").write(0, spark.range(1))
     table = SnapshotTable(folder, "id bigint")

@@ -73,6 +73,19 @@ def test_stops_and_crashes_change_nothing(
     assert_matches_sql(decimals_as_doubles(run().read()), statement_of(query), awkward_dir)
 
 
+def test_a_new_reading_out_of_arrival_order_stops_the_alerts(frame, folder):
+    def deliver(batch_id, *days):
+        times = [datetime(2024, 1, day) for day in days]
+        rows = [(at.day, 1, at, at, False, "a", 1, "Art", "a", float(at.day)) for at in times]
+        TierChanges(folder).apply(frame(PEOPLE_FEED.schema, rows), batch_id)
+
+    deliver(0, 1, 20)
+    deliver(1, 1, 21)
+    with pytest.raises(ValueError, match="Reading 5 was delivered out of arrival order"):
+        deliver(2, 5, 22)
+    assert_same_rows(TierChanges(folder).read().select("reading_id"), [(20,)])
+
+
 def test_late_readings_are_set_aside(spark, folder, awkward_dir):
     arguments = ["stream", "daily-stats", "--data", awkward_dir, "--folder", folder.path]
     assert cli.main(arguments) == cli.SUCCESS
