@@ -5,15 +5,18 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmart.plans.build import LAYERS, build, report_load
+from castmart.plans.build import LAYERS, build
+from castmart.plans.catalog import document_warehouse
+from castmart.plans.comparison import compare_marts
 from castmart.plans.incremental import CurrentPeople, DepartmentTotals, PeopleHistory
 from castmart.plans.marts import MARTS
 from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds
-from castmart.plans.refresh import STAGES, check_warehouse, refresh
+from castmart.plans.refresh import STAGES, Freshness, check_warehouse, refresh
 from castmart.quality.suite import Check
 from castmart.queries.listing import all_queries
 from castmart.runtime.folders import Folder
@@ -64,14 +67,16 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
         stages,
         _extra_checks(args),
         args.single_file,
+        _freshness(args),
     )
-    if "load" in stages:
-        loaded = report_load(warehouse)
+    if loaded := result.loaded:
         _show(loaded.profile, args)
         _show(loaded.gender_audit.orderBy("gender"), args)
         print(f"Rejected lines: {loaded.rejects.count()}")
     for mart in result.built:
         print(f"Built {mart}")
+    if result.freshness:
+        print(f"Freshness: {result.freshness}, the newest file arrived at {result.newest_arrival}")
     for outcome in result.failed_checks:
         print(f"FAILED {outcome}")
     for mart, n_rows in result.exported_rows.items():
@@ -97,6 +102,17 @@ def _inventory(spark: SparkSession, args: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> int:
+    _show(document_warehouse(_warehouse(spark, args)), args)
+    return SUCCESS
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> int:
+    candidate = Warehouse(spark, args.candidate, f"{args.prefix}candidate_")
+    _show(compare_marts(_warehouse(spark, args), candidate), args)
+    return SUCCESS
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     _warehouse(spark, args).register(LAYERS)
     _show(spark.sql(args.statement), args)
@@ -130,12 +146,20 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery | None:
     if args.csv:
-        return Delivery.from_files(spark, args.csv, sep=args.sep, multiLine=args.multi_line)
+        return Delivery.from_files(spark, args.csv)
     if args.lines:
-        return Delivery.from_lines(CSV_LINES.read(spark, args.lines))
+        log = SOURCE_FILES.read(spark, args.lines) if args.check_freshness else None
+        return Delivery.from_lines(CSV_LINES.read(spark, args.lines), log)
     return None
 
 
+def _freshness(args: argparse.Namespace) -> Freshness | None:
+    if not args.check_freshness:
+        return None
+    as_of = args.as_of or datetime.now(UTC).replace(tzinfo=None)
+    return Freshness(as_of, timedelta(days=args.warn_days), timedelta(days=args.error_days))
+
+
 def _extra_checks(args: argparse.Namespace) -> list[Check]:
     return [] if args.expect_rows is None else [Check.row_count("fct_people", args.expect_rows)]
 
@@ -170,10 +194,12 @@ def _parser() -> argparse.ArgumentParser:
     source = refreshing.add_mutually_exclusive_group()
     source.add_argument("--csv", help="a CSV file, or a folder of them")
     source.add_argument("--lines", help="a data folder with the table of delivered lines")
-    refreshing.add_argument("--sep", default=",", help="the separator of the CSV files")
-    refreshing.add_argument("--multi-line", action="store_true", help="fields hold line breaks")
+    refreshing.add_argument("--check-freshness", action="store_true", help="stop a stale source")
+    refreshing.add_argument("--as-of", type=datetime.fromisoformat, help="in UTC; by default now")
+    refreshing.add_argument("--warn-days", type=float, default=Freshness.warn_after.days)
+    refreshing.add_argument("--error-days", type=float, default=Freshness.error_after.days)
     refreshing.add_argument("--exports", help="the folder for the CSV exports")
-    refreshing.add_argument("--single-file", action="store_true", help="one file per export")
+    refreshing.add_argument("--single-file", action="store_true", help="the fact table in one part")
     refreshing.add_argument("--stage", action="append", choices=STAGES, help="run only these")
 
     rebuilding = command(_rebuild, "build again, even what is up to date", located, tiered)
@@ -181,6 +207,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_check, "run the data checks", checked).add_argument("--table", help="only this one")
     command(_inventory, "list the tables and views", located)
+    command(_catalog, "describe every column", located)
+    comparing = command(_compare, "show what another build would change", located)
+    comparing.add_argument("--candidate", required=True, help="the other warehouse's folder")
     command(_sql, "query the warehouse", located).add_argument("statement")
 
     querying = command(_query, "run a ready-made query", printing)

@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The quantifiers are possessive, so matching takes linear time and no stack on long fields.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -19,6 +20,11 @@ def is_well_quoted(line: Column) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line is well quoted but for its last field, which is still open."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
 def has_fields(line: Column, patterns: Iterable[str | None]) -> Column:
     """Whether the line has exactly one field per pattern, each empty or matching it.
 

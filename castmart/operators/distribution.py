@@ -112,9 +112,7 @@ def describe(counts: DataFrame, by: Sequence[str], column: str, *tallies: Column
     slices = sliced.groupBy(*by, SLICE).agg(
         F.sum(COUNT).alias("n_rows"),
         *tallies,
-        *moment_sums(column, scale),
-        F.min(column).alias("lowest"),
-        F.max(column).alias("highest"),
+        *_sums_and_extremes(column, scale),
     )
     subtotals = slices.columns[len(by) + 1 :]
     middle = _middle_slices(slices, by, subtotals)
@@ -127,13 +125,7 @@ def describe(counts: DataFrame, by: Sequence[str], column: str, *tallies: Column
         .withColumn("reached", reached)
         .groupBy(*by, *subtotals)
         .agg(((lower_middle + upper_middle) * exact("0.5")).alias("median"))
-        .withColumns(
-            {
-                "total": from_units(F.col("unit_sum"), scale),
-                "deviation": unit_deviation() / 10**scale,
-            }
-        )
-        .drop("unit_sum", "unit_square_sum")
+        .transform(_with_total_and_deviation, scale)
     )
 
 
@@ -149,22 +141,20 @@ def score_stats(
 
     The columns are called ``<statistic>_<suffix>``. For the others see :func:`describe`.
     """
-    figures = {
-        "avg": rounded_ratio(F.col("total"), F.col("n_values"), digits),
-        "median": F.round("median", digits),
-        "max": F.round("highest", digits),
-        "min": F.round("lowest", digits),
-        "stddev": F.col("deviation").cast(DecimalType(18, digits)),
-        "sum": F.round("total", digits),
-    }
-    return (
-        describe(counts, by, column, *tallies)
-        .withColumns({f"{name}_{suffix}": figure for name, figure in figures.items()})
-        .drop("n_values", "total", "lowest", "highest", "median", "deviation")
-    )
+    described = describe(counts, by, column, *tallies)
+    return _rounded(described, suffix, digits, median=F.round("median", digits))
 
 
-def percentiles(counts: DataFrame, column: str, name: str) -> Lookup:
+def moment_stats(
+    df: DataFrame, by: Sequence[str], column: str, suffix: str, digits: int = 3
+) -> DataFrame:
+    """The figures of :func:`score_stats` but the median, in one aggregation of the rows."""
+    scale = scale_of(df, column)
+    sums = df.withColumn(COUNT, F.lit(1)).groupBy(*by).agg(*_sums_and_extremes(column, scale))
+    return _rounded(_with_total_and_deviation(sums, scale), suffix, digits)
+
+
+def percentiles(counts: DataFrame, column: str, name: str) -> DataFrame:
     """For each value, the share of the other rows that are strictly lower, at 4 decimals.
 
     Ties share a figure, null counts as the highest value and a lone row gets 0.
@@ -172,38 +162,41 @@ def percentiles(counts: DataFrame, column: str, name: str) -> Lookup:
     cumulative = with_cumulative(counts, [], column, {"rows": F.col(COUNT)})
     share = rounded_ratio(F.col("rows_below"), F.col("rows_total") - 1, 4)
     figure = F.zeroifnull(share).cast(DecimalType(5, 4))
-    return Lookup(cumulative.select(column, figure.alias(name)), [column])
+    return cumulative.select(column, figure.alias(name))
 
 
 def with_percentile(df: DataFrame, column: str, name: str) -> DataFrame:
     """Add each row's exact percentile; see :func:`percentiles`."""
-    return percentiles(value_counts(df, [], column), column, name).attach(df)
+    return Lookup(percentiles(value_counts(df, [], column), column, name), [column]).attach(df)
+
 
+def group_norms(counts: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """Each group's ``_mean`` and ``_deviation`` in units of the last digit, from value counts."""
+    mean = ratio(F.col("unit_sum"), F.col("n_values")).alias("_mean")
+    sums = counts.groupBy(*by).agg(*moment_sums(column, scale_of(counts, column)))
+    return sums.select(*by, mean, unit_deviation().alias("_deviation"))
 
-class GroupNorms:
-    """The mean and the deviation of each group, from its value counts."""
 
-    def __init__(self, counts: DataFrame, by: Sequence[str], column: str):
-        scale = scale_of(counts, column)
-        mean = ratio(F.col("unit_sum"), F.col("n_values")).alias("_mean")
-        sums = counts.groupBy(*by).agg(*moment_sums(column, scale))
-        self._lookup = Lookup(sums.select(*by, mean, unit_deviation().alias("_deviation")), by)
-        deviation = F.col("_deviation")
-        distance = (to_units(F.col(column), scale) - F.col("_mean")) / deviation
-        self._zscore = to_score(F.when(deviation > 0, distance).otherwise(0.0), precision=8)
+def zscore_sql(column: str, scale: int) -> str:
+    """The unrounded z-score of a row that has its :func:`group_norms`, as SQL that a view can hold.
 
-    def with_zscore(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the z-score at 4 decimals.
+    It is 0 throughout a group whose deviation is 0 or undefined. In other groups a null value
+    gives null.
+    """
+    return f"if(_deviation > 0, (bigint(`{column}` * {10**scale}) - _mean) / _deviation, 0)"
 
-        It is 0 throughout a group whose deviation is 0 or undefined. In other groups a null
-        value gives null.
-        """
-        return self._lookup.attach(rows).withColumn(name, self._zscore).drop("_mean", "_deviation")
 
+def with_zscore(
+    df: DataFrame, by: Sequence[str], column: str, name: str, precision: int = 14
+) -> DataFrame:
+    """Add each row's distance from its group's mean in sample standard deviations, at 4 decimals.
 
-def with_zscore(df: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add each row's distance from its group's mean, in sample standard deviations."""
-    return GroupNorms(value_counts(df, by, column), by, column).with_zscore(df, name)
+    A z-score stays under the square root of its group's size, so the default ``precision`` holds
+    that of any table.
+    """
+    norms = Lookup(group_norms(value_counts(df, by, column), by, column), by)
+    zscore = to_score(F.expr(zscore_sql(column, scale_of(df, column))), precision)
+    return norms.attach(df).withColumn(name, zscore).drop("_mean", "_deviation")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
@@ -300,6 +293,30 @@ def distribution_distance(
     )
 
 
+def _sums_and_extremes(column: str, scale: int) -> list[Column]:
+    extremes = F.min(column).alias("lowest"), F.max(column).alias("highest")
+    return [*moment_sums(column, scale), *extremes]
+
+
+def _with_total_and_deviation(sums: DataFrame, scale: int) -> DataFrame:
+    total, deviation = from_units(F.col("unit_sum"), scale), unit_deviation() / 10**scale
+    figures = sums.withColumns({"total": total, "deviation": deviation})
+    return figures.drop("unit_sum", "unit_square_sum")
+
+
+def _rounded(described: DataFrame, suffix: str, digits: int, **further: Column) -> DataFrame:
+    figures = {
+        "avg": rounded_ratio(F.col("total"), F.col("n_values"), digits),
+        **further,
+        "max": F.round("highest", digits),
+        "min": F.round("lowest", digits),
+        "stddev": F.col("deviation").cast(DecimalType(18, digits)),
+        "sum": F.round("total", digits),
+    }
+    named = described.withColumns({f"{name}_{suffix}": value for name, value in figures.items()})
+    return named.drop("n_values", "total", "lowest", "highest", "deviation", *further)
+
+
 def _middle_slices(slices: DataFrame, by: Sequence[str], subtotals: Sequence[str]) -> DataFrame:
     """The slices that hold a group's middle values, with its totals and the count ``n_before``."""
     group = Window.partitionBy(*by).orderBy(SLICE)

@@ -3,36 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.functions.numbers import Number, exact
-from castmart.functions.text import contains_text
 
 
-def facet_filter(df: DataFrame, facets: Mapping[str, Collection[object] | None]) -> DataFrame:
-    """Keep rows whose value is among the chosen ones in every column. No choice allows all."""
-    for column, chosen in facets.items():
-        if chosen:
-            df = df.where(F.col(column).isin(list(chosen)))
-    return df
+def in_facets(facets: Mapping[str, Collection[object] | None]) -> Column:
+    """Whether a row's value is among the chosen ones in every column. No choice allows all."""
+    tests = [F.col(column).isin(list(chosen)) for column, chosen in facets.items() if chosen]
+    return reduce(and_, tests, F.lit(True))
 
 
-def range_filter(
-    df: DataFrame, column: str, low: Number | None = None, high: Number | None = None
-) -> DataFrame:
-    """Keep rows from ``low`` to ``high`` inclusive. A missing bound is open; null fails any."""
-    if low is not None:
-        df = df.where(F.col(column) >= exact(low))
-    if high is not None:
-        df = df.where(F.col(column) <= exact(high))
-    return df
-
-
-def search(df: DataFrame, column: str, text: str) -> DataFrame:
-    """Keep rows whose column holds ``text`` literally, in any case."""
-    return df.where(contains_text(F.col(column), F.lit(text)))
+def in_range(column: str, low: Number | None = None, high: Number | None = None) -> Column:
+    """Whether a value is from ``low`` to ``high``. A missing bound is open; null fails any."""
+    above = F.lit(True) if low is None else F.col(column) >= exact(low)
+    return above if high is None else above & (F.col(column) <= exact(high))
 
 
 def min_size(groups: DataFrame, size: str, at_least: int) -> DataFrame:

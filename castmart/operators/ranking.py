@@ -44,18 +44,36 @@ def with_row_numbers(df: DataFrame, order: Order, numberings: Sequence[Numbering
     n_slices = slices_for(df)
     if n_slices == 1:
         return _number_in_windows(df, order, numberings)
-    sliced = range_slices(df, order, n_slices).withColumn(_PLACE, F.monotonically_increasing_id())
-    keys: dict[str, list[str]] = {}
+    values, keyed = {}, []
+    for numbering in numberings:
+        own = {f"_{numbering.name}_key{at}": _column(key) for at, key in enumerate(numbering.by)}
+        values |= own
+        keyed.append(numbering._replace(by=list(own)))
+    sliced = with_slice_ids(range_slices(df, order, n_slices).withColumns(values), keyed)
+    return _shift_ids(pin(sliced), keyed, df.columns)
+
+
+def with_slice_ids(sliced: DataFrame, numberings: Sequence[Numbering]) -> DataFrame:
+    """Give sorted slices ids that are consecutive within each group, for groups named by columns.
+
+    :func:`slice_offsets` turns them into row numbers.
+    """
+    sliced = sliced.withColumn(_PLACE, F.monotonically_increasing_id())
     for name, by, _ in numberings:
-        values = {f"_{name}_key{at}": _column(key) for at, key in enumerate(by)}
-        keys[name] = list(values)
-        if values:
+        if by:
             # A group's rows now lie next to each other, and a task's ids are consecutive.
-            regrouped = sliced.withColumns(values).sortWithinPartitions(*values, _PLACE)
+            regrouped = sliced.sortWithinPartitions(*by, _PLACE)
             sliced = regrouped.withColumn(name, F.monotonically_increasing_id())
         else:
             sliced = sliced.withColumn(name, F.col(_PLACE))
-    return _shift_ids(pin(sliced.drop(_PLACE)), numberings, keys, df.columns)
+    return sliced.drop(_PLACE)
+
+
+def slice_offsets(sliced: DataFrame, numberings: Sequence[Numbering]) -> DataFrame:
+    """One row per slice and key: ``_<name>_shift``, which each id needs added, and group sizes."""
+    first_ids = [F.min(name).alias(f"_{name}_shift") for name, _, _ in numberings]
+    cells = sliced.groupBy(*_cell(numberings)).agg(F.count("*").alias("_rows"), *first_ids)
+    return cells.withColumns(_offset_windows(numberings))
 
 
 def with_row_number(df: DataFrame, order: Order, name: str, by: Grouping = ()) -> DataFrame:
@@ -70,7 +88,21 @@ def with_row_number(df: DataFrame, order: Order, name: str, by: Grouping = ()) -
     keys = {f"_key{at}": _column(key) for at, key in enumerate(by)}
     ids = {name: F.monotonically_increasing_id()}
     sliced = pin(range_slices(df, [*by, *order], n_slices).withColumns(keys | ids))
-    return _shift_ids(sliced, [Numbering(name)], {name: list(keys)}, df.columns)
+    return _shift_ids(sliced, [Numbering(name, list(keys))], df.columns)
+
+
+def with_row_number_where(df: DataFrame, order: Order, name: str, condition: Column) -> DataFrame:
+    """The rows that meet a condition, with the numbers that they have among all rows.
+
+    All rows are sorted once, but only those are written out. The rest of a slice is just counted.
+    """
+    ids = range_slices(df, order, slices_for(df)).withColumn(name, F.monotonically_increasing_id())
+    shift, chosen = f"_{name}_shift", F.when(condition, F.struct(*df.columns, name)).alias("row")
+    kept = pin(ids.groupBy(SLICE, chosen).agg(F.count("*").alias("n"), F.min(name).alias("first")))
+    slices = kept.groupBy(SLICE).agg(F.sum("n").alias("_rows"), F.min("first").alias(shift))
+    offsets = F.broadcast(slices.withColumns(_offset_windows([Numbering(name)])))
+    rows = kept.where("row IS NOT NULL").join(offsets, SLICE).select("row.*", shift)
+    return rows.withColumn(name, F.col(name) + F.col(shift)).drop(shift)
 
 
 def with_row_number_at(
@@ -80,7 +112,8 @@ def with_row_number_at(
 
     ``lead`` is a fixed-point value that never falls along ``order``, nulls last. The result has
     at least the rows whose ``lead`` is in the one-column frame ``values``. Rows with any other
-    value can't come between two rows that share one, so they are only counted, not sorted.
+    value can't come between two rows that share one, so they are only counted, not sorted. That
+    pays for a bounded number of values. For a share of all rows use :func:`with_row_number_where`.
     """
     if df.count() <= FULL_SORT_ROWS:
         return with_row_number(df, order, name)
@@ -158,29 +191,36 @@ def _number_in_windows(df: DataFrame, order: Order, numberings: Sequence[Numberi
     return placed.select(*df.columns, *columns)
 
 
-def _shift_ids(
-    sliced: DataFrame, numberings: Sequence[Numbering], keys: dict[str, list[str]], keep: list[str]
-) -> DataFrame:
+def _shift_ids(sliced: DataFrame, numberings: Sequence[Numbering], keep: list[str]) -> DataFrame:
     """Turn each task's own ids into row numbers, from one summary row per slice and key."""
-    cell = [SLICE, *(key for own in keys.values() for key in own)]
-    first_ids = [F.min(name).alias(f"_{name}_shift") for name in keys]
-    figures, results = {}, []
+    results = []
     for name, _, size in numberings:
+        results.append((F.col(name) + F.col(f"_{name}_shift")).alias(name))
+        results += [size] if size else []
+    offsets, cell = slice_offsets(sliced, numberings), _cell(numberings)
+    if cell == [SLICE]:
+        # Without keys there is exactly one row per slice.
+        return sliced.join(F.broadcast(offsets), SLICE).select(*keep, *results)
+    return Lookup(offsets, cell).attach(sliced).select(*keep, *results)
+
+
+def _cell(numberings: Sequence[Numbering]) -> list[str]:
+    return [SLICE, *dict.fromkeys(key for numbering in numberings for key in numbering.by)]
+
+
+def _offset_windows(numberings: Sequence[Numbering]) -> dict[str, Column]:
+    """From each cell's ``_rows`` and its first id, held in the shift column, to the true shift."""
+    figures = {}
+    for name, by, size in numberings:
         shift = f"_{name}_shift"
-        group = Window.partitionBy(*keys[name]).orderBy(SLICE)
+        group = Window.partitionBy(*by).orderBy(SLICE)
         rows_before = F.sum("_rows").over(group.rangeBetween(Window.unboundedPreceding, -1))
         first_id = F.min(shift).over(group.rangeBetween(Window.currentRow, Window.currentRow))
         figures[shift] = F.zeroifnull(rows_before) + 1 - first_id
-        results.append((F.col(name) + F.col(shift)).alias(name))
         if size:
             whole = group.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             figures[size] = F.sum("_rows").over(whole)
-            results.append(size)
-    cells = sliced.groupBy(*cell).agg(F.count("*").alias("_rows"), *first_ids).withColumns(figures)
-    if cell == [SLICE]:
-        # Without keys there is exactly one row per slice.
-        return sliced.join(F.broadcast(cells), SLICE).select(*keep, *results)
-    return Lookup(cells, cell).attach(sliced).select(*keep, *results)
+    return figures
 
 
 def _column(key: Column | str) -> Column:

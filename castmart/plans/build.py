@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from castmart.operators.aggregates import audit, profile
+from castmart.operators.skew import fits_broadcast
+from castmart.plans import standings
 from castmart.plans.marts import LISTS, MARTS, SUMMARIES, Census
-from castmart.plans.people import (
-    DEFAULT_THRESHOLDS,
-    STAGING_COLUMNS,
-    STANDING_COLUMNS,
-    TIER,
-    Thresholds,
-    standings,
-)
+from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds, with_tier
 from castmart.runtime.scratch import scratch_scope
 from castmart.runtime.threads import concurrently, for_each
 from castmart.sources.deliveries import Delivery
 from castmart.sources.tables import PERSON_FIELDS
-from castmart.sources.warehouse import MissingTableError, Warehouse
+from castmart.sources.warehouse import PREFIX, MissingTableError, Warehouse
 
 LAYERS = ("raw", "main_staging", "main_intermediate", "main_marts")
 
@@ -31,8 +27,13 @@ INTERMEDIATE = "main_intermediate.int_people_enriched"
 REJECTS = "audit.rejected_lines"
 LOAD_PROFILE = "audit.load_profile"
 GENDER_AUDIT = "audit.gender_audit"
-# Both views read this table. Without it, every query on them would sort all people again.
-STANDINGS = "internal.people_standings"
+ARRIVALS = "audit.arrivals"
+# Both views read the ranking stored here. Without it, every query on them would sort all people.
+RANKING_LAYER = "internal"
+
+
+class StaleMartsError(MissingTableError):
+    """The marts were built from an earlier load than the one in the raw table."""
 
 
 class LoadReport(NamedTuple):
@@ -59,13 +60,19 @@ def gender_audit(raw: DataFrame) -> DataFrame:
 
 
 def load(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Replace the raw table with a delivery's records and return it. The rejects are kept too."""
-    raw, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.store(RAW, delivery.records),
-        lambda: warehouse.store(REJECTS, delivery.rejects),
-    )
-    return raw
+    """Replace the raw table with a delivery's records and return it. The rejects are kept too.
+
+    Views that have been published show the new load at once. The marts stay as they are, and are
+    stale until the next build.
+    """
+    stamp = uuid.uuid4().hex
+    tables = {RAW: delivery.records, REJECTS: delivery.rejects, ARRIVALS: delivery.arrivals}
+    given = [name for name, rows in tables.items() if rows is not None]
+    spark = warehouse.spark
+    stored = for_each(spark, lambda name: warehouse.store(name, tables[name], stamp), given)
+    if warehouse.stamp(STAGING):
+        _rank(warehouse, stamp)
+    return stored[RAW]
 
 
 def report_load(warehouse: Warehouse) -> LoadReport:
@@ -95,41 +102,78 @@ def build(
     chosen = list(only)
     if unknown := set(chosen) - set(MARTS):
         raise ValueError(f"Unknown marts: {', '.join(sorted(unknown))}")
-    raw = warehouse.table(RAW).select(*PERSON_FIELDS)
     load_stamp = warehouse.stamp(RAW)
+    if load_stamp is None:
+        raise MissingTableError(f"{RAW} has not been loaded in {warehouse.root.path}")
     mart_stamp = f"{load_stamp} high={thresholds.high:f} medium={thresholds.medium:f}"
 
-    def is_stale(table: str, stamp: str) -> bool:
+    def is_due(table: str, stamp: str) -> bool:
         return force or warehouse.stamp(table) != stamp
 
+    ranking = [standings.SLICES, *standings.SIDE_TABLES]
+    if any(is_due(f"{RANKING_LAYER}.{name}", load_stamp) for name in ranking):
+        _rank(warehouse, load_stamp)
+    _publish_views(warehouse, thresholds)
+    due = [mart for mart in chosen if is_due(qualified(mart), mart_stamp)]
     with scratch_scope():
-        if is_stale(STANDINGS, load_stamp):
-            warehouse.store(STANDINGS, standings(raw), load_stamp)
-        _publish_views(warehouse, thresholds)
-        stale = [mart for mart in chosen if is_stale(qualified(mart), mart_stamp)]
-        _store_marts(warehouse, stale, mart_stamp)
-    return stale
+        _store_marts(warehouse, due, thresholds, mart_stamp)
+    return due
+
+
+def is_stale(warehouse: Warehouse, model: str) -> bool:
+    """Whether a model stems from another load than the raw table, even one with the same rows."""
+    load_stamp, _, _ = (warehouse.stamp(qualified(model)) or "").partition(" ")
+    return load_stamp != warehouse.stamp(RAW)
+
+
+def last_build(warehouse: Warehouse) -> str:
+    """The stamp of the six marts. Fails unless they come from one and the same build."""
+    stamps = {mart: warehouse.stamp(qualified(mart)) for mart in MARTS}
+    if missing := [mart for mart, stamp in stamps.items() if stamp is None]:
+        raise MissingTableError(f"{', '.join(missing)}: not built in {warehouse.root.path}")
+    if len(set(stamps.values())) > 1:
+        raise MissingTableError(f"The last build of {warehouse.root.path} did not finish")
+    return stamps[MARTS[0]]
+
+
+def current_build(warehouse: Warehouse) -> str:
+    """As :func:`last_build`, but it also fails if there has been a load since."""
+    stamp = last_build(warehouse)
+    if is_stale(warehouse, MARTS[0]):
+        raise StaleMartsError(f"The marts of {warehouse.root.path} are stale; build them again")
+    return stamp
 
 
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """All six marts. Fails unless they are complete and come from one and the same build."""
-    tables = {mart: warehouse.table(qualified(mart)) for mart in MARTS}
-    if len({warehouse.stamp(qualified(mart)) for mart in MARTS}) > 1:
-        raise MissingTableError(f"The last build of {warehouse.root.path} did not finish")
-    return tables
+    last_build(warehouse)
+    return {mart: warehouse.table(qualified(mart)) for mart in MARTS}
+
+
+def _rank(warehouse: Warehouse, stamp: str) -> None:
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return warehouse.store(f"{RANKING_LAYER}.{name}", rows, stamp)
+
+    with scratch_scope():
+        standings.rank_people(warehouse.table(RAW).select(*PERSON_FIELDS), store)
 
 
 def _publish_views(warehouse: Warehouse, thresholds: Thresholds) -> None:
-    tier = f"{thresholds.tier_sql()} AS {TIER}"
-    enriched_columns = [*STAGING_COLUMNS, tier, *STANDING_COLUMNS]
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.publish_view(STAGING, STANDINGS, STAGING_COLUMNS),
-        lambda: warehouse.publish_view(INTERMEDIATE, STANDINGS, enriched_columns),
-    )
+    def is_small(side: str) -> bool:
+        name = f"{RANKING_LAYER}.{side}"
+        return fits_broadcast(warehouse.table(name), warehouse.size_in_bytes(name))
+
+    ranking, small = PREFIX + RANKING_LAYER, list(filter(is_small, standings.SIDE_TABLES))
+    views = {
+        STAGING: standings.staging_sql(ranking, small),
+        INTERMEDIATE: standings.enriched_sql(ranking, small, thresholds),
+    }
+    for_each(warehouse.spark, lambda name: warehouse.publish_view(name, views[name]), views)
 
 
-def _store_marts(warehouse: Warehouse, marts: list[str], stamp: str) -> None:
+def _store_marts(
+    warehouse: Warehouse, marts: list[str], thresholds: Thresholds, stamp: str
+) -> None:
     spark, enriched = warehouse.spark, warehouse.table(INTERMEDIATE)
 
     def store(mart: str, rows: DataFrame) -> None:
@@ -140,7 +184,8 @@ def _store_marts(warehouse: Warehouse, marts: list[str], stamp: str) -> None:
 
     def store_summaries() -> None:
         if summaries := SUMMARIES.keys() & marts:
-            census = Census.of_everyone(enriched)
+            people = with_tier(warehouse.table(f"{RANKING_LAYER}.{standings.SLICES}"), thresholds)
+            census = Census.of_everyone(enriched, people)
             for_each(spark, lambda mart: store(mart, SUMMARIES[mart](census)), summaries)
 
     concurrently(spark, store_summaries, store_lists)

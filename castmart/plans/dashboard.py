@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.functions.numbers import Number, ratio
+from castmart.functions.text import contains_text
 from castmart.operators.aggregates import compare_to_group
 from castmart.operators.distribution import describe, value_counts
-from castmart.operators.filters import facet_filter, range_filter, search
+from castmart.operators.filters import in_facets, in_range
 from castmart.operators.ranking import page, top_k
 from castmart.plans.marts import FACETS
 from castmart.plans.people import SCORE, career_seniority, is_underrepresented, rank_order
@@ -23,22 +24,31 @@ def calculated_fields(people: DataFrame) -> DataFrame:
     return people.select(*CARD, career_seniority(), is_underrepresented())
 
 
-def filter_people(
-    people: DataFrame,
+def passes_filters(
     departments: Collection[str] | None = None,
     genders: Collection[str] | None = None,
     tiers: Collection[str] | None = None,
     min_score: Number | None = None,
     max_score: Number | None = None,
-) -> DataFrame:
-    """The people who pass every given filter. An omitted filter lets everyone through."""
-    chosen = facet_filter(people, dict(zip(FACETS, (departments, genders, tiers))))
-    return range_filter(chosen, SCORE, min_score, max_score)
+) -> Column:
+    """Whether a person passes every given filter. An omitted filter lets everyone through."""
+    facets = dict(zip(FACETS, (departments, genders, tiers)))
+    return in_facets(facets) & in_range(SCORE, min_score, max_score)
+
+
+def name_holds(text: str) -> Column:
+    """Whether a person's display name holds ``text`` literally, in any case."""
+    return contains_text(F.col("person_name"), F.lit(text))
+
+
+def filter_people(people: DataFrame, **filters: object) -> DataFrame:
+    """The people who pass the filters; see :func:`passes_filters`."""
+    return people.where(passes_filters(**filters))
 
 
 def search_people(people: DataFrame, text: str) -> DataFrame:
     """The people whose display name holds ``text``."""
-    return search(people, "person_name", text)
+    return people.where(name_holds(text))
 
 
 def browse(

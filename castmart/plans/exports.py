@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from castmart.operators.frames import stack
 from castmart.plans.build import stored_marts
+from castmart.plans.marts import MARTS
 from castmart.runtime.folders import Folder
 from castmart.runtime.threads import for_each
-from castmart.sources.csv_files import read_export, write_csv
+from castmart.sources.csv_files import read_export
+from castmart.sources.releases import Release
 from castmart.sources.warehouse import Warehouse
 
 # How people who open an export expect to find its rows.
@@ -22,30 +24,49 @@ _READING_ORDER = {
     "dim_gender_stats": ["-n_people", "gender"],
     "mart_department_gender_matrix": ["department", "gender"],
 }
-_SCORE_COLUMNS = ("popularity_score", "avg_popularity", "avg_popularity_score")
+_SCORE_COLUMNS = ("popularity", "popularity_score", "avg_popularity", "avg_popularity_score")
 _NAME_COLUMNS = ("person_name", "top_person_name")
 
 
-def export_marts(
-    warehouse: Warehouse, export_dir: str, single_file: bool = False
+def export_name(mart: str) -> str:
+    """What a mart is published as: a plain file, or for the fact table a folder of parts."""
+    return f"{mart}.csv"
+
+
+def stage_marts(
+    marts: Mapping[str, DataFrame], release: Release, single_file: bool = False
 ) -> dict[str, int]:
-    """Replace the export of each stored mart, and return how many rows each holds."""
-    tables, folder = stored_marts(warehouse), Folder(warehouse.spark, export_dir)
+    """Add marts to a release, and return how many rows each holds.
+
+    With ``single_file`` the fact table has just one part, which one task then has to write.
+    """
 
-    def export(mart: str) -> int:
+    def stage(mart: str) -> int:
         order = [F.expr(key) for key in _READING_ORDER.get(mart, [])]
-        return write_csv(tables[mart], (folder / mart).path, single_file, order)
+        if mart == "fct_people":
+            return release.add_parts(export_name(mart), marts[mart], single_file, order)
+        return release.add_file(export_name(mart), marts[mart], order)
 
-    return for_each(warehouse.spark, export, tables)
+    return for_each(release.folder.spark, stage, marts)
+
+
+def export_marts(
+    warehouse: Warehouse, export_dir: str, single_file: bool = False
+) -> dict[str, int]:
+    """Publish the stored marts without any check, and return how many rows each holds."""
+    marts, release = stored_marts(warehouse), Release(Folder(warehouse.spark, export_dir))
+    row_counts = stage_marts(marts, release, single_file)
+    release.publish()
+    return row_counts
 
 
 def exported_marts(warehouse: Warehouse, export_dir: str) -> dict[str, DataFrame]:
     """Read back those exports that exist, with the column types of the stored marts."""
-    folder = Folder(warehouse.spark, export_dir)
+    places = {mart: Folder(warehouse.spark, export_dir) / export_name(mart) for mart in MARTS}
     return {
-        mart: read_export(warehouse.spark, (folder / mart).path, table.schema)
+        mart: read_export(warehouse.spark, places[mart].path, table.schema)
         for mart, table in stored_marts(warehouse).items()
-        if (folder / mart).exists()
+        if places[mart].exists()
     }
 
 

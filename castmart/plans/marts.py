@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from castmart.operators.distribution import COUNT, merge_counts, score_stats, va
 from castmart.operators.ranking import top_k
 from castmart.plans.people import ENRICHED_COLUMNS, GENDERS, SCORE, TIER, rank_keys, rank_order
 from castmart.runtime.scratch import pin
+from castmart.runtime.threads import concurrently
 
 FACETS = ("department", "gender", TIER)
 
@@ -42,14 +44,17 @@ class Census:
         return cls(people.select(*FACETS, SCORE, F.lit(1).alias(COUNT)), people)
 
     @classmethod
-    def of_everyone(cls, enriched: DataFrame) -> Census:
+    def of_everyone(cls, enriched: DataFrame, unranked: DataFrame | None = None) -> Census:
         """For several marts on the whole enriched model.
 
-        The headcounts are added up once for all of them, and the ranks pick out the leaders.
+        The headcounts are added up once for all of them, and the ranks pick out the leaders. Pass
+        the same people as ``unranked`` if they are cheaper to read without their ranks.
         """
-        counts = pin(value_counts(enriched, FACETS, SCORE))
         is_leader = "popularity_rank_in_department = 1 OR popularity_rank_in_gender = 1"
-        return cls(counts, enriched.where(is_leader), is_tallied=True)
+        leading = enriched.where(is_leader).select("person_sk", "person_name", *FACETS)
+        parts = value_counts(unranked or enriched, FACETS, SCORE), leading
+        pinned = concurrently(enriched.sparkSession, *(partial(pin, part) for part in parts))
+        return cls(*pinned, is_tallied=True)
 
 
 def fact_people(enriched: DataFrame) -> DataFrame:

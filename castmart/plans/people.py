@@ -15,16 +15,7 @@ from castmart.functions.categories import band, categorize_score, decode, fill_m
 from castmart.functions.numbers import Number, to_score
 from castmart.functions.reuse import built_once
 from castmart.functions.text import differs, trim_spaces
-from castmart.operators.distribution import GroupNorms, merge_counts, percentiles, value_counts
-from castmart.operators.ranking import (
-    Numbering,
-    with_row_number,
-    with_row_number_at,
-    with_row_numbers,
-    with_top_fraction,
-)
-from castmart.runtime.scratch import pin
-from castmart.runtime.threads import concurrently
+from castmart.operators.ranking import with_row_number, with_row_number_at, with_row_number_where
 
 SCORE = "popularity_score"
 TIER = "popularity_tier"
@@ -158,13 +149,13 @@ def clean(raw: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFr
     In place of a rank they carry the keys that decide it. That is enough for aggregates and top
     lists, which then need not pay for sorting everyone.
     """
-    return with_tier(raw.select(*_cleaned_fields(), *_rank_key_fields()), thresholds)
+    return with_tier(raw.select(*cleaned_fields(), *_rank_key_fields()), thresholds)
 
 
 def stage(raw: DataFrame) -> DataFrame:
     """The staging model: typed people whose key ``person_sk`` runs from 1 in rank order."""
     keyed = with_row_number(raw, raw_rank_order(), "person_sk")
-    return keyed.select("person_sk", *_cleaned_fields())
+    return keyed.select("person_sk", *cleaned_fields())
 
 
 def stage_around(raw: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -174,40 +165,16 @@ def stage_around(raw: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     scores = wanted.select(-F.col(SCORE))
     keyed = with_row_number_at(raw, raw_rank_order(), "person_sk", -score(), scores)
-    return keyed.select("person_sk", *_cleaned_fields())
-
+    return keyed.select("person_sk", *cleaned_fields())
 
-def standings(raw: DataFrame) -> DataFrame:
-    """Staged people with their ranks, percentile, z-score, top flag and group sizes.
-
-    This is the costly part of enrichment, and none of it depends on the tier thresholds. The
-    people are shuffled once. The other figures come from one count of scores, made alongside.
-    """
-    spark = raw.sparkSession
-    numberings = [
-        Numbering("person_sk", size="n_people"),
-        Numbering("popularity_rank_in_department", [department()], "department_size"),
-        Numbering("popularity_rank_in_gender", [gender_label()], "gender_size"),
-    ]
-
-    def score_figures() -> list:
-        counts = pin(value_counts(raw.select(department(), score()), ["department"], SCORE))
-        return concurrently(
-            spark,
-            lambda: percentiles(merge_counts(counts, [], SCORE), SCORE, "popularity_percentile"),
-            lambda: GroupNorms(counts, ["department"], SCORE),
-        )
 
-    ranked, (by_score, by_department) = concurrently(
-        spark, lambda: with_row_numbers(raw, raw_rank_order(), numberings), score_figures
-    )
-    # Rounding keeps the order of the scores, so the key is also the overall rank.
-    overall_rank = F.col("person_sk").alias("popularity_rank_overall")
-    numbers = [name for numbering in numberings for name in (numbering.name, numbering.size)]
-    people = ranked.select(*numbers, overall_rank, *_cleaned_fields())
-    people = by_department.with_zscore(by_score.attach(people), "popularity_zscore_in_department")
-    people = with_top_fraction(people, "person_sk", "is_top_1_pct", size=F.col("n_people"))
-    return people.select(*STAGING_COLUMNS, *STANDING_COLUMNS)
+def stage_where(raw: DataFrame, condition: Column) -> DataFrame:
+    """The tiered people who meet a condition on their cleaned fields, with their ``person_sk``."""
+    # Only the raw fields and the verdict are sorted. The few who are chosen are cleaned again.
+    cleaned = with_tier(raw.select(F.struct("*").alias("raw"), *cleaned_fields()))
+    marked = cleaned.select("raw.*", condition.alias("is_chosen"))
+    keyed = with_row_number_where(marked, raw_rank_order(), "person_sk", F.col("is_chosen"))
+    return with_tier(keyed.select("person_sk", *cleaned_fields()))
 
 
 def with_tier(people: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -215,13 +182,9 @@ def with_tier(people: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) ->
     return people.withColumn(TIER, thresholds.tier(F.col(SCORE)))
 
 
-def enrich(raw: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The intermediate model: :func:`standings` and the tier."""
-    return with_tier(standings(raw), thresholds).select(*ENRICHED_COLUMNS)
-
-
 @built_once
-def _cleaned_fields() -> tuple[Column, ...]:
+def cleaned_fields() -> tuple[Column, ...]:
+    """From a raw row: all columns of the staging model but its key."""
     return (
         person_name(),
         trim_spaces(F.col("original_name")).alias("original_name"),

@@ -2,34 +2,61 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
-
-from castmart.plans.build import build, load, qualified, stored_marts
+from datetime import datetime, timedelta
+
+from castmart.plans.build import (
+    ARRIVALS,
+    RAW,
+    LoadReport,
+    build,
+    current_build,
+    load,
+    qualified,
+    report_load,
+    stored_marts,
+)
 from castmart.plans.charts import chart_series
-from castmart.plans.exports import export_marts
+from castmart.plans.exports import stage_marts
 from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds
+from castmart.quality import checks
 from castmart.quality.people import standard_suite
 from castmart.quality.suite import Check, Outcome, QualityReport, run_checks
 from castmart.runtime.folders import Folder
 from castmart.runtime.threads import concurrently
-from castmart.sources.csv_files import write_csv
 from castmart.sources.deliveries import Delivery
+from castmart.sources.releases import Release
 from castmart.sources.warehouse import Warehouse
 
 STAGES = ("load", "build", "check", "export", "charts")
-CHARTS_EXPORT = "chart_datasets"
+CHARTS_EXPORT = "chart_datasets.csv"
+
+_LAST_CHECK = "_last_check.json"
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Freshness:
+    """How old the newest loaded file may be at ``as_of``, a time in UTC without a zone."""
+
+    as_of: datetime
+    warn_after: timedelta = timedelta(days=7)
+    error_after: timedelta = timedelta(days=30)
+
+
 @dataclass
 class RefreshResult:
     """What a refresh did. A field stays empty if its stage did not run."""
 
+    loaded: LoadReport | None = None
     built: list[str] = field(default_factory=list)
     failed_checks: list[Outcome] = field(default_factory=list)
+    newest_arrival: datetime | None = None
+    freshness: str | None = None
     exported_rows: dict[str, int] = field(default_factory=dict)
 
 
@@ -41,46 +68,100 @@ def check_warehouse(
     return run_checks(warehouse.spark, lambda name: warehouse.table(qualified(name)), suite, only)
 
 
+def check_freshness(warehouse: Warehouse, limits: Freshness) -> tuple[datetime | None, str]:
+    """When the last load's newest file arrived, and ``pass``, ``warn`` or ``error`` for that."""
+    if warehouse.stamp(ARRIVALS) != warehouse.stamp(RAW):
+        return None, "error"
+    return tuple(checks.freshness(warehouse.table(ARRIVALS), "loaded_at", **vars(limits)).first())
+
+
 def refresh(
     warehouse: Warehouse,
     delivery: Delivery | None = None,
     export_dir: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     stages: Collection[str] = STAGES,
-    extra_checks: Iterable[Check] = (),
+    extra_checks: Collection[Check] = (),
     single_file: bool = False,
+    freshness: Freshness | None = None,
 ) -> RefreshResult:
     """Run all stages, or the named ones, in their fixed order.
 
-    A failed check ends the run before anything in ``export_dir`` is touched, so dashboards keep
-    the last good data. Each stage replaces its own output, so a second run leaves the same state.
+    Nothing in ``export_dir`` is touched unless the marts are from the last load and have passed
+    their checks, so dashboards keep the last good data. The outcome of the checks is stored with
+    the build, and holds for later runs until the check stage runs again. A build that has none
+    is checked before it is exported. With ``freshness`` a stale source fails the checks too.
+
+    Each stage replaces its own output, so a second run leaves the same state.
     """
+    publishes = not {"export", "charts"}.isdisjoint(stages)
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}")
     if "load" in stages and delivery is None:
         raise ValueError("The load stage needs a delivery")
-    if {"export", "charts"} & set(stages) and export_dir is None:
+    if publishes and export_dir is None:
         raise ValueError("The export and charts stages need an export folder")
 
     result = RefreshResult()
     if "load" in stages:
         load(warehouse, delivery)
-    if "build" in stages:
-        result.built = build(warehouse, thresholds)
-    if "check" in stages:
-        result.failed_checks = check_warehouse(warehouse, extra_checks).failed
+    result.loaded, result.built = concurrently(
+        warehouse.spark,
+        lambda: report_load(warehouse) if "load" in stages else None,
+        lambda: build(warehouse, thresholds) if "build" in stages else [],
+    )
+    if "check" in stages or publishes:
+        stamp = current_build(warehouse)
+        known = None if "check" in stages else _stored_failures(warehouse, stamp)
+        if known:
+            result.failed_checks = known
+        elif known is None or extra_checks or freshness:
+            _check_build(warehouse, stamp, extra_checks, freshness, result)
+
     if result.failed_checks:
         log.warning("Stopped by failed checks: %s", "; ".join(map(str, result.failed_checks)))
-        return result
+    elif publishes:
+        result.exported_rows = _publish(warehouse, export_dir, stages, single_file)
+    return result
 
-    def export() -> None:
-        result.exported_rows = export_marts(warehouse, export_dir, single_file)
 
-    def charts() -> None:
-        target = Folder(warehouse.spark, export_dir) / CHARTS_EXPORT
-        series = chart_series(stored_marts(warehouse))
-        write_csv(series, target.path, single_file=True, order=["chart", "position"])
+def _stored_failures(warehouse: Warehouse, stamp: str) -> list[Outcome] | None:
+    """The checks that a build failed; None if it has not been checked."""
+    failures = json.loads(warehouse.root.read_note(_LAST_CHECK) or "{}").get(stamp)
+    return None if failures is None else [Outcome(*failure) for failure in failures]
 
-    outputs = {"export": export, "charts": charts}
-    concurrently(warehouse.spark, *(job for stage, job in outputs.items() if stage in stages))
-    return result
+
+def _check_build(
+    warehouse: Warehouse,
+    stamp: str,
+    extra_checks: Iterable[Check],
+    freshness: Freshness | None,
+    result: RefreshResult,
+) -> None:
+    result.failed_checks = check_warehouse(warehouse, extra_checks).failed
+    if freshness:
+        result.newest_arrival, result.freshness = check_freshness(warehouse, freshness)
+        if result.freshness == "error":
+            result.failed_checks.append(Outcome("popular_people", "freshness", "loaded_at", 1))
+        elif result.freshness == "warn":
+            log.warning("The newest loaded file arrived at %s", result.newest_arrival)
+    warehouse.root.write_note(_LAST_CHECK, json.dumps({stamp: result.failed_checks}))
+
+
+def _publish(
+    warehouse: Warehouse, export_dir: str, stages: Collection[str], single_file: bool
+) -> dict[str, int]:
+    """Release the marts and the chart data as one set."""
+    marts, release = stored_marts(warehouse), Release(Folder(warehouse.spark, export_dir))
+
+    def stage_charts() -> None:
+        if "charts" in stages:
+            release.add_file(CHARTS_EXPORT, chart_series(marts), ["chart", "position"])
+
+    row_counts, _ = concurrently(
+        warehouse.spark,
+        lambda: stage_marts(marts if "export" in stages else {}, release, single_file),
+        stage_charts,
+    )
+    release.publish()
+    return row_counts

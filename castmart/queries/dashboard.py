@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castmart.operators.frames import decimals_as_doubles
 from castmart.plans import dashboard
-from castmart.plans.people import SCORE, TIER, clean, stage, stage_around, with_tier
+from castmart.plans.people import SCORE, TIER, clean, stage, stage_around, stage_where, with_tier
 from castmart.plans.saved_views import open_pages, view_scorecards
 from castmart.queries.inputs import cleaned_people
 from castmart.sources.tables import RAW_PEOPLE, SAVED_VIEWS
@@ -21,23 +21,20 @@ def dashboard_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facet_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who pass a setting of all four filters, with the keys they have among everyone."""
-    choose = partial(
-        dashboard.filter_people,
+    passes = dashboard.passes_filters(
         departments=["Acting", "Directing", "Writing"],
         genders=["female", "non_binary"],
         tiers=["high", "low"],
         min_score=2,
         max_score=20,
     )
-    raw = RAW_PEOPLE.read(spark, data_dir)
-    chosen = choose(with_tier(stage_around(raw, choose(clean(raw)))))
+    chosen = stage_where(RAW_PEOPLE.read(spark, data_dir), passes)
     return decimals_as_doubles(chosen.select("person_sk", *dashboard.CARD, TIER))
 
 
 def name_search(spark: SparkSession, data_dir: str, text: str = "VEL") -> DataFrame:
     """The people whose name holds the search text, in any case."""
-    raw, choose = RAW_PEOPLE.read(spark, data_dir), partial(dashboard.search_people, text=text)
-    found = choose(stage_around(raw, choose(clean(raw))))
+    found = stage_where(RAW_PEOPLE.read(spark, data_dir), dashboard.name_holds(text))
     return decimals_as_doubles(found.select("person_sk", *dashboard.CARD))
 
 

@@ -2,22 +2,44 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.functions.categories import TIERS, decode
-from castmart.operators.frames import decimals_as_doubles, report_frame
-from castmart.plans.build import LAYERS, build, load, qualified, report_load, stored_marts
+from castmart.functions.dates import moment
+from castmart.operators.frames import decimals_as_doubles, report_frame, stack
+from castmart.operators.skew import Lookup
+from castmart.plans.build import LAYERS, build, is_stale, load, qualified, report_load, stored_marts
+from castmart.plans.catalog import document_warehouse
 from castmart.plans.charts import chart_series
-from castmart.plans.exports import control_totals, export_marts, exported_marts
+from castmart.plans.comparison import compare_marts
+from castmart.plans.exports import (
+    control_totals,
+    export_marts,
+    export_name,
+    exported_marts,
+    stage_marts,
+)
 from castmart.plans.people import Thresholds
-from castmart.plans.refresh import check_warehouse, refresh
+from castmart.plans.refresh import Freshness, check_warehouse, refresh
 from castmart.runtime.scratch import new_folder, pin
-from castmart.sources.deliveries import Delivery
-from castmart.sources.tables import CSV_LINES, RAW_PEOPLE
+from castmart.runtime.threads import concurrently, for_each
+from castmart.sources.csv_files import read_export
+from castmart.sources.csv_lines import split_lines
+from castmart.sources.deliveries import Delivery, judge_records
+from castmart.sources.releases import Release
+from castmart.sources.tables import CSV_LINES, CSV_UPLOADS, PARTNER_PEOPLE, RAW_PEOPLE, SOURCE_FILES
 from castmart.sources.warehouse import Warehouse
 
 _LOWER_THRESHOLDS = Thresholds(high=8, medium=2)
+_SCHEDULED_RUNS = (
+    Freshness(datetime(2024, 1, 29)),
+    Freshness(datetime(2024, 4, 1)),
+    Freshness(datetime(2024, 4, 1), error_after=timedelta(days=60)),
+)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +50,32 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw
 
 
+def csv_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the uploaded CSV files, as it was loaded or with the reason why not."""
+    lines = split_lines(CSV_UPLOADS.read(spark, data_dir), "upload_id", "content")
+    judged = pin(judge_records(pin(lines)))
+    refresh(Warehouse.in_scratch(spark), Delivery.from_judged(judged), stages=["load"])
+    listed = judged.withColumn("line_no", F.col("line_no").cast("int")).drop("line_text")
+    return listed.withColumnRenamed("file", "upload_id")
+
+
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables and views of a freshly built warehouse, with their row counts."""
     return _built_warehouse(spark, data_dir).inventory(LAYERS)
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of a freshly built warehouse, with its type, its checks and its profile."""
+    return document_warehouse(_built_warehouse(spark, data_dir))
+
+
+def build_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the marts would change if the partner's people were added and copies removed."""
+    raw = RAW_PEOPLE.read(spark, data_dir)
+    merged = raw.union(PARTNER_PEOPLE.read(spark, data_dir)).distinct()
+    return compare_marts(*_built_side_by_side(*map(Delivery.from_records, (raw, merged))))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every standard check on a freshly built warehouse."""
     return check_warehouse(_built_warehouse(spark, data_dir)).to_frame(spark)
@@ -70,8 +113,7 @@ def refresh_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in (_csv_delivery(spark, data_dir), _raw_delivery(spark, data_dir)):
         failed = refresh(warehouse, delivery, export_dir).failed_checks
         stored = warehouse.table(qualified("fct_people"))
-        exported = exported_marts(warehouse, export_dir).get("fct_people")
-        n_exported = None if exported is None else exported.count()
+        n_exported = _exported_people(warehouse, export_dir)
         status = "blocked" if failed else "exported"
         runs.append((len(runs) + 1, stored.count(), len(failed), status, n_exported))
     schema = (
@@ -81,6 +123,73 @@ def refresh_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, runs, schema)
 
 
+def refresh_freshness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three scheduled refreshes, each of the files that had arrived by then, checked for age."""
+    warehouse, export_dir = Warehouse.in_scratch(spark), new_folder(spark, "exports").path
+    lines, files = CSV_LINES.read(spark, data_dir), SOURCE_FILES.read(spark, data_dir)
+    runs = []
+    for run_no, limits in enumerate(_SCHEDULED_RUNS, start=1):
+        later = files.where(F.col("loaded_at") > moment(limits.as_of)).select("file_id")
+        delivery = Delivery.from_lines(Lookup(later, ["file_id"]).missing(lines), files)
+        result = refresh(warehouse, delivery, export_dir, freshness=limits)
+        source = result.loaded.profile.first().n_rows, result.newest_arrival, result.freshness
+        status = "blocked" if result.failed_checks else "exported"
+        runs.append((run_no, *source, status, _exported_people(warehouse, export_dir)))
+    schema = (
+        "run_no int, n_records bigint, max_loaded_at timestamp_ntz, freshness string, "
+        "status string, n_exported_people bigint"
+    )
+    return report_frame(spark, runs, schema)
+
+
+def reload_without_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each object's totals and staleness after a new load, and again after the next build."""
+    warehouse = Warehouse.in_scratch(spark)
+
+    def measure(phase: str) -> DataFrame:
+        names = [name for _, name, _ in warehouse.objects(LAYERS)]
+        stale = [name for name in names if is_stale(warehouse, name)]
+        return control_totals({name: warehouse.table(qualified(name)) for name in names}).select(
+            F.lit(phase).alias("phase"),
+            "table_name",
+            F.col("table_name").isin(stale).alias("is_stale"),
+            "n_rows",
+            "score_total",
+        )
+
+    refresh(warehouse, _csv_delivery(spark, data_dir), stages=["load", "build"])
+    refresh(warehouse, _raw_delivery(spark, data_dir), stages=["load"])
+    reloaded = pin(measure("reloaded"))
+    refresh(warehouse, stages=["build"])
+    return reloaded.union(measure("rebuilt"))
+
+
+def dashboard_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a dashboard finds after an export, after one that broke off, and after its repeat."""
+    folder = new_folder(spark, "exports")
+    old, new = _built_side_by_side(_csv_delivery(spark, data_dir), _raw_delivery(spark, data_dir))
+
+    def header(file_name: str) -> str:
+        return ",".join(read_export(spark, (folder / file_name).path).columns)
+
+    def measure(attempt_no: int) -> DataFrame:
+        files = {export_name(mart): rows for mart, rows in exported_marts(new, folder.path).items()}
+        totals = control_totals(files).select(
+            F.lit(attempt_no).alias("attempt_no"),
+            F.col("table_name").alias("file_name"),
+            decode(F.col("table_name"), for_each(spark, header, files)).alias("header"),
+            *("n_rows", "score_total", "name_chars"),
+        )
+        return pin(totals)
+
+    export_marts(old, folder.path)
+    first = measure(1)
+    stage_marts(dict(list(stored_marts(new).items())[:3]), Release(folder))
+    broken_off = measure(2)
+    export_marts(new, folder.path)
+    return stack([first, broken_off, measure(3)])
+
+
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender matrix of a build that stopped after the fact table and was started again."""
     stopped = _loaded_warehouse(spark, data_dir)
@@ -114,6 +223,23 @@ def _raw_delivery(spark: SparkSession, data_dir: str) -> Delivery:
     return Delivery.from_records(RAW_PEOPLE.read(spark, data_dir))
 
 
+def _exported_people(warehouse: Warehouse, export_dir: str) -> int | None:
+    exported = exported_marts(warehouse, export_dir).get("fct_people")
+    return None if exported is None else exported.count()
+
+
+def _built_side_by_side(*deliveries: Delivery) -> list[Warehouse]:
+    spark = deliveries[0].records.sparkSession
+
+    def built(delivery: Delivery) -> Warehouse:
+        warehouse = Warehouse.in_scratch(spark)
+        load(warehouse, delivery)
+        build(warehouse)
+        return warehouse
+
+    return concurrently(spark, *(partial(built, delivery) for delivery in deliveries))
+
+
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
     load(warehouse, _raw_delivery(spark, data_dir))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from castmart.operators.frames import decimals_as_doubles
 from castmart.plans import marts
 from castmart.plans.build import qualified
-from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds, enrich, stage
+from castmart.plans.people import DEFAULT_THRESHOLDS, Thresholds, stage
+from castmart.plans.standings import enrich
 from castmart.queries.inputs import census, cleaned_people
 from castmart.runtime.scratch import scratch_scope
 from castmart.sources.tables import RAW_PEOPLE

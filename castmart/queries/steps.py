@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.operators import aggregates
-from castmart.operators.distribution import with_percentile, with_zscore
+from castmart.operators.distribution import moment_stats, with_percentile, with_zscore
 from castmart.operators.filters import min_size
 from castmart.operators.frames import decimals_as_doubles
 from castmart.operators.ranking import with_row_number, with_top_fraction
@@ -115,8 +115,8 @@ def department_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's mean, highest, lowest, deviation and sum of scores."""
-    stats = department_scores(spark, data_dir)
-    return decimals_as_doubles(stats.drop("n_rows", "median_popularity"))
+    everyone = cleaned_people(spark, data_dir)
+    return decimals_as_doubles(moment_stats(everyone, ["department"], SCORE, "popularity"))
 
 
 def department_median(spark: SparkSession, data_dir: str) -> DataFrame:

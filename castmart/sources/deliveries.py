@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from castmart.functions.categories import first_match
 from castmart.functions.csv import fully_matches, has_fields, is_well_quoted, split_fields, unquote
 from castmart.functions.reuse import built_once
 from castmart.operators.frames import empty_frame
-from castmart.runtime.scratch import pin
-from castmart.sources.csv_files import read_csv
-from castmart.sources.tables import PERSON_FIELDS, PERSON_SCHEMA
+from castmart.operators.skew import Lookup
+from castmart.sources.csv_lines import join_quoted_lines, read_lines
+from castmart.sources.tables import PERSON_FIELDS
 
 # What the two numeric fields may hold, and the types that they are stored as.
 _NUMBER_PATTERNS = {"gender": r"-?\d{1,9}", "popularity": r"-?\d{1,6}(?:\.\d+)?"}
@@ -28,32 +29,38 @@ _WIDEST_EXPECTED = {"gender": "bigint", "popularity": "double"}
 
 @dataclass(frozen=True)
 class Delivery:
-    """What a load starts from: the readable ``records`` and the ``rejects``, with reasons."""
+    """What a load starts from: the readable ``records`` and the ``rejects``, with reasons.
+
+    ``arrivals`` has a ``loaded_at`` for each of its files, where that is known.
+    """
 
     records: DataFrame
     rejects: DataFrame
+    arrivals: DataFrame | None = None
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> Delivery:
-        """From a table with one row per delivered line."""
-        return cls(accepted_records(lines), rejected_lines(lines))
+    def from_lines(cls, lines: DataFrame, source_files: DataFrame | None = None) -> Delivery:
+        """From a table with one row per delivered line, and optionally the log of their files."""
+        arrivals = None
+        if source_files is not None:
+            delivered = source_files.join(lines.select("file_id").distinct(), "file_id")
+            arrivals = delivered.select("file_name", "loaded_at")
+        return cls(accepted_records(lines), rejected_lines(lines), arrivals)
 
     @classmethod
-    def from_files(cls, spark: SparkSession, path: str, **options: object) -> Delivery:
-        """From CSV files whose header names the five columns in order. Any other header fails.
+    def from_files(cls, spark: SparkSession, path: str) -> Delivery:
+        """From a CSV file or a folder of them, by the rules of :func:`judge_records`.
 
-        See :func:`read_csv` for the options.
+        A file arrived when it was last modified.
         """
-        strict = {"enforceSchema": False, "columnNameOfCorruptRecord": "line_text"}
-        rows = read_csv(spark, path, f"{PERSON_SCHEMA}, line_text string", **strict, **options)
-        # Spark only notices bad values in the columns that a query reads, so parse them all once.
-        rows = pin(rows.withColumn("file_name", F.col("_metadata.file_path")))
-        unreadable = F.col("line_text").isNotNull()
-        reason = F.lit("malformed").alias("reason")
-        return cls(
-            rows.where(~unreadable).select(*PERSON_FIELDS),
-            rows.where(unreadable).select("file_name", reason, "line_text"),
-        )
+        lines, arrivals = read_lines(spark, path)
+        return cls.from_judged(judge_records(lines), arrivals)
+
+    @classmethod
+    def from_judged(cls, judged: DataFrame, arrivals: DataFrame | None = None) -> Delivery:
+        """From the result of :func:`judge_records`."""
+        records = judged.where("reason IS NULL").select(*PERSON_FIELDS)
+        return cls(records, judged.where("reason IS NOT NULL").drop(*PERSON_FIELDS), arrivals)
 
     @classmethod
     def from_records(cls, records: DataFrame) -> Delivery:
@@ -75,8 +82,38 @@ def accepted_records(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) ->
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a header nor readable, each with the first reason that applies."""
-    return lines.where(~is_header() & ~_is_readable()).select(
-        "line_id", "file_id", "line_no", _reason().alias("reason"), "line_text"
+    keys = ("line_id", "file_id", "line_no")
+    unreadable = lines.where(~is_header() & ~_is_readable())
+    texts = _field_texts(unreadable, (*keys, "line_text"), "fields", F.lit(5).alias("width"))
+    return texts.select(*keys, _reason().alias("reason"), "line_text")
+
+
+def judge_records(lines: DataFrame) -> DataFrame:
+    """The records of whole CSV files, given as their ``file``, ``line_no`` and ``line``.
+
+    A file's first record is its header. It must name the five fields once each, in any order and
+    ASCII case, and further columns are ignored. Every later record gets a row: with its typed
+    values, or with a ``reason`` and its ``line_text``. The reasons are those of single lines, and
+    ``bad_header`` throughout a file whose header fails.
+    """
+    records, text = join_quoted_lines(lines), F.col("line_text")
+    names = F.transform(split_fields(F.translate(text, ascii_uppercase, ascii_lowercase)), unquote)
+    named = F.sort_array(F.filter(names, lambda name: name.isin(*PERSON_FIELDS)))
+    is_usable = is_header() & is_well_quoted(text) & (named == F.lit(sorted(PERSON_FIELDS)))
+    places = [F.array_position(names, name).cast("int").alias(name) for name in PERSON_FIELDS]
+    layouts = records.where(is_usable).select("file", F.size(names).alias("width"), *places)
+
+    values = {name: unquote(F.try_element_at("fields", F.col(name))) for name in PERSON_FIELDS}
+    bound = Lookup(layouts, ["file"]).attach(records.where(~is_header()))
+    bound = bound.withColumn("fields", split_fields(text)).withColumns(values)
+    reason = F.when(F.col("width").isNull(), "bad_header").otherwise(_reason())
+    is_accepted = F.col("reason").isNull()
+    typed = [
+        F.when(is_accepted, F.col(name)).cast(_NUMBER_TYPES.get(name, "string")).alias(name)
+        for name in PERSON_FIELDS
+    ]
+    return bound.withColumn("reason", reason).select(
+        "file", "line_no", "reason", F.when(~is_accepted, text).alias("line_text"), *typed
     )
 
 
@@ -120,16 +157,19 @@ def _is_readable() -> Column:
 
 @built_once
 def _reason() -> Column:
-    """Why a line that is not readable can't be read."""
+    """Why a record can't be read, from its text, ``fields``, values and expected ``width``."""
     text = F.col("line_text")
+    bad_numbers = [
+        (~fully_matches(F.col(name), pattern), f"bad_{name}")
+        for name, pattern in _NUMBER_PATTERNS.items()
+    ]
     return first_match(
         [
             (text.isNull() | (text == ""), "blank"),
             (~is_well_quoted(text), "bad_quoting"),
-            (~_has_five_fields(), "field_count"),
-            (~_has_five_fields("gender"), "bad_gender"),
-        ],
-        "bad_popularity",
+            (F.size("fields") != F.col("width"), "field_count"),
+            *bad_numbers,
+        ]
     )
 
 
@@ -138,6 +178,6 @@ def _unquoted_fields() -> tuple[Column, ...]:
     return tuple(unquote(F.get("fields", at)).alias(name) for at, name in enumerate(PERSON_FIELDS))
 
 
-def _field_texts(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+def _field_texts(lines: DataFrame, keep: tuple[str, ...], *further: Column | str) -> DataFrame:
     split = lines.select(*keep, split_fields(F.col("line_text")).alias("fields"))
-    return split.select(*keep, *_unquoted_fields())
+    return split.select(*keep, *_unquoted_fields(), *further)

@@ -42,6 +42,8 @@ class InputTable:
 
 
 RAW_PEOPLE = InputTable("raw_people", PERSON_SCHEMA)
+PARTNER_PEOPLE = InputTable("partner_people", PERSON_SCHEMA)
+CSV_UPLOADS = InputTable("csv_uploads", "upload_id bigint, file_name string, content string")
 CSV_LINES = InputTable(
     "people_csv", "line_id bigint, file_id bigint, line_no int, line_text string"
 )

@@ -14,9 +14,11 @@ from castmart.operators.frames import empty_frame, stack
 from castmart.runtime.folders import Folder
 from castmart.runtime.scratch import new_folder
 
+# Stands for the warehouse's prefix in the SQL of a view.
+PREFIX = "{prefix}"
+
 _STAMP = "_stamp"
 _VIEW = "_view.sql"
-_PREFIX = "{prefix}"
 _INVENTORY_SCHEMA = "table_schema string, table_name string, table_type string, n_rows bigint"
 
 
@@ -39,6 +41,7 @@ class Warehouse:
         self.root = Folder(spark, Folder(spark, path).uri())
         self.prefix = prefix
         self._registered: set[str] = set()
+        self._folders: dict[str, Folder] = {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -64,36 +67,28 @@ class Warehouse:
         return self.spark.table(self.prefix + name)
 
     def stamp(self, name: str) -> str | None:
-        """The stamp of a complete table; None if the table is absent or unfinished."""
-        return self._folder(name).read_note(_STAMP)
+        """The stamp of a complete table, or the one that all the tables of a view share."""
+        folder = self._folder(name)
+        if query := folder.read_note(_VIEW):
+            stamps = {self.stamp(source) for source in _sources_of(query)}
+            return stamps.pop() if len(stamps) == 1 else None
+        return folder.read_note(_STAMP)
+
+    def size_in_bytes(self, name: str) -> int:
+        return self._folder(name).size_in_bytes()
 
-    def publish_view(self, name: str, source: str, columns: Iterable[str]) -> None:
-        """Define a view that selects SQL expressions from another object of the warehouse.
+    def publish_view(self, name: str, query: str) -> None:
+        """Define a view by SQL in which each of the warehouse's tables follows ``PREFIX``.
 
         A view that already has this definition is left untouched.
         """
-        query = f"SELECT {', '.join(columns)} FROM {_PREFIX}{source}"
         if self._folder(name).read_note(_VIEW) != query:
-            self.table(source)
             self._register_view(name, query, "CREATE OR REPLACE VIEW")
             self._folder(name).write_note(_VIEW, query)
 
     def table(self, name: str) -> DataFrame:
         """Read a table or a view by name."""
-        folder = self._folder(name)
-        if folder.read_note(_STAMP):
-            if not self._is_registered(name):
-                self._create_namespace(name)
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {self.prefix}{name} USING parquet "
-                    f"LOCATION {_quoted(folder.path)}"
-                )
-        elif query := folder.read_note(_VIEW):
-            self.table(_source_of(query))
-            if not self.spark.catalog.tableExists(self.prefix + name):
-                self._register_view(name, query, "CREATE VIEW IF NOT EXISTS")
-        else:
-            raise MissingTableError(f"{name} has not been built in {self.root.path}")
+        self._register(name)
         return self.spark.table(self.prefix + name)
 
     def register(self, layers: Iterable[str]) -> None:
@@ -102,12 +97,17 @@ class Warehouse:
             folder = self.root / layer
             for name in folder.children_holding(_STAMP) + folder.children_holding(_VIEW):
                 with suppress(MissingTableError):
-                    self.table(f"{layer}.{name}")
+                    self._register(f"{layer}.{name}")
 
-    def inventory(self, layers: Iterable[str]) -> DataFrame:
-        """List the layers' tables and views from the catalog, each with its row count."""
+    def objects(self, layers: Iterable[str]) -> list[tuple[str, str, str]]:
+        """The layer, name and kind of each table and view that the catalog lists in the layers."""
         layers = list(layers)
         self.register(layers)
+        entries = {layer: self._catalog_entries(layer).items() for layer in layers}
+        return [(layer, name, kind) for layer in layers for name, kind in entries[layer]]
+
+    def inventory(self, layers: Iterable[str]) -> DataFrame:
+        """List the layers' tables and views from the catalog, each with its row count."""
         counts = [
             self.spark.table(f"{self.prefix}{layer}.{name}").select(
                 F.lit(layer).alias("table_schema"),
@@ -115,8 +115,7 @@ class Warehouse:
                 F.lit(kind).alias("table_type"),
                 F.count("*").alias("n_rows"),
             )
-            for layer in layers
-            for name, kind in self._catalog_entries(layer).items()
+            for layer, name, kind in self.objects(layers)
         ]
         return stack(counts) if counts else empty_frame(self.spark, _INVENTORY_SCHEMA)
 
@@ -146,9 +145,26 @@ class Warehouse:
             self._registered.add(name)
         return True
 
+    def _register(self, name: str) -> None:
+        """Make sure that an object is complete, and that the catalog knows it."""
+        if not self.stamp(name):
+            raise MissingTableError(f"{name} has not been built in {self.root.path}")
+        folder = self._folder(name)
+        if query := folder.read_note(_VIEW):
+            if not self.spark.catalog.tableExists(self.prefix + name):
+                self._register_view(name, query, "CREATE VIEW IF NOT EXISTS")
+        elif not self._is_registered(name):
+            self._create_namespace(name)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.prefix}{name} USING parquet "
+                f"LOCATION {_quoted(folder.path)}"
+            )
+
     def _register_view(self, name: str, query: str, command: str) -> None:
+        for source in _sources_of(query) - self._registered:
+            self._register(source)
         self._create_namespace(name)
-        self.spark.sql(f"{command} {self.prefix}{name} AS {query.replace(_PREFIX, self.prefix)}")
+        self.spark.sql(f"{command} {self.prefix}{name} AS {query.replace(PREFIX, self.prefix)}")
 
     def _create_namespace(self, name: str) -> None:
         layer = name.partition(".")[0]
@@ -158,7 +174,7 @@ class Warehouse:
     def _folder(self, name: str) -> Folder:
         if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
             raise ValueError(f"Expected a name of the form layer.table, not {name!r}")
-        return self.root / name.replace(".", "/")
+        return self._folders.setdefault(name, self.root / name.replace(".", "/"))
 
 
 def publish_temp_view(df: DataFrame, name: str) -> DataFrame:
@@ -167,8 +183,8 @@ def publish_temp_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def _source_of(view_query: str) -> str:
-    return view_query.rpartition(_PREFIX)[2]
+def _sources_of(view_query: str) -> set[str]:
+    return set(re.findall(rf"{re.escape(PREFIX)}(\w+\.\w+)", view_query))
 
 
 def _quoted(text: str) -> str:

@@ -48,6 +48,29 @@ def raw_people() -> list[tuple]:
     return rows
 
 
+def partner_people() -> list[tuple]:
+    chance = random.Random(5)
+    strangers = [_person(chance) for _ in range(80)]
+    return [*raw_people()[:50], *strangers, ("New", 3, "Stunts", "", 7.0)]
+
+
+def csv_uploads() -> list[tuple]:
+    """Files with every kind of header and line, and files of quotes in random places."""
+    chance = random.Random(6)
+    lines = [*GOOD_LINES, *(line or "" for lines in BAD_LINES.values() for line in lines)]
+    lines += ['"Ann\nBo,1,Art,Bo,2\n\nLee",1,Art,"x\r\ny",3', "A,1,B,C,NaN", "A,1,B,C,1.5d"]
+    headers = [HEADER, "\N{BYTE ORDER MARK}" + HEADER.upper(), f"{HEADER},", f"name,{HEADER}", ""]
+    headers += ['"a\nnote",original_name,"gender",known_for_department,name,popularity', "name"]
+    files = [None, "", "\N{BYTE ORDER MARK}", HEADER, f"{HEADER}\n\n", f"{HEADER}\nA,1,B,C,2\r"]
+    for header in headers:
+        for ending in ("\n", "\r\n"):
+            body = ending.join([header, *chance.sample(lines, len(lines)), "n,A,1,B,C,2"])
+            files.append(body + chance.choice(["", ending]))
+    scraps = ['"', '"', '""', "\n", "\n", "\r\n", "a", ",", '",1,B,"', ",1,B,C,2\n", '",2\n']
+    files += [f"{HEADER}\n" + "".join(chance.choices(scraps, k=60)) for _ in range(150)]
+    return [(upload_id, "people.csv", content) for upload_id, content in enumerate(files)]
+
+
 def people_csv() -> list[tuple]:
     chance = random.Random(2)
     mixed = [*GOOD_LINES, *(line for lines in BAD_LINES.values() for line in lines)]

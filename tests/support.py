@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from castmart.operators import ranking, skew, slices
 from castmart.queries.statements import with_named_parts
-from castmart.sources import tables
+from castmart.sources import csv_lines, tables
 
 INPUT_TABLES = [value for value in vars(tables).values() if isinstance(value, tables.InputTable)]
 
@@ -30,6 +30,7 @@ def large_data_paths() -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ranking, "FULL_SORT_ROWS", 0)
         patch.setattr(slices, "MIN_SLICE_ROWS", 1)
+        patch.setattr(csv_lines, "SLICE_LINES", 4)
         patch.setattr(skew, "BROADCAST_BYTES", 0)
         patch.setattr(skew, "HOT_KEY_ROWS", 50)
         patch.setattr(skew, "PROBE_FRACTION", 0.5)

@@ -1,13 +1,15 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from castmart.runtime.scratch import pin
 from castmart.sources.csv_files import read_csv, read_export, write_csv
-from castmart.sources.deliveries import Delivery
+from castmart.sources.csv_lines import read_lines
+from castmart.sources.deliveries import Delivery, judge_records
 from castmart.sources.tables import CSV_LINES
 from tests import awkward
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sql_rows
 
 
 def test_lines_are_accepted_unchanged_or_rejected_with_their_reason(frame):
@@ -48,23 +50,43 @@ def test_types_are_inferred_when_no_schema_is_given(spark, tmp_path):
 
 
 def test_files_are_split_into_records_and_rejects(spark, tmp_path):
-    # The last two lines are corrupted on purpose.
-    lines = [awkward.HEADER, '"two\nlines",1,,x,2.5', "Bo,male,Art,Bo,1", "Cy,1"]
+    # The last three lines are corrupted on purpose.
+    lines = [awkward.HEADER, '"two\nlines",1,,x,2.5', "Bo,male,Art,Bo,1", "Cy,1", "Di,1,,Di,NaN"]
     (tmp_path / "in.csv").write_text("\n".join(lines))
-    delivery = Delivery.from_files(spark, str(tmp_path), multiLine=True)
+    delivery = Delivery.from_files(spark, str(tmp_path))
     assert_same_rows(delivery.records, [("two\nlines", 1, None, "x", 2.5)])
-    assert sorted(row.line_text.strip() for row in delivery.rejects.collect()) == lines[2:]
-
-
-@pytest.mark.parametrize("multi_line", [False, True])
-def test_the_header_may_have_a_byte_order_mark_but_no_other_order(spark, tmp_path, multi_line):
-    def records(header):
-        (tmp_path / "in.csv").write_text(f"{header}\nAda,1,Art,Adah,2\n", encoding="utf-8")
-        return Delivery.from_files(spark, str(tmp_path), multiLine=multi_line).records
-
-    assert records("\N{BYTE ORDER MARK}" + awkward.HEADER).count() == 1
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        records("original_name,gender,known_for_department,name,popularity")
+    reasons = ["bad_gender", "field_count", "bad_popularity"]
+    assert_same_rows(delivery.rejects.drop("file"), zip([4, 5, 6], reasons, lines[2:]))
+
+
+def test_columns_are_bound_by_their_header_names(spark, tmp_path):
+    reordered = "Original_Name,gender,known_for_department,name,popularity"
+    for name, header in {"a": "\N{BYTE ORDER MARK}" + awkward.HEADER, "b": reordered}.items():
+        (tmp_path / name).write_text(f"{header}\nAda,1,Art,Adah,2\n", encoding="utf-8")
+    names = Delivery.from_files(spark, str(tmp_path)).records.select("name", "original_name")
+    assert_same_rows(names, [("Ada", "Adah"), ("Adah", "Ada")])
+
+
+def test_a_table_of_lines_written_out_as_files_loads_the_same(spark, sample_dir, tmp_path):
+    in_order = "list(coalesce(line_text, '') ORDER BY line_no)"
+    sql = f"SELECT file_id, {in_order} FROM people_csv GROUP BY 1"
+    for file_id, lines in sql_rows(sql, sample_dir):
+        (tmp_path / f"{file_id}.csv").write_bytes("".join(f"{line}\n" for line in lines).encode())
+    files = Delivery.from_files(spark, str(tmp_path))
+    table = Delivery.from_lines(CSV_LINES.read(spark, sample_dir))
+    assert_same_rows(files.records, table.records.drop("line_id"))
+    assert_same_rows(*(route.rejects.select("line_no", "reason") for route in (files, table)))
+
+
+def test_real_files_load_like_uploads_wherever_spark_splits_them(spark, awkward_dir, tmp_path):
+    for upload_id, _, content in awkward.csv_uploads():
+        (tmp_path / f"{upload_id}.csv").write_bytes((content or "").encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    judged = judge_records(read_lines(session, str(tmp_path))[0]).drop("line_text")
+    found = judged.withColumn("file", F.regexp_extract("file", r"(\d+)\.csv", 1).cast("long"))
+    assert_same_rows(found, sql_rows("SELECT * FROM csv_file_load", awkward_dir))
 
 
 @pytest.mark.parametrize("target", [".", "notes.txt"])

@@ -82,3 +82,11 @@ def test_histogram_keeps_empty_bins_and_puts_edges_in_the_upper_bin(frame):
 def test_histogram_of_equal_values_spans_one_unit(frame):
     bins = distribution.histogram(frame(SCHEMA, table({"a": ["2", "2"]})), "score", bins=2)
     assert_same_rows(bins, [(0, 1.5, 2.0, 0, 2.0), (1, 2.0, 2.5, 2, 2.0)])
+
+
+def test_an_outlier_among_many_millions_keeps_its_z_score(frame, monkeypatch):
+    schema = "team string, score decimal(10,4), n long"
+    counts = frame(schema, [("a", Decimal(1), 120_000_000), ("a", Decimal(50_000), 1)])
+    monkeypatch.setattr(distribution, "value_counts", lambda *_: counts)
+    found = distribution.with_zscore(counts, ["team"], "score", "z").where("z >= 3")
+    assert_same_rows(found.select("score", "z"), [(50_000.0, 10_954.4511)])

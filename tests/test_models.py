@@ -6,7 +6,9 @@ import pytest
 
 from castmart.plans import analysis, dashboard, marts, reports
 from castmart.plans.marts import Census
-from castmart.plans.people import STAGING_COLUMNS, clean, enrich, stage
+from castmart.plans.people import STAGING_COLUMNS, clean, stage
+from castmart.plans.standings import enrich
+from castmart.queries import steps
 from castmart.runtime.scratch import pin
 from castmart.sources.tables import PERSON_SCHEMA, RAW_PEOPLE
 from tests.support import assert_same_rows, physical_plan
@@ -117,3 +119,9 @@ def test_marts_read_only_the_columns_they_need(spark, sample_dir):
     plan = physical_plan(marts.department_gender_matrix(census))
     scanned = re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+", "", plan))
     assert scanned == ["gender,known_for_department,popularity"]
+
+
+def test_score_statistics_take_one_scan_and_no_join(spark, sample_dir):
+    plan = physical_plan(steps.department_score_stats(spark, sample_dir))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert "Join" not in plan and "Window" not in plan

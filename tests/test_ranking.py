@@ -73,6 +73,14 @@ def test_chosen_rows_get_the_numbers_they_have_among_all(frame, rows, order, as_
     assert_same_rows(found, [row for row in numbered if row[2] in (39, 20, 3, None)])
 
 
+def test_rows_that_meet_a_condition_get_the_numbers_they_have_among_all(
+    frame, rows, order, as_if_large
+):
+    found = ranking.with_row_number_where(frame(SCHEMA, rows), order, "n", F.col("score") % 7 == 0)
+    numbered = [(*row, number) for number, row in enumerate(in_order(rows), start=1)]
+    assert_same_rows(found, [row for row in numbered if row[2] is not None and row[2] % 7 == 0])
+
+
 @pytest.mark.parametrize("in_one_file", [False, True])
 def test_identical_rows_are_spread_over_all_slices(spark, in_one_file):
     copies = spark.range(64_000, numPartitions=64).select(F.lit("same").alias("text"))

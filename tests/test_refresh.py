@@ -1,19 +1,35 @@
 """The warehouse over its life: loads, restarts, new thresholds and the gate before the exports."""
 
+import os
 import uuid
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
+from pyarrow.dataset import dataset
 from pyspark.sql import functions as F
 
 from castmart import cli
 from castmart.plans import marts
-from castmart.plans.build import INTERMEDIATE, RAW, build, load, report_load, stored_marts
+from castmart.plans.build import (
+    INTERMEDIATE,
+    LOAD_PROFILE,
+    RAW,
+    StaleMartsError,
+    build,
+    load,
+    report_load,
+    stored_marts,
+)
 from castmart.plans.exports import export_marts, exported_marts
 from castmart.plans.people import Thresholds
-from castmart.plans.refresh import refresh
+from castmart.plans.refresh import Freshness, refresh
 from castmart.queries import models
 from castmart.queries.statements import statement_of
+from castmart.runtime.folders import Folder, OwnFolder
+from castmart.sources.csv_files import read_export
 from castmart.sources.deliveries import Delivery
+from castmart.sources.releases import Release
 from castmart.sources.tables import CSV_LINES, PERSON_SCHEMA, RAW_PEOPLE
 from castmart.sources.warehouse import MissingTableError, Warehouse
 from tests import awkward
@@ -102,7 +118,9 @@ def test_a_failed_check_keeps_the_last_good_exports(frame, warehouse, good, tmp_
     first = refresh(warehouse, good, export_dir)
     assert not first.failed_checks and first.exported_rows["fct_people"] == len(GOOD)
     exports = files_under(export_dir)
-    assert {file.parent.name for file in exports} == {*marts.MARTS, "chart_datasets"}
+    is_plain = {entry.name: entry.is_file() for entry in (tmp_path / "exports").glob("[!.]*")}
+    published = (*marts.MARTS, "chart_datasets")
+    assert is_plain == {f"{name}.csv": name != "fct_people" for name in published}
 
     bad = Delivery.from_records(frame(PERSON_SCHEMA, [("Cy", 9, "Art", "Cy", 1.0)]))
     second = refresh(warehouse, bad, export_dir)
@@ -110,6 +128,80 @@ def test_a_failed_check_keeps_the_last_good_exports(frame, warehouse, good, tmp_
     assert not second.exported_rows and files_under(export_dir) == exports
     assert_same_rows(stored_marts(warehouse)["fct_people"].select("person_name"), [("Cy",)])
 
+    assert refresh(warehouse, None, export_dir, stages=["export"]).failed_checks
+    assert files_under(export_dir) == exports
+
+
+def test_neither_an_unchecked_nor_a_stale_build_slips_through(frame, warehouse, good, tmp_path):
+    export_dir = str(tmp_path / "exports")
+    bad = Delivery.from_records(frame(PERSON_SCHEMA, [(None, 9, "Art", "Cy", 1.0)]))
+    unchecked = refresh(warehouse, bad, export_dir, stages=["load", "build", "export"])
+    assert len(unchecked.failed_checks) == 3
+
+    refresh(warehouse, good, stages=["load"])
+    assert warehouse.table(INTERMEDIATE).count() == len(GOOD)
+    assert warehouse.table(LOAD_PROFILE).first().n_rows == len(GOOD)
+    for stage in ("check", "export", "charts"):
+        with pytest.raises(StaleMartsError):
+            refresh(warehouse, None, export_dir, stages=[stage])
+    assert not files_under(export_dir)
+
+
+def test_a_source_that_is_31_days_old_blocks_the_export(spark, warehouse, tmp_path):
+    source, arrived = tmp_path / "people.csv", datetime(2024, 1, 1)
+    source.write_text(f"{awkward.HEADER}\nAda,1,Acting,Ada,9.0\n")
+    os.utime(source, (0, arrived.replace(tzinfo=UTC).timestamp()))
+    refresh(warehouse, Delivery.from_files(spark, str(source)), stages=["load", "build"])
+
+    def outcome(days, *stages):
+        limits = days and Freshness(arrived + timedelta(days=days))
+        result = refresh(warehouse, None, str(tmp_path / "out"), stages=stages, freshness=limits)
+        return result.freshness, bool(result.exported_rows)
+
+    assert outcome(31, "check", "export") == ("error", False)
+    assert outcome(None, "export") == (None, False)
+    assert outcome(30, "check", "export") == ("warn", True)
+
+
+def test_an_export_that_breaks_off_is_finished_by_the_next(spark, folder, monkeypatch):
+    def publish(size, parts):
+        release = Release(folder)
+        release.add_file("small.csv", spark.range(size))
+        release.add_parts("large.csv", spark.range(size, numPartitions=parts), single_file=False)
+        release.publish()
+
+    def sizes():
+        files = folder / "small.csv", folder / "large.csv"
+        return [read_export(spark, file.path).count() for file in files]
+
+    def crash_at(method, name):
+        def crashing(self, *arguments, real=getattr(Folder, method)):
+            if f"_staging/{name}" in self.path:
+                raise OSError("a crash made up for the test")
+            real(self, *arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+            patch.setattr(Folder, method, crashing)
+            publish(7, parts=2)
+
+    publish(9, parts=3)
+    crash_at("ensure_replaceable", "large.csv")
+    assert sizes() == [9, 9]
+    crash_at("replace", "large.csv")
+    Release(folder)
+    assert sizes() == [7, 7]
+    publish(4, parts=1)
+    assert sizes() == [4, 4]
+
+
+def test_a_build_writes_everyone_three_times(spark, warehouse, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(OwnFolder, "remove", lambda folder: None)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier, raw = set(scratch.iterdir()), RAW_PEOPLE.read(spark, sample_dir)
+    refresh(warehouse, Delivery.from_records(raw), stages=["load", "build"])
+    tables = [*set(scratch.iterdir()) - earlier, *(tmp_path / "warehouse").glob("*/*")]
+    assert [dataset(table).count_rows() for table in tables].count(raw.count()) == 3
+
 
 def test_the_command_line_carries_on_from_the_folder_alone(spark, tmp_path, capsys):
     def run(command, *options):
@@ -127,6 +219,8 @@ def test_the_command_line_carries_on_from_the_folder_alone(spark, tmp_path, caps
     code, output = run("sql", f"SELECT min(popularity_tier) FROM {{prefix}}{INTERMEDIATE}")
     assert "|high" in output
     assert "stg_popular_people" in run("inventory")[1]
+    assert "decimal(10,4)" in run("catalog")[1]
+    assert "max_abs_change" in run("compare", "--candidate", tmp_path / "o'ware house")[1]
     assert run("check", "--table", "fct_people", "--expect-rows", 3)[0] == cli.CHECKS_FAILED
     assert run("refresh", "--csv", tmp_path / "absent.csv")[0] == cli.UNUSABLE_INPUT
 
