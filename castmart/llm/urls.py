@@ -164,27 +164,37 @@ def _node_of(url: Column, settings: TreeSettings) -> Column:
     return F.when(F.size(node) > settings.max_depth + 1, shortened).otherwise(node)
 
 
-def _totals(counts: DataFrame, node: Column, prefix: str = "") -> DataFrame:
-    sums = (F.sum(name).alias(prefix + name) for name in _COUNTS)
-    return counts.groupBy(node.alias(f"{prefix}node")).agg(*sums)
+def _totals(counts: DataFrame, node: Column) -> DataFrame:
+    return counts.groupBy(node.alias("node")).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
 def _distinct_branches(leaves: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
     """The frequent nodes of a level that a two-proportion test can't merge with their siblings.
 
-    Without labels on both sides there is no sign of likeness, so the branch stays.
+    Each is compared with the pool of its rare siblings or, if that has too few labels, with the
+    median sibling. Without labels there is no sign of likeness, so the branch stays.
     """
-    parent = F.slice("node", 1, depth)
     children = _totals(leaves.where(F.size("node") > depth), F.slice("node", 1, depth + 1))
-    families = Lookup(_totals(children, parent, "family_"), ["family_node"])
-    frequent = children.where(F.col("urls") >= settings.min_urls).withColumn("family_node", parent)
-
-    own, rest = F.col("labelled"), F.col("family_labelled") - F.col("labelled")
-    pooled = F.col("family_bad") / F.col("family_labelled")
-    gap = F.col("bad") / own - (F.col("family_bad") - F.col("bad")) / rest
-    error = F.sqrt(pooled * (1 - pooled) * (1 / own + 1 / rest))
-    differs = F.when((own > 0) & (rest > 0), F.abs(gap) > settings.max_errors * error)
-    kept = families.attach(frequent).where(differs.otherwise(True))
+    children = children.withColumn("parent", F.slice("node", 1, depth))
+    is_rare, counts = F.col("urls") < settings.min_urls, ("labelled", "bad")
+    pool = F.struct(*(F.sum(is_rare.cast("int") * F.col(name)).alias(name) for name in counts))
+    is_pooled = pool["labelled"] >= settings.min_urls
+    median_share = F.percentile(F.round(F.try_divide("bad", "labelled"), 3), 0.5, F.col("labelled"))
+    everyone = F.sum("labelled")
+    median = F.struct(everyone.alias("labelled"), (median_share * everyone).alias("bad"))
+    norm = F.when(is_pooled, pool).otherwise(median).alias("norm")
+    norms = children.groupBy("parent").agg(norm, is_pooled.alias("is_pooled"))
+
+    own, other = F.col("labelled"), F.col("norm.labelled")
+    together = (F.col("bad") + F.col("norm.bad")) / (own + other)
+    gap = F.abs(F.col("bad") / own - F.col("norm.bad") / other)
+    error = F.sqrt(together * (1 - together) * (1 / own + 1 / other))
+    is_alike = F.when(own > 0, gap <= settings.max_errors * error).otherwise(False)
+    compared = Lookup(norms, ["parent"]).attach(children.where(~is_rare))
+    # A sibling that is like none but itself has nothing to merge with.
+    alike = compared.where(is_alike).groupBy("parent", "is_pooled").count()
+    merging = Lookup(alike.where("is_pooled OR count > 1").select("parent", "count"), ["parent"])
+    kept = merging.attach(compared).where(~is_alike | F.col("count").isNull())
     return kept.select("node", F.lit(True).alias("is_kept"))
 
 
