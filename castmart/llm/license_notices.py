@@ -4,6 +4,7 @@
 NOTICES = {
     "Apache": (
         "Licensed under the Apache License, Version 2.0",
+        "Licensed under the Apache License 2.0",
         "Released under the Apache 2.0 license",
         "Distributed under the terms of the Apache Software License",
         "SPDX-License-Identifier: Apache-2.0",

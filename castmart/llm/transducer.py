@@ -42,8 +42,12 @@ class PieceTransducer:
         self.surfaces = pa.array(model.surfaces, pa.large_binary())
         self.unknown_id = model.unknown_id
         self.fallback_ids = np.array(model.byte_ids or [model.unknown_id] * 256, np.int32)
-        self.opens_word = np.zeros(len(model.surfaces), bool)
-        self.opens_word[[id_ for text, id_ in model.pieces.items() if text[0] == " "]] = True
+        self.has_added_space = np.zeros(len(model.surfaces), bool)
+        word_openers = [id_ for text, id_ in model.pieces.items() if text[0] == " "]
+        self.has_added_space[word_openers] = model.adds_space or model.squeezes_spaces
+        self.is_silent_at_start = np.array([not surface for surface in model.surfaces])
+        if model.squeezes_spaces and " " in model.pieces:
+            self.is_silent_at_start[model.pieces[" "]] = True
 
         inner = sorted(set("".join(model.pieces)) - model.pieces.keys())
         symbols = model.pieces | {char: len(model.scores) + n for n, char in enumerate(inner)}
@@ -84,12 +88,12 @@ class PieceTransducer:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
         places, data = bytes_of(self.surfaces.take(ids))
-        # Control ids write nothing, so this is the first piece that does.
-        first = np.searchsorted(places, places[bounds[:-1]], side="right") - 1
-        is_padded = np.append(self.opens_word[ids], False)[first]
-        is_padded &= self.adds_space or self.squeezes_spaces
-        raw = as_binary(places[bounds], data).to_pylist()
-        return [text[skip:].decode(errors="replace") for text, skip in zip(raw, is_padded.tolist())]
+        # A text starts at its first piece that writes something, without the space added to it.
+        writing = np.append(np.flatnonzero(~self.is_silent_at_start[ids]), len(ids))
+        first = np.minimum(writing[np.searchsorted(writing, bounds[:-1])], bounds[1:])
+        starts = places[first] + np.append(self.has_added_space[ids], False)[first]
+        raw = data.tobytes()
+        return [raw[a:b].decode(errors="replace") for a, b in zip(starts, places[bounds[1:]])]
 
     def _compile_lexicon(self, symbols: dict[str, int]) -> None:
         """Build the trie. Arc ``n`` is keyed by state and byte, and leads to state ``n + 1``."""
