@@ -59,3 +59,16 @@ FROM parts LEFT JOIN rules
   ON ends_with('.' || parts.host, '.' || rules.host) AND starts_with(parts.path, rules.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+# What the approximate search would find with a recall of 1.
+TRUE_NEIGHBOURS_SQL = """
+WITH usable AS MATERIALIZED (
+  SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+  WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+    AND list_bool_or([x != 0 FOR x IN embedding]))
+SELECT q.vec_id AS query_id, c.vec_id
+FROM usable q JOIN usable c ON q.vec_id != c.vec_id
+WHERE q.vec_id % 50 = 0
+QUALIFY row_number() OVER (
+  PARTITION BY q.vec_id ORDER BY list_cosine_similarity(q.vector, c.vector) DESC, c.vec_id) <= 5
+"""
