@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from castmart.llm.arrays import as_lists, bounds_of, ranges, runs, scramble
 from castmart.llm.batches import annotate, map_groups, map_slices
+from castmart.llm.packets import Items, regroup, unpack
 from castmart.llm.words import Words
 from castmart.operators.components import connected_components
 from castmart.operators.skew import Lookup, shuffle_width
@@ -84,7 +85,7 @@ def similarity_classes(
 
     total = sets.agg(F.sum("size")).first()[0] or 0
     bins = max(shuffle_width(docs), total // BIN_SHINGLES)
-    prefixes = pin(_prefixes(_repeated_shingles(texts, shingle_words, bins), distinct, ratio))
+    prefixes = pin(_prefixes(_rarest_shingles(texts, shingle_words, ratio, bins), distinct, ratio))
     if boundary is None:
         boundary = cheapest_boundary(prefixes, ratio)
     tiles = _tiles(texts, _group_members(prefixes, ratio, boundary))
@@ -184,42 +185,43 @@ def _common_shingles(texts: DataFrame, shingle_words: int) -> pd.Series:
     return pd.Series(top["count"].to_numpy() / PROBE_FRACTION, top["shingle"].to_numpy())
 
 
-def _repeated_shingles(texts: DataFrame, shingle_words: int, bins: int) -> DataFrame:
-    """For each document, the ``ranks`` of its shingles that occur elsewhere too, rarest first.
+def _rarest_shingles(texts: DataFrame, shingle_words: int, ratio: Fraction, bins: int) -> DataFrame:
+    """How many of each document's shingles occur elsewhere too, and the ``ranks`` of the rarest.
 
-    A shingle travels to its bin as a 31-bit key, packed with others into one row. Two shingles
-    with one key only look more common than they are. A very common shingle has a negative key and
-    goes to the bin of its document, so that no bin is overrun.
+    A shingle travels to its bin as a 31-bit key, and the repeated ones travel back to their
+    documents. Two shingles with one key only look more common than they are. A very common shingle
+    has a negative key and goes to the bin of its document, so that no bin is overrun.
     """
     common = _common_shingles(texts, shingle_words)
 
-    def deal(rows: pa.RecordBatch) -> list:
+    def deal(rows: pa.RecordBatch) -> Items:
         bounds, hashes = _shingle_sets(rows["text"], shingle_words)
         owners = np.repeat(rows["doc_id"].to_numpy(), np.diff(bounds))
         place = common.index.get_indexer(hashes.view(np.int64))
         keys = np.where(place < 0, (hashes >> 33).view(np.int64), ~place).astype(np.int32)
-        homes = np.where(place < 0, hashes, scramble(owners)) % bins
-        order = np.argsort(homes.astype(np.min_scalar_type(bins)), kind="stable")
-        used, cuts = runs(homes[order])
-        return [used, as_lists(cuts, keys[order]), as_lists(cuts, owners[order])]
+        return (np.where(place < 0, hashes, scramble(owners)) % bins).astype(np.int32), owners, keys
 
-    def count(rows: pa.RecordBatch) -> list:
-        keys, owners = (rows[name].flatten().to_numpy() for name in ("keys", "owners"))
+    def count(packets: pa.RecordBatch) -> Items:
+        homes, owners, keys = unpack(packets)
         codes, _ = pd.factorize(keys)
         counts = np.bincount(codes)[codes].astype(np.float64)
         counts[keys < 0] = common.to_numpy()[~keys[keys < 0]]
-        repeated = np.flatnonzero(counts > 1)
-        repeated = repeated[np.argsort(owners[repeated])]
-        keys = keys[repeated].astype(np.int64)
-        names = np.where(keys < 0, keys, keys + (rows["bin"][0].as_py() << 31)) % 2**_NAME_BITS
-        ranks = (np.log2(counts[repeated]) * _COUNT_STEPS).astype(np.int64) << _NAME_BITS | names
-        ids, cuts = runs(owners[repeated])
-        return [ids, as_lists(cuts, ranks)]
+        owners, keys, counts = (part[counts > 1] for part in (owners, keys, counts))
+        names = (keys + (keys >= 0) * (int(homes[0]) << 31)) % 2**_NAME_BITS
+        ranks = (np.log2(counts) * _COUNT_STEPS).astype(np.int64) << _NAME_BITS | names
+        return scramble(owners) % bins, owners, ranks
 
-    dealt = map_slices(texts, "text", deal, "bin long, keys array<int>, owners array<long>")
-    counted = map_groups(dealt, ["bin"], count, "doc_id long, ranks array<long>")
-    ranks = F.sort_array(F.flatten(F.collect_list("ranks")))
-    return counted.repartition("doc_id").groupBy("doc_id").agg(ranks.alias("ranks"))
+    def keep_rarest(packets: pa.RecordBatch) -> list:
+        _, owners, ranks = unpack(packets)
+        order = np.lexsort([ranks, owners])
+        ids, cuts = runs(owners[order])
+        repeated = np.diff(cuts)
+        kept = np.minimum(repeated, repeated - repeated * ratio.numerator // ratio.denominator + 2)
+        return [ids, repeated, as_lists(bounds_of(kept), ranks[order[ranges(cuts[:-1], kept)[1]]])]
+
+    by_shingle = regroup(partial(map_slices, texts, "text"), deal, bins, "int")
+    by_document = regroup(by_shingle, count, bins, "long")
+    return by_document(keep_rarest, "doc_id long, n_repeated long, ranks array<long>")
 
 
 def _least_overlap(ratio: Fraction) -> Column:
@@ -227,15 +229,15 @@ def _least_overlap(ratio: Fraction) -> Column:
     return F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
 
 
-def _prefixes(repeated: DataFrame, distinct: DataFrame, ratio: Fraction) -> DataFrame:
+def _prefixes(rarest: DataFrame, distinct: DataFrame, ratio: Fraction) -> DataFrame:
     """The sets that can have a link, each with the shingles that must show it.
 
     A partner may lack ``spare`` of a set's repeated shingles. So the rarest shingle that they
     share is among its first ``spare + 1``, and the two rarest are among its first ``spare + 2``.
     """
     return (
-        repeated.join(distinct, "doc_id")
-        .withColumn("spare", (F.size("ranks") - _least_overlap(ratio)).cast("int"))
+        rarest.join(distinct, "doc_id")
+        .withColumn("spare", (F.col("n_repeated") - _least_overlap(ratio)).cast("int"))
         .where("spare >= 0")
         .selectExpr("doc_id", "size", "copies", "spare", "slice(ranks, 1, spare + 2) AS prefix")
     )
