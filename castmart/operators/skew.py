@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from copy import copy
 
-import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,15 +61,15 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .agg(F.grouping_id().alias("_is_total"), F.count("*").alias("_probed"))
         .orderBy(F.desc("_is_total"), F.desc("_probed"))
         .limit(1 + _HOT_KEY_COUNT)
-        .toArrow()
     )
-    if not heaviest.num_rows:
+    sizes = [row["_probed"] for row in heaviest.collect()]
+    if not sizes:
         return None
-    fair_share = heaviest["_probed"][0].as_py() / shuffle_width(df)
-    hot = heaviest[1:].filter(pc.field("_probed") > max(fair_share, HOT_KEY_ROWS * PROBE_FRACTION))
-    if not hot.num_rows:
+    limit = max(sizes[0] / shuffle_width(df), HOT_KEY_ROWS * PROBE_FRACTION)
+    if sizes[1] <= limit:
         return None
-    return F.broadcast(df.sparkSession.createDataFrame(hot.select(keys), df.select(*keys).schema))
+    hot = heaviest.where((F.col("_is_total") == 0) & (F.col("_probed") > limit))
+    return F.broadcast(pin(hot.select(*keys)))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
