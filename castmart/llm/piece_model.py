@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 # How a model writes a space.
@@ -25,6 +26,7 @@ class PieceModel:
     byte_ids: list[int]
     unknown_id: int
     is_bpe: bool
+    rewrites: dict[str, str]
     adds_space: bool
     squeezes_spaces: bool
 
@@ -45,7 +47,7 @@ def parse_piece_model(content: bytes) -> PieceModel:
     kinds = {piece.type for piece in model.pieces}
     unsupported = {
         "a word or character vocabulary": trainer.model_type > TrainerSpec.BPE,
-        "character rewrite rules": bool(normaliser.precompiled_charsmap),
+        "rewrite rules for decoding": bool(model.denormalizer_spec.precompiled_charsmap),
         "user-defined or unused pieces": bool(kinds & {_Kind.USER_DEFINED, _Kind.UNUSED}),
         "unescaped spaces": not normaliser.escape_whitespaces,
         "spaces as suffixes": trainer.treat_whitespace_as_suffix,
@@ -63,6 +65,8 @@ def parse_piece_model(content: bytes) -> PieceModel:
         special = {_Kind.CONTROL: "", _Kind.UNKNOWN: trainer.unk_surface}
         return special.get(piece.type, piece.piece.replace(SPACE_MARK, " ")).encode()
 
+    has_rules = bool(normaliser.precompiled_charsmap)
+    rules = SentencePieceNormalizer(model_proto=content).decompile() if has_rules else []
     return PieceModel(
         pieces={text.replace(SPACE_MARK, " "): id_ for text, id_ in ids_of(_Kind.NORMAL).items()},
         scores=[piece.score for piece in model.pieces],
@@ -70,6 +74,7 @@ def parse_piece_model(content: bytes) -> PieceModel:
         byte_ids=[id_ for _, id_ in sorted(ids_of(_Kind.BYTE).items())],
         unknown_id=min(ids_of(_Kind.UNKNOWN).values()),
         is_bpe=trainer.model_type == TrainerSpec.BPE,
+        rewrites=dict(rules),
         adds_space=normaliser.add_dummy_prefix,
         squeezes_spaces=normaliser.remove_extra_whitespaces,
     )

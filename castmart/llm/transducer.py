@@ -2,7 +2,7 @@
 
 It is a cascade of three machines:
 
-* the *normaliser* rewrites spaces;
+* the *normaliser* applies the model's rewrite rules, such as NFKC, and tidies spaces;
 * the *lexicon* is a trie that reads bytes and writes a piece, with a fallback arc that writes the
   bytes of any character without a piece;
 * the *weights* are those of the tropical semiring. Under a unigram model a piece costs its negative
@@ -15,6 +15,7 @@ Composing a text with the cascade gives a lattice, whose shortest path is the en
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +29,8 @@ from castmart.llm.piece_model import SPACE_MARK, PieceModel
 # What a character without a piece costs more than the rarest piece of a unigram model.
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIR_BITS = 20
+# Few segments are longer than this many bytes. Their further arcs are relaxed one at a time.
+_SHARED_DEPTH = 256
 
 
 class PieceTransducer:
@@ -39,6 +42,8 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel):
         self.adds_space, self.squeezes_spaces = model.adds_space, model.squeezes_spaces
+        self.rules = _Trie({source: rule for rule, source in enumerate(model.rewrites)})
+        self.replacements = pa.array(model.rewrites.values(), pa.large_binary())
         self.surfaces = pa.array(model.surfaces, pa.large_binary())
         self.unknown_id = model.unknown_id
         self.fallback_ids = np.array(model.byte_ids or [model.unknown_id] * 256, np.int32)
@@ -58,7 +63,11 @@ class PieceTransducer:
         else:
             rarest = min(model.scores[id_] for id_ in model.pieces.values())
             self.costs = -np.array(model.scores + [rarest - _UNKNOWN_PENALTY] * (len(inner) + 1))
-        self._compile_lexicon(symbols)
+        self.lexicon = _Trie(symbols)
+        self.is_gap = np.ones((256, 256), bool)
+        self.is_gap[:, 0x80:0xC0] = False
+        for pair in {pair for text in symbols for pair in pairwise(text.encode())}:
+            self.is_gap[pair] = False
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, and none for a null one.
@@ -68,7 +77,7 @@ class PieceTransducer:
         """
         bounds, data = bytes_of(self._normalise(texts.fill_null("")))
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self.is_gap[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = self.is_gap.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = pc.dictionary_encode(as_binary(cuts, data))
@@ -95,24 +104,26 @@ class PieceTransducer:
         raw = data.tobytes()
         return [raw[a:b].decode(errors="replace") for a, b in zip(starts, places[bounds[1:]])]
 
-    def _compile_lexicon(self, symbols: dict[str, int]) -> None:
-        """Build the trie. Arc ``n`` is keyed by state and byte, and leads to state ``n + 1``."""
-        arcs: dict[int, int] = {}
-        finals: dict[int, int] = {}
-        is_gap = np.ones((256, 256), bool)
-        is_gap[:, 0x80:0xC0] = False
-        for text, symbol in symbols.items():
-            state = 0
-            for byte in text.encode():
-                state = arcs.setdefault(state << 8 | byte, len(arcs) + 1)
-            finals[state] = symbol
-            for pair in pairwise(text.encode()):
-                is_gap[pair] = False
-        self.arcs, self.is_gap = pd.Index(list(arcs)), is_gap.ravel()
-        self.outputs = np.full(len(arcs) + 1, -1, np.int32)
-        self.outputs[list(finals)] = list(finals.values())
+    def _rewrite(self, texts: pa.Array) -> pa.Array:
+        """Apply the rules from the left, at each place the longest that fits."""
+        bounds, data = bytes_of(texts)
+        starts, stops, rules = (column[::-1] for column in self.rules.matches(bounds, data))
+        parts, done = [], 0
+        for match in np.unique(starts, return_index=True)[1].tolist():
+            if starts[match] >= done:
+                parts.append(match)
+                done = stops[match]
+        # Cut the bytes at every text and match, and swap the matches for their replacements.
+        cuts = np.unique(np.concatenate([bounds, starts[parts], stops[parts]]))
+        choice = len(self.replacements) + np.arange(len(cuts) - 1)
+        choice[np.searchsorted(cuts, starts[parts])] = rules[parts]
+        options = pa.concat_arrays([self.replacements, as_binary(cuts, data)])
+        places, data = bytes_of(options.take(choice))
+        return as_binary(places[np.searchsorted(cuts, bounds)], data).view(pa.large_string())
 
     def _normalise(self, texts: pa.Array) -> pa.Array:
+        if len(self.replacements):
+            texts = self._rewrite(texts)
         if self.squeezes_spaces:
             texts = pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " ")
             texts = pc.utf8_rtrim(texts, " " + SPACE_MARK)
@@ -120,31 +131,22 @@ class PieceTransducer:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
-    def _compose(self, data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
+    def _compose(self, bounds: np.ndarray, data: np.ndarray) -> list[np.ndarray]:
         """The lattice's arcs: the bytes that each reads, as start and stop, and its symbol."""
-        chars = np.flatnonzero(data & 0xC0 != 0x80)
+        starts, stops, _ = arcs = self.lexicon.matches(bounds, data)
+        chars = _char_starts(data)
         char_stops = np.zeros(len(data), np.int64)
         char_stops[chars] = np.append(chars, len(data))[1:]
         has_symbol = np.zeros(len(data), bool)
-
-        arcs, starts, at, states = [], chars, chars, np.zeros_like(chars)
-        while len(starts):
-            states, at = self.arcs.get_indexer(states << 8 | data[at]) + 1, at + 1
-            final = np.flatnonzero(self.outputs[states] >= 0)
-            begin, end = starts[final], at[final]
-            arcs.append((begin, end, self.outputs[states[final]]))
-            has_symbol[begin[end == char_stops[begin]]] = True
-            going = np.flatnonzero((states > 0) & (at < limits[starts]))
-            starts, at, states = starts[going], at[going], states[going]
-
+        has_symbol[starts[stops == char_stops[starts]]] = True
         lacking = chars[~has_symbol[chars]]
         fallback = lacking, char_stops[lacking], np.full(len(lacking), self.other, np.int32)
-        return [np.concatenate(parts) for parts in zip(fallback, *arcs)]
+        return [np.concatenate(parts) for parts in zip(fallback, arcs)]
 
     def _shortest_paths(self, bounds: np.ndarray, data: np.ndarray) -> pa.ListArray:
         """The ids on each segment's cheapest path. All segments advance together, byte by byte."""
         segment = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        starts, stops, symbols = self._compose(data, bounds[1:][segment])
+        starts, stops, symbols = self._compose(bounds, data)
         depths = stops - bounds[segment[starts]]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
         # Node n follows byte n - 1. Node 0 also stands for the start of every segment.
@@ -153,8 +155,8 @@ class PieceTransducer:
         distance = np.append(0.0, np.full(len(data), np.inf))
         last = np.full(len(data) + 1, self.other, np.int32)
         origin = np.zeros(len(data) + 1, np.int64)
-        for low, high in pairwise(runs(depths[order])[1].tolist()):
-            level = order[low:high]
+        shallow, deep = np.split(order, [np.count_nonzero(depths <= _SHARED_DEPTH)])
+        for level in np.split(shallow, runs(depths[shallow])[1][1:-1]):
             source, stop, symbol = sources[level], stops[level], symbols[level]
             cost = distance[source] + self.costs[symbol]
             if self.merges:
@@ -163,6 +165,14 @@ class PieceTransducer:
             best = np.flatnonzero(cost == distance[stop])
             last[stop[best]], origin[stop[best]] = symbol[best], starts[level[best]]
 
+        would_merge = self.merges and cache(self.merges.would_merge_one)
+        for arc in deep:
+            source, stop, symbol = sources.item(arc), stops.item(arc), symbols.item(arc)
+            cost = distance.item(source) + self.costs.item(symbol)
+            if cost <= distance.item(stop):
+                if not (would_merge and would_merge(last.item(source), symbol)):
+                    distance[stop], last[stop], origin[stop] = cost, symbol, starts.item(arc)
+
         # Walking back, leave each piece's id on its last byte, or one id on each fallback byte.
         ids = np.full(len(data), -1, np.int32)
         at, home = bounds[1:], bounds[:-1]
@@ -176,6 +186,41 @@ class PieceTransducer:
         return as_lists(bounds_of(ids >= 0)[bounds], ids[ids >= 0])
 
 
+def _char_starts(data: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(data & 0xC0 != 0x80)
+
+
+class _Trie:
+    """Reads bytes and writes the number of each entry that they spell.
+
+    Arc ``n`` is keyed by its state and byte, and leads to state ``n + 1``.
+    """
+
+    def __init__(self, entries: dict[str, int]):
+        arcs: dict[int, int] = {}
+        finals: dict[int, int] = {}
+        for text, number in entries.items():
+            state = 0
+            for byte in text.encode():
+                state = arcs.setdefault(state << 8 | byte, len(arcs) + 1)
+            finals[state] = number
+        self.arcs, self.outputs = pd.Index(list(arcs)), np.full(len(arcs) + 1, -1, np.int32)
+        self.outputs[list(finals)] = list(finals.values())
+
+    def matches(self, bounds: np.ndarray, data: np.ndarray) -> list[np.ndarray]:
+        """The start, stop and number of every entry within any of some strings, shortest first."""
+        starts = at = _char_starts(data)
+        limits, states = np.repeat(bounds[1:], np.diff(bounds)), np.zeros_like(starts)
+        found = [(starts[:0], at[:0], self.outputs[:0])]
+        while len(starts):
+            states, at = self.arcs.get_indexer(states << 8 | data[at]) + 1, at + 1
+            final = np.flatnonzero(self.outputs[states] >= 0)
+            found.append((starts[final], at[final], self.outputs[states[final]]))
+            going = np.flatnonzero((states > 0) & (at < limits[starts]))
+            starts, at, states = starts[going], at[going], states[going]
+        return [np.concatenate(parts) for parts in zip(*found)]
+
+
 class _MergeFilter:
     """Which symbols can follow each other in a BPE encoding.
 
@@ -222,6 +267,9 @@ class _MergeFilter:
             self.remembered[slots[new]] = entries[new] = answers[codes]
         return (entries & 1).astype(bool)
 
+    def would_merge_one(self, left: int, right: int) -> bool:
+        return self.would_merge(np.array([left]), np.array([right])).item()
+
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Play both histories side by side. The best score goes first, the leftmost of equals."""
         crosses = np.zeros(len(left), bool)

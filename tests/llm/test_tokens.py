@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from castmart.llm import tokens
 from castmart.llm.piece_model import parse_piece_model
@@ -32,6 +32,15 @@ def squeezing_model():
     return model
 
 
+def rewriting_model():
+    model = squeezing_model()
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_normalizer_spec()
+    model.normalizer_spec.precompiled_charsmap = NormalizerSpec.FromString(
+        rules
+    ).precompiled_charsmap
+    return model
+
+
 def unigram_model():
     """A vocabulary written by hand, without byte pieces or a leading space."""
     model = ModelProto()
@@ -50,8 +59,10 @@ def both_tokenizers(make_model):
     return PieceTransducer(parse_piece_model(content)), SentencePieceProcessor(model_proto=content)
 
 
-@pytest.mark.parametrize("make_model", [standard_model, squeezing_model, unigram_model])
-@settings(deadline=None)
+@pytest.mark.parametrize(
+    "make_model", [standard_model, squeezing_model, rewriting_model, unigram_model]
+)
+@settings(deadline=None, derandomize=True)
 @given(texts=ANY_TEXTS)
 def test_any_text_is_encoded_and_decoded_as_by_the_library(make_model, texts):
     ours, theirs = both_tokenizers(make_model)
