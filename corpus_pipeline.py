@@ -7,6 +7,7 @@ through every stage.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from castmart.llm import decontamination, jaccard, language, tokens, toxicity
 from castmart.llm.batches import keep_where
 from castmart.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from castmart.runtime.scratch import new_folder, pin, scratch_scope
+from castmart.runtime.session import get_session
 
 # A document stays if one language is likelier than all the others together.
 MIN_LANGUAGE_SCORE = 0.5
@@ -92,3 +94,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("out", help="a new Parquet folder for the result")
+    args = parser.parse_args()
+    with scratch_scope():
+        run(get_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
