@@ -1,20 +1,22 @@
 """Approximate nearest neighbours by cosine, along shifted Hilbert curves.
 
-Each curve projects the unit vectors on a few random axes, shifts them and orders them along a
-Hilbert curve (Liao, Lopez and Leutenegger, "High dimensional similarity search with space filling
-curves", 2001). The orderings are range-partitioned into segments. A query visits the segments that
-its window of neighbouring keys overlaps, the rows in the window are reranked by exact cosine, and
-the windows of all curves are merged.
-
-The width of the windows is measured, not guessed: it is the least that reaches the target recall
-against brute force, on a bounded sample of the queries. Clustered vectors need narrow windows.
-Vectors without structure need wide ones, and then no ordering saves much work.
+Each curve projects the unit vectors on a few axes, shifts them and orders them along a Hilbert
+curve (Liao, Lopez and Leutenegger, "High dimensional similarity search with space filling curves",
+2001). The orderings are range-partitioned into segments. A query visits the segments that hold the
+windows of keys next to its own, and next to those of a few shifted copies of itself. The rows in
+the windows are reranked by exact cosine, and the finds of all curves are merged.
+
+How many windows it takes, and how wide, is measured and not guessed: the cheapest choice that
+reaches the target recall against brute force, on a bounded sample of the queries. Clustered vectors
+need a tiny share of the rows. Vectors without structure need a large one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,26 +24,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castmart.llm.arrays import ranges, scramble
-from castmart.llm.batches import arrow_schema, as_batch, map_groups, map_slices, slice_bounds
+from castmart.llm.arrays import as_lists, bounds_of, ranges, runs
+from castmart.llm.batches import arrow_schema, as_batch, map_groups, map_slices
+from castmart.llm.curves import Curves, unit
 from castmart.llm.sampling import bounded_sample
 from castmart.operators.frames import empty_frame
-from castmart.runtime.scratch import pin
+from castmart.operators.skew import Lookup
 
 _FOUND = "query_id long, vec_id long, score double"
-_AXES, _BITS = 12, 5
+_PROBE_COUNTS = (1, 4, 16, 64, 128)
+# Working out one more probe costs about as much as comparing this many rows.
+_ROWS_PER_PROBE = 8
+_VECTORS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class CurveSettings:
-    """The number of ``curves`` and the ``recall`` that their windows must reach.
+    """The number of ``curves``, each of which shuffles the rows once, and the ``recall`` to reach.
 
     The axes and the key ranges are fitted on at most ``sample_rows`` rows, and recall is measured
     on at most ``sample_queries`` queries. Every row is indexed. A task holds about ``segment_rows``
     rows at a time.
     """
 
-    curves: int = 12
+    curves: int = 5
     recall: float = 0.96
     sample_rows: int = 16_384
     sample_queries: int = 256
@@ -62,7 +68,7 @@ def nearest_neighbours(
     The score is the exact cosine in double precision. Ties go to the smaller id, a row with the
     query's own id is no candidate, and an id that is repeated counts once, with its best score.
     These take no part: null ids, and vectors that are null, zero, hold a null or non-finite
-    number, or differ from the rows' commonest length.
+    number, or differ from the rows' commonest length. Without rows or queries the result is empty.
     """
     rows, queries = _usable(rows, key, vector), _usable(queries, key, vector)
     lengths = rows.groupBy(F.size("vector").alias("length")).count()
@@ -71,166 +77,130 @@ def nearest_neighbours(
         return _ranked(empty_frame(rows.sparkSession, _FOUND), k)
 
     fits = F.size("vector") == commonest.length
-    rows, queries = pin(_without_spare_copies(rows.where(fits), k)), queries.where(fits)
-    curves = _Curves(_matrix(bounded_sample(rows, settings.sample_rows).toArrow()), settings)
-    reach = _measure_reach(rows, queries, curves, k, settings)
-    placed = _place(rows, queries, curves, reach, settings.segment_rows)
-    found = map_groups(placed, ["curve", "segment", "tile"], partial(_search_segment, k), _FOUND)
+    rows, queries = _without_spare_copies(rows.where(fits), k), queries.where(fits)
+    sample = _matrix(bounded_sample(rows, settings.sample_rows).toArrow())
+    curves = Curves(sample, settings.curves, settings.seed)
+    reaches = _measure_reaches(rows, queries, curves, k, commonest["count"], settings)
+    placed = _place(rows, queries, curves, reaches, commonest["count"], settings.segment_rows)
+    tile = ["curve", "segment", "row_lane", "query_lane"]
+    found = map_groups(placed, tile, partial(_search_tile, k), _FOUND)
     return _ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
 
 
-def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The place along the Hilbert curve of each row of grid coordinates.
-
-    See Skilling, "Programming the Hilbert curve", 2004.
-    """
-    axes = cells.T.astype(np.int64, order="C")
-    for level in range(bits - 1, 0, -1):
-        lower = (1 << level) - 1
-        for axis in axes:
-            is_high = axis >> level & 1
-            swapped = (axes[0] ^ axis) & lower * (1 - is_high)
-            axes[0] ^= swapped | lower * is_high
-            axis ^= swapped
-    keys = np.zeros(len(cells), np.int64)
-    for level in range(bits - 1, -1, -1):
-        for axis in axes:
-            keys = keys << 1 | (keys ^ axis >> level) & 1
-    return keys
-
-
-class _Curves:
-    """The curves, each with the sorted keys of a sample as ``marks`` to measure places by."""
-
-    def __init__(self, sample: np.ndarray, settings: CurveSettings):
-        random = np.random.default_rng(settings.seed)
-        self.centre = _unit(sample).mean(axis=0)
-        centred = _unit(sample) - self.centre
-        shape = settings.curves, sample.shape[1], min(_AXES, sample.shape[1])
-        # Passing random axes through the covariance turns them towards where the data varies.
-        self.axes = np.linalg.qr(centred.T @ centred @ random.normal(size=shape)).Q
-        self.spread = np.maximum((centred @ self.axes).std(axis=1, keepdims=True), 1e-12)
-        self.shifts = random.uniform(-0.25, 0.25, self.spread.shape)
-        self.marks = np.sort(self.keys(sample))
-
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's key on each curve."""
-        scaled = (_unit(vectors) - self.centre) @ self.axes / self.spread + self.shifts
-        cells = np.minimum((1 + np.tanh(0.85 * scaled)) * 2 ** (_BITS - 1), 2**_BITS - 1)
-        return hilbert_keys(cells.reshape(-1, cells.shape[2]), _BITS).reshape(cells.shape[:2])
-
-    def places(self, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """Each row's place among the marks. Rows with a frequent key spread over all its marks."""
-        first, last = self._spans(self.keys(vectors))
-        return first + (scramble(ids) >> 1).view(np.int64) % (last - first + 1)
-
-    def windows(self, vectors: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last place of the keys up to ``reach`` marks either side of each vector."""
-        first, last = self._spans(self.keys(vectors))
-        if not reach:
-            return first, last
-        ends = np.clip([first - reach, last + reach], 0, self.marks.shape[1] - 1)
-        lowest, highest = (np.take_along_axis(self.marks, end, axis=1) for end in ends)
-        return self._spans(lowest)[0], self._spans(highest)[1]
-
-    def _spans(self, keys: np.ndarray) -> list[np.ndarray]:
-        return [
-            np.array([np.searchsorted(marks, own, side) for marks, own in zip(self.marks, keys)])
-            for side in ("left", "right")
-        ]
-
-
 def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("id").isNotNull() & (squares > 0) & (squares < float("inf")))
+    return rows.where(F.col("id").isNotNull() & (F.log(squares) < float("inf")))
 
 
 def _without_spare_copies(rows: DataFrame, k: int) -> DataFrame:
-    """Equal vectors tie, so their first ``k + 1`` ids stand for all of them in every result."""
-    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    return rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").distinct()
+    """Equal vectors tie, so their first ``k + 1`` ids stand for all of them in every result.
 
-
-def _measure_reach(
-    rows: DataFrame, queries: DataFrame, curves: _Curves, k: int, settings: CurveSettings
-) -> int:
-    """How many marks a window must reach to hold enough of the sample's true neighbours."""
-    sample = bounded_sample(queries, settings.sample_queries).toArrow()
+    Copies are found by 128-bit hashes, so that the vectors need not be shuffled for it.
+    """
+    hashed = rows.withColumn("hash", F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
+    place = F.dense_rank().over(Window.partitionBy("hash").orderBy("id")).alias("place")
+    ranked = hashed.select("hash", F.col("id").alias("last_id"), place)
+    last_needed = Lookup(ranked.where(F.col("place") == k + 1).distinct(), ["hash"])
+    return last_needed.attach(hashed).where("last_id IS NULL OR id <= last_id").select(rows.columns)
+
+
+def _measure_reaches(
+    rows: DataFrame, queries: DataFrame, curves: Curves, k: int, n_rows: int, aim: CurveSettings
+) -> np.ndarray:
+    """For each probe to make, how many marks its window must reach to either side."""
+    sample = bounded_sample(queries, aim.sample_queries).toArrow()
     if not sample.num_rows:
-        return k + 1
+        return np.array([k + 1])
     query_ids, wanted = sample["id"].to_numpy(), _matrix(sample)
-    first, last = curves.windows(wanted, 0)
+    first, last = curves.probes(wanted, _PROBE_COUNTS[-1])
+    counts = np.minimum(_PROBE_COUNTS, first.shape[2])
 
     def brute_force(batch: pa.RecordBatch) -> list:
         ids, vectors = batch["id"].to_numpy(), _matrix(batch)
-        everything = [(0, len(ids))] * len(wanted)
-        query, row, scores = _rerank(query_ids, wanted, ids, vectors, everything, k)
-        places = curves.places(ids[row], vectors[row])
+        query, row, scores = _rerank(query_ids, wanted, ids, vectors, repeat(slice(None)), k)
+        places = curves.places(ids[row], vectors[row])[:, :, None]
         away = np.maximum(first[:, query] - places, places - last[:, query]).min(axis=0)
-        return [query_ids[query], ids[row], scores, away]
+        by_count = np.minimum.accumulate(away, axis=1)[:, counts - 1]
+        return [query_ids[query], ids[row], scores, by_count.tolist()]
 
-    truth = _ranked(map_slices(rows, "vector", brute_force, f"{_FOUND}, away long"), k)
-    distances = truth.select("away").toArrow()["away"].to_numpy()
-    needed = np.quantile(distances, settings.recall, method="higher") if len(distances) else 0
-    return max(int(needed), k + 1)
+    truth = _ranked(map_slices(rows, "vector", brute_force, f"{_FOUND}, away array<long>"), k)
+    distances = truth.select("away").toArrow()["away"].to_pylist() or [[0] * len(counts)]
+    needed = np.maximum(np.quantile(distances, aim.recall, axis=0, method="higher"), 0)
+    window_rows = (2 * needed + 1) * n_rows / curves.marks.shape[1]
+    best = np.argmin(counts * (window_rows + _ROWS_PER_PROBE))
+    # The query's own window always holds enough rows to fill its result.
+    return np.array([max(needed[best], k + 1), *[needed[best]] * (counts[best] - 1)])
 
 
 def _place(
-    rows: DataFrame, queries: DataFrame, curves: _Curves, reach: int, segment_rows: int
+    rows: DataFrame, queries: DataFrame, curves: Curves, reaches: np.ndarray, n_rows: int, size: int
 ) -> DataFrame:
-    """Rows once per curve, and queries once for each segment that their window overlaps.
+    """Rows once per curve, and queries once for each segment that their windows overlap.
 
-    A segment is a range of marks. If it would still hold too many rows or queries, it is cut into
-    tiles: each side is dealt into lanes, and meets every lane of the other.
+    A segment is a range of places. If it would hold more than ``size`` rows or queries, it is cut
+    into tiles: each side is dealt into lanes, and meets every lane of the other.
     """
-    n_marks, n_rows = curves.marks.shape[1], rows.count()
-    span = max(1, n_marks * segment_rows // n_rows)
-    row_lanes = -(-n_rows * span // (n_marks * segment_rows))
-    visitors = queries.count() * min(n_marks, span + 2 * reach) // n_marks
-    query_lanes = 1 + visitors // segment_rows
-
-    both = rows.withColumn("is_query", F.lit(False)).union(queries.select("*", F.lit(True)))
-    schema = f"curve int, segment long, tile long, first long, last long, {both.schema.toDDL()}"
-    layout = arrow_schema(schema)
-
-    def entries(part: pa.RecordBatch):
-        ids, vectors = part["id"].to_numpy(), _matrix(part)
-        is_query = part["is_query"].to_numpy(zero_copy_only=False)
-        firsts = curves.places(ids, vectors)
-        lasts = firsts.copy()
-        firsts[:, is_query], lasts[:, is_query] = curves.windows(vectors[is_query], reach)
-        ticket = (scramble(~ids) >> 1).view(np.int64)
-        member, facing = ranges(np.zeros_like(ids), np.where(is_query, row_lanes, query_lanes))
-        row_lane = np.where(is_query[member], facing, ticket[member] % row_lanes)
-        query_lane = np.where(is_query[member], ticket[member] % query_lanes, facing)
-        tiles = row_lane * query_lanes + query_lane
-        for curve, (first, last) in enumerate(zip(firsts[:, member], lasts[:, member])):
-            entry, segments = ranges(first // span, last // span - first // span + 1)
-            places = [np.full(len(entry), curve), segments, tiles[entry], first[entry], last[entry]]
-            for start in range(0, len(entry), len(part)):
-                some = slice(start, start + len(part))
-                carried = part.take(member[entry[some]]).columns
-                yield as_batch([column[some] for column in places] + carried, layout)
-
-    def deal(batches):
-        for batch in batches:
-            for start, stop in slice_bounds(batch["vector"]):
-                yield from entries(batch[start:stop])
-
-    return both.mapInArrow(deal, schema)
-
-
-def _search_segment(k: int, segment: pa.RecordBatch) -> list:
-    """The best rows of one segment for each query whose window overlaps it."""
-    segment = segment.sort_by([("is_query", "ascending"), ("first", "ascending")])
-    ids, first, last = (segment[name].to_numpy() for name in ("id", "first", "last"))
-    vectors, n = _matrix(segment), segment["is_query"].false_count
-    starts = np.searchsorted(first[:n], first[n:], "left")
-    stops = np.searchsorted(first[:n], last[n:], "right")
-    windows = list(zip(starts, stops))
-    query, row, scores = _rerank(ids[n:], vectors[n:], ids[:n], vectors[:n], windows, k)
-    return [ids[n:][query], ids[row], scores]
+    n_marks = curves.marks.shape[1]
+    span = max(1, n_marks * size // n_rows)
+    visited_share = min(1, (span + 2 * reaches).sum() / n_marks)
+    loads = {"row_lane": n_rows * span // n_marks, "query_lane": queries.count() * visited_share}
+    lanes = {name: max(1, int(-(-load // size))) for name, load in loads.items()}
+
+    def dealt(side: DataFrame, own: str, facing: str) -> DataFrame:
+        schema = "curve int, segment int, firsts array<int>, lasts array<int>"
+        schema += f", {side.schema.toDDL()}"
+        deal = partial(_deal, curves, reaches if side is queries else None, span)
+        return side.mapInArrow(partial(deal, arrow_schema(schema)), schema).withColumns(
+            {
+                "is_query": F.lit(side is queries),
+                own: F.pmod(F.hash("id"), F.lit(lanes[own])),
+                facing: F.explode(F.sequence(F.lit(0), F.lit(lanes[facing] - 1))),
+            }
+        )
+
+    return dealt(rows, *lanes).unionByName(dealt(queries, *reversed(lanes)))
+
+
+def _deal(
+    curves: Curves, reaches: np.ndarray | None, span: int, layout: pa.Schema, batches: Iterable
+) -> Iterator[pa.RecordBatch]:
+    """Each vector with its windows in one segment. Without ``reaches`` its place is its window."""
+    segments = curves.marks.shape[1] // span + 1
+    for batch in batches:
+        for start in range(0, len(batch), _VECTORS_AT_ONCE):
+            part = batch[start : start + _VECTORS_AT_ONCE]
+            if reaches is None:
+                first = last = curves.places(part["id"].to_numpy(), _matrix(part))[:, :, None]
+            else:
+                first, last = curves.windows(_matrix(part), reaches)
+            per_vector, first, last = first.shape[2], first.ravel(), last.ravel()
+            window, segment = ranges(first // span, last // span - first // span + 1)
+            visit = window // per_vector * segments + segment
+            window = window[np.argsort(visit)]
+            visits, cuts = runs(np.sort(visit))
+            curve, row = np.divmod(visits // segments, len(part))
+            windows = as_lists(cuts, first[window]), as_lists(cuts, last[window])
+            yield as_batch([curve, visits % segments, *windows, *part.take(row).columns], layout)
+
+
+def _search_tile(k: int, tile: pa.RecordBatch) -> list:
+    """The best rows of one tile for each query that visits it."""
+    is_query = tile["is_query"]
+    rows, queries = tile.filter(pc.invert(is_query)), tile.filter(is_query)
+    if not (len(rows) and len(queries)):
+        return [[], [], []]
+    rows = rows.take(pc.sort_indices(rows["firsts"].flatten()))
+    places = rows["firsts"].flatten().to_numpy()
+    starts = np.searchsorted(places, queries["firsts"].flatten(), "left")
+    lengths = np.searchsorted(places, queries["lasts"].flatten(), "right") - starts
+    merged = (
+        np.unique(ranges(starts[a:b], lengths[a:b])[1])
+        for a, b in pairwise(bounds_of(queries["firsts"].value_lengths()))
+    )
+    query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
+    query, row, scores = _rerank(query_ids, _matrix(queries), ids, _matrix(rows), merged, k)
+    return [query_ids[query], ids[row], scores]
 
 
 def _rerank(
@@ -238,20 +208,23 @@ def _rerank(
     wanted: np.ndarray,
     ids: np.ndarray,
     vectors: np.ndarray,
-    windows: list[tuple[int, int]],
+    candidates: Iterable[np.ndarray | slice],
     k: int,
 ) -> list[np.ndarray]:
-    """The query number, row number and cosine of the ``k`` best rows in each query's window."""
-    units, found = _unit(vectors), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for query, (direction, (start, stop)) in enumerate(zip(_unit(wanted), windows)):
-        rough = units[start:stop] @ direction
-        rough[ids[start:stop] == query_ids[query]] = -np.inf
-        cut = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
-        close = start + np.flatnonzero(rough > cut - 1e-9)
-        # A matrix product rounds by a row's position. This sum gives equal vectors equal scores.
-        scores = (units[close] * direction).sum(axis=1)
-        best = np.lexsort([ids[close], -scores])[:k]
-        found.append((np.full(len(best), query), close[best], scores[best]))
+    """The query number, row number and cosine of the ``k`` best of each query's candidates."""
+    units, numbers = unit(vectors), np.arange(len(ids))
+    found = []
+    for query, (direction, own) in enumerate(zip(unit(wanted), candidates)):
+        # A matrix product rounds by a row's position. This gives equal vectors equal scores.
+        scores = np.einsum("ij,j->i", units[own], direction)
+        best, seen, own_ids = [], {query_ids[query]}, ids[own]
+        for at in np.lexsort([own_ids, -scores]):
+            if own_ids[at] not in seen:
+                seen.add(own_ids[at])
+                best.append(at)
+                if len(best) == k:
+                    break
+        found.append((np.full(len(best), query), numbers[own][best], scores[best]))
     return [np.concatenate(column) for column in zip(*found)]
 
 
@@ -261,9 +234,4 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    values = pc.list_flatten(rows["vector"]).to_numpy()
-    return values.astype(np.float64).reshape(len(rows), -1)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+    return pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(rows), -1)

@@ -4,7 +4,8 @@ from itertools import product
 import numpy as np
 import pytest
 
-from castmart.llm.neighbours import CurveSettings, hilbert_keys, nearest_neighbours
+from castmart.llm.curves import hilbert_keys
+from castmart.llm.neighbours import CurveSettings, nearest_neighbours
 from tests.support import assert_same_rows
 
 VECTORS = "vec_id long, embedding array<double>"
