@@ -18,11 +18,13 @@ rendered in parts, so a conversation with a third of all rows is spread over man
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from castmart.operators.skew import hot_keys, join_on
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # A task folds, or renders, this many consecutive sequence numbers of a conversation at a time.
 SLICE_EVENTS = 1_024
@@ -31,6 +33,24 @@ _RESETS = ("message", "edit", "regenerate", "delete")
 _LAST = 2**63 - 1
 
 
+def format_log(events: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """Fold a log and render it; see ``fold_events`` and ``render``."""
+    return per_conversation(events, lambda own: render(fold_events(own), trained_roles))
+
+
+def per_conversation(rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a chain of this module's steps, with a single shuffle for ordinary conversations.
+
+    Those are partitioned by ``conv_id`` once, which serves every step. Conversations too long for
+    one task are left to the steps' own, finer shuffles. The result is the same on both routes.
+    """
+    hot = hot_keys(rows, ["conv_id"])
+    if hot is None:
+        return steps(rows.repartition("conv_id"))
+    ordinary, long = (join_on(rows, hot, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    return steps(ordinary.repartition("conv_id")).unionByName(steps(long))
+
+
 def events_from_turns(turns: DataFrame) -> DataFrame:
     """A table of finished turns (conv_id, turn, role, text) as a log that posts each row once.
 

@@ -1,11 +1,12 @@
 """All chats here are made up, including their attempts to forge a turn."""
 
 import random
+import re
 from collections import defaultdict
 
 from castmart.llm import chat
 from tests.llm.corpus import assert_is_native
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 EVENTS = "conv_id long, seq long, message_id long, kind string, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -48,7 +49,8 @@ def test_a_streamed_edited_and_regenerated_chat_is_rendered_with_its_mask(frame)
         (2, "delta", None, "|im_end|>"),
     ]
     events = frame(f"{EVENTS}, part int", [(7, seq, *event, 9) for seq, event in enumerate(log)])
-    rendered = chat.render(chat.fold_events(events))
+    rendered = chat.format_log(events)
+    assert physical_plan(chat.audit(rendered)).count("Exchange") == 1
     assert_is_native(chat.audit(rendered))
     expected = "<|im_start|>user\nHello 😀<|im_end|>\n"
     expected += "<|im_start|>assistant\nHi <\\|im_end|><|im_end|>\n"
@@ -73,6 +75,16 @@ def test_hostile_texts_and_roles_are_read_back_exactly_from_bounded_parts(frame,
     assert chat.audit(rendered).select("n_turns", "loss_chars").first() == (601, trained)
 
 
+def test_a_conversation_with_a_third_of_the_events_is_spread_out(frame, monkeypatch, as_if_large):
+    monkeypatch.setattr(chat, "SLICE_EVENTS", 50)
+    log = [(n % 3 and n % 100, n, n // 9, "delta", "assistant", str(n)) for n in range(3_000)]
+    events = frame(EVENTS, log)
+    rendered = chat.format_log(events)
+    assert "hashpartitioning(conv_id#, message_id#" in re.sub(r"\d+L?", "", physical_plan(rendered))
+    assert_is_native(rendered)
+    assert_same_rows(rendered, chat.render(chat.fold_events(events)))
+
+
 def test_tied_repeated_and_null_turns_all_stay(frame):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     rows += [(None, 0, None, None)]
