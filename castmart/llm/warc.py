@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from castmart.llm.batches import SLICE_BYTES, arrow_schema, as_batch, slice_bounds
 from castmart.llm.constants import constant
-from castmart.operators.skew import Lookup, shuffle_width
+from castmart.operators.skew import Lookup
 from castmart.runtime.folders import Folder
 from castmart.runtime.scratch import pin, scratch_scope
 
@@ -90,11 +90,12 @@ def write_archive(captures: DataFrame, path: str, layout: Layout = Layout()) ->
         index = pin(records.withColumn("size", F.length("payload")).drop("payload"))
         # Revisits are found on the narrow index. They meet their payloads in the one sort.
         revisits = _revisits(index, layout.revisit_bytes)
+        starts = _shard_starts(index, layout)
         same_record = Window.partitionBy("shard", "key", "digest")
         ordered = (
             records.unionByName(revisits, allowMissingColumns=True)
-            .withColumn("shard", _shard_of(F.col("key"), _shard_starts(index, layout)))
-            .repartition(shuffle_width(captures), "shard")
+            .withColumn("shard", _shard_of(F.col("key"), starts))
+            .repartitionById(len(starts) + 1, "shard")
             .withColumn("original", F.max("original").over(same_record))
             .where("payload IS NOT NULL")
             .sortWithinPartitions("shard", "key", "digest", "target_uri", "date")
@@ -121,7 +122,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """
     files = read_manifest(spark, path)
     read = partial(_read_files, Folder(spark, path).uri(), arrow_schema(RECORD_SCHEMA))
-    return files.repartition(shuffle_width(files), "file_name").mapInArrow(read, RECORD_SCHEMA)
+    return files.repartition(max(files.count(), 1)).mapInArrow(read, RECORD_SCHEMA)
 
 
 def payload_index(records: DataFrame) -> DataFrame:

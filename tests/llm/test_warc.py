@@ -53,7 +53,6 @@ def test_partitioning_and_failed_tasks_change_no_byte(frame, captures, tmp_path,
 
     warc.write_archive(frame(CAPTURES, captures), str(tmp_path / "calm"), SMALL)
     monkeypatch.setattr(warc, "_serialise", fail_once)
-    monkeypatch.setattr(warc, "shuffle_width", lambda _: 3)
     shuffled = frame(CAPTURES, captures[::-1]).repartition(5)
     warc.write_archive(shuffled, str(tmp_path / "rough"), SMALL)
     assert list((tmp_path / "rough").glob("*.open"))
