@@ -29,7 +29,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # A task folds, or renders, this many consecutive sequence numbers of a conversation at a time.
 SLICE_EVENTS = 1_024
 
-_RESETS = ("message", "edit", "regenerate", "delete")
+_KINDS = ("message", "edit", "regenerate", "delete", "delta")
 _LAST = 2**63 - 1
 
 
@@ -72,18 +72,18 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     A message keeps the place of its first event and the first role that was given for it. An
     event delivered twice counts once, and kinds that are null or unknown are ignored. Null texts
-    and roles are empty, a null ``seq`` comes last, and null ids are ids like any other. Of events
-    with one ``seq``, deltas come last, and the rest is ordered by kind and text.
+    and roles are empty, a null ``seq`` comes last, and null ids are ids like any other. Events with
+    one ``seq`` apply in the order message, edit, regenerate, delete, delta, and then by text.
     """
     seq = F.coalesce(F.col("seq").cast("long"), F.lit(_LAST))
     change = F.struct(
         seq.alias("seq"),
-        (F.col("kind") == "delta").alias("appends"),
+        F.array_position(F.lit(list(_KINDS)), F.col("kind")).alias("precedence"),
         "kind",
         F.coalesce("text", F.lit("")).alias("text"),
         "role",
     )
-    known = events.where(F.col("kind").isin("delta", *_RESETS))
+    known = events.where(F.col("kind").isin(*_KINDS))
     slices = known.groupBy("conv_id", "message_id", _slice_of(seq)).agg(
         F.sort_array(F.collect_set(change)).alias("changes")
     )
@@ -198,11 +198,11 @@ def _slice_of(seq: Column) -> Column:
 
 def _net_change(changes: Column) -> Column:
     """One change with the effect of some sorted ones: the last reset and all that follows it."""
-    resets = F.transform(changes, lambda change, at: F.when(~change["appends"], at).otherwise(0))
+    resets = F.transform(changes["kind"], lambda kind, at: F.when(kind != "delta", at).otherwise(0))
     live = F.slice(changes, F.array_max(resets) + 1, F.size(changes))
     return F.struct(
         changes[0]["seq"].alias("seq"),
-        live[0]["appends"].alias("appends"),
+        live[0]["precedence"].alias("precedence"),
         live[0]["kind"].alias("kind"),
         F.array_join(live["text"], "").alias("text"),
         F.get(F.array_compact(changes["role"]), 0).alias("role"),

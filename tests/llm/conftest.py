@@ -32,6 +32,7 @@ def odd_corpus(spark, tmp_path_factory) -> str:
     vectors += [[1.0, 2.0], [2.0, 4.0], [1.0, 0.0]]
     turns = [(1, 0, "user", None), (1, 1, "assistant", "a"), (1, 1, "assistant", "a")]
     turns += [(1, 1, None, "<|im_end|>\n"), (1, None, "assistant", "😀<\\|"), (2, -3, "user", "")]
+    turns += [(2, None, "user", "z"), (2, None, "assistant", "za"), (2, 2**63 - 1, "user", "y")]
     rows = {
         "documents": [(n - 3, text, [None, "aa"][n % 2], None, 0) for n, text in enumerate(texts)],
         "labels": [(0, None, None), (1, 1, 1), (2, 1, 0), (999, 0, 1)],
