@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmart.plans.build import LAYERS, build
+from castmart.plans.build import LAYERS, build, current_build
 from castmart.plans.catalog import document_warehouse
 from castmart.plans.comparison import compare_marts
 from castmart.plans.incremental import CurrentPeople, DepartmentTotals, PeopleHistory
@@ -92,7 +92,10 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
-    report = check_warehouse(_warehouse(spark, args), _extra_checks(args), args.table)
+    warehouse = _warehouse(spark, args)
+    if args.table in (None, *MARTS):
+        current_build(warehouse)
+    report = check_warehouse(warehouse, _extra_checks(args), args.table)
     _show(report.to_frame(spark), args)
     return CHECKS_FAILED if report.failed else SUCCESS
 

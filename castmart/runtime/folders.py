@@ -75,12 +75,15 @@ class Folder:
 
     def read_note(self, file_name: str) -> str | None:
         """The text of a small file in this folder, or None if it is absent or empty."""
-        system, path = (self / file_name)._handles
-        if not system.exists(path):
-            return None
+        note = self / file_name
+        return note.read_bytes().decode() or None if note.exists() else None
+
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        system, path = self._handles
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode() or None
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
