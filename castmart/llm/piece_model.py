@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from castmart.runtime.folders import Folder
+
 # How a model writes a space.
 SPACE_MARK = "\u2581"
 # A model is compiled once and sent to every task, so its file may be no larger than this.
@@ -33,11 +35,12 @@ class PieceModel:
 
 def read_piece_model(spark: SparkSession, path: str) -> PieceModel:
     """Load a model from any file system that Spark can read."""
-    files = spark.read.format("binaryFile").load(path)
-    found = files.where(files["length"] <= MAX_MODEL_BYTES).select("content").first()
-    if found is None:
-        raise ValueError(f"{path} is empty or larger than {MAX_MODEL_BYTES} bytes")
-    return parse_piece_model(bytes(found.content))
+    file = Folder(spark, path)
+    if not file.exists():
+        raise FileNotFoundError(f"Tokenizer model is missing: {path}")
+    if file.size_in_bytes() > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} is larger than {MAX_MODEL_BYTES} bytes")
+    return parse_piece_model(file.read_bytes())
 
 
 def parse_piece_model(content: bytes) -> PieceModel:
