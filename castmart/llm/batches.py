@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 # A task works on about this much text at a time. A longer value is still handled whole.
 SLICE_BYTES = 2 * 2**20
 
+_BLOCK_NUMBERS = 32
+
 
 def annotate(
     df: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], schema: str
@@ -79,6 +81,29 @@ def map_groups(
     return df.groupBy(*keys).applyInArrow(run, schema)
 
 
+def summed_vectors(
+    df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], length: int
+) -> np.ndarray:
+    """The sum of the vectors, of a fixed ``length``, that ``compute`` yields for each partition.
+
+    Executors add them up block by block, so only the total is collected.
+    """
+    names = [f"n{place}" for place in range(_BLOCK_NUMBERS)]
+    schema = ", ".join(["block int", *(f"{name} double" for name in names)])
+    layout, total = arrow_schema(schema), np.zeros((-(-length // _BLOCK_NUMBERS), _BLOCK_NUMBERS))
+
+    def in_blocks(batches):
+        for vector in compute(batches):
+            padded = np.pad(vector.astype(np.float64), (0, -length % _BLOCK_NUMBERS))
+            blocks = padded.reshape(-1, _BLOCK_NUMBERS)
+            used = np.flatnonzero(blocks.any(axis=1))
+            yield as_batch([used, *blocks[used].T], layout)
+
+    block, *sums = df.mapInArrow(in_blocks, schema).groupBy("block").sum(*names).toArrow().columns
+    total[block.to_numpy()] = np.column_stack(sums)
+    return total.ravel()[:length]
+
+
 def slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges that each hold about ``SLICE_BYTES`` bytes of strings, or elements of lists."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmart.llm.batches import annotate, arrow_schema, as_batch, map_slices, slice_bounds
+from castmart.llm.batches import annotate, map_slices, slice_bounds, summed_vectors
 from castmart.llm.sampling import bounded_sample
 from castmart.llm.words import without_punctuation
 from castmart.runtime.scratch import pin
@@ -159,8 +159,6 @@ def _gram_counts(plain: str, slots: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _inverse_frequencies(texts: DataFrame, slots: int) -> np.ndarray:
     """Smoothed inverse document frequencies. Each task counts first; one more slot counts texts."""
-    schema = "slot int, n long"
-    layout = arrow_schema(schema)
 
     def count(batches):
         counts = np.zeros(slots + 1, np.int64)
@@ -169,12 +167,9 @@ def _inverse_frequencies(texts: DataFrame, slots: int) -> np.ndarray:
             for start, stop in slice_bounds(batch["text"]):
                 for plain in without_punctuation(batch["text"][start:stop]).to_pylist():
                     counts[_gram_counts(plain, slots)[0]] += 1
-        seen = np.flatnonzero(counts)
-        yield as_batch([seen, counts[seen]], layout)
+        yield counts
 
-    totals = texts.mapInArrow(count, schema).groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(slots + 1)
-    counts[totals["slot"].to_numpy()] = totals["n"].to_numpy()
+    counts = summed_vectors(texts, count, slots + 1)
     return (1 + np.log((1 + counts[slots]) / (1 + counts[:slots]))).astype(np.float32)
 
 
@@ -195,8 +190,6 @@ def _summed_updates(
     ordered: DataFrame, model: LanguageModel, optimiser: Ftrl, state: np.ndarray
 ) -> np.ndarray:
     """What one pass over each shard adds to the accumulators, summed over the shards."""
-    schema = "cell int, change double"
-    layout = arrow_schema(schema)
 
     def lessons(batches):
         for batch in batches:
@@ -208,15 +201,9 @@ def _summed_updates(
             own = state.copy()
             for _, plain, label in examples:
                 optimiser.learn(own, *model.features(plain), label)
-            change = (own - state).ravel()
-            cells = np.flatnonzero(change)
-            yield as_batch([cells, change[cells]], layout)
-
-    changes = ordered.mapInArrow(one_pass, schema).groupBy("cell")
-    summed = changes.agg(F.sum("change").alias("change")).toArrow()
-    total = np.zeros_like(state)
-    total.flat[summed["cell"].to_numpy()] = summed["change"].to_numpy()
-    return total
+            yield (own - state).ravel()
+
+    return summed_vectors(ordered, one_pass, state.size).reshape(state.shape).astype(state.dtype)
 
 
 def _fit_temperature(held_back: DataFrame, model: LanguageModel) -> float:
