@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from castmart.llm.arrays import as_lists, runs, scramble
+from castmart.llm.arrays import as_lists, runs
 from castmart.llm.batches import map_groups
 
 MAX_FAN_OUT = 4_096
@@ -34,11 +37,10 @@ def regroup(
     """
     schema = "branch long, lane long, groups array<int>, owners array<long>"
     schema += f", values array<{value_type}>"
-    widths = [1]
-    while widths[-1] * MAX_FAN_OUT < n_groups:
-        widths.append(widths[-1] * MAX_FAN_OUT)
-    for width in reversed(widths):
-        packets = step(partial(_pack, produce, width), schema)
+    hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= n_groups)
+    fan_out = ceil(n_groups ** (1 / hops))
+    for hops_left in reversed(range(hops)):
+        packets = step(partial(_pack, produce, fan_out**hops_left), schema)
         step, produce = partial(map_groups, packets, ["branch", "lane"]), unpack
     return step
 
@@ -53,6 +55,12 @@ def _pack(produce: Callable[[pa.RecordBatch], Items], width: int, rows: pa.Recor
     branches = groups // width
     order = np.argsort((branches % 2**16).astype(np.uint16), kind="stable")
     used, cuts = runs(branches[order])
-    firsts = order[cuts[:-1]]
-    lanes = scramble(scramble(owners[firsts]) ^ scramble(values[firsts])) % width
+    lanes = np.full(len(used), _origin(rows) % width)
     return [used, lanes, *(as_lists(cuts, part[order]) for part in (groups, owners, values))]
+
+
+def _origin(rows: pa.RecordBatch) -> int:
+    """A number for where some rows come from. A retried task gets the same in any order."""
+    if "lane" in rows.schema.names:
+        return rows["branch"][0].as_py() + rows["lane"][0].as_py()
+    return TaskContext.get().partitionId()
