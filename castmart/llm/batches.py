@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # A task works on about this much text at a time. A longer value is still handled whole.
 SLICE_BYTES = 2 * 2**20
@@ -32,14 +32,14 @@ def annotate(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for start, stop in slice_bounds(values):
+            for start, stop in _slice_bounds(values):
                 yield as_batch(compute(values[start:stop]), layout).to_struct_array()
 
     # Unless it is marked like this, a filter on the result makes Spark compute it twice.
     derive = F.arrow_udf(run, fields).asNondeterministic()
     result = unused_name()
     added = {name: F.col(result)[name] for name in fields.names}
-    return df.withColumn(result, derive(column)).withColumns(added).drop(result)
+    return df.withColumn(result, derive(readable(df, column))).withColumns(added).drop(result)
 
 
 def keep_where(
@@ -61,11 +61,9 @@ def map_slices(
     layout = arrow_schema(schema)
 
     def run(batches):
-        for batch in batches:
-            for start, stop in slice_bounds(batch[column]):
-                yield as_batch(compute(batch[start:stop]), layout)
+        return (as_batch(compute(rows), layout) for rows in slices_of(batches, column))
 
-    return df.mapInArrow(run, schema)
+    return df.withColumn(column, readable(df, column)).mapInArrow(run, schema)
 
 
 def map_groups(
@@ -82,9 +80,12 @@ def map_groups(
 
 
 def summed_vectors(
-    df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], length: int
+    df: DataFrame,
+    column: str,
+    compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    length: int,
 ) -> np.ndarray:
-    """The sum of the vectors, of a fixed ``length``, that ``compute`` yields for each partition.
+    """The sum of the vectors, of one ``length``, that ``compute`` makes of each task's slices.
 
     Executors add them up block by block, so only the total is collected.
     """
@@ -93,22 +94,21 @@ def summed_vectors(
     layout, total = arrow_schema(schema), np.zeros((-(-length // _BLOCK_NUMBERS), _BLOCK_NUMBERS))
 
     def in_blocks(batches):
-        for vector in compute(batches):
-            padded = np.pad(vector.astype(np.float64), (0, -length % _BLOCK_NUMBERS))
-            blocks = padded.reshape(-1, _BLOCK_NUMBERS)
-            used = np.flatnonzero(blocks.any(axis=1))
-            yield as_batch([used, *blocks[used].T], layout)
+        vector = compute(slices_of(batches, column)).astype(np.float64)
+        blocks = np.pad(vector, (0, -length % _BLOCK_NUMBERS)).reshape(-1, _BLOCK_NUMBERS)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield as_batch([used, *blocks[used].T], layout)
 
-    block, *sums = df.mapInArrow(in_blocks, schema).groupBy("block").sum(*names).toArrow().columns
+    by_task = df.withColumn(column, readable(df, column)).mapInArrow(in_blocks, schema)
+    block, *sums = by_task.groupBy("block").sum(*names).toArrow().columns
     total[block.to_numpy()] = np.column_stack(sums)
     return total.ravel()[:length]
 
 
-def slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges that each hold about ``SLICE_BYTES`` bytes of strings, or elements of lists."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    filled = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
-    return pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(values)])
+def readable(df: DataFrame, column: str) -> Column:
+    """The column as Arrow can take it: bytes of a text that are no UTF-8 become U+FFFD."""
+    is_text = isinstance(df.schema[column].dataType, StringType)
+    return F.make_valid_utf8(column) if is_text else F.col(column)
 
 
 def unused_name() -> str:
@@ -124,3 +124,15 @@ def as_batch(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:
     """Lists, NumPy arrays or Arrow arrays as one batch of the given types."""
     typed = [pa.array(values, field.type) for values, field in zip(columns, layout, strict=True)]
     return pa.record_batch(typed, schema=layout)
+
+
+def slices_of(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """A task's batches, cut down to size by one of their columns."""
+    return (batch[start:stop] for batch in batches for start, stop in _slice_bounds(batch[column]))
+
+
+def _slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
+    """Row ranges that each hold about ``SLICE_BYTES`` bytes of strings, or elements of lists."""
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    filled = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
+    return pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(values)])

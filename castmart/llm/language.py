@@ -11,16 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castmart.llm.batches import annotate, map_slices, slice_bounds, summed_vectors
+from castmart.llm.batches import annotate, map_slices, summed_vectors
 from castmart.llm.sampling import bounded_sample
 from castmart.llm.words import without_punctuation
 from castmart.runtime.scratch import pin
@@ -32,7 +30,7 @@ MAX_WEIGHTS = 2**24
 
 _LONGEST_GRAM = 4
 _EXCERPT_WORDS = (1, 2, 4, 8, 16)
-_CALIBRATION_FOLDS = 5
+_HOLD_BACK_EVERY = 5
 
 
 @dataclass(frozen=True)
@@ -100,9 +98,9 @@ def train_language_model(
     """
     rows = docs.select(F.col(text).alias("text"), F.col(label).cast("string").alias("label"))
     sample = bounded_sample(rows.where("label IS NOT NULL"), texts_per_language, by="label")
-    sample = pin(
-        sample.where(F.col("text").rlike(LETTER)).withColumn("ticket", F.xxhash64(F.lit(0), "text"))
-    )
+    sample = sample.where(F.col("text").rlike(LETTER)).withColumn("ticket", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("ticket"))
+    sample = pin(sample.withColumn("is_held_back", place % _HOLD_BACK_EVERY == 0))
     names = sample.select("label").distinct().limit(MAX_WEIGHTS // slots + 1).collect()
     languages = tuple(sorted(row.label for row in names))
     if len(languages) * slots > MAX_WEIGHTS:
@@ -113,15 +111,14 @@ def train_language_model(
     if not languages:
         return model
 
-    is_held_back = F.pmod(F.hash("ticket"), F.lit(_CALIBRATION_FOLDS)) == 0
     for epoch in range(epochs):
         turn = F.xxhash64("ticket", F.lit(epoch))
-        dealt = sample.where(~is_held_back).withColumn("shard", F.pmod(turn, F.lit(shards)))
-        ordered = dealt.repartitionById(shards, F.col("shard").cast("int"))
-        ordered = ordered.sortWithinPartitions("shard", turn, "label")
+        shard = F.pmod(turn, F.lit(shards)).cast("int")
+        dealt = sample.where("NOT is_held_back").withColumn("shard", shard)
+        ordered = dealt.repartitionById(shards, "shard").sortWithinPartitions(turn, "label")
         state = state + _summed_updates(ordered, model, optimiser, state) / shards
     model = replace(model, weights=optimiser.weights(*state))
-    return replace(model, temperature=_fit_temperature(sample.where(is_held_back), model))
+    return replace(model, temperature=_fit_temperature(sample.where("is_held_back"), model))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -160,50 +157,45 @@ def _gram_counts(plain: str, slots: int) -> tuple[np.ndarray, np.ndarray]:
 def _inverse_frequencies(texts: DataFrame, slots: int) -> np.ndarray:
     """Smoothed inverse document frequencies. Each task counts first; one more slot counts texts."""
 
-    def count(batches):
+    def count(slices: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(slots + 1, np.int64)
-        for batch in batches:
-            counts[slots] += len(batch)
-            for start, stop in slice_bounds(batch["text"]):
-                for plain in without_punctuation(batch["text"][start:stop]).to_pylist():
-                    counts[_gram_counts(plain, slots)[0]] += 1
-        yield counts
-
-    counts = summed_vectors(texts, count, slots + 1)
+        for rows in slices:
+            counts[slots] += len(rows)
+            for plain in without_punctuation(rows["text"]).to_pylist():
+                counts[_gram_counts(plain, slots)[0]] += 1
+        return counts
+
+    counts = summed_vectors(texts, "text", count, slots + 1)
     return (1 + np.log((1 + counts[slots]) / (1 + counts[:slots]))).astype(np.float32)
 
 
-def _examples(rows: pa.RecordBatch, model: LanguageModel) -> Iterator[tuple[int, str, int]]:
-    """The row number, text and label of each example. Excerpts prepare it for short texts."""
+def _examples(rows: pa.RecordBatch, model: LanguageModel) -> Iterator[tuple[str, int]]:
+    """The text and the label of each example. Excerpts prepare the model for short texts."""
     texts = without_punctuation(rows["text"]).to_pylist()
     labels = map(model.languages.index, rows["label"].to_pylist())
-    for row, (plain, label, ticket) in enumerate(zip(texts, labels, rows["ticket"].to_pylist())):
-        yield row, plain, label
+    for plain, label, ticket in zip(texts, labels, rows["ticket"].to_pylist()):
+        yield plain, label
         words = plain.split()
         for length in _EXCERPT_WORDS:
             if length < len(words):
                 start = ticket // length % (len(words) - length + 1)
-                yield row, " ".join(words[start : start + length]), label
+                yield " ".join(words[start : start + length]), label
 
 
 def _summed_updates(
-    ordered: DataFrame, model: LanguageModel, optimiser: Ftrl, state: np.ndarray
+    shards: DataFrame, model: LanguageModel, optimiser: Ftrl, state: np.ndarray
 ) -> np.ndarray:
-    """What one pass over each shard adds to the accumulators, summed over the shards."""
-
-    def lessons(batches):
-        for batch in batches:
-            shard = batch["shard"].to_pylist()
-            yield from ((shard[row], plain, label) for row, plain, label in _examples(batch, model))
+    """What one pass over each partition adds to the accumulators, summed over all of them."""
 
-    def one_pass(batches):
-        for _, examples in groupby(lessons(batches), key=itemgetter(0)):
-            own = state.copy()
-            for _, plain, label in examples:
+    def one_pass(slices: Iterator[pa.RecordBatch]) -> np.ndarray:
+        own = state.copy()
+        for rows in slices:
+            for plain, label in _examples(rows, model):
                 optimiser.learn(own, *model.features(plain), label)
-            yield (own - state).ravel()
+        return (own - state).ravel()
 
-    return summed_vectors(ordered, one_pass, state.size).reshape(state.shape).astype(state.dtype)
+    total = summed_vectors(shards, "text", one_pass, state.size)
+    return total.reshape(state.shape).astype(state.dtype)
 
 
 def _fit_temperature(held_back: DataFrame, model: LanguageModel) -> float:
@@ -212,7 +204,7 @@ def _fit_temperature(held_back: DataFrame, model: LanguageModel) -> float:
 
     def losses(rows: pa.RecordBatch) -> list:
         total = np.zeros_like(candidates)
-        for _, plain, label in _examples(rows, model):
+        for plain, label in _examples(rows, model):
             logits = model.logits(plain) / candidates[:, None]
             total += np.logaddexp.reduce(logits, axis=1) - logits[:, label]
         return [candidates, total]

@@ -17,10 +17,12 @@ def bounded_sample(rows: DataFrame, size: int, by: str | None = None) -> DataFra
     They are thinned out where they are read, and only about twice the sample is shuffled.
     """
     ticket = F.pmod(F.xxhash64(*rows.columns), F.lit(_TICKETS)) / _TICKETS
+    n_distinct = F.approx_count_distinct(ticket).alias("_rows")
     if by is None:
-        return rows.where(ticket * rows.count() < 2 * size).distinct().orderBy(ticket).limit(size)
+        drawn = rows.where(ticket * rows.agg(n_distinct).first()[0] < 2 * size)
+        return drawn.distinct().orderBy(ticket).limit(size)
 
-    sizes = Lookup(rows.groupBy(by).agg(F.count("*").alias("_rows")), [by])
+    sizes = Lookup(rows.groupBy(by).agg(n_distinct), [by])
     drawn = sizes.attach(rows).where(ticket * F.col("_rows") < 2 * size).drop("_rows").distinct()
     place = F.row_number().over(Window.partitionBy(by).orderBy(ticket))
     return drawn.withColumn("_place", place).where(F.col("_place") <= size).drop("_place")

@@ -32,7 +32,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from castmart.llm.batches import SLICE_BYTES, arrow_schema, as_batch, slice_bounds
+from castmart.llm.batches import SLICE_BYTES, arrow_schema, as_batch, slices_of
 from castmart.llm.constants import constant
 from castmart.operators.skew import Lookup
 from castmart.runtime.folders import Folder
@@ -152,7 +152,7 @@ def _normalised(captures: DataFrame) -> DataFrame:
     moment = F.col("captured_at") if "captured_at" in captures.columns else F.lit(None)
     return captures.select(
         F.col("key").cast("long"),
-        F.coalesce("target_uri", F.lit("about:blank")).alias("target_uri"),
+        F.coalesce(F.make_valid_utf8("target_uri"), F.lit("about:blank")).alias("target_uri"),
         F.coalesce(F.unix_seconds(moment.cast("timestamp")), F.lit(0)).alias("date"),
         F.sha2(payload, 256).alias("digest"),
         payload.alias("payload"),
@@ -195,12 +195,7 @@ def _shard_of(key: Column, starts: list[int]) -> Column:
 
 
 def _write_shards(uri: str, layout: Layout, schema: pa.Schema, batches: Iterable) -> Iterator:
-    rows = (
-        row
-        for batch in batches
-        for start, stop in slice_bounds(batch["payload"])
-        for row in batch[start:stop].to_pylist()
-    )
+    rows = (row for part in slices_of(batches, "payload") for row in part.to_pylist())
     for name, members in groupby(_rolled(rows, layout), key=itemgetter(0)):
         yield as_batch([[value] for value in _write_file(uri, name, members)], schema)
 

@@ -59,6 +59,12 @@ def test_training_without_labels_or_with_one(frame, label, verdict):
     assert found.first()[2:] == verdict
 
 
+def test_one_example_is_enough_to_learn_a_language(frame):
+    model = language.train_language_model(frame(LABELLED, examples(1, 60, 60, seed=5)))
+    found = language.identify_language(frame(LABELLED, examples(20, 30, 60, seed=6)), model)
+    assert found.where("lang != lang_pred").isEmpty()
+
+
 def test_a_stronger_l1_penalty_zeroes_more_weights():
     pull, squares = np.linspace(-1, 1, 101), np.ones(101)
     mild, harsh = (language.Ftrl(l1=l1).weights(pull, squares) for l1 in (0.105, 0.505))
@@ -66,7 +72,7 @@ def test_a_stronger_l1_penalty_zeroes_more_weights():
 
 
 def test_samples_are_bounded_distinct_and_independent_of_partitioning(spark):
-    rows = spark.range(9_000).selectExpr("least(id, 6000) AS value", "id < 10 AS is_rare")
+    rows = spark.range(9_000).selectExpr("least(id, 200) AS value", "id < 10 AS is_rare")
     sample = bounded_sample(rows, 100, by="is_rare")
     assert dict(sample.distinct().groupBy("is_rare").count().collect()) == {True: 10, False: 100}
     assert_same_rows(bounded_sample(rows.repartition(3), 100, by="is_rare"), sample)

@@ -96,6 +96,13 @@ def test_a_lossy_text_is_flagged_and_bad_ids_are_decoded(frame):
     assert [row.decoded for row in found.collect()] == ["", "", "word word", " ⁇ " * 3, "\ufffd"]
 
 
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
+    # This text is corrupted on purpose.
+    docs = spark.range(1).selectExpr("string(X'61FF62') AS text")
+    ours, theirs = both_tokenizers(standard_model)
+    assert tokens.encode(docs, ours).first().token_ids == theirs.encode("a\ufffdb")
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
     model = unigram_model()
     model.trainer_spec.treat_whitespace_as_suffix = True
