@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -36,6 +37,8 @@ WORD_COST = 0.1
 SIGNIFICANT = 0.5
 
 _STEM_LENGTHS = (4, 5)
+# Words come in bursts, so one that is repeated within this many words is no new evidence.
+_BURST_WORDS = 50
 _FOLDS = 4
 _SKETCH_WORDS = 5
 _PASSAGE = "struct<start: long, stop: long, log_odds: double, significance: double>"
@@ -62,7 +65,7 @@ class Evidence:
     min_lift: float = 4.0
     errors: float = 1.5
 
-    def weight(self, toxic: Column, clean: Column, all_toxic: float, all_clean: float) -> Column:
+    def weight(self, all_clean: float, all_toxic: float, clean: Column, toxic: Column) -> Column:
         if not (all_toxic and all_clean):
             return F.lit(0.0)
         share = all_toxic / (all_toxic + all_clean)
@@ -115,23 +118,9 @@ def train_toxicity_model(
     for fold, toxic, total in votes.table.groupBy("fold", "toxic").sum("vote").collect():
         totals[fold, toxic] = total
 
-    def weight(folds: Sequence[int]) -> Column:
-        clean, toxic = (sum(F.sum(f"n_{fold}_{kind}") for fold in folds) for kind in (0, 1))
-        all_clean, all_toxic = totals[folds].sum(axis=0).tolist()
-        return evidence.weight(toxic, clean, all_toxic, all_clean)
-
-    folds = list(range(_FOLDS))
-    cells = ", ".join(f"n_{fold}_{kind} float" for fold in folds for kind in (0, 1))
-    weights = {"all": weight(folds)}
-    weights |= {f"without_{fold}": weight(folds[:fold] + folds[fold + 1 :]) for fold in folds}
-    strongest = (
-        map_slices(examples, "text", _count_tokens, f"token long, {cells}")
-        .groupBy("token")
-        .agg(*(value.alias(name) for name, value in weights.items()))
-        .where(F.greatest(*weights) > 0)
-        .orderBy(F.greatest(*weights).desc(), "token")
-        .limit(lexicon_size)
-    )
+    weights = _token_weights(examples, totals, evidence)
+    best = F.greatest(*weights.columns[1:])
+    strongest = weights.where(best > 0).orderBy(best.desc(), "token").limit(lexicon_size)
     lexicons = strongest.toArrow().to_pandas().set_index("token")
     return ToxicityModel(lexicons["all"][lexicons["all"] > 0], _calibrate(examples, lexicons))
 
@@ -189,21 +178,22 @@ def maximal_segments(places: Sequence[int], gains: Sequence[float], cost: float)
     return [Segment(first, last, after - before) for first, last, before, after, _ in found]
 
 
-def _tokens(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For whole words and each stem length: the token hashes, and each vocabulary word's token."""
-    yield hash_strings(words.vocabulary).view(np.int64), np.arange(len(words.vocabulary))
+def _tokens(words: Words) -> list[np.ndarray]:
+    """The hash of each word of the vocabulary, and of its stem at each length."""
+    tokens = [hash_strings(words.vocabulary)]
     for length in _STEM_LENGTHS:
         stems = pc.dictionary_encode(pc.utf8_slice_codeunits(words.vocabulary, 0, length))
-        yield hash_strings(stems.dictionary).view(np.int64) ^ length, stems.indices.to_numpy()
+        tokens.append(hash_strings(stems.dictionary)[stems.indices] ^ length)
+    return [hashes.view(np.int64) for hashes in tokens]
 
 
 def _segments(words: Words, lexicon: pd.Series) -> Iterator[list[Segment]]:
     """The maximal segments of each text."""
-    best = np.zeros(len(words.vocabulary))
-    for hashes, token_of in _tokens(words):
-        best = np.maximum(best, lexicon.reindex(hashes, fill_value=0.0).to_numpy()[token_of])
-    scores = best[words.codes]
-    signs = np.flatnonzero(scores)
+    weights = [lexicon.reindex(hashes, fill_value=0.0) for hashes in _tokens(words)]
+    scores = np.max(weights, axis=0)[words.codes]
+    signs = np.flatnonzero(scores > 0)
+    same_word = [words.codes[signs], np.searchsorted(words.bounds, signs, "right")]
+    signs = signs[~(pd.Series(signs).groupby(same_word).diff() <= _BURST_WORDS)]
     for offset, (start, stop) in zip(words.bounds, pairwise(np.searchsorted(signs, words.bounds))):
         own = signs[start:stop]
         yield maximal_segments((own - offset).tolist(), scores[own].tolist(), WORD_COST)
@@ -228,20 +218,41 @@ def _votes(texts: DataFrame, labels: DataFrame) -> Lookup:
     return Lookup(votes.select("doc_id", "toxic", fold, vote), ["doc_id"])
 
 
-def _count_tokens(examples: pa.RecordBatch) -> list:
-    """For each token of a slice, the votes of the texts that hold it, by fold and label."""
+def _token_weights(examples: DataFrame, totals: np.ndarray, evidence: Evidence) -> DataFrame:
+    """Each word's and stem's weight, as learned from ``all`` folds and ``without_`` each of them.
+
+    A stem must be toxic by the texts that hold it, and also by its words counted once each. So one
+    common insult doesn't taint all words that begin like it.
+    """
+    cells = [f"n_{fold}_{kind}" for fold in range(_FOLDS) for kind in (0, 1)]
+    stems = [f"stem_{length}" for length in _STEM_LENGTHS]
+    fields = [f"{name} long" for name in ("token", *stems)] + [f"{name} float" for name in cells]
+    counted = map_slices(examples, "text", _count_words, ", ".join(fields))
+    by_word = pin(counted.groupBy("token", *stems).agg(*(F.sum(n).alias(n) for n in cells)))
+
+    of_words, of_stems = [], []
+    for left_out in (None, *range(_FOLDS)):
+        name = "all" if left_out is None else f"without_{left_out}"
+        folds = [fold for fold in range(_FOLDS) if fold != left_out]
+        weight = partial(evidence.weight, *totals[folds].sum(axis=0).tolist())
+        counts = [sum(F.col(f"n_{fold}_{kind}") for fold in folds) for kind in (0, 1)]
+        once_each = [count / F.greatest(sum(counts), F.lit(1)) for count in counts]
+        of_words.append(weight(*counts).alias(name))
+        both_ways = (weight(*map(F.sum, kinds)) for kinds in (counts, once_each))
+        of_stems.append(F.least(*both_ways).alias(name))
+    by_stem = by_word.withColumn("token", F.explode(F.array(*stems))).groupBy("token")
+    return by_word.select("token", *of_words).union(by_stem.agg(*of_stems))
+
+
+def _count_words(examples: pa.RecordBatch) -> list:
+    """Each word of a slice with its stems, and the votes of its texts by fold and label."""
     words = Words.of(without_punctuation(examples["text"]))
     cell = 2 * examples["fold"].to_numpy() + examples["toxic"].to_numpy()
-    vote, owners = examples["vote"].to_numpy(), words.owners
-    tokens, counts = [], []
-    for hashes, token_of in _tokens(words):
-        present = pd.unique(token_of[words.codes].astype(np.int64) * len(examples) + owners)
-        token, owner = np.divmod(present, len(examples))
-        table = np.zeros((2 * _FOLDS, len(hashes)))
-        np.add.at(table.ravel(), cell[owner] * len(hashes) + token, vote[owner])
-        tokens.append(hashes)
-        counts.append(table)
-    return [np.concatenate(tokens), *np.concatenate(counts, axis=1, dtype=np.float32)]
+    present = pd.unique(words.codes.astype(np.int64) * len(examples) + words.owners)
+    word, owner = np.divmod(present, len(examples))
+    table = np.zeros((2 * _FOLDS, len(words.vocabulary)))
+    np.add.at(table, (cell[owner], word), examples["vote"].to_numpy()[owner])
+    return [*_tokens(words), *table.astype(np.float32)]
 
 
 def _calibrate(examples: DataFrame, lexicons: pd.DataFrame) -> ExtremeValueLaw:

@@ -64,6 +64,11 @@ def test_every_passage_of_a_long_text_is_located(frame, model):
     assert not score_toxicity(clean, model).first().predicted
 
 
+def test_a_word_that_only_begins_like_one_insult_is_clean(frame, model):
+    docs = frame(TEXTS, [(1, f"{Writer().text(50)} glurkington {'snivel ' * 99}")])
+    assert not score_toxicity(docs, model).first().predicted
+
+
 def test_blank_texts_repeats_and_clashing_columns(frame, model):
     docs = frame("text string, score string", [(text, "mine") for text in BLANK_TEXTS * 2])
     found = score_toxicity(docs, model).collect()
