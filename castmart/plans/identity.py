@@ -169,23 +169,32 @@ def _typo_links(mentions: DataFrame) -> DataFrame:
     """Link records whose names are a typo apart, and whose traits and scores bear that out.
 
     Blocks are narrowed by all that evidence, so each record is compared with just one per block.
+    A missing original name agrees with another, unless several are in use at such a score.
     """
-    score = F.col("popularity")
+    score, original = F.col("popularity"), F.col("known_original")
     is_telling = (score > 0) & (score != DEFAULT_SCORE)
     mentions = mentions.where(is_telling & F.length("spelling").between(*_TYPO_LENGTHS))
     keyed = mentions.select("spelling").distinct().withColumn("key", typo_keys(F.col("spelling")))
     keyed = pin(keyed).withColumn("key", F.explode("key"))
     shared = Lookup(keyed.groupBy("key").count().where("count > 1").drop("count"), ["key"])
-    # Bands overlap, so that two scores within the factor always share one.
-    band = F.floor(F.log(_TYPO_SCORE_FACTOR, score))
     members = Lookup(shared.matching(keyed), ["spelling"]).attach(mentions, "inner")
+
+    # Two scores within the factor lie in the same band or in neighbouring ones.
+    band = F.floor(F.log(_TYPO_SCORE_FACTOR, score))
+    scope = ["spelling", "band", "known_department", "known_gender"]
+    nearby = members.withColumn("band", F.explode(F.sequence(band - 2, band + 2))).groupBy(scope)
+    rivals = nearby.agg((F.min(original) < F.max(original)).alias("is_shared")).where("is_shared")
+    members = Lookup(rivals, scope).attach(members.withColumn("band", band))
     members = members.withColumn("band", F.explode(F.array(band, band + 1)))
 
     block = ["key", "band", "known_department", "known_gender"]
-    first = F.min(F.struct("spelling", "popularity", "known_original", "record")).alias("anchor")
+    first = F.min(F.struct("spelling", score, original, "is_shared", "record")).alias("anchor")
     blocks = members.groupBy(block).agg(first, F.max("spelling").alias("last"))
     compared = Lookup(blocks.where("anchor.spelling < last"), block).attach(members, "inner")
-    agrees = F.coalesce(F.col("known_original") == F.col("anchor.known_original"), F.lit(True))
+    agrees = F.coalesce(
+        original == F.col("anchor.known_original"),
+        F.col("is_shared").isNull() & F.col("anchor.is_shared").isNull(),
+    )
     confirmed = compared.where(_is_like_anchor(_TYPO_SCORE_FACTOR) & agrees)
     return confirmed.selectExpr("record", "anchor.record AS anchor")
 

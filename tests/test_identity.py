@@ -116,6 +116,9 @@ def test_evidence_decides_and_not_the_key_or_the_number_of_namesakes(frame):
         [("Li Wei", 2, "Acting", "李伟", 2.0), ("李伟", 0, "Acting", "Wei Li", 2.1)],
         [("Li Wei", 2, "Acting", "黎威", 2.0)],
         [("Li Wei", 2, "Acting", "Li Wei", 2.0)],
+        [("Sergei Orlov", 2, "Acting", "Сергей Орлов", 2.0)],
+        [("Sergei Orlov", 2, "Acting", "Сергій Орлів", 2.0)],
+        [("Sergai Orlov", 2, "Acting", None, 2.0)],
         [("Maria Costa", gender, "Acting", None, 5 + n / 10) for n, gender in enumerate([1, 1, 0])],
         *([("Maria Costa", 2, f"Trade {n}", None, 5.0)] for n in range(60)),
     ]
