@@ -17,6 +17,7 @@ Shingles are compared by 64-bit hashes, and sets by 128-bit ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.llm.arrays import as_lists, bounds_of, ranges, runs, scramble
-from castmart.llm.batches import annotate, map_groups, map_slices
+from castmart.llm.batches import annotate, map_groups, map_slices, readable
 from castmart.llm.packets import Items, regroup, unpack
 from castmart.llm.words import Words
 from castmart.operators.components import connected_components
@@ -58,7 +59,11 @@ _DENSE_LISTS = 2_048
 
 
 def similarity_classes(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, boundary: int | None = None
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    boundary: int | None = None,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each document of ``docs`` (doc_id, text): ``n_shingles``, ``component_id``, ``n_links``.
 
@@ -68,6 +73,9 @@ def similarity_classes(
     linked directly, copies included. ``boundary`` overrides the largest size of a light set, and
     never changes the result.
 
+    Counting links takes time in proportion to their number, which among different near copies is
+    quadratic. Without ``count_links`` that column is left out, and the same classes come cheaper.
+
     A text with too few words is one shingle. A null or blank text has none, and no links. Rows
     with one id are one document, with the greatest of their texts. Rows without an id are ignored.
     """
@@ -88,9 +96,12 @@ def similarity_classes(
     prefixes = pin(_prefixes(_rarest_shingles(texts, shingle_words, ratio, bins), distinct, ratio))
     if boundary is None:
         boundary = cheapest_boundary(prefixes, ratio)
-    tiles = _tiles(texts, _group_members(prefixes, ratio, boundary))
-    scan, schema = partial(_scan_tile, shingle_words, ratio), "doc_id long, root long, links long"
-    linked = pin(map_groups(tiles, ["leader", "low", "high"], scan, schema))
+    seats = _seats(prefixes, ratio, boundary)
+    scan = partial(_scan_groups, texts, shingle_words, ratio)
+    if count_links:
+        linked = scan(seats.withColumn("faces_all", F.lit(True)))
+    else:
+        linked = _connecting_links(scan, seats)
 
     components = connected_components(linked.select("doc_id", "root"))
     outcome = (
@@ -103,16 +114,9 @@ def similarity_classes(
             "coalesce(links, 0) + copies - 1 AS links",
         )
     )
-    return (
-        Lookup(outcome, ["fingerprint"])
-        .attach(sets)
-        .selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(component, doc_id) AS component_id",
-            "coalesce(links, 0) AS n_links",
-        )
-    )
+    columns = ["doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"]
+    columns += ["coalesce(links, 0) AS n_links"] if count_links else []
+    return Lookup(outcome, ["fingerprint"]).attach(sets).selectExpr(*columns)
 
 
 def drop_near_duplicates(
@@ -123,7 +127,7 @@ def drop_near_duplicates(
     Blank texts and rows without an id belong to no class and stay. Of rows with one id, that
     with the greatest text stays.
     """
-    classes = similarity_classes(docs, threshold, shingle_words)
+    classes = similarity_classes(docs, threshold, shingle_words, count_links=False)
     later = Lookup(classes.where("doc_id != component_id").select("doc_id"), ["doc_id"])
     kept = later.missing(docs)
     if not _has_repeated_ids(docs):
@@ -243,8 +247,8 @@ def _prefixes(rarest: DataFrame, distinct: DataFrame, ratio: Fraction) -> DataFr
     )
 
 
-def _group_members(prefixes: DataFrame, ratio: Fraction, boundary: int) -> Lookup:
-    """The sets that meet another one, each with the ``leaders`` of its groups."""
+def _seats(prefixes: DataFrame, ratio: Fraction, boundary: int) -> DataFrame:
+    """One row per set and ``leader`` of a group that it is in, with its ``earlier`` leaders."""
     subsets = F.expr(
         """flatten(transform(prefix, (one, place) ->
              transform(slice(prefix, 1, place), other -> xxhash64(other, one))))"""
@@ -264,31 +268,67 @@ def _group_members(prefixes: DataFrame, ratio: Fraction, boundary: int) -> Looku
     )
     led = Lookup(shared.drop("last"), ["signature"]).attach(postings, "inner")
     members = led.groupBy("doc_id", "size", "copies").agg(F.collect_set("leader").alias("leaders"))
-    return Lookup(members, ["doc_id"])
+    return (
+        pin(members)
+        .withColumn("leader", F.explode("leaders"))
+        .withColumn("earlier", F.expr("filter(leaders, other -> other < leader)"))
+        .drop("leaders")
+    )
 
 
-def _tiles(texts: DataFrame, members: Lookup) -> DataFrame:
-    """Each member's text once per tile. A tile pairs the blocks ``low`` and ``high`` of a group."""
-    load = F.greatest(F.count("*") / TILE_SETS, F.sum("size") / TILE_SHINGLES)
-    groups = members.table.select("size", F.explode("leaders").alias("leader")).groupBy("leader")
-    large = Lookup(groups.agg(F.ceil(load).alias("blocks")).where("blocks > 1"), ["leader"])
-    placed = members.attach(texts, "inner").withColumn("leader", F.explode("leaders"))
-    return (
-        large.attach(placed)
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("facing", F.expr("explode(sequence(0, blocks - 1))"))
-        .selectExpr(
-            "leader",
-            "least(block, facing) AS low",
-            "greatest(block, facing) AS high",
-            "block",
-            "doc_id",
-            "copies",
-            "text",
-            "filter(leaders, other -> other < leader) AS earlier",
-        )
+def _connecting_links(scan: Callable[[DataFrame], DataFrame], seats: DataFrame) -> DataFrame:
+    """Enough links for the exact classes, without comparing sets that are already connected.
+
+    First everyone in a large group is compared with one block of it. Near copies thereby fall
+    into one class, and only those left outside it still have to face everyone.
+    """
+    sizes = seats.groupBy("leader").agg(_blocks(F.lit(True)).alias("blocks"))
+    large = Lookup(sizes.where("blocks > 1"), ["leader"])
+    is_drawn = F.coalesce(F.pmod(F.hash("doc_id"), "blocks") == 0, F.lit(True))
+    found = scan(large.attach(seats).withColumn("faces_all", is_drawn).drop("blocks"))
+    if large.table.isEmpty():
+        return found
+
+    known = connected_components(found.select("doc_id", "root")).toDF("doc_id", "class", "weight")
+    placed = pin(large.matching(seats).join(known, "doc_id", "left"))
+    largest = F.max(F.struct("weight", "class"))["class"].alias("main_class")
+    placed = Lookup(placed.groupBy("leader").agg(largest), ["leader"]).attach(placed)
+    is_outside = F.coalesce(F.col("class") != F.col("main_class"), F.lit(True))
+    return found.union(scan(placed.withColumn("faces_all", is_outside)))
+
+
+def _blocks(is_counted: Column) -> Column:
+    """Aggregate: how many blocks it takes to hold some sets."""
+    shingles = F.sum(F.when(is_counted, F.col("size")))
+    return F.ceil(F.greatest(F.count_if(is_counted) / TILE_SETS, shingles / TILE_SHINGLES))
+
+
+def _scan_groups(
+    texts: DataFrame, shingle_words: int, ratio: Fraction, seats: DataFrame
+) -> DataFrame:
+    """Compare each member that ``faces_all`` with its whole group.
+
+    A group is dealt into blocks, those members first. A tile pairs blocks ``low`` and ``high``.
+    """
+    faces_all, ticket = F.col("faces_all"), F.xxhash64("doc_id")
+    front, back = F.col("front"), F.col("back")
+    shapes = seats.groupBy("leader").agg(
+        _blocks(faces_all).alias("front"), _blocks(~faces_all).alias("back")
     )
+    unusual = Lookup(shapes.where((front != 1) | (back > 0)), ["leader"])
+    placed = unusual.attach(seats).fillna({"front": 1, "back": 0}).where(front > 0)
+    block = F.when(faces_all, F.pmod(ticket, front)).otherwise(front + F.pmod(ticket, back))
+    faced = F.when(faces_all, front + back).otherwise(front)
+    seat = F.struct("leader", "earlier", "copies", block.alias("block"), faced.alias("faced"))
+    seated = Lookup(placed.groupBy("doc_id").agg(F.collect_list(seat).alias("seats")), ["doc_id"])
+    tiles = (
+        seated.attach(texts, "inner")
+        .select("doc_id", readable(texts, "text").alias("text"), F.inline("seats"))
+        .withColumn("facing", F.expr("explode(sequence(0, faced - 1))"))
+        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+    )
+    scan, schema = partial(_scan_tile, shingle_words, ratio), "doc_id long, root long, links long"
+    return pin(map_groups(tiles, ["leader", "low", "high"], scan, schema))
 
 
 def _scan_tile(shingle_words: int, ratio: Fraction, tile: pa.RecordBatch) -> list:

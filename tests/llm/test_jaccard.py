@@ -61,6 +61,26 @@ def test_tiles_relays_and_common_shingles_lose_no_link(frame, texts, monkeypatch
     assert_same_rows(found, classes_by_hand(texts, 0.8, 5))
 
 
+def test_classes_without_link_counts_are_the_same(frame, texts, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SETS", 3)
+    found = jaccard.similarity_classes(frame(TEXTS, enumerate(texts)), count_links=False)
+    assert_same_rows(found, [row[:3] for row in classes_by_hand(texts, 0.8, 5)])
+
+
+def test_a_mass_of_near_copies_is_connected_in_linear_work(frame, monkeypatch):
+    def counting(tiles, *arguments, map_groups=jaccard.map_groups):
+        shipped.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    template, shipped = Writer().text(100), []
+    monkeypatch.setattr(jaccard, "TILE_SETS", 20)
+    monkeypatch.setattr(jaccard, "map_groups", counting)
+    docs = frame(TEXTS, [(n, f"{template} visitor {n}") for n in range(3_000)])
+    assert [row.doc_id for row in jaccard.drop_near_duplicates(docs).collect()] == [0]
+    # Comparing all pairs would ship each text to 150 tiles.
+    assert sum(shipped) < 5 * 3_000
+
+
 def test_the_boundary_rises_when_the_inverted_lists_grow(frame):
     def boundary(list_bits):
         rank = list_bits * jaccard._COUNT_STEPS << jaccard._NAME_BITS
