@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 # A task works on about this much text at a time. A longer value is still handled whole.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 _BLOCK_NUMBERS = 32
 
