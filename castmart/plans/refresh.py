@@ -145,7 +145,7 @@ def _check_build(
             result.failed_checks.append(Outcome("popular_people", "freshness", "loaded_at", 1))
         elif result.freshness == "warn":
             log.warning("The newest loaded file arrived at %s", result.newest_arrival)
-    warehouse.root.write_note(_LAST_CHECK, json.dumps({stamp: result.failed_checks}))
+    warehouse.root.commit_note(_LAST_CHECK, json.dumps({stamp: result.failed_checks}))
 
 
 def _publish(

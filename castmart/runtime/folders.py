@@ -31,9 +31,9 @@ class Folder:
         system, path = self._handles
         return system.getContentSummary(path).getLength()
 
-    def children_holding(self, file_name: str) -> list[str]:
-        """Names of the direct subfolders that contain a file called ``file_name``."""
-        system, pattern = (self / "*" / file_name)._handles
+    def children_holding(self, file_name: str, named: str = "*") -> list[str]:
+        """Names of the direct subfolders that match a glob and contain the file ``file_name``."""
+        system, pattern = (self / named / file_name)._handles
         return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
 
     def children(self, pattern: str) -> list[str]:
@@ -95,6 +95,11 @@ class Folder:
         finally:
             stream.close()
 
+    def commit_note(self, file_name: str, text: str) -> None:
+        """Write a note so that a crash leaves either the old text or the new one."""
+        self.write_note(f"{file_name}.new", text)
+        (self / f"{file_name}.new").replace(self / file_name)
+
     @cached_property
     def _handles(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

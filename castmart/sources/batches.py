@@ -23,6 +23,8 @@ from castmart.runtime.folders import Folder, OwnFolder
 MERGED_PARTS = 16
 
 _SUCCESS = "_SUCCESS"
+# A note that names the merged parts in use.
+_MERGED = "_merged"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -44,6 +46,17 @@ class _Part(NamedTuple):
         return f"batch-{self.first:08d}{merged}"
 
 
+def _batches_after(batch_id: int) -> str:
+    """A glob for the single batches with higher ids, so that no earlier one has to be looked at."""
+    digits = f"{batch_id:08d}"
+    higher = (
+        f"{digits[:at]}[{int(digit) + 1}-9]{'?' * (len(digits) - at - 1)}"
+        for at, digit in enumerate(digits)
+        if digit != "9"
+    )
+    return f"batch-{{{','.join(higher)}}}"
+
+
 class BatchTable:
     """Batches that can be read one by one."""
 
@@ -61,6 +74,8 @@ class BatchTable:
 
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Store a batch unless it is already finished, and return it as stored."""
+        if not 0 <= batch_id < 10**8:
+            raise ValueError(f"A batch id has at most eight digits, unlike {batch_id}")
         self._store(_Part(batch_id, batch_id), df)
         return self.read_batches([batch_id])
 
@@ -83,14 +98,11 @@ class BatchTable:
         self._remove([part for part in self._written if part.last < before])
 
     def _parts(self, before: int | None = None) -> list[_Part]:
-        """The finished parts that no other covers, in order."""
-        finished = map(_Part.named, self.folder.children_holding(_SUCCESS))
-        parts: list[_Part] = []
-        for part in sorted(finished, key=lambda part: (part.first, -part.last)):
-            is_covered = parts and part.first <= parts[-1].last
-            if not is_covered and (before is None or part.last < before):
-                parts.append(part)
-        return parts
+        """The parts that make up the table, in order: the merged ones, then later batches."""
+        parts = [_Part.named(name) for name in (self.folder.read_note(_MERGED) or "").split()]
+        later = _batches_after(parts[-1].last) if parts else "batch-????????"
+        parts += sorted(map(_Part.named, self.folder.children_holding(_SUCCESS, later)))
+        return [part for part in parts if before is None or part.last < before]
 
     def _store(self, part: _Part, df: DataFrame) -> None:
         target = self.folder / part.name
@@ -148,6 +160,7 @@ class AppendTable(BatchTable):
             merged, rows = _Part(tier[0].first, tier[-1].last, tier[0].level + 1), self._read(tier)
             self._store(merged, rows.sort(self.sorted_by) if self.sorted_by else rows)
             parts[-MERGED_PARTS:] = [merged]
+            self.folder.commit_note(_MERGED, "\n".join(part.name for part in parts))
 
 
 class SnapshotTable(BatchTable):

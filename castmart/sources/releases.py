@@ -55,8 +55,7 @@ class Release:
 
     def publish(self) -> None:
         """Put all staged files in their places."""
-        self._staging.write_note(f"{_MOVES}.new", json.dumps(self._moves))
-        (self._staging / f"{_MOVES}.new").replace(self._staging / _MOVES)
+        self._staging.commit_note(_MOVES, json.dumps(self._moves))
         self._finish_moves()
         if isinstance(self._staging, OwnFolder):
             self._staging.remove()

@@ -116,7 +116,7 @@ def test_many_batches_are_read_from_few_parts(spark, folder, tmp_path, monkeypat
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 7
     assert_same_rows(table.read(), spark.range(29))
     assert_same_rows(table.read(before=28), spark.range(28))
-    assert len(list((tmp_path / "job").iterdir())) == 3 + len(table.superseded())
+    assert len(list((tmp_path / "job").glob("batch-*"))) == 3 + len(table.superseded())
     assert bool(table.superseded()) == (restart_every < 29)
 
 
