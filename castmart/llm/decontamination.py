@@ -66,7 +66,7 @@ class Search:
             raise ValueError("Expected 0 <= edit_rate < 0.5, 0 < recall < 1 and min_words > 0")
 
     def allowed_edits(self, n_words: np.ndarray) -> np.ndarray:
-        rate = Fraction(str(self.edit_rate))
+        rate = Fraction(self.edit_rate).limit_denominator()
         return n_words * rate.numerator // rate.denominator
 
 

@@ -46,6 +46,7 @@ TILE_SHINGLES = 500_000
 # This fraction of the texts is probed for shingles too common to be counted in one bin.
 PROBE_FRACTION = 0.01
 
+_MEMBER = ("doc_id", "size", "copies", "is_tight")
 _COMMON_SHINGLES = 250_000
 _COMMON_IN_PROBE = 4
 # Shuffling one row costs about as much as scanning this many entries of an inverted list.
@@ -79,7 +80,7 @@ def similarity_classes(
     A text with too few words is one shingle. A null or blank text has none, and no links. Rows
     with one id are one document, with the greatest of their texts. Rows without an id are ignored.
     """
-    ratio = Fraction(str(threshold))
+    ratio = Fraction(threshold).limit_denominator()
     if not 0 < ratio <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = _one_text_per_id(docs)
@@ -99,7 +100,7 @@ def similarity_classes(
     seats = _seats(prefixes, ratio, boundary)
     scan = partial(_scan_groups, texts, shingle_words, ratio)
     if count_links:
-        linked = scan(seats.withColumn("faces_all", F.lit(True)))
+        linked = scan(seats.withColumn("faces_all", F.col("is_tight")))
     else:
         linked = _connecting_links(scan, seats)
 
@@ -238,12 +239,17 @@ def _prefixes(rarest: DataFrame, distinct: DataFrame, ratio: Fraction) -> DataFr
 
     A partner may lack ``spare`` of a set's repeated shingles. So the rarest shingle that they
     share is among its first ``spare + 1``, and the two rarest are among its first ``spare + 2``.
+
+    The smaller set of a link has to share more than that. A set ``is_tight`` if it could, so sets
+    that are not, such as pages that only have a long template in common, need not be compared.
     """
+    is_tight = f"n_repeated * {ratio.numerator + ratio.denominator} >= size * {2 * ratio.numerator}"
     return (
         rarest.join(distinct, "doc_id")
         .withColumn("spare", (F.col("n_repeated") - _least_overlap(ratio)).cast("int"))
         .where("spare >= 0")
-        .selectExpr("doc_id", "size", "copies", "spare", "slice(ranks, 1, spare + 2) AS prefix")
+        .withColumn("is_tight", F.expr(is_tight))
+        .selectExpr(*_MEMBER, "spare", "slice(ranks, 1, spare + 2) AS prefix")
     )
 
 
@@ -260,14 +266,14 @@ def _seats(prefixes: DataFrame, ratio: Fraction, boundary: int) -> DataFrame:
         F.when(F.col("size") <= boundary, subsets).otherwise(F.array()),
         F.when(is_listed, F.expr("slice(prefix, 1, spare + 1)")).otherwise(F.array()),
     )
-    postings = prefixes.select("doc_id", "size", "copies", F.explode(signatures).alias("signature"))
+    postings = prefixes.select(*_MEMBER, F.explode(signatures).alias("signature"))
     shared = (
         postings.groupBy("signature")
         .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
         .where("leader < last")
     )
     led = Lookup(shared.drop("last"), ["signature"]).attach(postings, "inner")
-    members = led.groupBy("doc_id", "size", "copies").agg(F.collect_set("leader").alias("leaders"))
+    members = led.groupBy(*_MEMBER).agg(F.collect_set("leader").alias("leaders"))
     return (
         pin(members)
         .withColumn("leader", F.explode("leaders"))
@@ -294,13 +300,18 @@ def _connecting_links(scan: Callable[[DataFrame], DataFrame], seats: DataFrame)
     largest = F.max(F.struct("weight", "class"))["class"].alias("main_class")
     placed = Lookup(placed.groupBy("leader").agg(largest), ["leader"]).attach(placed)
     is_outside = F.coalesce(F.col("class") != F.col("main_class"), F.lit(True))
-    return found.union(scan(placed.withColumn("faces_all", is_outside)))
+    placed = placed.withColumn("is_outside", is_outside)
+    # Every missing link has an end outside and a tight end, so the fewer of the two will do.
+    are_few = (F.count_if("is_outside") <= F.count_if("is_tight")).alias("are_few")
+    placed = Lookup(placed.groupBy("leader").agg(are_few), ["leader"]).attach(placed)
+    faces_all = F.expr("if(are_few, is_outside, is_tight)")
+    return found.union(scan(placed.withColumn("faces_all", faces_all)))
 
 
 def _blocks(is_counted: Column) -> Column:
     """Aggregate: how many blocks it takes to hold some sets."""
-    shingles = F.sum(F.when(is_counted, F.col("size")))
-    return F.ceil(F.greatest(F.count_if(is_counted) / TILE_SETS, shingles / TILE_SHINGLES))
+    sets, shingles = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("size")))
+    return F.least(sets, F.ceil(F.greatest(sets / TILE_SETS, shingles / TILE_SHINGLES)))
 
 
 def _scan_groups(
@@ -313,12 +324,16 @@ def _scan_groups(
     faces_all, ticket = F.col("faces_all"), F.xxhash64("doc_id")
     front, back = F.col("front"), F.col("back")
     shapes = seats.groupBy("leader").agg(
-        _blocks(faces_all).alias("front"), _blocks(~faces_all).alias("back")
+        _blocks(faces_all).alias("front"),
+        _blocks(~faces_all).alias("back"),
+        _blocks(F.lit(True)).alias("whole"),
     )
-    unusual = Lookup(shapes.where((front != 1) | (back > 0)), ["leader"])
-    placed = unusual.attach(seats).fillna({"front": 1, "back": 0}).where(front > 0)
+    # Most groups are one tile, and need no entry.
+    unusual = Lookup(shapes.where("whole > 1 OR front = 0"), ["leader"])
+    placed = unusual.attach(seats).where(front.isNull() | (front > 0))
     block = F.when(faces_all, F.pmod(ticket, front)).otherwise(front + F.pmod(ticket, back))
     faced = F.when(faces_all, front + back).otherwise(front)
+    block, faced = F.coalesce(block, F.lit(0)), F.coalesce(faced, F.lit(1))
     seat = F.struct("leader", "earlier", "copies", block.alias("block"), faced.alias("faced"))
     seated = Lookup(placed.groupBy("doc_id").agg(F.collect_list(seat).alias("seats")), ["doc_id"])
     tiles = (

@@ -14,7 +14,7 @@ def classes_by_hand(texts, threshold, size):
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
         return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1))} - {()}
 
-    sets, ratio = [shingles(text) for text in texts], Fraction(str(threshold))
+    sets, ratio = [shingles(text) for text in texts], Fraction(threshold).limit_denominator()
     classes, links = [{doc} for doc in range(len(texts))], [0] * len(texts)
     for one, other in combinations(range(len(texts)), 2):
         shared = len(sets[one] & sets[other])
@@ -45,7 +45,7 @@ def texts():
 
 @pytest.mark.parametrize(
     "threshold, size, boundary",
-    [(0.85, 4, None), (0.85, 4, 0), (0.8, 5, 20), (0.5, 2, 150), (1, 1, None)],
+    [(0.85, 4, None), (0.85, 4, 0), (0.8, 5, 20), (2 / 3, 3, 9), (0.5, 2, 150), (1, 1, None)],
 )
 def test_classes_equal_brute_force_at_any_boundary(frame, texts, threshold, size, boundary):
     found = jaccard.similarity_classes(frame(TEXTS, enumerate(texts)), threshold, size, boundary)
@@ -67,17 +67,33 @@ def test_classes_without_link_counts_are_the_same(frame, texts, monkeypatch):
     assert_same_rows(found, [row[:3] for row in classes_by_hand(texts, 0.8, 5)])
 
 
-def test_a_mass_of_near_copies_is_connected_in_linear_work(frame, monkeypatch):
+@pytest.fixture
+def shipped(monkeypatch):
+    """How many texts each scan sends to tiles. All pairs of 3,000 would take 450,000."""
+
     def counting(tiles, *arguments, map_groups=jaccard.map_groups):
-        shipped.append(tiles.count())
+        counts.append(tiles.count())
         return map_groups(tiles, *arguments)
 
-    template, shipped = Writer().text(100), []
+    counts = []
     monkeypatch.setattr(jaccard, "TILE_SETS", 20)
     monkeypatch.setattr(jaccard, "map_groups", counting)
+    return counts
+
+
+def test_a_mass_of_near_copies_is_connected_in_linear_work(frame, shipped):
+    template = Writer().text(100)
     docs = frame(TEXTS, [(n, f"{template} visitor {n}") for n in range(3_000)])
     assert [row.doc_id for row in jaccard.drop_near_duplicates(docs).collect()] == [0]
-    # Comparing all pairs would ship each text to 150 tiles.
+    assert sum(shipped) < 5 * 3_000
+
+
+def test_texts_that_only_resemble_their_template_are_joined_in_linear_work(frame, shipped):
+    template = Writer().text(100)
+    filled = [(n, template + "".join(f" {n}-{at}" for at in range(18))) for n in range(1, 3_000)]
+    found = jaccard.similarity_classes(frame(TEXTS, [(0, template), *filled]))
+    expected = [(0, 2_999, 1), (0, 1, 2_999)]
+    assert_same_rows(found.groupBy("component_id", "n_links").count(), expected)
     assert sum(shipped) < 5 * 3_000
 
 
