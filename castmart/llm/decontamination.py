@@ -42,7 +42,8 @@ _SAMPLED_PLACES = 4
 _SAMPLINGS_PER_WALK = 8
 _MAX_WALKS = 256
 _TRIALS = 1_000
-_WINDOWS_AT_ONCE = 16_384
+# So many windows are embedded at a time, or fewer if many items have a signature in common.
+_WINDOWS_AT_ONCE, _CANDIDATES_AT_ONCE = 2**14, 2**17
 # The lengths of the word runs by which hopeless windows are ruled out.
 _GRAM_LENGTHS = (1, 3)
 
@@ -197,7 +198,7 @@ class _WindowTable:
     """The signatures of the item windows of one size."""
 
     def __init__(self, index: _ItemIndex, items: np.ndarray, size: int, search: Search):
-        lengths = np.diff(index.bounds)[items]
+        lengths = index.lengths[items]
         self.size, self.seed = size, search.seed
         # An item's edits are shared among its whole windows, so one of them has at most this many.
         self.edits = int((search.allowed_edits(lengths) // (lengths // size)).max())
@@ -210,12 +211,13 @@ class _WindowTable:
         order = np.argsort(signed)
         keys, self.buckets = runs(signed[order])
         self.keys, self.windows = pd.Index(keys), (order % len(which)).astype(np.int32)
+        self.at_once = min(_WINDOWS_AT_ONCE, 1 + _CANDIDATES_AT_ONCE // np.diff(self.buckets).max())
 
-    def candidates(self, words: np.ndarray, known: list[np.ndarray]) -> Iterator[np.ndarray]:
-        """Rows of an item, where its window starts in ``words``, and where the item would."""
+    def candidates(self, words: np.ndarray, known: list[np.ndarray]) -> Iterator[tuple]:
+        """Arrays of items, where their windows start in ``words``, and where the items would."""
         starts = self._promising(known)
-        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            own = starts[first : first + _WINDOWS_AT_ONCE]
+        for first in range(0, len(starts), self.at_once):
+            own = starts[first : first + self.at_once]
             met = np.empty(0, np.int64)
             for signed in self._signed(words, own):
                 bucket = self.keys.get_indexer(signed)
@@ -225,7 +227,7 @@ class _WindowTable:
                 pairs = own[hits[which] % len(own)] * len(self.items) + self.windows[entries]
                 met = pd.unique(np.concatenate([met, pairs]))
             at, window = np.divmod(met, len(self.items))
-            yield np.column_stack([self.items[window], at, at - self.offsets[window]])
+            yield self.items[window], at, at - self.offsets[window]
 
     def _promising(self, known: list[np.ndarray]) -> np.ndarray:
         """The starts that the q-gram lemma leaves: an edit spoils at most q runs of q words."""
@@ -245,7 +247,7 @@ class _ItemIndex:
 
     def __init__(self, ids: pa.Array, texts: pa.Array, search: Search):
         items = Words.of(without_punctuation(texts))
-        self.ids, self.bounds = ids, items.bounds
+        self.ids, self.bounds, self.lengths = ids, items.bounds, items.lengths
         self.words = hash_strings(items.vocabulary)[items.codes]
         self.allowed = search.allowed_edits(items.lengths)
         self.grams = [pd.Index(_grams(self.words, length)).unique() for length in _GRAM_LENGTHS]
@@ -276,26 +278,30 @@ class _ItemIndex:
 
         table = np.array([key + value for key, value in closest.items()], np.int64).reshape(-1, 4)
         rows, items, distances, ends = table.T
-        lengths = np.diff(self.bounds)[items]
+        lengths = self.lengths[items]
         return [docs["doc_id"].take(rows), self.ids.take(items), distances, lengths, ends]
 
-    def _regions(self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[list[int]]:
-        """The text, item and word range of each stretch to verify. Overlapping ones are merged."""
+    def _regions(self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[list]:
+        """The text, item and word range of each stretch to verify."""
         known = [
             bounds_of(grams.get_indexer(_grams(words, length)) >= 0).astype(np.int32)
             for length, grams in zip(_GRAM_LENGTHS, self.grams)
         ]
-        found = [rows for table in self.tables for rows in table.candidates(words, known)]
-        items, at, begins = np.concatenate([np.empty((0, 3), np.int64), *found]).T
-        rows = np.minimum(np.searchsorted(stops, at, side="right"), len(stops) - 1)
-        slack = 2 * self.allowed[items]
-        lows = np.maximum(begins - slack, starts[rows])
-        highs = np.minimum(begins + np.diff(self.bounds)[items] + slack, stops[rows])
-
-        regions: list[list[int]] = []
-        for region in sorted(np.column_stack([rows, items, lows, highs]).tolist()):
-            if regions and regions[-1][:2] == region[:2] and region[2] <= regions[-1][3]:
-                regions[-1][3] = max(regions[-1][3], region[3])
-            else:
-                regions.append(region)
-        return regions
+        for table in self.tables:
+            for items, at, begins in table.candidates(words, known):
+                rows = np.minimum(np.searchsorted(stops, at, side="right"), len(stops) - 1)
+                slack = 2 * self.allowed[items]
+                lows = np.maximum(begins - slack, starts[rows])
+                highs = np.minimum(begins + self.lengths[items] + slack, stops[rows])
+                yield from _merged(np.column_stack([rows, items, lows, highs]).tolist())
+
+
+def _merged(regions: list[list[int]]) -> list[list[int]]:
+    """Join the overlapping word ranges of each text and item."""
+    joined: list[list[int]] = []
+    for region in sorted(regions):
+        if joined and joined[-1][:2] == region[:2] and region[2] <= joined[-1][3]:
+            joined[-1][3] = max(joined[-1][3], region[3])
+        else:
+            joined.append(region)
+    return joined

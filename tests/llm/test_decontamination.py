@@ -63,6 +63,13 @@ def test_unchanged_copies_are_found_anywhere_whatever_their_case_and_punctuation
     assert_same_rows(found, [(doc_id, 7, 0, 23, end) for doc_id, end in enumerate(ends)])
 
 
+def test_thousands_of_items_with_one_template_are_all_found(frame):
+    template = Writer().text(30)
+    items = frame(ITEMS, [(n, f"{template} {n}") for n in range(3_000)])
+    found = benchmark_matches(frame(TEXTS, [(1, f"{template} 7")]), items)
+    assert dict(found.groupBy("edit_distance").count().collect()) == {0: 1, 1: 2_999}
+
+
 def test_an_item_split_over_two_documents_is_in_neither(frame):
     words = Writer().words(20)
     docs = frame(TEXTS, [(1, " ".join(words[:10])), (2, " ".join(words[10:]))]).coalesce(1)
