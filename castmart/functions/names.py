@@ -38,9 +38,9 @@ def plain_name(name: Column) -> Column:
     return F.nullif(_in_order(F.regexp_extract_all(bare, F.lit(_WORD), 0)), F.lit(""))
 
 
-def without_doubled_letters(plain: Column) -> Column:
-    """A key that brings together plain names which may differ only in doubled letters."""
-    return _in_order(F.split(F.regexp_replace(plain, _DOUBLED_LETTER, ""), " "))
+def name_key(name: Column) -> Column:
+    """The plain name without doubled letters. Names with one key are worth comparing."""
+    return _in_order(F.split(F.regexp_replace(plain_name(name), _DOUBLED_LETTER, ""), " "))
 
 
 def typo_keys(plain: Column) -> Column:

@@ -7,12 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmart.functions.names import (
-    is_one_typo_apart,
-    plain_name,
-    typo_keys,
-    without_doubled_letters,
-)
+from castmart.functions.names import is_one_typo_apart, name_key, plain_name, typo_keys
 from castmart.functions.text import is_ascii, trim_spaces
 from castmart.operators.components import connected_components
 from castmart.operators.ranking import top_k_per_group, with_row_number
@@ -134,7 +129,7 @@ def _mentions(records: DataFrame) -> DataFrame:
 
 def _respelled(mentions: DataFrame) -> DataFrame:
     """Write a name that has one doubled letter too many as its shorter form."""
-    spelling, block = F.col("spelling"), without_doubled_letters(F.col("spelling")).alias("block")
+    spelling, block = F.col("spelling"), name_key(F.col("spelling")).alias("block")
     best = F.max("popularity").alias("popularity")
     spellings = pin(mentions.groupBy("spelling").agg(best, block))
     shortest = F.min(F.struct(F.length(spelling), spelling, "popularity")).alias("anchor")
