@@ -17,7 +17,6 @@ Shingles are compared by 64-bit hashes, and sets by 128-bit ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -25,24 +24,21 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.llm.arrays import as_lists, bounds_of, ranges, runs, scramble
-from castmart.llm.batches import annotate, map_groups, map_slices, readable
+from castmart.llm.batches import annotate, map_slices
 from castmart.llm.packets import Items, regroup, unpack
-from castmart.llm.words import Words
+from castmart.llm.tiles import GroupScan
+from castmart.llm.words import shingle_sets
 from castmart.operators.components import connected_components
 from castmart.operators.skew import Lookup, shuffle_width
 from castmart.runtime.scratch import pin
 
 # Shingles are counted in bins of about this many occurrences.
 BIN_SHINGLES = 1_000_000
-# Each side of a tile holds about this many sets or shingles, whichever is reached first.
-TILE_SETS = 1_000
-TILE_SHINGLES = 500_000
 # This fraction of the texts is probed for shingles too common to be counted in one bin.
 PROBE_FRACTION = 0.01
 
@@ -54,9 +50,6 @@ _ENTRIES_PER_ROW = 1_000
 # A rank holds the logarithm of a shingle's count, in these steps, above the bits that name it.
 _COUNT_STEPS = 32
 _NAME_BITS = 52
-# Lists that pair up more sets than this are scanned together, as a matrix product.
-_DENSE_PAIRS = 256
-_DENSE_LISTS = 2_048
 
 
 def similarity_classes(
@@ -97,12 +90,8 @@ def similarity_classes(
     prefixes = pin(_prefixes(_rarest_shingles(texts, shingle_words, ratio, bins), distinct, ratio))
     if boundary is None:
         boundary = cheapest_boundary(prefixes, ratio)
-    seats = _seats(prefixes, ratio, boundary)
-    scan = partial(_scan_groups, texts, shingle_words, ratio)
-    if count_links:
-        linked = scan(seats.withColumn("faces_all", F.col("is_tight")))
-    else:
-        linked = _connecting_links(scan, seats)
+    groups = GroupScan(_seats(prefixes, ratio, boundary), texts, shingle_words, ratio)
+    linked = groups.all_links() if count_links else groups.connecting_links()
 
     components = connected_components(linked.select("doc_id", "root"))
     outcome = (
@@ -169,12 +158,8 @@ def _one_text_per_id(docs: DataFrame) -> DataFrame:
     return texts
 
 
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    return Words.of(pc.ascii_lower(texts)).shingle_sets(shingle_words)
-
-
 def _describe_sets(shingle_words: int, texts: pa.Array) -> list:
-    bounds, hashes = _shingle_sets(texts, shingle_words)
+    bounds, hashes = shingle_sets(texts, shingle_words)
     return [np.diff(bounds), [xxhash.xxh3_128_digest(hashes[a:b]) for a, b in pairwise(bounds)]]
 
 
@@ -182,7 +167,7 @@ def _common_shingles(texts: DataFrame, shingle_words: int) -> pd.Series:
     """Estimated counts of the commonest shingles. They steer the work and never the result."""
 
     def shingles(rows: pa.RecordBatch) -> list:
-        return [_shingle_sets(rows["text"], shingle_words)[1].view(np.int64)]
+        return [shingle_sets(rows["text"], shingle_words)[1].view(np.int64)]
 
     probe = map_slices(texts.sample(PROBE_FRACTION, seed=0), "text", shingles, "shingle long")
     common = probe.groupBy("shingle").count().where(F.col("count") >= _COMMON_IN_PROBE)
@@ -200,7 +185,7 @@ def _rarest_shingles(texts: DataFrame, shingle_words: int, ratio: Fraction, bins
     common = _common_shingles(texts, shingle_words)
 
     def deal(rows: pa.RecordBatch) -> Items:
-        bounds, hashes = _shingle_sets(rows["text"], shingle_words)
+        bounds, hashes = shingle_sets(rows["text"], shingle_words)
         owners = np.repeat(rows["doc_id"].to_numpy(), np.diff(bounds))
         place = common.index.get_indexer(hashes.view(np.int64))
         keys = np.where(place < 0, (hashes >> 33).view(np.int64), ~place).astype(np.int32)
@@ -280,139 +265,3 @@ def _seats(prefixes: DataFrame, ratio: Fraction, boundary: int) -> DataFrame:
         .withColumn("earlier", F.expr("filter(leaders, other -> other < leader)"))
         .drop("leaders")
     )
-
-
-def _connecting_links(scan: Callable[[DataFrame], DataFrame], seats: DataFrame) -> DataFrame:
-    """Enough links for the exact classes, without comparing sets that are already connected.
-
-    First everyone in a large group is compared with one block of it. Near copies thereby fall
-    into one class, and only those left outside it still have to face everyone.
-    """
-    sizes = seats.groupBy("leader").agg(_blocks(F.lit(True)).alias("blocks"))
-    large = Lookup(sizes.where("blocks > 1"), ["leader"])
-    is_drawn = F.coalesce(F.pmod(F.hash("doc_id"), "blocks") == 0, F.lit(True))
-    found = scan(large.attach(seats).withColumn("faces_all", is_drawn).drop("blocks"))
-    if large.table.isEmpty():
-        return found
-
-    known = connected_components(found.select("doc_id", "root")).toDF("doc_id", "class", "weight")
-    placed = pin(large.matching(seats).join(known, "doc_id", "left"))
-    largest = F.max(F.struct("weight", "class"))["class"].alias("main_class")
-    placed = Lookup(placed.groupBy("leader").agg(largest), ["leader"]).attach(placed)
-    is_outside = F.coalesce(F.col("class") != F.col("main_class"), F.lit(True))
-    placed = placed.withColumn("is_outside", is_outside)
-    # Every missing link has an end outside and a tight end, so the fewer of the two will do.
-    are_few = (F.count_if("is_outside") <= F.count_if("is_tight")).alias("are_few")
-    placed = Lookup(placed.groupBy("leader").agg(are_few), ["leader"]).attach(placed)
-    faces_all = F.expr("if(are_few, is_outside, is_tight)")
-    return found.union(scan(placed.withColumn("faces_all", faces_all)))
-
-
-def _blocks(is_counted: Column) -> Column:
-    """Aggregate: how many blocks it takes to hold some sets."""
-    sets, shingles = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("size")))
-    return F.least(sets, F.ceil(F.greatest(sets / TILE_SETS, shingles / TILE_SHINGLES)))
-
-
-def _scan_groups(
-    texts: DataFrame, shingle_words: int, ratio: Fraction, seats: DataFrame
-) -> DataFrame:
-    """Compare each member that ``faces_all`` with its whole group.
-
-    A group is dealt into blocks, those members first. A tile pairs blocks ``low`` and ``high``.
-    """
-    faces_all, ticket = F.col("faces_all"), F.xxhash64("doc_id")
-    front, back = F.col("front"), F.col("back")
-    shapes = seats.groupBy("leader").agg(
-        _blocks(faces_all).alias("front"),
-        _blocks(~faces_all).alias("back"),
-        _blocks(F.lit(True)).alias("whole"),
-    )
-    # Most groups are one tile, and need no entry.
-    unusual = Lookup(shapes.where("whole > 1 OR front = 0"), ["leader"])
-    placed = unusual.attach(seats).where(front.isNull() | (front > 0))
-    block = F.when(faces_all, F.pmod(ticket, front)).otherwise(front + F.pmod(ticket, back))
-    faced = F.when(faces_all, front + back).otherwise(front)
-    block, faced = F.coalesce(block, F.lit(0)), F.coalesce(faced, F.lit(1))
-    seat = F.struct("leader", "earlier", "copies", block.alias("block"), faced.alias("faced"))
-    seated = Lookup(placed.groupBy("doc_id").agg(F.collect_list(seat).alias("seats")), ["doc_id"])
-    tiles = (
-        seated.attach(texts, "inner")
-        .select("doc_id", readable(texts, "text").alias("text"), F.inline("seats"))
-        .withColumn("facing", F.expr("explode(sequence(0, faced - 1))"))
-        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-    )
-    scan, schema = partial(_scan_tile, shingle_words, ratio), "doc_id long, root long, links long"
-    return pin(map_groups(tiles, ["leader", "low", "high"], scan, schema))
-
-
-def _scan_tile(shingle_words: int, ratio: Fraction, tile: pa.RecordBatch) -> list:
-    """Each linked set of a tile, with one set that it is connected to and its links here.
-
-    Two sets may share several groups. Their link counts in the first of them only.
-    """
-    block, ids, copies = (tile[name].to_numpy() for name in ("block", "doc_id", "copies"))
-    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    bounds, hashes = _shingle_sets(tile["text"], shingle_words)
-    sizes = np.diff(bounds)
-
-    shared = _intersections(bounds, hashes, left, right)
-    union = np.add.outer(sizes[left], sizes[right]) - shared
-    is_link = (shared * ratio.denominator >= union * ratio.numerator) & (left[:, None] != right)
-    earlier = bounds_of(tile["earlier"].value_lengths()), tile["earlier"].flatten().to_numpy()
-    is_link &= _intersections(*earlier, left, right) == 0
-
-    links = np.zeros(len(tile), np.int64)
-    links[left], links[right] = is_link @ copies[right], copies[left] @ is_link
-    one, other = np.nonzero(is_link)
-    roots = _roots(len(tile), left[one], right[other])
-    linked = np.flatnonzero(links)
-    return [ids[linked], ids[roots[linked]], links[linked]]
-
-
-def _intersections(
-    bounds: np.ndarray, elements: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """How many elements each left set shares with each right one, from their inverted lists."""
-    shared = np.zeros((len(left), len(right)), np.int64)
-    codes, distinct = pd.factorize(elements)
-
-    def inverted(side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        holders, places = ranges(bounds[side], np.diff(bounds)[side])
-        lengths = np.bincount(codes[places], minlength=len(distinct))
-        return bounds_of(lengths), lengths, holders[np.argsort(codes[places])]
-
-    def entries(index: tuple, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts, lengths, holders = index
-        which, places = ranges(starts[lists], lengths[lists])
-        return which, holders[places]
-
-    def incidence(index: tuple, lists: np.ndarray, width: int) -> np.ndarray:
-        matrix = np.zeros((len(lists), width), np.float32)
-        matrix[entries(index, lists)] = 1
-        return matrix
-
-    ours, theirs = inverted(left), inverted(right)
-    pairs = ours[1] * theirs[1]
-    used = np.flatnonzero(pairs)
-    for start in range(0, len(used), _DENSE_LISTS):
-        lists = used[start : start + _DENSE_LISTS]
-        short, long = lists[pairs[lists] <= _DENSE_PAIRS], lists[pairs[lists] > _DENSE_PAIRS]
-        which, rows = entries(ours, short)
-        entry, columns = entries(theirs, short[which])
-        np.add.at(shared.ravel(), rows[entry] * len(right) + columns, 1)
-        if len(long):
-            product = incidence(ours, long, len(left)).T @ incidence(theirs, long, len(right))
-            shared += product.astype(np.int64)
-    return shared
-
-
-def _roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The first node of each node's component, in a graph small enough for one task."""
-    root = np.arange(n_nodes)
-    while (is_open := root[one] != root[other]).any():
-        one, other = root[one[is_open]], root[other[is_open]]
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while (root != root[root]).any():
-            root = root[root]
-    return root

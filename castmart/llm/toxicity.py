@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.llm.batches import annotate, map_slices
-from castmart.llm.words import Words, hash_strings, without_punctuation
+from castmart.llm.words import Words, hash_strings, shingle_sets, without_punctuation
 from castmart.operators.skew import Lookup
 from castmart.runtime.scratch import pin
 
@@ -203,7 +203,7 @@ def _votes(texts: DataFrame, labels: DataFrame) -> Lookup:
     """Each labelled document's label, fold and vote. Texts with one least shingle share both."""
 
     def least_shingle(values: pa.Array) -> list:
-        bounds, hashes = Words.of(values).shingle_sets(_SKETCH_WORDS)
+        bounds, hashes = shingle_sets(values, _SKETCH_WORDS)
         return [np.pad(hashes, (0, 1)).view(np.int64)[bounds[:-1]] * (np.diff(bounds) > 0)]
 
     known = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()

@@ -57,21 +57,24 @@ class Words:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
-    def shingle_sets(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The bounds of each text's set of shingles, and their sorted 64-bit hashes.
-
-        A shingle is ``size`` words in a row. A shorter text is one shingle, unless it is empty.
-        """
-        counts = np.maximum(self.lengths - size + 1, np.minimum(self.lengths, 1))
-        owners, starts = ranges(self.bounds[:-1], counts)
-        words = np.pad(hash_strings(self.vocabulary)[self.codes], (0, size))
-        hashes, lengths = np.zeros(len(starts), np.uint64), self.lengths[owners]
-        for step in range(size):
-            hashes = scramble(hashes + words[starts + step] * (step < lengths))
-
-        bounds = bounds_of(counts)
-        for start, stop in pairwise(bounds.tolist()):
-            hashes[start:stop].sort()
-        is_new = np.ones(len(hashes), bool)
-        is_new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
-        return bounds_of(is_new)[bounds], hashes[is_new]
+
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of each text's set of shingles, and their sorted 64-bit hashes.
+
+    A shingle is ``size`` words in a row, with A to Z lower-cased. A shorter text is one shingle,
+    unless it has no word.
+    """
+    words = Words.of(pc.ascii_lower(texts))
+    counts = np.maximum(words.lengths - size + 1, np.minimum(words.lengths, 1))
+    owners, starts = ranges(words.bounds[:-1], counts)
+    hashed = np.pad(hash_strings(words.vocabulary)[words.codes], (0, size))
+    hashes, lengths = np.zeros(len(starts), np.uint64), words.lengths[owners]
+    for step in range(size):
+        hashes = scramble(hashes + hashed[starts + step] * (step < lengths))
+
+    bounds = bounds_of(counts)
+    for start, stop in pairwise(bounds.tolist()):
+        hashes[start:stop].sort()
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    return bounds_of(is_new)[bounds], hashes[is_new]

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from castmart.llm import jaccard, packets
+from castmart.llm import jaccard, packets, tiles
 from tests.llm.corpus import BLANK_TEXTS, TEXTS, Writer
 from tests.support import assert_same_rows
 
@@ -54,15 +54,15 @@ def test_classes_equal_brute_force_at_any_boundary(frame, texts, threshold, size
 
 def test_tiles_relays_and_common_shingles_lose_no_link(frame, texts, monkeypatch, as_if_large):
     monkeypatch.setattr(packets, "MAX_FAN_OUT", 2)
-    monkeypatch.setattr(jaccard, "TILE_SETS", 25)
-    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 3_000)
+    monkeypatch.setattr(tiles, "TILE_SETS", 25)
+    monkeypatch.setattr(tiles, "TILE_SHINGLES", 3_000)
     monkeypatch.setattr(jaccard, "PROBE_FRACTION", 0.3)
     found = jaccard.similarity_classes(frame(TEXTS, enumerate(texts)))
     assert_same_rows(found, classes_by_hand(texts, 0.8, 5))
 
 
 def test_classes_without_link_counts_are_the_same(frame, texts, monkeypatch):
-    monkeypatch.setattr(jaccard, "TILE_SETS", 3)
+    monkeypatch.setattr(tiles, "TILE_SETS", 3)
     found = jaccard.similarity_classes(frame(TEXTS, enumerate(texts)), count_links=False)
     assert_same_rows(found, [row[:3] for row in classes_by_hand(texts, 0.8, 5)])
 
@@ -71,13 +71,13 @@ def test_classes_without_link_counts_are_the_same(frame, texts, monkeypatch):
 def shipped(monkeypatch):
     """How many texts each scan sends to tiles. All pairs of 3,000 would take 450,000."""
 
-    def counting(tiles, *arguments, map_groups=jaccard.map_groups):
-        counts.append(tiles.count())
-        return map_groups(tiles, *arguments)
+    def counting(rows, *arguments, map_groups=tiles.map_groups):
+        counts.append(rows.count())
+        return map_groups(rows, *arguments)
 
     counts = []
-    monkeypatch.setattr(jaccard, "TILE_SETS", 20)
-    monkeypatch.setattr(jaccard, "map_groups", counting)
+    monkeypatch.setattr(tiles, "TILE_SETS", 20)
+    monkeypatch.setattr(tiles, "map_groups", counting)
     return counts
 
 
