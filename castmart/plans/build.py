@@ -31,6 +31,8 @@ ARRIVALS = "audit.arrivals"
 # Both views read the ranking stored here. Without it, every query on them would sort all people.
 RANKING_LAYER = "internal"
 
+_VIEW_THRESHOLDS = "_view_thresholds"
+
 
 class StaleMartsError(MissingTableError):
     """The marts were built from an earlier load than the one in the raw table."""
@@ -70,8 +72,9 @@ def load(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     given = [name for name, rows in tables.items() if rows is not None]
     spark = warehouse.spark
     stored = for_each(spark, lambda name: warehouse.store(name, tables[name], stamp), given)
-    if warehouse.stamp(STAGING):
+    if published := warehouse.root.read_note(_VIEW_THRESHOLDS):
         _rank(warehouse, stamp)
+        _publish_views(warehouse, Thresholds(*published.split()))
     return stored[RAW]
 
 
@@ -169,6 +172,7 @@ def _publish_views(warehouse: Warehouse, thresholds: Thresholds) -> None:
         INTERMEDIATE: standings.enriched_sql(ranking, small, thresholds),
     }
     for_each(warehouse.spark, lambda name: warehouse.publish_view(name, views[name]), views)
+    warehouse.root.write_note(_VIEW_THRESHOLDS, f"{thresholds.high:f} {thresholds.medium:f}")
 
 
 def _store_marts(

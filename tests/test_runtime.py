@@ -1,4 +1,5 @@
 from pathlib import Path
+from tempfile import gettempdir
 from threading import Event
 from types import SimpleNamespace
 
@@ -25,6 +26,20 @@ def test_an_existing_folder_cannot_be_claimed(spark, tmp_path):
         OwnFolder.claim(Folder(spark, str(tmp_path)))
 
 
+def test_a_file_is_replaced_on_other_file_systems_too(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./in", tmp_path.as_uri())
+    folder = Folder(spark, "viewfs://test/in/notes")
+    for text in ("old", "new"):
+        folder.commit_note("note", text)
+    assert (folder.children("*"), folder.read_note("note")) == (["note"], "new")
+
+
+def test_a_local_session_without_a_shared_folder_keeps_its_settings(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert new_folder(session, "test").path.startswith(f"file://{gettempdir()}/castmart-")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
