@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import struct
+from collections import defaultdict
 from dataclasses import dataclass
+from io import BytesIO
 
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceNormalizer
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from castmart.runtime.folders import Folder
 
@@ -15,7 +17,14 @@ SPACE_MARK = "\u2581"
 # A model is compiled once and sent to every task, so its file may be no larger than this.
 MAX_MODEL_BYTES = 32 * 2**20
 
-_Kind = ModelProto.SentencePiece
+# The file is a Protocol Buffers message. These are the field numbers of the model, of a piece, of
+# the trainer's settings and of a normaliser's, and then the codes of its two enumerations.
+_PIECES, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
+_TEXT, _SCORE, _KIND = 1, 2, 3
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
+_RULES, _ADDS_SPACE, _SQUEEZES_SPACES, _ESCAPES_SPACES = 2, 3, 4, 5
+_UNIGRAM, _BPE = 1, 2
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
 
 
 @dataclass(frozen=True)
@@ -45,39 +54,67 @@ def read_piece_model(spark: SparkSession, path: str) -> PieceModel:
 
 def parse_piece_model(content: bytes) -> PieceModel:
     """Interpret a unigram or BPE model. Features that would be encoded wrongly are refused."""
-    model = ModelProto.FromString(content)
-    trainer, normaliser = model.trainer_spec, model.normalizer_spec
-    kinds = {piece.type for piece in model.pieces}
+    model = _Message(content)
+    trainer, normaliser = model.part(_TRAINER), model.part(_NORMALISER)
+    entries = [_Message(entry) for entry in model.fields[_PIECES]]
+    pieces = [(entry.get(_TEXT).decode(), entry.get(_KIND, _NORMAL)) for entry in entries]
+
+    def ids_of(*kinds: int) -> dict[str, int]:
+        return {text: id_ for id_, (text, kind) in enumerate(pieces) if kind in kinds}
+
+    def surface(text: str, kind: int) -> bytes:
+        if kind == _BYTE:
+            return bytes([int(text[1:-1], 16)])
+        special = {_CONTROL: b"", _UNKNOWN: trainer.get(_UNKNOWN_SURFACE, " \u2047 ".encode())}
+        return special.get(kind, text.replace(SPACE_MARK, " ").encode())
+
     unsupported = {
-        "a word or character vocabulary": trainer.model_type > TrainerSpec.BPE,
-        "rewrite rules for decoding": bool(model.denormalizer_spec.precompiled_charsmap),
-        "user-defined or unused pieces": bool(kinds & {_Kind.USER_DEFINED, _Kind.UNUSED}),
-        "unescaped spaces": not normaliser.escape_whitespaces,
-        "spaces as suffixes": trainer.treat_whitespace_as_suffix,
+        "no unknown piece": not ids_of(_UNKNOWN),
+        "a word or character vocabulary": trainer.get(_MODEL_TYPE, _UNIGRAM) > _BPE,
+        "rewrite rules for decoding": model.part(_DENORMALISER).get(_RULES),
+        "user-defined or unused pieces": ids_of(_USER_DEFINED, _UNUSED),
+        "unescaped spaces": not normaliser.get(_ESCAPES_SPACES, True),
+        "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
     }
     for feature, is_used in unsupported.items():
         if is_used:
             raise ValueError(f"Models with {feature} are not supported")
 
-    def ids_of(kind: int) -> dict[str, int]:
-        return {piece.piece: id_ for id_, piece in enumerate(model.pieces) if piece.type == kind}
-
-    def surface(piece: _Kind) -> bytes:
-        if piece.type == _Kind.BYTE:
-            return bytes([int(piece.piece[1:-1], 16)])
-        special = {_Kind.CONTROL: "", _Kind.UNKNOWN: trainer.unk_surface}
-        return special.get(piece.type, piece.piece.replace(SPACE_MARK, " ")).encode()
-
-    has_rules = bool(normaliser.precompiled_charsmap)
+    has_rules = normaliser.get(_RULES)
     rules = SentencePieceNormalizer(model_proto=content).decompile() if has_rules else []
     return PieceModel(
-        pieces={text.replace(SPACE_MARK, " "): id_ for text, id_ in ids_of(_Kind.NORMAL).items()},
-        scores=[piece.score for piece in model.pieces],
-        surfaces=[surface(piece) for piece in model.pieces],
-        byte_ids=[id_ for _, id_ in sorted(ids_of(_Kind.BYTE).items())],
-        unknown_id=min(ids_of(_Kind.UNKNOWN).values()),
-        is_bpe=trainer.model_type == TrainerSpec.BPE,
+        pieces={text.replace(SPACE_MARK, " "): id_ for text, id_ in ids_of(_NORMAL).items()},
+        scores=[struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries],
+        surfaces=[surface(*piece) for piece in pieces],
+        byte_ids=[id_ for _, id_ in sorted(ids_of(_BYTE).items())],
+        unknown_id=min(ids_of(_UNKNOWN).values()),
+        is_bpe=trainer.get(_MODEL_TYPE) == _BPE,
         rewrites=dict(rules),
-        adds_space=normaliser.add_dummy_prefix,
-        squeezes_spaces=normaliser.remove_extra_whitespaces,
+        adds_space=bool(normaliser.get(_ADDS_SPACE, True)),
+        squeezes_spaces=bool(normaliser.get(_SQUEEZES_SPACES, True)),
     )
+
+
+class _Message:
+    """The values of a Protocol Buffers message by field number, as integers or as bytes."""
+
+    def __init__(self, content: bytes):
+        self.fields: dict[int, list] = defaultdict(list)
+        stream = BytesIO(content)
+        while stream.tell() < len(content):
+            number, wire_type = divmod(_read_integer(stream), 8)
+            value = {1: 8, 5: 4}.get(wire_type) or _read_integer(stream)
+            self.fields[number].append(stream.read(value) if wire_type else value)
+
+    def get(self, number: int, default: int | bytes | None = None) -> int | bytes | None:
+        return self.fields.get(number, [default])[-1]
+
+    def part(self, number: int) -> _Message:
+        return _Message(b"".join(self.fields[number]))
+
+
+def _read_integer(stream: BytesIO) -> int:
+    value = shift = 0
+    while (byte := ord(stream.read(1) or b"\0")) > 127:
+        value, shift = value | (byte - 128) << shift, shift + 7
+    return value | byte << shift

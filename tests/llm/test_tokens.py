@@ -1,6 +1,7 @@
 """The transducer, against the SentencePiece library and by exact round trips."""
 
 import os
+import struct
 from functools import cache
 from pathlib import Path
 
@@ -9,7 +10,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from castmart.llm import tokens
 from castmart.llm.piece_model import parse_piece_model
@@ -21,41 +21,44 @@ FRAGMENTS = st.sampled_from([*" ▁abﬁＡ\t\u0301", "  ", "ab", "the", "ing"])
 ANY_TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=3)).map("".join), min_size=1)
 
 
+def field(number, value):
+    """One field of a model file. Appended to a file, it overrides what the file says."""
+
+    def integer(n):
+        return bytes([n]) if n < 128 else bytes([n % 128 + 128]) + integer(n // 128)
+
+    if isinstance(value, bytes):
+        return integer(8 * number + 2) + integer(len(value)) + value
+    if isinstance(value, float):
+        return integer(8 * number + 5) + struct.pack("<f", value)
+    return integer(8 * number) + integer(value)
+
+
 def standard_model():
-    path = Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_MODEL)
-    return ModelProto.FromString(path.read_bytes())
+    return Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_MODEL).read_bytes()
 
 
 def squeezing_model():
-    model = standard_model()
-    model.normalizer_spec.remove_extra_whitespaces = True
-    return model
+    return standard_model() + field(3, field(4, True))
 
 
 def rewriting_model():
-    model = squeezing_model()
     rules = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_normalizer_spec()
-    model.normalizer_spec.precompiled_charsmap = NormalizerSpec.FromString(
-        rules
-    ).precompiled_charsmap
-    return model
+    return standard_model() + field(3, rules + field(3, True) + field(4, True) + field(5, True))
 
 
 def unigram_model():
     """A vocabulary written by hand, without byte pieces or a leading space."""
-    model = ModelProto()
-    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
-    model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.remove_extra_whitespaces = False
-    model.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
     scores = {"▁": -2, "a": -3, "b": -3.5, "ab": -4.25, "ba": -4, "▁a": -5.5, "aba": -9, "the": -6}
+    model = field(1, field(1, b"<unk>") + field(3, 2))
     for piece, score in scores.items():
-        model.pieces.add(piece=piece, score=score)
-    return model
+        model += field(1, field(1, piece.encode()) + field(2, float(score)))
+    return model + field(3, field(3, False) + field(4, False))
 
 
 @cache
 def both_tokenizers(make_model):
-    content = make_model().SerializeToString()
+    content = make_model()
     return PieceTransducer(parse_piece_model(content)), SentencePieceProcessor(model_proto=content)
 
 
@@ -104,7 +107,5 @@ def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
-    model = unigram_model()
-    model.trainer_spec.treat_whitespace_as_suffix = True
     with pytest.raises(ValueError, match="spaces as suffixes"):
-        parse_piece_model(model.SerializeToString())
+        parse_piece_model(unigram_model() + field(2, field(24, True)))
