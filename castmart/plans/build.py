@@ -30,6 +30,8 @@ GENDER_AUDIT = "audit.gender_audit"
 ARRIVALS = "audit.arrivals"
 # Both views read the ranking stored here. Without it, every query on them would sort all people.
 RANKING_LAYER = "internal"
+# A note with the outcome of the checks on the present marts.
+LAST_CHECK = "_last_check.json"
 
 _VIEW_THRESHOLDS = "_view_thresholds"
 
@@ -118,6 +120,8 @@ def build(
         _rank(warehouse, load_stamp)
     _publish_views(warehouse, thresholds)
     due = [mart for mart in chosen if is_due(qualified(mart), mart_stamp)]
+    if due:
+        warehouse.root.write_note(LAST_CHECK, "")
     with scratch_scope():
         _store_marts(warehouse, due, thresholds, mart_stamp)
     return due

@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 
 from castmart.plans.build import (
     ARRIVALS,
+    LAST_CHECK,
     RAW,
     LoadReport,
     build,
@@ -34,8 +35,6 @@ from castmart.sources.warehouse import Warehouse
 STAGES = ("load", "build", "check", "export", "charts")
 CHARTS_EXPORT = "chart_datasets.csv"
 
-_LAST_CHECK = "_last_check.json"
-
 log = logging.getLogger(__name__)
 
 
@@ -127,7 +126,7 @@ def refresh(
 
 def _stored_failures(warehouse: Warehouse, stamp: str) -> list[Outcome] | None:
     """The checks that a build failed; None if it has not been checked."""
-    failures = json.loads(warehouse.root.read_note(_LAST_CHECK) or "{}").get(stamp)
+    failures = json.loads(warehouse.root.read_note(LAST_CHECK) or "{}").get(stamp)
     return None if failures is None else [Outcome(*failure) for failure in failures]
 
 
@@ -145,7 +144,7 @@ def _check_build(
             result.failed_checks.append(Outcome("popular_people", "freshness", "loaded_at", 1))
         elif result.freshness == "warn":
             log.warning("The newest loaded file arrived at %s", result.newest_arrival)
-    warehouse.root.commit_note(_LAST_CHECK, json.dumps({stamp: result.failed_checks}))
+    warehouse.root.commit_note(LAST_CHECK, json.dumps({stamp: result.failed_checks}))
 
 
 def _publish(
