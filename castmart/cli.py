@@ -140,6 +140,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
         job.start(source, processingTime=args.every).awaitTermination()
     else:
         _show(job.catch_up(source).read(), args)
+    for path in job.superseded() if args.list_superseded else []:
+        print(f"Superseded: {path}")
     return SUCCESS
 
 
@@ -226,4 +228,5 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--folder", required=True, help="for the job's tables and checkpoint")
     streaming.add_argument("--max-files", type=int, help="at most this many files per batch")
     streaming.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    streaming.add_argument("--list-superseded", action="store_true", help="name unused folders")
     return parser

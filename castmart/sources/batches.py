@@ -23,8 +23,8 @@ from castmart.runtime.folders import Folder, OwnFolder
 MERGED_PARTS = 16
 
 _SUCCESS = "_SUCCESS"
-# A note that names the merged parts in use.
-_MERGED = "_merged"
+# A note with the id up to which single batches are superseded, and the merged parts in use.
+_HORIZON = "_horizon"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -94,14 +94,24 @@ class BatchTable:
         return not self._parts(before=batch_id)
 
     def expire(self, before: int) -> None:
-        """Remove the batches below an id, as far as this object wrote them."""
+        """Remove this object's batches below an id. Once others pile up, stop listing them."""
         self._remove([part for part in self._written if part.last < before])
+        if len(self._parts(before)) >= MERGED_PARTS:
+            self._supersede(before - 1)
+
+    def superseded(self) -> list[str]:
+        """The paths of the subfolders that nothing lists or reads any more."""
+        unread = set(self.folder.children_holding(_SUCCESS)) - {part.name for part in self._parts()}
+        return [(self.folder / name).path for name in sorted(unread)]
+
+    def _supersede(self, horizon: int, merged: Sequence[_Part] = ()) -> None:
+        self.folder.commit_note(_HORIZON, " ".join([str(horizon), *(part.name for part in merged)]))
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The parts that make up the table, in order: the merged ones, then later batches."""
-        parts = [_Part.named(name) for name in (self.folder.read_note(_MERGED) or "").split()]
-        later = _batches_after(parts[-1].last) if parts else "batch-????????"
-        parts += sorted(map(_Part.named, self.folder.children_holding(_SUCCESS, later)))
+        noted = (self.folder.read_note(_HORIZON) or "").split()
+        later = _batches_after(int(noted[0])) if noted else "batch-????????"
+        parts = sorted(map(_Part.named, noted[1:] + self.folder.children_holding(_SUCCESS, later)))
         return [part for part in parts if before is None or part.last < before]
 
     def _store(self, part: _Part, df: DataFrame) -> None:
@@ -149,18 +159,13 @@ class AppendTable(BatchTable):
         self._merge([part for part in parts if part.last < batch_id])
         return super().write(batch_id, df)
 
-    def superseded(self) -> list[str]:
-        """The paths of subfolders that have been merged, and that nothing reads any more."""
-        unread = set(self.folder.children_holding(_SUCCESS)) - {part.name for part in self._parts()}
-        return [(self.folder / name).path for name in sorted(unread)]
-
     def _merge(self, parts: list[_Part]) -> None:
         while len(parts) >= MERGED_PARTS and parts[-MERGED_PARTS].level == parts[-1].level:
             tier = parts[-MERGED_PARTS:]
             merged, rows = _Part(tier[0].first, tier[-1].last, tier[0].level + 1), self._read(tier)
             self._store(merged, rows.sort(self.sorted_by) if self.sorted_by else rows)
             parts[-MERGED_PARTS:] = [merged]
-            self.folder.commit_note(_MERGED, "\n".join(part.name for part in parts))
+            self._supersede(merged.last, parts)
 
 
 class SnapshotTable(BatchTable):
@@ -175,8 +180,10 @@ class SnapshotTable(BatchTable):
 
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Store the next version and return the newest. A replayed batch changes nothing."""
-        if self.includes(batch_id):
-            return self.read()
+        versions = self.batch_ids()
+        if versions and versions[-1] >= batch_id:
+            return self.read_batches(versions[-1:])
         stored = super().write(batch_id, df)
-        self._remove(sorted(self._written)[:-2])
+        if versions:
+            self.expire(before=versions[-1])
         return stored

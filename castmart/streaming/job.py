@@ -13,6 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from castmart.plans.incremental import IncrementalTable
 from castmart.runtime.folders import Folder
 from castmart.runtime.scratch import scratch_scope
+from castmart.sources.batches import BatchTable
+
+_CHECKPOINT = "checkpoint"
 
 
 class StreamJob(ABC):
@@ -47,7 +50,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .option("checkpointLocation", (self.folder / _CHECKPOINT).path)
             .foreachBatch(self._apply_and_tidy)
         )
         with _shuffle_partitions(source.sparkSession, self.state_partitions):
@@ -58,6 +61,10 @@ class StreamJob(ABC):
         self.start(source, availableNow=True).awaitTermination()
         return self
 
+    def superseded(self) -> list[str]:
+        """The folders that earlier runs left behind, and that are safe to delete."""
+        return _superseded_below(self.folder)
+
     def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.apply(batch, batch_id)
@@ -77,6 +84,14 @@ class TableFollower(StreamJob):
         return self.table.read()
 
 
+def _superseded_below(folder: Folder) -> list[str]:
+    names = folder.children("*")
+    if any(name.startswith("batch-") for name in names):
+        return BatchTable(folder, "id bigint").superseded()
+    tables = [folder / name for name in names if name != _CHECKPOINT]
+    return [path for table in tables for path in _superseded_below(table)]
+
+
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     """Change the setting just while a stream starts and takes its own copy of it."""

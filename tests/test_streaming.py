@@ -1,6 +1,7 @@
 """The streams, fed in several deliveries with stops and a crash in between."""
 
 import random
+import shutil
 from collections import Counter
 from datetime import datetime
 from operator import itemgetter
@@ -13,6 +14,7 @@ from castmart.operators.frames import decimals_as_doubles
 from castmart.plans.incremental import PeopleHistory
 from castmart.queries import history, streams
 from castmart.queries.statements import statement_of
+from castmart.sources import batches
 from castmart.sources.batches import AppendTable, SnapshotTable
 from castmart.sources.tables import CSV_LINES, PEOPLE_FEED
 from castmart.streaming.alerts import TierChanges
@@ -86,6 +88,21 @@ def test_a_new_reading_out_of_arrival_order_stops_the_alerts(frame, folder):
     assert_same_rows(TierChanges(folder).read().select("reading_id"), [(20,)])
 
 
+def test_what_restarted_runs_leave_behind_is_unlisted_and_can_go(frame, folder, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED_PARTS", 2)
+    time = datetime(2024, 1, 1)
+    for batch_id in range(6):
+        job = DailyDepartmentStats(folder)
+        rows = [(n, 1, time, time, False, "a", 1, "Art", "a", 1.0) for n in (0, batch_id)]
+        job.apply(frame(PEOPLE_FEED.schema, rows), batch_id)
+        assert len(job.days.batch_ids()) <= 3 and len(job.counted.batch_ids()) <= 3
+        if batch_id == 4:
+            assert len(job.superseded()) == 14
+            for path in job.superseded():
+                shutil.rmtree(path)
+    assert job.read().first().n_readings == 6
+
+
 def test_late_readings_are_set_aside(spark, folder, awkward_dir):
     arguments = ["stream", "daily-stats", "--data", awkward_dir, "--folder", folder.path]
     assert cli.main(arguments) == cli.SUCCESS
