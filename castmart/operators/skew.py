@@ -22,6 +22,7 @@ PROBE_FRACTION = 0.01
 _HOT_KEY_COUNT = 2_000
 # Files this small are not worth a job that measures their rows.
 _TRIVIAL_BYTES = 64 * 2**10
+_BITMAP_BITS = 2**26
 _SALT = "_salt"
 _IS_HOT = "_is_hot"
 
@@ -94,7 +95,8 @@ class Lookup:
     """A table with one or a few rows per key, to be attached to many rows.
 
     It is computed once and measured. A small one is broadcast. A large one is joined by
-    shuffle, and the rows of hot keys are then spread over many tasks.
+    shuffle, and the rows of hot keys are then spread over many tasks. Where only matches matter,
+    a bitmap of a fixed size keeps most other rows out of that shuffle.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -107,10 +109,12 @@ class Lookup:
         """Add the table's other columns to ``rows``, by a ``left`` or an ``inner`` join."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
-        hot = hot_keys(rows, self.keys)
-        if hot is None:
-            return join_on(rows, self.table, self.keys, how)
-        return self._attach_salted(rows, hot.withColumn(_IS_HOT, F.lit(True)), how)
+        # Equal keys of different types have different hashes.
+        if how == "left" or rows.select(self.keys).dtypes != self.table.select(self.keys).dtypes:
+            return self._attach_by_shuffle(rows, how)
+        possible, strangers = self._sifted(rows)
+        joined = self._attach_by_shuffle(possible, how)
+        return joined.union(strangers) if how == "left_anti" else joined
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
@@ -127,6 +131,22 @@ class Lookup:
         view.keys = [names[key] for key in self.keys]
         return view
 
+    def _sifted(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows whose key may be in the table, and those whose key is certainly not."""
+        slot = F.pmod(F.xxhash64(*self.keys), F.lit(_BITMAP_BITS))
+        word = F.shiftright(slot, 6).alias("_word")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+        bitmap = F.broadcast(self.table.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+        marked = rows.select("*", word).join(bitmap, "_word", "left")
+        is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+        return [marked.where(test).drop("_word", "_bits") for test in (is_set, ~is_set)]
+
+    def _attach_by_shuffle(self, rows: DataFrame, how: str) -> DataFrame:
+        hot = hot_keys(rows, self.keys)
+        if hot is None:
+            return join_on(rows, self.table, self.keys, how)
+        return self._attach_salted(rows, hot.withColumn(_IS_HOT, F.lit(True)), how)
+
     def _attach_salted(self, rows: DataFrame, hot: DataFrame, how: str) -> DataFrame:
         spread = F.when(F.col(_IS_HOT), shuffle_width(rows)).otherwise(1)
         marked = join_on(rows.withColumn(_SALT, F.hash(row_origin(rows))), hot, self.keys, "left")

@@ -48,6 +48,15 @@ def test_a_large_lookup_is_salted_and_loses_no_row(frame, events, rows, how, as_
     assert_same_rows(joined, expected)
 
 
+def test_a_large_lookup_shuffles_only_rows_that_may_match(frame, events, rows, as_if_large):
+    keys = ["hot", None, "cold 3", "unused"]
+    lookup = Lookup(frame("key string", [(key,) for key in keys]), ["key"])
+    assert_same_rows(lookup._sifted(events)[0], [row for row in rows if row[0] in keys])
+    assert_same_rows(lookup.matching(events), [row for row in rows if row[0] in keys])
+    assert_same_rows(lookup.missing(events), [row for row in rows if row[0] not in keys])
+    assert Lookup(frame("time long", [(5,)]), ["time"]).matching(events).count() == 1
+
+
 def test_running_aggregates_over_slices_equal_plain_windows(events, as_if_large):
     amount = F.col("amount")
     whole, sliced = split_hot_groups(events, ["key"], ["time"])
