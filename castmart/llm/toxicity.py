@@ -111,9 +111,11 @@ def train_toxicity_model(
     ordinary words. The model keeps the ``lexicon_size`` strongest tokens. Without examples of both
     kinds it finds nothing toxic.
     """
-    texts = docs.select("doc_id", "text")
-    votes = _votes(texts, labels)
-    examples = votes.attach(texts, "inner")
+    known = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
+    known = Lookup(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), ["doc_id"])
+    labelled = _joined_once(docs.select("doc_id", "text"), known)
+    votes = _votes(labelled)
+    examples = _joined_once(labelled.drop("toxic"), votes)
     totals = np.zeros((_FOLDS, 2))
     for fold, toxic, total in votes.table.groupBy("fold", "toxic").sum("vote").collect():
         totals[fold, toxic] = total
@@ -199,16 +201,20 @@ def _segments(words: Words, lexicon: pd.Series) -> Iterator[list[Segment]]:
         yield maximal_segments((own - offset).tolist(), scores[own].tolist(), WORD_COST)
 
 
-def _votes(texts: DataFrame, labels: DataFrame) -> Lookup:
+def _joined_once(texts: DataFrame, lookup: Lookup) -> DataFrame:
+    """An inner join that is cheap to read again: one that takes a shuffle is written out."""
+    joined = lookup.attach(texts, "inner")
+    return joined if lookup.is_small else pin(joined)
+
+
+def _votes(labelled: DataFrame) -> Lookup:
     """Each labelled document's label, fold and vote. Texts with one least shingle share both."""
 
     def least_shingle(values: pa.Array) -> list:
         bounds, hashes = shingle_sets(values, _SKETCH_WORDS)
         return [np.pad(hashes, (0, 1)).view(np.int64)[bounds[:-1]] * (np.diff(bounds) > 0)]
 
-    known = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
-    known = Lookup(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), ["doc_id"])
-    sketched = annotate(known.attach(texts, "inner"), "text", least_shingle, "sketch long")
+    sketched = annotate(labelled, "text", least_shingle, "sketch long")
     by_id = sketched.groupBy("doc_id", "toxic")
     sketched = pin(by_id.agg(F.min("sketch").alias("sketch"), F.count("*").alias("rows")))
     copies = sketched.groupBy("sketch", "toxic").agg(F.sum("rows").alias("copies"))

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, write_rows
 DOCS = "doc_id long, text string, lang string, score string, predicted string"
 
 
-def test_each_stage_drops_its_own_cases_and_nothing_else(spark, frame, tmp_path):
+def test_each_stage_drops_its_own_cases_and_nothing_else(spark, frame, tmp_path, as_if_large):
     writer = Writer()
     item, clean = writer.text(30), [writer.text(80, 160) for _ in range(200)]
     planted = {
