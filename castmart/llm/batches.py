@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructType
 # A task works on about this much text at a time. A longer value is still handled whole.
 SLICE_BYTES = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLOCK_NUMBERS = 32
 
 
@@ -27,6 +28,7 @@ def annotate(
 
     Only that column leaves the JVM. Existing columns with the same names are replaced.
     """
+    _prefer_small_batches(df)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -58,6 +60,7 @@ def map_slices(
     df: DataFrame, column: str, compute: Callable[[pa.RecordBatch], Sequence], schema: str
 ) -> DataFrame:
     """Any number of rows for each slice of ``df``. Slices are measured by ``column``."""
+    _prefer_small_batches(df)
     layout = arrow_schema(schema)
 
     def run(batches):
@@ -89,6 +92,7 @@ def summed_vectors(
 
     Executors add them up block by block, so only the total is collected.
     """
+    _prefer_small_batches(df)
     names = [f"n{place}" for place in range(_BLOCK_NUMBERS)]
     schema = ", ".join(["block int", *(f"{name} double" for name in names)])
     layout, total = arrow_schema(schema), np.zeros((-(-length // _BLOCK_NUMBERS), _BLOCK_NUMBERS))
@@ -136,3 +140,13 @@ def _slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     filled = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
     return pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(values)])
+
+
+def _prefer_small_batches(df: DataFrame) -> None:
+    """Unless the session has chosen a size, have it hand over a few slices at a time.
+
+    At Spark's default of 64 MB, the batches in flight outweigh all other memory of a worker.
+    """
+    settings = df.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 4 * SLICE_BYTES)

@@ -19,15 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.llm.arrays import bounds_of, ranges
-from castmart.llm.batches import map_groups, readable
+from castmart.llm.batches import map_groups, readable, slices_of
 from castmart.llm.words import shingle_sets
 from castmart.operators.components import connected_components
 from castmart.operators.skew import Lookup, shuffle_width
 from castmart.runtime.scratch import pin
 
 # Each side of a tile holds at most about this many sets or shingles.
-TILE_SETS = 1_000
-TILE_SHINGLES = 500_000
+TILE_SETS = 700
+TILE_SHINGLES = 200_000
 
 # Smaller blocks than this are not worth spreading out.
 _FEWEST_SETS = 32
@@ -134,8 +134,9 @@ def _scan_tile(shingle_words: int, ratio: Fraction, tile: pa.RecordBatch) -> lis
     """
     block, ids, copies = (tile[name].to_numpy() for name in ("block", "doc_id", "copies"))
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    bounds, hashes = shingle_sets(tile["text"], shingle_words)
-    sizes = np.diff(bounds)
+    parts = [shingle_sets(rows["text"], shingle_words) for rows in slices_of([tile], "text")]
+    sizes = np.concatenate([np.diff(bounds) for bounds, _ in parts])
+    bounds, hashes = bounds_of(sizes), np.concatenate([hashes for _, hashes in parts])
 
     shared = _intersections(bounds, hashes, left, right)
     union = np.add.outer(sizes[left], sizes[right]) - shared
