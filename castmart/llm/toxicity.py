@@ -37,7 +37,10 @@ WORD_COST = 0.1
 SIGNIFICANT = 0.5
 
 _STEM_LENGTHS = (4, 5)
-# Words come in bursts, so one that is repeated within this many words is no new evidence.
+# From this weight a word is well attested: even cautiously, it is four times as common in toxic
+# texts. Each of its repeats counts in full.
+_WELL_ATTESTED = np.log(4)
+# A weaker word may be an ordinary one in a burst, so its repeats within this many words gain less.
 _BURST_WORDS = 50
 _FOLDS = 4
 _SKETCH_WORDS = 5
@@ -194,11 +197,20 @@ def _segments(words: Words, lexicon: pd.Series) -> Iterator[list[Segment]]:
     weights = [lexicon.reindex(hashes, fill_value=0.0) for hashes in _tokens(words)]
     scores = np.max(weights, axis=0)[words.codes]
     signs = np.flatnonzero(scores > 0)
-    same_word = [words.codes[signs], np.searchsorted(words.bounds, signs, "right")]
-    signs = signs[~(pd.Series(signs).groupby(same_word).diff() <= _BURST_WORDS)]
+    gains = scores[signs]
+    is_weak = gains < _WELL_ATTESTED
+    gains[is_weak] /= (1 + _recent_repeats(words, signs[is_weak])) ** 2
     for offset, (start, stop) in zip(words.bounds, pairwise(np.searchsorted(signs, words.bounds))):
-        own = signs[start:stop]
-        yield maximal_segments((own - offset).tolist(), scores[own].tolist(), WORD_COST)
+        places = signs[start:stop] - offset
+        yield maximal_segments(places.tolist(), gains[start:stop].tolist(), WORD_COST)
+
+
+def _recent_repeats(words: Words, places: np.ndarray) -> np.ndarray:
+    """For each of the places, how many shortly before it in its text hold the same word."""
+    spaced = places + _BURST_WORDS * np.searchsorted(words.bounds, places, "right")
+    keys = words.codes[places].astype(np.int64) * (spaced.max(initial=0) + 1) + spaced
+    ordered = np.sort(keys)
+    return np.searchsorted(ordered, keys) - np.searchsorted(ordered, keys - _BURST_WORDS)
 
 
 def _joined_once(texts: DataFrame, lookup: Lookup) -> DataFrame:

@@ -1,9 +1,12 @@
 """The insults here are made up for the tests."""
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from castmart.llm import toxicity
 from castmart.llm.toxicity import maximal_segments, score_toxicity, train_toxicity_model
 from tests.llm.corpus import BLANK_TEXTS, TEXTS, Writer
 
@@ -80,3 +83,18 @@ def test_blank_texts_repeats_and_clashing_columns(frame, model):
 def test_labels_of_one_kind_make_nothing_toxic(frame, label):
     docs = frame(LABELLED, [(n, f"glurk {n}", label) for n in range(9)])
     assert score_toxicity(docs, train_toxicity_model(docs, docs)).where("predicted = 1").isEmpty()
+
+
+def test_one_insult_repeated_throughout_makes_one_long_passage(frame, model):
+    writer = Writer(seed=4)
+    text = " ".join(f"glurk {writer.text(7)}" for _ in range(80)) + " glurk"
+    found = score_toxicity(frame(TEXTS, [(1, text)]), model).first()
+    assert [(passage.start, passage.stop) for passage in found.passages] == [(0, len(text))]
+
+
+def test_only_weakly_attested_words_are_damped_when_repeated(frame):
+    words = toxicity.Words.of(pa.array(["meh glurk"]))
+    lexicon = pd.Series([1.0, 3.0], toxicity._tokens(words)[0])
+    model = toxicity.ToxicityModel(lexicon, toxicity.ExtremeValueLaw())
+    found = score_toxicity(frame(TEXTS, [(1, "meh " * 500), (2, "glurk " * 500)]), model)
+    assert {row.doc_id: row.predicted for row in found.collect()} == {1: 0, 2: 1}
