@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castmart.llm.arrays import as_lists, scramble
 from castmart.llm.batches import annotate, map_slices
 from castmart.llm.words import Words, hash_strings, shingle_sets, without_punctuation
 from castmart.operators.skew import Lookup
@@ -44,6 +45,8 @@ _WELL_ATTESTED = np.log(4)
 _BURST_WORDS = 50
 _FOLDS = 4
 _SKETCH_WORDS = 5
+# Texts are copies if they agree in all the min-hashes of one of these bands.
+_BANDS, _BAND_HASHES = 6, 10
 _PASSAGE = "struct<start: long, stop: long, log_odds: double, significance: double>"
 
 
@@ -219,18 +222,33 @@ def _joined_once(texts: DataFrame, lookup: Lookup) -> DataFrame:
     return joined if lookup.is_small else pin(joined)
 
 
-def _votes(labelled: DataFrame) -> Lookup:
-    """Each labelled document's label, fold and vote. Texts with one least shingle share both."""
+def _sketches(texts: pa.Array) -> list:
+    """For each text, one key per band of min-hashes of its shingles."""
+    bounds, hashes = shingle_sets(texts, _SKETCH_WORDS)
+    filled = np.flatnonzero(np.diff(bounds))
+    keys = np.zeros((len(texts), _BANDS), np.uint64) + np.arange(_BANDS, dtype=np.uint64)
+    for serial, factor in enumerate(scramble(np.arange(_BANDS * _BAND_HASHES)) | 1):
+        least = np.minimum.reduceat(hashes * factor, bounds[filled])
+        keys[filled, serial % _BANDS] = scramble(keys[filled, serial % _BANDS] + least)
+    return [as_lists(np.arange(len(texts) + 1) * _BANDS, keys.ravel().view(np.int64))]
+
 
-    def least_shingle(values: pa.Array) -> list:
-        bounds, hashes = shingle_sets(values, _SKETCH_WORDS)
-        return [np.pad(hashes, (0, 1)).view(np.int64)[bounds[:-1]] * (np.diff(bounds) > 0)]
+def _votes(labelled: DataFrame) -> Lookup:
+    """Each labelled document's label, fold and vote.
 
-    sketched = annotate(labelled, "text", least_shingle, "sketch long")
-    by_id = sketched.groupBy("doc_id", "toxic")
+    A text shares its vote with the copies in its fullest band, which also decides its fold.
+    """
+    by_id = annotate(labelled, "text", _sketches, "sketch array<long>").groupBy("doc_id", "toxic")
     sketched = pin(by_id.agg(F.min("sketch").alias("sketch"), F.count("*").alias("rows")))
-    copies = sketched.groupBy("sketch", "toxic").agg(F.sum("rows").alias("copies"))
-    votes = Lookup(copies.where("copies > 1"), ["sketch", "toxic"]).attach(sketched)
+    bands = sketched.withColumn("sketch", F.explode("sketch"))
+    copies = bands.groupBy("sketch", "toxic").agg(F.sum("rows").alias("copies"))
+    votes = (
+        Lookup(copies.where("copies > 1"), ["sketch", "toxic"])
+        .attach(bands)
+        .groupBy("doc_id", "toxic")
+        .agg(F.max(F.struct("copies", "sketch")).alias("fullest"))
+        .select("doc_id", "toxic", "fullest.*")
+    )
     fold = F.pmod(F.hash("sketch"), F.lit(_FOLDS)).alias("fold")
     vote = (1 / F.coalesce("copies", F.lit(1))).alias("vote")
     return Lookup(votes.select("doc_id", "toxic", fold, vote), ["doc_id"])

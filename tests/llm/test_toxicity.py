@@ -98,3 +98,13 @@ def test_only_weakly_attested_words_are_damped_when_repeated(frame):
     model = toxicity.ToxicityModel(lexicon, toxicity.ExtremeValueLaw())
     found = score_toxicity(frame(TEXTS, [(1, "meh " * 500), (2, "glurk " * 500)]), model)
     assert {row.doc_id: row.predicted for row in found.collect()} == {1: 0, 2: 1}
+
+
+def test_copies_share_a_vote_but_texts_with_a_common_passage_do_not(frame):
+    writer = Writer(seed=5)
+    passage, copied, edited = writer.text(100), writer.text(300), writer.text(300)
+    texts = [f"{passage} {writer.text(100)}" for _ in range(100)]
+    texts += [copied] * 100 + [writer.edited(edited, 1) for _ in range(100)]
+    votes = toxicity._votes(frame(LABELLED, [(n, text, 1) for n, text in enumerate(texts)])).table
+    totals = dict(votes.groupBy((votes.doc_id / 100).cast("int")).sum("vote").collect())
+    assert totals[0] >= 98 and totals[1] == pytest.approx(1) and totals[2] < 3
