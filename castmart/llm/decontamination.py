@@ -37,7 +37,10 @@ from castmart.runtime.scratch import pin
 # An item is covered by windows of the largest of these sizes, in words, that it reaches.
 WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 40, 50)
 
-_MATCHES = "doc_id long, item_id long, edit_distance int, item_words int, end_word long"
+_MATCHES = (
+    "doc_id long, item_id long, edit_distance int, item_words int, end_word long, is_leak boolean"
+)
+_BLOCK_CHARS = 2**21
 _SAMPLED_PLACES = 4
 _SAMPLINGS_PER_WALK = 8
 _MAX_WALKS = 256
@@ -54,7 +57,8 @@ class Search:
 
     Up to ``edit_rate`` of an item's words may be replaced, added or left out. A copy with that
     many random edits is found with a chance of at least ``recall``, and an unchanged one always.
-    Items under ``min_words`` would match by accident and are ignored.
+    Items under ``min_words`` are found only unchanged. Inside a longer text they may be there by
+    accident, so they are reported, but contaminate only a text that consists of them.
     """
 
     edit_rate: float = 0.2
@@ -68,11 +72,11 @@ class Search:
 
     def allowed_edits(self, n_words: np.ndarray) -> np.ndarray:
         rate = Fraction(self.edit_rate).limit_denominator()
-        return n_words * rate.numerator // rate.denominator
+        return n_words * rate.numerator // rate.denominator * (n_words >= self.min_words)
 
 
 def benchmark_matches(
-    docs: DataFrame, items: DataFrame, search: Search = Search(), block_chars: int = 2**21
+    docs: DataFrame, items: DataFrame, search: Search = Search(), block_chars: int = _BLOCK_CHARS
 ) -> DataFrame:
     """One row for each text of ``docs`` (doc_id, text) and item of ``items`` (item_id, text) in it.
 
@@ -84,6 +88,13 @@ def benchmark_matches(
     Items are indexed in blocks of about ``block_chars`` characters, which bounds what tasks
     receive. Each block takes one pass over the documents.
     """
+    return _matches(docs, items, search, block_chars).drop("is_leak")
+
+
+def _matches(
+    docs: DataFrame, items: DataFrame, search: Search, block_chars: int = _BLOCK_CHARS
+) -> DataFrame:
+    """All matches. ``is_leak`` is false for a short item inside a longer text."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     items = items.select(F.col("item_id").cast("long"), "text").distinct()
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
@@ -99,26 +110,32 @@ def benchmark_matches(
 def contamination_report(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """For each row of ``docs``: ``contaminated``, ``n_items`` and its closest match, if any.
 
-    Rows with one id, null included, share their verdict. Ties go to the smaller item id.
+    ``n_short_items`` counts apart the short items that stand inside a longer text. Rows with one
+    id, null included, share their verdict. Ties go to the smaller item id.
     """
-    closest = F.min(F.struct("edit_distance", "item_id", "end_word")).alias("closest")
-    found = benchmark_matches(docs, items, search).groupBy("doc_id")
-    summary = found.agg(F.count_distinct(F.struct("item_id")).alias("n_items"), closest)
+    is_leak, item = F.col("is_leak"), F.struct("item_id")
+    found = _matches(docs, items, search).groupBy("doc_id")
+    summary = found.agg(
+        F.count_distinct(F.when(is_leak, item)).alias("n_items"),
+        F.count_distinct(F.when(~is_leak, item)).alias("n_short_items"),
+        F.min(F.when(is_leak, F.struct("edit_distance", "item_id", "end_word"))).alias("closest"),
+    )
     return (
         Lookup(summary, ["doc_id"])
         .attach(docs.select("doc_id"))
         .selectExpr(
             "doc_id",
-            "n_items IS NOT NULL AS contaminated",
+            "closest IS NOT NULL AS contaminated",
             "coalesce(n_items, 0) AS n_items",
             "closest.*",
+            "coalesce(n_short_items, 0) AS n_short_items",
         )
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
-    """The documents that hold no item, with all their columns. Rows with one id go together."""
-    found = benchmark_matches(docs, items, search).select("doc_id").distinct()
+    """The uncontaminated documents, with all their columns. Rows with one id go together."""
+    found = _matches(docs, items, search).where("is_leak").select("doc_id").distinct()
     return Lookup(found, ["doc_id"]).missing(docs)
 
 
@@ -249,9 +266,9 @@ class _ItemIndex:
         items = Words.of(without_punctuation(texts))
         self.ids, self.bounds, self.lengths = ids, items.bounds, items.lengths
         self.words = hash_strings(items.vocabulary)[items.codes]
-        self.allowed = search.allowed_edits(items.lengths)
+        self.allowed, self.min_words = search.allowed_edits(items.lengths), search.min_words
         self.grams = [pd.Index(_grams(self.words, length)).unique() for length in _GRAM_LENGTHS]
-        usable = np.flatnonzero(items.lengths >= search.min_words)
+        usable = np.flatnonzero(items.lengths)
         sizes = np.take(WINDOW_SIZES, np.digitize(items.lengths[usable], WINDOW_SIZES) - 1)
         self.tables = [
             _WindowTable(self, usable[sizes == size], size, search)
@@ -279,7 +296,8 @@ class _ItemIndex:
         table = np.array([key + value for key, value in closest.items()], np.int64).reshape(-1, 4)
         rows, items, distances, ends = table.T
         lengths = self.lengths[items]
-        return [docs["doc_id"].take(rows), self.ids.take(items), distances, lengths, ends]
+        is_leak = (lengths >= self.min_words) | (lengths == texts.lengths[rows])
+        return [docs["doc_id"].take(rows), self.ids.take(items), distances, lengths, ends, is_leak]
 
     def _regions(self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[list]:
         """The text, item and word range of each stretch to verify."""

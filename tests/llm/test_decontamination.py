@@ -79,11 +79,13 @@ def test_an_item_split_over_two_documents_is_in_neither(frame):
 def test_nulls_repeats_short_items_and_clashing_columns(frame):
     item = Writer().text(12)
     items = frame(ITEMS, [(2, item), (2, item), (1, item), (3, None), (4, ""), (5, "yes")])
-    clean = [(n, text, "mine") for n, text in enumerate([*BLANK_TEXTS, "yes"])]
-    docs = frame(f"{TEXTS}, item_id string", [*clean, *[(9, item, "mine")] * 2, (None, item, None)])
+    clean = [(n, text, "mine") for n, text in enumerate([*BLANK_TEXTS, "oh yes"])]
+    leaks = [(8, "yes", "mine"), *[(9, item, "mine")] * 2, (None, item, None)]
+    docs = frame(f"{TEXTS}, item_id string", clean + leaks)
     report = contamination_report(docs, items).drop("edit_distance", "end_word")
-    expected = [(doc_id, True, 2, 1) for doc_id in (9, 9, None)]
-    assert_same_rows(report, expected + [(row[0], False, 0, None) for row in clean])
+    expected = [(8, True, 1, 5, 0), *((doc_id, True, 2, 1, 0) for doc_id in (9, 9, None))]
+    expected += [(n, False, 0, None, int(text == "oh yes")) for n, text, _ in clean]
+    assert_same_rows(report, expected)
     assert_same_rows(drop_contaminated(docs, items), clean)
     assert_same_rows(drop_contaminated(docs, items.limit(0)), docs)
 
@@ -91,3 +93,10 @@ def test_nulls_repeats_short_items_and_clashing_columns(frame):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="edit_rate"):
         Search(edit_rate=0.5)
+
+
+def test_short_items_are_matched_exactly(frame):
+    items = frame(ITEMS, [(1, "a"), (2, "b c"), (3, "d e f"), (4, "g h i j")])
+    docs = frame(TEXTS, enumerate(["A!", "x b c", "d e f x", "g h i j", "g h x j c b"]))
+    found = benchmark_matches(docs, items, Search(edit_rate=0.4))
+    assert_same_rows(found, [(0, 1, 0, 1, 1), (1, 2, 0, 2, 3), (2, 3, 0, 3, 3), (3, 4, 0, 4, 4)])

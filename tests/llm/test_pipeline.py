@@ -37,9 +37,7 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, frame, tmp_path,
     assert encoded.where("round_trip AND n_tokens > 0").count() == len(rows) == len(clean)
 
 
-@pytest.mark.parametrize(
-    "data, kept", [("empty_corpus", []), ("odd_corpus", [1, 3, 4, 6, 7, 8, 13])]
-)
+@pytest.mark.parametrize("data, kept", [("empty_corpus", []), ("odd_corpus", [3, 4, 6, 7, 8, 13])])
 def test_whole_runs_on_odd_and_empty_tables(request, spark, data, kept):
     found = corpus_pipeline.run(spark, request.getfixturevalue(data))
     assert sorted(row.doc_id for row in found.select("doc_id").collect()) == kept
