@@ -22,11 +22,16 @@ _BLOCK_NUMBERS = 32
 
 
 def annotate(
-    df: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], schema: str
+    df: DataFrame,
+    column: str,
+    compute: Callable[..., Sequence],
+    schema: str,
+    beside: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from a slice of ``column``.
 
-    Only that column leaves the JVM. Existing columns with the same names are replaced.
+    Only that column leaves the JVM, with those ``beside`` it as further arguments. Existing columns
+    with the same names are replaced.
     """
     _prefer_small_batches(df)
     fields = StructType.fromDDL(schema)
@@ -34,14 +39,17 @@ def annotate(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for start, stop in _slice_bounds(values):
-                yield as_batch(compute(values[start:stop]), layout).to_struct_array()
+            arguments = values.flatten() if beside else [values]
+            for start, stop in _slice_bounds(arguments[0]):
+                derived = compute(*(argument[start:stop] for argument in arguments))
+                yield as_batch(derived, layout).to_struct_array()
 
     # Unless it is marked like this, a filter on the result makes Spark compute it twice.
     derive = F.arrow_udf(run, fields).asNondeterministic()
     result = unused_name()
     added = {name: F.col(result)[name] for name in fields.names}
-    return df.withColumn(result, derive(readable(df, column))).withColumns(added).drop(result)
+    given = F.struct(readable(df, column), *beside) if beside else readable(df, column)
+    return df.withColumn(result, derive(given)).withColumns(added).drop(result)
 
 
 def keep_where(

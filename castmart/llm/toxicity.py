@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.llm.arrays import as_lists, scramble
-from castmart.llm.batches import annotate, map_slices
+from castmart.llm.batches import annotate, map_slices, unused_name
 from castmart.llm.words import Words, hash_strings, shingle_sets, without_punctuation
 from castmart.operators.skew import Lookup
 from castmart.runtime.scratch import pin
@@ -97,10 +97,14 @@ class ExtremeValueLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The positive weights by token hash, and their calibration."""
+    """The positive weights by token hash, and their calibration.
+
+    The ``lexicon`` is sent to every task. Weights that don't fit into it are in the table ``rest``.
+    """
 
     lexicon: pd.Series
     law: ExtremeValueLaw
+    rest: Lookup | None = None
 
 
 def train_toxicity_model(
@@ -114,8 +118,8 @@ def train_toxicity_model(
 
     Null ids and labels are ignored, and a document labelled twice is toxic if either label says
     so. Copies and near copies share one vote, so that a much-copied toxic text doesn't taint its
-    ordinary words. The model keeps the ``lexicon_size`` strongest tokens. Without examples of both
-    kinds it finds nothing toxic.
+    ordinary words. The ``lexicon_size`` strongest tokens are held in memory and all others are
+    joined to the texts, with the same result. Without examples of both kinds nothing is toxic.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
     known = Lookup(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), ["doc_id"])
@@ -128,9 +132,16 @@ def train_toxicity_model(
 
     weights = _token_weights(examples, totals, evidence)
     best = F.greatest(*weights.columns[1:])
-    strongest = weights.where(best > 0).orderBy(best.desc(), "token").limit(lexicon_size)
-    lexicons = strongest.toArrow().to_pandas().set_index("token")
-    return ToxicityModel(lexicons["all"][lexicons["all"] > 0], _calibrate(examples, lexicons))
+    positive = pin(weights.where(best > 0))
+    strongest = positive.orderBy(best.desc(), "token").limit(lexicon_size + 1)
+    lexicons, rest = strongest.toArrow().to_pandas().set_index("token"), None
+    if len(lexicons) > lexicon_size:
+        weight, token = float(lexicons.iloc[-1].max()), int(lexicons.index[-1])
+        is_beyond = (best < weight) | ((best == weight) & (F.col("token") >= token))
+        lexicons, rest = lexicons.iloc[:-1], Lookup(positive.where(is_beyond), ["token"])
+    law = _calibrate(examples, lexicons, rest)
+    rest = rest and rest.view({"token": "token", "all": "all"})
+    return ToxicityModel(lexicons["all"][lexicons["all"] > 0], law, rest)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -141,7 +152,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     is below 0.5 and rises with the best segment. Null and empty texts get the lowest score. Every
     row is kept, repeats included, and existing columns of these three names are replaced.
     """
-    law = model.law
+    law, lexicons = model.law, model.lexicon.to_frame("all")
 
     def verdict(plain: pa.Scalar, n_words: int, segments: list[Segment]) -> tuple:
         scores = np.array([segment.score for segment in segments])
@@ -154,12 +165,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         passages = [(spans[p.first][0], spans[p.last][1], p.score, chance) for p, chance in found]
         return 1 - np.prod([1 - chance for _, chance in found]), 1, passages
 
-    def judge(texts: pa.Array) -> list:
+    def judge(texts: pa.Array, *joined: pa.Array) -> list:
         plain = without_punctuation(texts)
-        words = Words.of(plain)
-        return list(zip(*map(verdict, plain, words.lengths, _segments(words, model.lexicon))))
+        words, lexicon = Words.of(plain), _extended(lexicons, joined)["all"]
+        return list(zip(*map(verdict, plain, words.lengths, _segments(words, lexicon))))
 
-    return annotate(docs, text, judge, f"score double, predicted int, passages array<{_PASSAGE}>")
+    docs, added = _with_weights(docs, text, model.rest)
+    schema = f"score double, predicted int, passages array<{_PASSAGE}>"
+    return annotate(docs, text, judge, schema, beside=added).drop(*added)
 
 
 def maximal_segments(places: Sequence[int], gains: Sequence[float], cost: float) -> list[Segment]:
@@ -195,6 +208,36 @@ def _tokens(words: Words) -> list[np.ndarray]:
     return [hashes.view(np.int64) for hashes in tokens]
 
 
+def _with_weights(docs: DataFrame, text: str, rest: Lookup | None) -> tuple[DataFrame, list[str]]:
+    """Give each text a list of its tokens' rows in ``rest``. Also names the added columns."""
+    if rest is None:
+        return docs, []
+
+    def tokens_by_text(rows: pa.RecordBatch) -> list:
+        words = Words.of(without_punctuation(rows["text"]))
+        present = pd.unique(words.codes.astype(np.int64) * len(rows) + words.owners)
+        word, owner = np.divmod(present, len(rows))
+        tokens = [hashes[word] for hashes in _tokens(words)]
+        return [np.tile(rows[key].to_numpy()[owner], len(tokens)), np.concatenate(tokens)]
+
+    # Texts whose hashes collide merely receive weights that they don't need.
+    key, weights = unused_name(), unused_name()
+    docs = docs.withColumn(key, F.xxhash64(text))
+    texts = docs.select(key, F.col(text).alias("text"))
+    tokens = map_slices(texts, "text", tokens_by_text, f"{key} long, token long")
+    listed = F.collect_set(F.struct(*rest.table.columns)).alias(weights)
+    by_text = Lookup(rest.attach(tokens, "inner").groupBy(key).agg(listed), [key])
+    return by_text.attach(docs).drop(key), [weights]
+
+
+def _extended(lexicons: pd.DataFrame, joined: Sequence[pa.Array]) -> pd.DataFrame:
+    """The weights in memory, with those that were joined to a slice of texts."""
+    for lists in joined:
+        rows = pa.RecordBatch.from_struct_array(lists.flatten()).to_pandas()
+        lexicons = pd.concat([lexicons, rows.drop_duplicates("token").set_index("token")])
+    return lexicons
+
+
 def _segments(words: Words, lexicon: pd.Series) -> Iterator[list[Segment]]:
     """The maximal segments of each text."""
     weights = [lexicon.reindex(hashes, fill_value=0.0) for hashes in _tokens(words)]
@@ -291,15 +334,17 @@ def _count_words(examples: pa.RecordBatch) -> list:
     return [*_tokens(words), *table.astype(np.float32)]
 
 
-def _calibrate(examples: DataFrame, lexicons: pd.DataFrame) -> ExtremeValueLaw:
+def _calibrate(examples: DataFrame, lexicons: pd.DataFrame, rest: Lookup | None) -> ExtremeValueLaw:
     """Score every example with the lexicon that left its fold out, and fit the law to that."""
+    examples, added = _with_weights(examples, "text", rest)
 
     def best_segments(rows: pa.RecordBatch) -> list:
         best, n_words = np.zeros((2, len(rows)))
+        weights = _extended(lexicons, [rows[name] for name in added])
         for fold in range(_FOLDS):
             own = np.flatnonzero(rows["fold"].to_numpy() == fold)
             words = Words.of(without_punctuation(rows["text"].take(own)))
-            found = _segments(words, lexicons[f"without_{fold}"])
+            found = _segments(words, weights[f"without_{fold}"])
             best[own] = [max((part.score for part in parts), default=0) for parts in found]
             n_words[own] = words.lengths
         return [best, n_words, rows["toxic"], rows["vote"]]

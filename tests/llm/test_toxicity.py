@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from castmart.llm import toxicity
 from castmart.llm.toxicity import maximal_segments, score_toxicity, train_toxicity_model
 from tests.llm.corpus import BLANK_TEXTS, TEXTS, Writer
+from tests.support import assert_same_rows, large_data_paths
 
 INSULTS = ["glurk", "snivvy", "plaggo", "plaggish", "plagged"]
 LABELLED = f"{TEXTS}, toxic int"
@@ -108,3 +109,14 @@ def test_copies_share_a_vote_but_texts_with_a_common_passage_do_not(frame):
     votes = toxicity._votes(frame(LABELLED, [(n, text, 1) for n, text in enumerate(texts)])).table
     totals = dict(votes.groupBy((votes.doc_id / 100).cast("int")).sum("vote").collect())
     assert totals[0] >= 98 and totals[1] == pytest.approx(1) and totals[2] < 3
+
+
+def test_weights_beyond_the_lexicon_size_still_count(frame):
+    rows = examples(200, seed=6) + [(200 + n, text, 0) for n, text in enumerate(BLANK_TEXTS * 2)]
+    docs = frame(LABELLED, rows)
+    whole, split = (train_toxicity_model(docs, docs, lexicon_size=size) for size in (10**6, 2))
+    assert len(split.lexicon) <= 2
+    with large_data_paths():
+        found = score_toxicity(docs, split)
+    columns = ["* EXCEPT (passages)", "string(passages.start)", "string(passages.stop)"]
+    assert_same_rows(found.selectExpr(*columns), score_toxicity(docs, whole).selectExpr(*columns))
