@@ -9,7 +9,7 @@ rate. The tree is grown on counts, so a host with most of the URLs is no burden.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -25,6 +25,8 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"\b(?=[a-fA-F-]{0,40}[0-9])(?=[0-9-]{0,40}[a-fA-F])[0-9a-fA-F-]{16,}+"
 _COUNTS = ("urls", "labelled", "bad")
+# In a deep tree, rows are written out after so many levels, which keeps the plan small.
+_LEVELS_PER_PLAN = 8
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,15 @@ class TreeSettings:
     """How the tree grows, and when it blocks.
 
     A branch needs ``min_urls`` URLs. It is like its siblings if its share of bad labels is within
-    ``max_errors`` standard errors of theirs. Segments below ``max_depth`` are one wildcard, ``**``.
-    Purity is smoothed with ``prior_labels`` labels, and blocks from ``min_purity``.
+    ``max_errors`` standard errors of theirs. Below ``full_depth`` the tree grows on, to any depth,
+    wherever a node holds ``min_urls`` URLs of which some but not all are bad. Other nodes have
+    nothing to tell apart, and end in one wildcard, ``**``. Purity is smoothed with ``prior_labels``
+    labels, and blocks from ``min_purity``.
     """
 
     min_urls: int = 10
     max_errors: float = 2.0
-    max_depth: int = 6
+    full_depth: int = 6
     prior_labels: float = 5.0
     min_purity: float = 0.8
 
@@ -60,10 +64,12 @@ class TreeSettings:
 class TemplateTree:
     """The ``branches`` kept at each level, and the ``templates`` with their counts and purity.
 
-    Both are keyed by ``node``, a list of the host and the segments so far.
+    ``growing`` has the nodes that grow on at each level below the full depth. All are keyed by
+    ``node``, a list of the host and the segments so far.
     """
 
     branches: Sequence[Lookup]
+    growing: Mapping[int, Lookup]
     templates: Lookup
     settings: TreeSettings
 
@@ -106,7 +112,7 @@ def grow_template_tree(
     Repeated rows count repeatedly. Without rows or labels, the tree blocks nothing.
     """
     leaves = pin(
-        examples.groupBy(_node_of(F.col(url), settings).alias("node")).agg(
+        examples.groupBy(_node_of(F.col(url)).alias("node")).agg(
             F.count("*").alias("urls"),
             F.count(is_bad).alias("labelled"),
             F.count_if(F.col(is_bad).cast("boolean")).alias("bad"),
@@ -114,17 +120,25 @@ def grow_template_tree(
     )
     overall = leaves.agg(F.max(F.size("node")), F.sum("labelled"), F.sum("bad"))
     longest, labelled, bad = overall.first()
-    branches = []
-    for depth in range(1, min(longest or 0, settings.max_depth + 1)):
+    branches, growing = [], {}
+    for depth in range(1, longest or 0):
+        if depth > settings.full_depth:
+            mixed = Lookup(_mixed_nodes(leaves, depth, settings), ["node"])
+            if mixed.table.isEmpty():
+                leaves = _totals(leaves, _pooled(F.col("node"), depth))
+                break
+            growing[depth] = mixed
         branches.append(Lookup(_distinct_branches(leaves, depth, settings), ["node"]))
-        leaves = pin(_totals(_descend(leaves, "node", branches[-1], depth), F.col("node")))
+        lower = _descend(leaves, "node", branches[-1], growing.get(depth), depth)
+        leaves = pin(_totals(lower, F.col("node")))
 
     # Even where most labels are bad, a template is blocked on its own evidence only.
     prior = min(bad / labelled, 0.5) if labelled else 0.0
     purity = F.try_divide(
         F.col("bad") + settings.prior_labels * prior, F.col("labelled") + settings.prior_labels
     )
-    return TemplateTree(branches, Lookup(leaves.withColumn("purity", purity), ["node"]), settings)
+    templates = Lookup(leaves.withColumn("purity", purity), ["node"])
+    return TemplateTree(branches, growing, templates, settings)
 
 
 def judge_urls(
@@ -137,9 +151,12 @@ def judge_urls(
     and path. Every row is kept, repeats included, and existing columns of these names are replaced.
     """
     node, purity = unused_name(), unused_name()
-    rows = pages.withColumn(node, _node_of(F.col(url), tree.settings))
+    levels = max(len(tree.branches), tree.settings.full_depth)
+    rows = pages.withColumn(node, _pooled(_node_of(F.col(url)), levels + 1))
     for depth, branches in enumerate(tree.branches, 1):
-        rows = _descend(rows, node, branches, depth)
+        rows = _descend(rows, node, branches, tree.growing.get(depth), depth)
+        if depth % _LEVELS_PER_PLAN == 0:
+            rows = pin(rows)
     rows = tree.templates.view({"node": node, "purity": purity}).attach(rows)
 
     host, path = host_of(F.col(url)), path_of(F.col(url))
@@ -156,18 +173,29 @@ def judge_urls(
     return rows.withColumns(added).drop(node, purity)
 
 
-def _node_of(url: Column, settings: TreeSettings) -> Column:
+def _node_of(url: Column) -> Column:
     """The host and the path's segments, with the parts that vary by their very form masked."""
     masked = F.regexp_replace(F.regexp_replace(path_of(url), _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
-    node = F.array_prepend(F.array_remove(F.split(masked, "/"), ""), host_of(url))
-    shortened = F.array_append(F.slice(node, 1, settings.max_depth + 1), "**")
-    return F.when(F.size(node) > settings.max_depth + 1, shortened).otherwise(node)
+    return F.array_prepend(F.array_remove(F.split(masked, "/"), ""), host_of(url))
+
+
+def _pooled(node: Column, depth: int) -> Column:
+    """The node with ``**`` for all its segments from one level on."""
+    shortened = F.array_append(F.slice(node, 1, depth), "**")
+    return F.when(F.size(node) > depth, shortened).otherwise(node)
 
 
 def _totals(counts: DataFrame, node: Column) -> DataFrame:
     return counts.groupBy(node.alias("node")).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
+def _mixed_nodes(leaves: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
+    """The parents of a level below which a bad branch may still part from another."""
+    parents = _totals(leaves.where(F.size("node") > depth), F.slice("node", 1, depth))
+    mixed = parents.where(F.col("urls") >= settings.min_urls).where("bad > 0 AND bad < urls")
+    return mixed.select("node", F.lit(True).alias("is_kept"))
+
+
 def _distinct_branches(leaves: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
     """The frequent nodes of a level that a two-proportion test can't merge with their siblings.
 
@@ -198,12 +226,23 @@ def _distinct_branches(leaves: DataFrame, depth: int, settings: TreeSettings) ->
     return kept.select("node", F.lit(True).alias("is_kept"))
 
 
-def _descend(rows: DataFrame, node: str, branches: Lookup, depth: int) -> DataFrame:
-    """Replace each row's segment at one level by ``*``, unless it has a branch."""
+def _descend(
+    rows: DataFrame, node: str, branches: Lookup, growing: Lookup | None, depth: int
+) -> DataFrame:
+    """Replace each row's segment at one level by ``*``, unless it has a branch.
+
+    If only some parents are ``growing``, the rows below the others end in ``**``.
+    """
     head, is_kept = unused_name(), unused_name()
     rows = rows.withColumn(head, F.slice(node, 1, depth + 1))
     marked = branches.view({"node": head, "is_kept": is_kept}).attach(rows)
     merged = F.transform(
         node, lambda part, at: F.when((at == depth) & F.col(is_kept).isNull(), "*").otherwise(part)
     )
-    return marked.withColumn(node, merged).drop(head, is_kept)
+    rows = marked.withColumn(node, merged).drop(head, is_kept)
+    if growing is None:
+        return rows
+    rows = rows.withColumn(head, F.slice(node, 1, depth))
+    marked = growing.view({"node": head, "is_kept": is_kept}).attach(rows)
+    ended = F.when(F.col(is_kept), F.col(node)).otherwise(_pooled(F.col(node), depth))
+    return marked.withColumn(node, ended).drop(head, is_kept)

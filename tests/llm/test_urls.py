@@ -68,3 +68,13 @@ def test_thin_pages_have_little_text_outside_their_markup(frame):
     pages[f"<p>{'word ' * 60}</p>"] = False
     html = frame("html string", [(page,) for page in pages])
     assert_same_rows(html.select("html", urls.is_thin_page(F.col("html"))), pages.items())
+
+
+def test_branches_that_part_deep_down_get_their_own_verdicts(frame):
+    stem, slugs = "a.test/a/b/c/d/e/f", Writer().vocabulary[:40]
+    ends = {"ads": "block", "news": "allow"}
+    rows = [(f"x://{stem}/{slug}/{end}", end == "ads") for slug in slugs for end in ends]
+    tree = urls.grow_template_tree(frame(EXAMPLES, rows))
+    pages = frame("url string", [(f"x://{stem}/fresh/{end}",) for end in ends])
+    found = urls.judge_urls(pages, tree).select("template", "verdict")
+    assert_same_rows(found, [(f"{stem}/*/{end}", verdict) for end, verdict in ends.items()])
