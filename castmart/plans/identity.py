@@ -128,16 +128,17 @@ def _mentions(records: DataFrame) -> DataFrame:
 
 
 def _respelled(mentions: DataFrame) -> DataFrame:
-    """Write a name that has one doubled letter too many as its shorter form."""
+    """Give one form to all spellings that a chain of single doubled letters connects."""
     spelling, block = F.col("spelling"), name_key(F.col("spelling")).alias("block")
     best = F.max("popularity").alias("popularity")
     spellings = pin(mentions.groupBy("spelling").agg(best, block))
-    shortest = F.min(F.struct(F.length(spelling), spelling, "popularity")).alias("anchor")
-    blocks = spellings.groupBy("block").agg(shortest, F.count("*").alias("n")).where("n > 1")
-    compared = Lookup(blocks, ["block"]).attach(spellings, "inner")
-    shorter = compared.where(_is_like_anchor(_DOUBLING_SCORE_FACTOR))
-    forms = Lookup(shorter.selectExpr("spelling", "anchor.spelling AS shorter"), ["spelling"])
-    return forms.attach(mentions).withColumn("spelling", F.coalesce("shorter", spelling))
+    anchors = F.collect_list(F.struct(spelling, "popularity")).alias("anchors")
+    blocks = Lookup(spellings.groupBy("block").agg(anchors).where("size(anchors) > 1"), ["block"])
+    compared = blocks.attach(spellings, "inner").withColumn("anchor", F.explode("anchors"))
+    alike = compared.where(_is_like_anchor(_DOUBLING_SCORE_FACTOR))
+    chains = connected_components(pin(alike.selectExpr("spelling", "anchor.spelling AS other")))
+    forms = Lookup(chains.drop("size").toDF("spelling", "form"), ["spelling"])
+    return forms.attach(mentions).withColumn("spelling", F.coalesce("form", spelling))
 
 
 def _name_links(mentions: DataFrame) -> DataFrame:
@@ -163,7 +164,9 @@ def _name_links(mentions: DataFrame) -> DataFrame:
 def _typo_links(mentions: DataFrame) -> DataFrame:
     """Link records whose names are a typo apart, and whose traits and scores bear that out.
 
-    Blocks are narrowed by all that evidence, so each record is compared with just one per block.
+    Blocks are narrowed by all that evidence. A record is compared with the lowest and the highest
+    score of each spelling in its own and the neighbouring bands. That connects the same records as
+    comparing all pairs would, in work that is linear in the number of namesakes.
     A missing original name agrees with another, unless several are in use at such a score.
     """
     score, original = F.col("popularity"), F.col("known_original")
@@ -180,22 +183,30 @@ def _typo_links(mentions: DataFrame) -> DataFrame:
     nearby = members.withColumn("band", F.explode(F.sequence(band - 2, band + 2))).groupBy(scope)
     rivals = nearby.agg((F.min(original) < F.max(original)).alias("is_shared")).where("is_shared")
     members = Lookup(rivals, scope).attach(members.withColumn("band", band))
-    members = members.withColumn("band", F.explode(F.array(band, band + 1)))
-
-    block = ["key", "band", "known_department", "known_gender"]
-    first = F.min(F.struct("spelling", score, original, "is_shared", "record")).alias("anchor")
-    blocks = members.groupBy(block).agg(first, F.max("spelling").alias("last"))
-    compared = Lookup(blocks.where("anchor.spelling < last"), block).attach(members, "inner")
-    agrees = F.coalesce(
-        original == F.col("anchor.known_original"),
-        F.col("is_shared").isNull() & F.col("anchor.is_shared").isNull(),
+    # Records meet under their original name, and under the empty one if that name has no rival.
+    pools = F.array_compact(F.array(original, F.when(F.col("is_shared").isNull(), "")))
+    members = pin(members.withColumn("pool", F.explode(pools)))
+
+    block = ["key", "band", "known_department", "known_gender", "pool"]
+    member = F.struct(score, "spelling", original, "record")
+    ends = F.array_distinct(F.array(F.min(member), F.max(member))).alias("ends")
+    is_mixed = (F.min("spelling") < F.max("spelling")).alias("is_mixed")
+    blocks = (
+        members.groupBy(*block, "spelling", original)
+        .agg(ends)
+        .withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
+        .groupBy(block)
+        .agg(F.flatten(F.collect_list("ends")).alias("anchors"), is_mixed)
     )
+    compared = Lookup(blocks.where("is_mixed"), block).attach(members, "inner")
+    compared = compared.withColumn("anchor", F.explode("anchors"))
+    agrees = F.coalesce(original == F.col("anchor.known_original"), F.lit(True))
     confirmed = compared.where(_is_like_anchor(_TYPO_SCORE_FACTOR) & agrees)
     return confirmed.selectExpr("record", "anchor.record AS anchor")
 
 
 def _is_like_anchor(score_factor: float) -> Column:
-    """Whether a row's spelling is a typo away from its block's ``anchor``, at a similar score."""
+    """Whether a row's spelling is a typo away from that of an ``anchor``, at a similar score."""
     ours, theirs = F.col("spelling"), F.col("anchor.spelling")
     scores = F.col("popularity"), F.col("anchor.popularity")
     is_close = F.greatest(*scores) <= score_factor * F.least(*scores)

@@ -169,3 +169,16 @@ def test_matching_accounts_for_every_row(request, spark, data):
     assert_same_rows(restored, sql_rows("SELECT * FROM raw_people", data_dir))
     ranks = sorted(row.person_rank for row in found if row.is_primary)
     assert ranks == sorted({row.person_rank for row in found}) == list(range(1, len(ranks) + 1))
+
+
+def test_a_third_record_does_not_hide_the_link_between_two_others(frame):
+    scores = [
+        [("Jonathan Smith", 5.1), ("Jonathan Smith", 5.5), ("Jonathon Smith", 5.7)],
+        [("Marlena Dovic", 5.1)],
+        [("Marlene Dovic", 5.7), ("Marleni Dovic", 5.8)],
+        [("Ana Bel", 0.1)],
+        [("Anna Bel", 9.0), ("Anna Bell", 20.0), ("Anna Beell", 50.0)],
+    ]
+    people = [[(name, 2, "Acting", None, score) for name, score in person] for person in scores]
+    records = [record for person in people for record in person]
+    assert people_found(frame, records) == set(map(frozenset, people))
