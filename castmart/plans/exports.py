@@ -38,7 +38,7 @@ def stage_marts(
 ) -> dict[str, int]:
     """Add marts to a release, and return how many rows each holds.
 
-    With ``single_file`` the fact table has just one part, which one task then has to write.
+    With ``single_file`` the fact table has just one part, joined from those of many tasks.
     """
 
     def stage(mart: str) -> int:

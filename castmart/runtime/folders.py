@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -95,6 +96,21 @@ class Folder:
         finally:
             stream.close()
 
+    def write_joined(self, files: Iterable[Folder]) -> None:
+        """Stream some files, one after the other, into the file at this path."""
+        system, path = self._handles
+        joined = system.create(path, True)
+        try:
+            for file in files:
+                its_system, its_path = file._handles
+                stream = its_system.open(its_path)
+                try:
+                    stream.transferTo(joined)
+                finally:
+                    stream.close()
+        finally:
+            joined.close()
+
     def commit_note(self, file_name: str, text: str) -> None:
         """Write a note so that a crash leaves either the old text or the new one."""
         self.write_note(f"{file_name}.new", text)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from castmart.runtime.folders import Folder
+from castmart.runtime.scratch import new_folder, scratch_scope
 
 _DIALECT = {"header": True, "escape": '"'}
 # Spark's writer trims text unless told not to.
@@ -43,10 +44,26 @@ def write_csv(
     Folder(df.sparkSession, path).ensure_replaceable()
     if single_file:
         df = df.repartition(1).sortWithinPartitions(*order) if order else df.repartition(1)
-    written = Observation()
-    rows = df.observe(written, F.count("*").alias("rows"))
-    rows.write.options(**_DIALECT, **_VERBATIM).csv(path, mode="overwrite")
-    return written.get["rows"]
+    return _write_parts(df, path)
+
+
+def write_joined_csv(df: DataFrame, path: str, order: Sequence[Column | str] = ()) -> int:
+    """Like :func:`write_csv` with one file, for a table that is too large for one task.
+
+    Many tasks sort and write the rows, and the bytes of their parts are then joined.
+    """
+    export = Folder(df.sparkSession, path)
+    export.ensure_replaceable()
+    with scratch_scope():
+        body = new_folder(df.sparkSession, "csv")
+        n_rows = _write_parts(df.orderBy(*order) if order else df, body.path, header=False)
+        parts = sorted(body.children("part-*"), key=lambda name: int(name.split("-")[1]))
+        write_csv(df.limit(0), path, single_file=True)
+        (header,) = export.children("part-*")
+        joined = export / "_joined"
+        joined.write_joined([export / header, *(body / part for part in parts)])
+        joined.replace(export / header)
+    return n_rows
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -55,3 +72,10 @@ def read_export(spark: SparkSession, path: str, schema: StructType | None = None
         raise FileNotFoundError(f"Export is missing: {path}")
     reader = spark.read.options(**_DIALECT, **_VERBATIM, multiLine=True, nullValue=_NULL_MARKER)
     return reader.csv(path, schema=schema, mode="FAILFAST", enforceSchema=False)
+
+
+def _write_parts(df: DataFrame, path: str, header: bool = True) -> int:
+    written = Observation()
+    rows = df.observe(written, F.count("*").alias("rows"))
+    rows.write.options(**_DIALECT, **_VERBATIM).csv(path, mode="overwrite", header=header)
+    return written.get["rows"]

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from castmart.runtime.folders import Folder, OwnFolder
-from castmart.sources.csv_files import write_csv
+from castmart.sources.csv_files import write_csv, write_joined_csv
 
 _STAGING = "_staging"
 _MOVES = "_moves.json"
@@ -45,7 +45,10 @@ class Release:
         """
         staged, published = self._staging / name, self.folder / name
         published.ensure_replaceable()
-        n_rows = write_csv(rows, staged.path, single_file, order)
+        if single_file:
+            n_rows = write_joined_csv(rows, staged.path, order)
+        else:
+            n_rows = write_csv(rows, staged.path)
         parts = {f"part-{n:05d}.csv": part for n, part in enumerate(staged.children(_PARTS))}
         for spare in set(published.children(_PARTS)) - parts.keys():
             staged.write_note(spare, ",".join(rows.columns) + "\n")

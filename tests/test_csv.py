@@ -7,6 +7,7 @@ from castmart.runtime.scratch import pin
 from castmart.sources.csv_files import read_csv, read_export, write_csv
 from castmart.sources.csv_lines import read_lines
 from castmart.sources.deliveries import Delivery, judge_records
+from castmart.sources.releases import Release
 from castmart.sources.tables import CSV_LINES
 from tests import awkward
 from tests.support import assert_same_rows, sql_rows
@@ -102,3 +103,19 @@ def test_missing_sources_fail_clearly(spark, tmp_path):
         read_csv(spark, str(tmp_path / "absent.csv"))
     with pytest.raises(FileNotFoundError, match="people_csv is missing"):
         CSV_LINES.read(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("size", [0, 100_000])
+def test_a_large_single_file_is_written_by_many_tasks(spark, folder, tmp_path, size):
+    table = spark.range(size, numPartitions=4).withColumn("text", F.expr("sha2(string(id), 512)"))
+    release, context = Release(folder), spark.sparkContext
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert release.add_parts("large.csv", table, single_file=True, order=[F.desc("id")]) == size
+    release.publish()
+    (file,) = (tmp_path / "job" / "large.csv").glob("*.csv")
+    ids = [line.split(",")[0] for line in file.read_text().splitlines()]
+    assert ids == ["id", *map(str, reversed(range(size)))]
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    after_shuffle = [max(job.stageIds) for job in jobs if len(job.stageIds) > 1]
+    assert not size or any(tracker.getStageInfo(stage).numTasks > 1 for stage in after_shuffle)
