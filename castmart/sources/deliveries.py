@@ -140,7 +140,8 @@ def _column_summary(name: str) -> Column:
     return F.struct(
         F.lit(name).alias("column_name"),
         F.count(value).alias("n_values"),
-        F.lit(list(_INFERRED_TYPES))[width].alias("inferred_type"),
+        # Spark takes a subscript of a literal array to be never null, even if the index is.
+        F.get(F.lit(list(_INFERRED_TYPES)), width).alias("inferred_type"),
         F.coalesce(width > allowed, F.lit(False)).alias("is_drifted"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from castmart.runtime.scratch import pin
 from castmart.sources.csv_files import read_csv, read_export, write_csv
 from castmart.sources.csv_lines import read_lines
-from castmart.sources.deliveries import Delivery, judge_records
+from castmart.sources.deliveries import Delivery, infer_column_types, judge_records
 from castmart.sources.releases import Release
 from castmart.sources.tables import CSV_LINES
 from tests import awkward
@@ -119,3 +119,23 @@ def test_a_large_single_file_is_written_by_many_tasks(spark, folder, tmp_path, s
     jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
     after_shuffle = [max(job.stageIds) for job in jobs if len(job.stageIds) > 1]
     assert not size or any(tracker.getStageInfo(stage).numTasks > 1 for stage in after_shuffle)
+
+
+def test_a_column_without_values_has_no_type_and_can_be_stored(frame):
+    lines = [(1, 1, 1, awkward.HEADER), (2, 1, 2, 'Ada,,Art,"",2.5'), (3, 2, 2, ",x,,,")]
+    found = infer_column_types(pin(frame(CSV_LINES.schema, lines)))
+    expected = [
+        (1, "name", 1, "string", False),
+        (1, "gender", 0, None, False),
+        (1, "known_for_department", 1, "string", False),
+        (1, "original_name", 0, None, False),
+        (1, "popularity", 1, "double", False),
+        (2, "name", 0, None, False),
+        (2, "gender", 1, "string", True),
+        (2, "known_for_department", 0, None, False),
+        (2, "original_name", 0, None, False),
+        (2, "popularity", 0, None, False),
+    ]
+    assert_same_rows(pin(found), expected)
+    assert found.toArrow()["inferred_type"].null_count == 6
+    assert found.where("inferred_type IS NULL").count() == 6
