@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from castmart.operators.skew import join_on
+from castmart.operators.ranking import with_row_number
+from castmart.operators.skew import hot_keys, join_on
+from castmart.operators.slices import slices_for
+from castmart.runtime.scratch import pin
+
+# A task pairs about this many rows at most, so that it can sort them in memory.
+TASK_ROWS = 500_000
+
+_IS_NEW = "_is_new"
+_OCCURRENCE = "_occurrence"
 
 
 def column_profiles(df: DataFrame) -> DataFrame:
@@ -35,21 +45,17 @@ def column_profiles(df: DataFrame) -> DataFrame:
     return df.agg(F.array(*map(profile, df.schema)).alias("columns")).select(F.inline("columns"))
 
 
-def column_differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair the rows by unique ``keys``, or the only two rows if there are none, and compare them.
+def column_differences(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """Pair the rows by ``keys``, or the only two rows if there are none, and compare them.
 
+    Keys must be unique unless there is an ``order``, in which rows that share one then pair up.
     Each column gets ``n_paired``, ``n_removed`` and ``n_added``, which count rows, ``n_changed``
     and, if it is numeric, ``max_abs_change``. Null equals only null.
     """
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*keys, F.struct(*old.columns).alias(name))
-
-    if keys:
-        pairs = join_on(side(old, "_old"), side(new, "_new"), keys, "full")
-    else:
-        both = side(old, "_old").unionByName(side(new, "_new"), allowMissingColumns=True)
-        pairs = both.agg(*(F.first(name, ignorenulls=True).alias(name) for name in both.columns))
+    new = new.select(*old.columns)
+    pairs = _pairs_in_order(old, new, keys, order) if order else _pairs(old, new, keys)
     is_old, is_new = F.col("_old").isNotNull(), F.col("_new").isNotNull()
 
     def difference(field: StructField) -> Column:
@@ -66,3 +72,52 @@ def column_differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> D
 
     summary = pairs.agg(F.array(*map(difference, old.schema)).alias("columns"))
     return summary.select(F.inline("columns"))
+
+
+def _pairs(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``_old`` and the ``_new`` row of each unique key. Either may be missing."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*keys, F.struct(*old.drop(_OCCURRENCE).columns).alias(name))
+
+    if keys:
+        return join_on(side(old, "_old"), side(new, "_new"), keys, "full").drop(*keys)
+    both = side(old, "_old").unionByName(side(new, "_new"), allowMissingColumns=True)
+    return both.agg(*(F.first(name, ignorenulls=True).alias(name) for name in both.columns))
+
+
+def _pairs_in_order(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The same for keys that repeat: a key's n-th old row goes with its n-th new one.
+
+    One shuffle brings both versions of a key into a task, which numbers and pairs their rows.
+    Only the rows of hot keys are numbered in slices and then joined.
+    """
+    both = old.withColumn(_IS_NEW, F.lit(False)).union(new.withColumn(_IS_NEW, F.lit(True)))
+    n_tasks = max(slices_for(both), ceil(both.count() / TASK_ROWS))
+    hot = hot_keys(both, keys)
+    if hot is None:
+        return _pairs_in_tasks(both, keys, order, n_tasks)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return with_row_number(pin(join_on(rows, hot, keys, "left_semi")), order, _OCCURRENCE, keys)
+
+    ordinary = _pairs_in_tasks(join_on(both, hot, keys, "left_anti"), keys, order, n_tasks)
+    return ordinary.union(_pairs(numbered(old), numbered(new), [*keys, _OCCURRENCE]))
+
+
+def _pairs_in_tasks(
+    both: DataFrame, keys: Sequence[str], order: Sequence[str], n_tasks: int
+) -> DataFrame:
+    row, is_new = F.struct(*both.drop(_IS_NEW).columns), F.col(_IS_NEW)
+    # With the hash in front, sorting seldom has to compare the keys themselves.
+    rows = both.repartition(n_tasks, *keys).withColumn("_hash", F.xxhash64(*keys))
+    version = Window.partitionBy("_hash", *keys, _IS_NEW).orderBy(*order)
+    pair = Window.partitionBy("_hash", *keys, _OCCURRENCE).orderBy(_IS_NEW)
+    rows = rows.withColumn(_OCCURRENCE, F.row_number().over(version))
+    rows = rows.withColumns({"_next": F.lead(row).over(pair), "_place": F.row_number().over(pair)})
+    return rows.where("_place = 1").select(
+        F.when(~is_new, row).alias("_old"),
+        F.when(is_new, row).otherwise(F.col("_next")).alias("_new"),
+    )

@@ -7,35 +7,28 @@ from pyspark.sql import functions as F
 
 from castmart.operators.frames import stack
 from castmart.operators.inspection import column_differences
-from castmart.operators.ranking import with_row_number
 from castmart.plans.build import stored_marts
-from castmart.runtime.threads import for_each
 from castmart.sources.warehouse import Warehouse
 
-_OCCURRENCE = "_occurrence"
-# What makes two rows of a mart the same row. Namesakes pair up in the order of their ranks.
+# What makes two rows of a mart the same row.
 _ROW_KEYS = {
-    "fct_people": ["person_name", "original_name", "gender_code", "department", _OCCURRENCE],
+    "fct_people": ["person_name", "original_name", "gender_code", "department"],
     "dim_department_stats": ["department"],
     "dim_gender_stats": ["gender"],
     "mart_department_gender_matrix": ["department", "gender"],
     "mart_top_100": ["rank"],
     "mart_global_kpis": [],
 }
+# Namesakes pair up in the order of their ranks.
+_ROW_ORDER = {"fct_people": ["person_sk"]}
 
 
 def compare_marts(production: Warehouse, candidate: Warehouse) -> DataFrame:
     """Per mart and column: rows paired, removed and added, and how the paired ones changed."""
-
-    def keyed_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-        marts, namesakes = stored_marts(warehouse), _ROW_KEYS["fct_people"][:-1]
-        people = with_row_number(marts["fct_people"], ["person_sk"], _OCCURRENCE, namesakes)
-        return marts | {"fct_people": people}
-
-    marts = for_each(production.spark, keyed_marts, [production, candidate])
+    old, new = stored_marts(production), stored_marts(candidate)
 
     def compare(mart: str) -> DataFrame:
-        found = column_differences(marts[production][mart], marts[candidate][mart], _ROW_KEYS[mart])
+        found = column_differences(old[mart], new[mart], _ROW_KEYS[mart], _ROW_ORDER.get(mart, ()))
         return found.select(F.lit(mart).alias("table_name"), "*")
 
-    return stack(map(compare, _ROW_KEYS)).where(F.col("column_name") != _OCCURRENCE)
+    return stack(map(compare, _ROW_KEYS))

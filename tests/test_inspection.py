@@ -2,14 +2,21 @@
 
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from castmart.operators.inspection import column_differences
+from castmart.plans.build import build, load
+from castmart.plans.comparison import compare_marts
 from castmart.plans.marts import MARTS
 from castmart.queries import jobs
 from castmart.queries.statements import with_named_parts
+from castmart.runtime.scratch import pin
+from castmart.sources.deliveries import Delivery
 from castmart.sources.tables import PERSON_SCHEMA
-from tests.support import assert_same_rows, run_sql, sql_rows, write_rows
+from castmart.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, physical_plan, run_sql, sql_rows, write_rows
 
 DATA_SETS = ["awkward_dir", "empty_dir"]
 KEYS = {
@@ -71,3 +78,26 @@ def test_builds_are_compared_row_by_row(request, spark, data, tmp_path):
             largest = max((abs(after - before) for before, after in numbers), default=None)
             expected.append((mart, column, *counts, sum(a != b for a, b in pairs), largest))
     assert_same_rows(jobs.build_comparison(spark, data_dir), expected)
+
+
+def test_comparing_builds_shuffles_people_once_and_copies_nobody(spark, frame):
+    warehouses = Warehouse.in_scratch(spark), Warehouse.in_scratch(spark)
+    for size, warehouse in zip((11_000, 12_000), warehouses):
+        people = [(f"Person {n // 2}", 1, "Acting", None, n / 100) for n in range(size)]
+        load(warehouse, Delivery.from_records(frame(PERSON_SCHEMA, people)))
+        build(warehouse)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.iterdir())
+    found = compare_marts(*warehouses).where("table_name = 'fct_people'")
+    assert set(scratch.iterdir()) == earlier
+    assert physical_plan(found).count("Exchange hashpartitioning") == 1
+    assert {row[2:5] for row in found.collect()} == {(11_000, 0, 1_000)}
+
+
+def test_rows_of_hot_and_of_ordinary_keys_pair_up_in_order(frame, as_if_large):
+    old = [(None, n) for n in range(300)] + [("a", 5), ("a", 1), ("a", 9), ("b", 1)]
+    new = [(None, n + 2) for n in reversed(range(310))] + [("a", 1), ("a", 6), ("", 1)]
+    tables = (pin(frame("name string, place int", rows)) for rows in (old, new))
+    found = column_differences(*tables, ["name"], ["place"])
+    assert "LeftAnti" in physical_plan(found)
+    assert_same_rows(found, [("name", 302, 2, 11, 0, None), ("place", 302, 2, 11, 301, 2.0)])
