@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    IntegralType,
+    LongType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from castmart.operators.ranking import with_row_number
 from castmart.operators.skew import hot_keys, join_on
@@ -17,6 +25,8 @@ from castmart.runtime.scratch import pin
 # A task pairs about this many rows at most, so that it can sort them in memory.
 TASK_ROWS = 500_000
 
+# Spark holds a decimal of up to this many digits in one long.
+_LONG_DIGITS = 18
 _IS_NEW = "_is_new"
 _OCCURRENCE = "_occurrence"
 
@@ -24,25 +34,45 @@ _OCCURRENCE = "_occurrence"
 def column_profiles(df: DataFrame) -> DataFrame:
     """Each column's type and exact counts, its range if numeric and its longest value if text.
 
-    It takes one scan, and values are merged within each task before they are shuffled.
+    One scan turns every cell into a narrow row, with a slot per kind of value and not per column.
+    Equal cells are merged within each task before they are shuffled, and are then measured once.
     """
+    kinds = [_widened(field.dataType) for field in df.schema]
+    slots = {f"slot{at}": kind for at, kind in enumerate(dict.fromkeys(kinds))}
 
-    def profile(field: StructField) -> Column:
-        value = df[field.name]
-        number = value if isinstance(field.dataType, NumericType) else F.lit(None)
-        text = value if isinstance(field.dataType, StringType) else F.lit(None)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count_if(value.isNull()).alias("n_nulls"),
-            F.count_distinct(value).alias("n_distinct"),
-            F.min(number.cast("double")).alias("min_value"),
-            F.max(number.cast("double")).alias("max_value"),
-            F.max(F.length(text)).alias("max_length"),
+    def cell(at: int) -> Column:
+        values = (
+            (df[at] if kind == kinds[at] else F.lit(None)).cast(kind).alias(slot)
+            for slot, kind in slots.items()
         )
-
-    return df.agg(F.array(*map(profile, df.schema)).alias("columns")).select(F.inline("columns"))
+        return F.struct(F.lit(at).alias("at"), *values)
+
+    def measured(family: type[DataType], measure: Callable[[Column], Column]) -> Column:
+        values = (F.col(slot) for slot, kind in slots.items() if isinstance(kind, family))
+        return F.coalesce(*map(measure, [*values, F.lit(None)]))
+
+    cells = df.select(F.inline(F.array(*map(cell, range(len(kinds))))))
+    values = cells.groupBy("at", *slots).agg(
+        F.count("*").alias("n"),
+        F.greatest(F.lit(False), *map(F.isnotnull, slots)).alias("is_value"),
+        measured(NumericType, lambda number: number.cast("double")).alias("number"),
+        measured(StringType, F.length).alias("length"),
+    )
+    # These rows keep the columns of an empty table in the report.
+    listed = df.sparkSession.range(len(kinds), numPartitions=1).selectExpr(
+        "int(id) AS at", "0 AS n", "false AS is_value"
+    )
+    profiles = values.unionByName(listed, allowMissingColumns=True).groupBy("at")
+    return profiles.agg(
+        F.get(F.lit(df.columns), "at").alias("column_name"),
+        F.get(F.lit([data_type for _, data_type in df.dtypes]), "at").alias("data_type"),
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(~F.col("is_value"), F.col("n"))).alias("n_nulls"),
+        F.count_if("is_value").alias("n_distinct"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
+        F.max("length").alias("max_length"),
+    ).drop("at")
 
 
 def column_differences(
@@ -121,3 +151,12 @@ def _pairs_in_tasks(
         F.when(~is_new, row).alias("_old"),
         F.when(is_new, row).otherwise(F.col("_next")).alias("_new"),
     )
+
+
+def _widened(data_type: DataType) -> DataType:
+    """A type that similar columns can share, without any two of their values becoming equal."""
+    if isinstance(data_type, IntegralType):
+        return LongType()
+    if isinstance(data_type, DecimalType):
+        return DecimalType(max(data_type.precision, _LONG_DIGITS), data_type.scale)
+    return data_type

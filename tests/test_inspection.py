@@ -1,12 +1,13 @@
 """The warehouse's documentation and the comparison of builds, against plain Python."""
 
+import re
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from castmart.operators.inspection import column_differences
+from castmart.operators.inspection import column_differences, column_profiles
 from castmart.plans.build import build, load
 from castmart.plans.comparison import compare_marts
 from castmart.plans.marts import MARTS
@@ -80,6 +81,33 @@ def test_builds_are_compared_row_by_row(request, spark, data, tmp_path):
     assert_same_rows(jobs.build_comparison(spark, data_dir), expected)
 
 
+def test_more_columns_do_not_widen_the_rows_that_a_profile_groups(spark):
+    def widest_key(n_columns):
+        table = spark.range(9).selectExpr(*(f"id % {at + 2} AS c{at}" for at in range(n_columns)))
+        groupings = re.findall(r"keys=\[(.*?)\]", physical_plan(column_profiles(table)))
+        return max(keys.count("#") for keys in groupings)
+
+    assert widest_key(16) == widest_key(2)
+
+
+def test_columns_of_similar_types_are_profiled_apart(frame):
+    schema = "small int, large long, fine decimal(5,4), coarse decimal(20,1), at string, ok boolean"
+    rows = [
+        (1, 2**60, Decimal("0.0001"), Decimal(1), "", True),
+        (1, 2**60 + 1, Decimal("0.0002"), None, "\N{CLAPPER BOARD}", None),
+        (None, 1, Decimal(1), None, None, None),
+    ]
+    expected = [
+        ("small", "int", 3, 1, 1, 1.0, 1.0, None),
+        ("large", "bigint", 3, 0, 3, 1.0, 2.0**60, None),
+        ("fine", "decimal(5,4)", 3, 0, 3, 0.0001, 1.0, None),
+        ("coarse", "decimal(20,1)", 3, 2, 1, 1.0, 1.0, None),
+        ("at", "string", 3, 1, 2, None, None, 1),
+        ("ok", "boolean", 3, 2, 1, None, None, None),
+    ]
+    assert_same_rows(column_profiles(frame(schema, rows)), expected)
+
+
 def test_comparing_builds_shuffles_people_once_and_copies_nobody(spark, frame):
     warehouses = Warehouse.in_scratch(spark), Warehouse.in_scratch(spark)
     for size, warehouse in zip((11_000, 12_000), warehouses):
