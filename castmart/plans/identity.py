@@ -12,6 +12,7 @@ from castmart.functions.text import is_ascii, trim_spaces
 from castmart.operators.components import connected_components
 from castmart.operators.ranking import top_k_per_group, with_row_number
 from castmart.operators.skew import Lookup
+from castmart.operators.typos import typo_suspects
 from castmart.plans.people import raw_rank_order
 from castmart.runtime.scratch import pin
 from castmart.runtime.threads import concurrently
@@ -67,7 +68,7 @@ def match_people(
     mentions = _mentions(records)
     same_name, mistyped = concurrently(
         raw.sparkSession,
-        lambda: pin(_name_links(_respelled(mentions))),
+        lambda: pin(_name_links(_respelled(_in_shared_blocks(mentions)))),
         lambda: pin(_typo_links(mentions)),
     )
     components = connected_components(same_name.union(mistyped))
@@ -75,9 +76,10 @@ def match_people(
     records = records.select("record", "n_copies", *PERSON_FIELDS, "is_placeholder")
 
     in_groups = pin(matched.attach(records, "inner"))
-    alone = matched.attach(records).where(F.col("person").isNull())
+    alone = matched.missing(records).drop("record")
     best = top_k_per_group(in_groups, ["person"], raw_rank_order(), 1).drop("position")
-    primaries = with_row_number(alone.unionByName(best), raw_rank_order(), "person_rank")
+    people = alone.unionByName(best, allowMissingColumns=True)
+    primaries = with_row_number(people, raw_rank_order(), "person_rank")
     ranks = primaries.where(F.col("person").isNotNull()).select(
         "person", "person_rank", F.col("record").alias("primary")
     )
@@ -109,11 +111,12 @@ def _with_match_fields(records: DataFrame, placeholder_words: Collection[str]) -
         "known_gender": F.when(gender.isin(1, 2, 3), gender),
         "known_department": F.when(~department.isin("", "unknown"), department),
     }
-    return records.withColumn("names", plain).withColumns(fields)
+    blocks = F.transform("names", lambda name: F.xxhash64(name_key(name)))
+    return records.withColumn("names", plain).withColumns(fields).withColumn("blocks", blocks)
 
 
 def _mentions(records: DataFrame) -> DataFrame:
-    """One row per record and ``spelling``.
+    """One row per record and ``spelling``, with the hash of its :func:`name_key`.
 
     Of two names, the original is the one in another script, or else the second. It may have several
     display names, but a display name has only one original.
@@ -121,12 +124,19 @@ def _mentions(records: DataFrame) -> DataFrame:
     first, second = F.get("names", 0), F.get("names", 1)
     original = F.when(is_ascii(second) & ~is_ascii(first), first).otherwise(second)
     return (
-        records.withColumn("spelling", F.explode("names"))
+        records.select("*", F.posexplode("names").alias("at", "spelling"))
         .withColumn("known_original", F.nullif(original, F.col("spelling")))
-        .select("record", "spelling", "popularity", *_TRAITS)
+        .withColumn("block_hash", F.get("blocks", "at"))
+        .select("record", "spelling", "block_hash", "popularity", *_TRAITS)
     )
 
 
+def _in_shared_blocks(mentions: DataFrame) -> DataFrame:
+    """Leave out the mentions that are alone with their key: none has a namesake or a respelling."""
+    shared = mentions.groupBy("block_hash").count().where("count > 1").drop("count")
+    return pin(Lookup(shared, ["block_hash"]).matching(mentions).drop("block_hash"))
+
+
 def _respelled(mentions: DataFrame) -> DataFrame:
     """Give one form to all spellings that a chain of single doubled letters connects."""
     spelling, block = F.col("spelling"), name_key(F.col("spelling")).alias("block")
@@ -172,14 +182,16 @@ def _typo_links(mentions: DataFrame) -> DataFrame:
     score, original = F.col("popularity"), F.col("known_original")
     is_telling = (score > 0) & (score != DEFAULT_SCORE)
     mentions = mentions.where(is_telling & F.length("spelling").between(*_TYPO_LENGTHS))
-    keyed = mentions.select("spelling").distinct().withColumn("key", typo_keys(F.col("spelling")))
-    keyed = pin(keyed).withColumn("key", F.explode("key"))
-    shared = Lookup(keyed.groupBy("key").count().where("count > 1").drop("count"), ["key"])
-    members = Lookup(shared.matching(keyed), ["spelling"]).attach(mentions, "inner")
-
     # Two scores within the factor lie in the same band or in neighbouring ones.
     band = F.floor(F.log(_TYPO_SCORE_FACTOR, score))
-    scope = ["spelling", "band", "known_department", "known_gender"]
+    traits = ["known_department", "known_gender"]
+    suspects = typo_suspects(mentions.withColumn("band", band), "spelling", "band", traits)
+    keyed = pin(suspects).withColumn("key", F.explode(typo_keys(F.col("spelling"))))
+    shared = Lookup(keyed.groupBy("key").count().where("count > 1").drop("count"), ["key"])
+    keys = Lookup(shared.matching(keyed), ["spelling"])
+    members = pin(keys.attach(mentions.drop("block_hash"), "inner"))
+
+    scope = ["spelling", "band", *traits]
     nearby = members.withColumn("band", F.explode(F.sequence(band - 2, band + 2))).groupBy(scope)
     rivals = nearby.agg((F.min(original) < F.max(original)).alias("is_shared")).where("is_shared")
     members = Lookup(rivals, scope).attach(members.withColumn("band", band))

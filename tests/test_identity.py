@@ -5,11 +5,14 @@ from collections import defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from castmart.operators import components
+from castmart.functions.names import typo_keys
+from castmart.operators import components, typos
 from castmart.plans.identity import distinct_people, match_people
 from castmart.queries import analysis
-from castmart.sources.tables import PERSON_SCHEMA
+from castmart.runtime.folders import Folder
+from castmart.sources.tables import PERSON_FIELDS, PERSON_SCHEMA
 from tests.support import assert_same_rows, sql_rows
 
 
@@ -182,3 +185,34 @@ def test_a_third_record_does_not_hide_the_link_between_two_others(frame):
     people = [[(name, 2, "Acting", None, score) for name, score in person] for person in scores]
     records = [record for person in people for record in person]
     assert people_found(frame, records) == set(map(frozenset, people))
+
+
+def test_unrelated_names_take_little_scratch_space(spark):
+    def scratch_bytes():
+        return Folder(spark, spark.conf.get("spark.checkpoint.dir")).size_in_bytes()
+
+    size, length, earlier = 5_000, 64, scratch_bytes()
+    raw = spark.range(size).selectExpr("sha2(string(id), 256)", "1", "'Art'", "''", "id + 1d")
+    assert match_people(raw.toDF(*PERSON_FIELDS)).where("is_primary").count() == size
+    assert 0 < scratch_bytes() - earlier < 6 * size * length
+
+
+def test_typo_suspects_are_the_names_that_share_a_key_nearby(frame, monkeypatch):
+    monkeypatch.setattr(typos, "BUCKET_KEYS", 500)
+    chance = random.Random(0)
+
+    def word():
+        return "".join(chance.choices("abcж\N{DESERET SMALL LETTER BEE}", k=chance.randint(1, 4)))
+
+    names = sorted({" ".join(word() for _ in range(chance.randint(1, 3))) for _ in range(3_000)})
+    rows = [(name, chance.randint(-9, 9), chance.choice([1, 2, None])) for name in names]
+    table, sharing = frame("name string, band long, gender int", rows), defaultdict(list)
+    for name, band, gender, key in table.select("*", F.explode(typo_keys(table["name"]))).collect():
+        sharing[gender, key].append((name, band))
+    pairs = (pair for block in sharing.values() for pair in combinations(block, 2))
+    near = [pair for pair in pairs if abs(pair[0][1] - pair[1][1]) <= 1]
+    expected = {name for pair in near for name, _ in pair}
+    found = {row.name for row in typos.typo_suspects(table, "name", "band", ["gender"]).collect()}
+    assert 100 < len(expected) < 0.6 * len(names)
+    assert expected <= found
+    assert len(found) < 1.2 * len(expected)
